@@ -18,9 +18,9 @@ def _matches(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def merged_text(title: Column | str, body: Column | str) -> Column:
-    """Title, a space and body without outer white space. A null counts as empty."""
-    return F.btrim(F.concat_ws(" ", title, body), F.lit(WHITE_SPACE))
+def merged_text(*texts: Column | str) -> Column:
+    """Texts joined by a space, without outer white space. A null counts as empty."""
+    return F.btrim(F.concat_ws(" ", *texts), F.lit(WHITE_SPACE))
 
 
 def has_text(*texts: Column | str) -> Column:
@@ -58,6 +58,11 @@ def lemma_tokens(text: Column | str) -> Column:
     return _matches(text, rf"{_FORM}|[^\p{{P}}{_SPACE}]")
 
 
+def tokens_with_punctuation(text: Column | str) -> Column:
+    """The lemma tokens, with an empty string wherever a punctuation mark stands."""
+    return F.regexp_extract_all(text, F.lit(rf"({_FORM}|[^\p{{P}}{_SPACE}])|\p{{P}}"), 1)
+
+
 def ngrams(tokens: Column, n: int) -> Column:
     """Every run of `n` consecutive tokens, joined by spaces.
 

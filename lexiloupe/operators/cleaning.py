@@ -21,15 +21,20 @@ def lemmatize(docs: DataFrame, column: str, lexicon: Lookup) -> DataFrame:
     A token that the lexicon lacks stays as it is. Also adds `n_tokens`, and `n_found` for the
     tokens that the lexicon has.
     """
+    return look_up_tokens(docs, column, lemma_tokens(column), lexicon)
 
-    def tokens(rows: DataFrame) -> DataFrame:
+
+def look_up_tokens(docs: DataFrame, column: str, tokens: Column, lexicon: Lookup) -> DataFrame:
+    """Like `lemmatize`, for the array of `tokens` that the caller derives from `column`."""
+
+    def exploded(rows: DataFrame) -> DataFrame:
         # The other columns ride on the first token alone, which also keeps tokenless documents.
         others = F.array(F.struct(*other_columns(rows, column)))
-        zipped = F.arrays_zip(lemma_tokens(column).alias("form"), others.alias("others"))
+        zipped = F.arrays_zip(tokens.alias("form"), others.alias("others"))
         return rows.select(ID, F.posexplode(zipped)).select(ID, "pos", "col.*")
 
     placed = F.struct("pos", F.coalesce("lemma", "form").alias("lemma"))
-    joined = lexicon.join(spread(docs, ID), "left", tokens)
+    joined = lexicon.join(spread(docs, ID), "left", exploded)
     regrouped = joined.groupBy(ID).agg(
         F.first("others", ignorenulls=True).alias("others"),
         F.concat_ws(" ", F.sort_array(F.collect_list(placed))["lemma"]).alias(column),

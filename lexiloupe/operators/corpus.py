@@ -14,18 +14,22 @@ from lexiloupe.operators.layout import latest_rows, number_rows
 FOLDS = (1, 2, 3)
 
 
+def _text_columns(reviews: DataFrame) -> tuple[str, ...]:
+    """Title and body, or `text` alone in a table where they are merged already."""
+    if TEXT in reviews.columns and TITLE not in reviews.columns:
+        return (TEXT,)
+    require_columns(reviews, TITLE, BODY)
+    return TITLE, BODY
+
+
 def with_text(reviews: DataFrame) -> DataFrame:
     """Replace title and body by one stripped `text`, which may be empty."""
-    require_columns(reviews, TITLE, BODY)
-    return reviews.withColumn(TEXT, merged_text(TITLE, BODY)).drop(TITLE, BODY)
+    return reviews.withColumn(TEXT, merged_text(*_text_columns(reviews))).drop(TITLE, BODY)
 
 
 def as_documents(reviews: DataFrame) -> DataFrame:
-    """The reviews that have text. A table that is already merged into `text` is accepted too."""
-    if TEXT in reviews.columns and TITLE not in reviews.columns:
-        return reviews.where(has_text(TEXT))
-    require_columns(reviews, TITLE, BODY)
-    return with_text(reviews.where(has_text(TITLE, BODY)))
+    """The reviews that have text, with title and body merged."""
+    return with_text(reviews.where(has_text(*_text_columns(reviews))))
 
 
 def current_revisions(feed: DataFrame) -> DataFrame:

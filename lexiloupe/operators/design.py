@@ -1,0 +1,65 @@
+"""Handing a TF-IDF matrix to MLlib, whose models keep one value per column in memory."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from lexiloupe.columns import ID, other_columns
+from lexiloupe.operators.layout import number_rows
+from lexiloupe.operators.lookup import Lookup
+from lexiloupe.operators.vectorizer import FittedCorpus
+from lexiloupe.session import MODEL_VALUES, limit
+from lexiloupe.sources.scratch import materialize
+
+
+def as_vectors(rows: DataFrame, width: int) -> DataFrame:
+    """Store sparse rows, with `term_ids` and `weights` replaced by an MLlib vector `features`.
+
+    The rows are written in the layout that vectors have in Parquet and read back as vectors, which
+    needs no Python and gives iterative fits an input that survives the loss of executors.
+    """
+    layout = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(width).alias("size"),
+        F.col("term_ids").cast("array<int>").alias("indices"),
+        F.col("weights").alias("values"),
+    )
+    stored = rows.select(*other_columns(rows, "term_ids", "weights"), layout.alias("features"))
+    schema = StructType([*stored.schema.fields[:-1], StructField("features", VectorUDT())])
+    return materialize(stored, schema)
+
+
+@dataclass(frozen=True)
+class DesignMatrix:
+    """A corpus as MLlib `vectors`, and the `term_id` of each `column` of them.
+
+    If the vocabulary exceeds the model limit, the vectors hold the most frequent terms and
+    `is_complete` is false. A fit on them is then only a start, to be finished over tables.
+    """
+
+    corpus: FittedCorpus
+    vectors: DataFrame
+    columns: DataFrame
+    is_complete: bool
+
+    @classmethod
+    def of(cls, corpus: FittedCorpus, values_per_term: int = 1) -> DesignMatrix:
+        """Assemble the vectors for a model that holds `values_per_term` numbers for each term."""
+        vectorizer = corpus.vectorizer.require_terms()
+        room = max(1, limit(corpus.cleaned.sparkSession, MODEL_VALUES) // values_per_term)
+        is_complete = vectorizer.n_terms <= room
+        if is_complete:
+            placed = vectorizer.vocabulary.withColumn("column", F.col("term_id"))
+        else:
+            ranked = number_rows(vectorizer.vocabulary, [F.desc("df"), "term_id"], "column")
+            placed = ranked.withColumn("column", F.when(F.col("column") < room, F.col("column")))
+            renumbered = placed.select("term", F.col("column").alias("term_id"), "idf")
+            vectorizer = replace(vectorizer, terms=Lookup.measure(renumbered, "term"))
+        rows = vectorizer.rows(corpus.cleaned).sortWithinPartitions(ID)
+        vectors = as_vectors(rows, min(room, vectorizer.n_terms))
+        return cls(corpus, vectors, placed.select("column", "term_id").dropna(), is_complete)

@@ -1,0 +1,96 @@
+"""Lemmatising French by context, where one spelling is both a noun and a form of a verb."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lexiloupe.columns import TEXT
+from lexiloupe.functions.text import lowercase, tokens_with_punctuation
+from lexiloupe.operators.cleaning import look_up_tokens
+from lexiloupe.operators.lookup import Lookup
+from lexiloupe.session import small_frame
+
+# Ambiguous forms that are common in reviews, with their lemma as a noun and as a verb.
+HOMOGRAPHS = {
+    "aide": ("aide", "aider"),
+    "avance": ("avance", "avancer"),
+    "avions": ("avion", "avoir"),
+    "casse": ("casse", "casser"),
+    "commande": ("commande", "commander"),
+    "compte": ("compte", "compter"),
+    "demande": ("demande", "demander"),
+    "échange": ("échange", "échanger"),
+    "été": ("été", "être"),
+    "facture": ("facture", "facturer"),
+    "fait": ("fait", "faire"),
+    "guide": ("guide", "guider"),
+    "livre": ("livre", "livrer"),
+    "manque": ("manque", "manquer"),
+    "marque": ("marque", "marquer"),
+    "mesure": ("mesure", "mesurer"),
+    "montre": ("montre", "montrer"),
+    "offre": ("offre", "offrir"),
+    "porte": ("porte", "porter"),
+    "produit": ("produit", "produire"),
+    "reçu": ("reçu", "recevoir"),
+    "relance": ("relance", "relancer"),
+    "remise": ("remise", "remettre"),
+    "reste": ("reste", "rester"),
+    "serre": ("serre", "serrer"),
+    "sommes": ("somme", "être"),
+    "suivi": ("suivi", "suivre"),
+    "taille": ("taille", "tailler"),
+    "trace": ("trace", "tracer"),
+}
+
+# Words that tell what the next word is. The last group are articles, or pronouns after a subject.
+_BEFORE_NOUN = (
+    "un une des du au aux ce cet cette ces mon ma mes ton ta tes son sa ses notre nos votre vos "
+    "aucun aucune chaque quel quelle de d' par sans sur bon bonne belle premier première"
+).split()
+_SUBJECTS = "je j' tu il elle on nous vous ils elles ça qui ne n' me m' te t' se s'".split()
+_AUXILIARIES = "ai as a avons avez ont avais avait suis est sont était lui y".split()
+_ARTICLES = "le la les l' leur en".split()
+# Words that follow a verb: a negation, an adverb or the start of its object.
+_AFTER_VERB = "pas jamais trop le la les l' un une mon ma mes ce cet cette".split()
+
+_NOUN, _VERB = "/noun", "/verb"
+
+
+def _tag(token: Column, index: Column) -> Column:
+    """A homograph marked as noun or verb if its neighbours in `text` show which it is."""
+
+    def neighbour(offset: int) -> Column:
+        return F.replace(lowercase(F.get(TEXT, index + offset)), F.lit("’"), F.lit("'"))
+
+    before = neighbour(-1)
+    reading = (
+        F.when(before.isin(_SUBJECTS + _AUXILIARIES), _VERB)
+        .when(before.isin(_ARTICLES) & neighbour(-2).isin(_SUBJECTS), _VERB)
+        .when(before.isin(_ARTICLES + _BEFORE_NOUN), _NOUN)
+        .when((before != "") & neighbour(1).isin(_AFTER_VERB), _VERB)
+        .otherwise("")
+    )
+    form = lowercase(token)
+    return F.when(form.isin(*HOMOGRAPHS), F.concat(form, reading)).otherwise(token)
+
+
+def lemmatize_in_context(docs: DataFrame, lexicon: Lookup) -> DataFrame:
+    """Lemmatise `text` so that "ma montre" stays a watch while "je montre" becomes "montrer".
+
+    A homograph whose neighbours say nothing takes the reading that is commoner in this corpus.
+    All other tokens go through the lexicon. `n_in_context` counts the tokens that their
+    neighbours decided.
+    """
+    cut = docs.withColumn(TEXT, tokens_with_punctuation(TEXT))
+    tagged = cut.withColumn(TEXT, F.array_remove(F.transform(TEXT, _tag), ""))
+    decided = F.filter(TEXT, lambda token: token.contains("/"))
+    seen = dict(tagged.select(F.explode(decided)).groupBy("col").count().collect())
+
+    entries = {}
+    for form, (noun, verb) in HOMOGRAPHS.items():
+        usual = verb if seen.get(form + _VERB, 0) > seen.get(form + _NOUN, 0) else noun
+        entries |= {form + _NOUN: noun, form + _VERB: verb, form: usual}
+    readings = small_frame(docs.sparkSession, entries.items(), "form string, lemma string")
+    extended = lexicon.table.where(~F.col("form").isin(*entries)).unionByName(readings)
+    counted = tagged.withColumn("n_in_context", F.size(decided))
+    return look_up_tokens(counted, TEXT, F.col(TEXT), Lookup.measure(extended, "form"))

@@ -115,7 +115,7 @@ def commonest_terms(cleaned: DataFrame, settings: Settings, k: int = 10) -> Data
 
 def contrasting_terms(corpus: FittedCorpus, k: int = 20) -> DataFrame:
     """For each sentiment, the `k` terms whose mean weight most exceeds that under the other."""
-    sizes = corpus.label_sizes()
+    sizes = corpus.label_sizes
 
     def mean(label: str) -> Column:
         return ratio(F.sum(F.when(F.col(LABEL) == label, F.col("weight"))), F.lit(sizes[label]))

@@ -7,8 +7,9 @@ must therefore come from the documents, never from the cells.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiloupe.columns import CLEANED, ID, LABEL, SENTIMENTS, other_columns
@@ -21,9 +22,11 @@ from lexiloupe.operators.lookup import Lookup
 from lexiloupe.operators.terms import count_terms, document_frequencies, is_kept, with_terms
 from lexiloupe.settings import RECOMMENDED, Settings
 from lexiloupe.sources.scratch import materialize
-from lexiloupe.sources.store import Record
+from lexiloupe.sources.store import Record, Store
 from lexiloupe.sources.word_lists import WordLists
 
+VECTORIZER = "vectorizer"
+
 
 def normalized(value: Column, norm: str = "l2") -> Column:
     """A cell's value over the `l2`, `l1` or `max` norm of its document. Zero rows stay zero."""
@@ -124,6 +127,16 @@ class Vectorizer:
         """Clean and weight raw documents, ignoring terms outside the vocabulary."""
         return self.weights(self.cleaner.clean(docs))
 
+    def save(self, location: str) -> Record:
+        """Commit the vectoriser on its own."""
+        store = Store(self.vocabulary.sparkSession, location)
+        return store.commit(VECTORIZER, self.tables(), **self.facts())
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Vectorizer:
+        """The vectoriser saved at `location`."""
+        return cls.from_record(Store(spark, location).get(VECTORIZER))
+
     def tables(self) -> dict[str, DataFrame]:
         """The tables to store with `facts` so that `from_record` can restore this vectoriser."""
         tables = {"vocabulary": self.vocabulary}
@@ -183,6 +196,7 @@ class FittedCorpus:
         """The corpus's TF-IDF matrix with one row per document."""
         return self.vectorizer.rows(self.cleaned)
 
+    @cached_property
     def label_sizes(self) -> dict[str, int]:
         """How many documents are labelled positive and how many negative."""
         sizes = self.cleaned.agg(*(F.count_if(F.col(LABEL) == label) for label in SENTIMENTS))

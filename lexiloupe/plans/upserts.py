@@ -13,7 +13,7 @@ from lexiloupe.operators.layout import latest_rows
 from lexiloupe.operators.run_status import ENTRY_KEYS, status_entries
 from lexiloupe.operators.terms import distinct_terms, is_kept, with_terms
 from lexiloupe.settings import Settings
-from lexiloupe.sources.inputs import Input, read_table, read_whole_documents
+from lexiloupe.sources.inputs import Input, read_table
 from lexiloupe.sources.ledger import Ledger, NewestBy, SummedBy, superseding
 from lexiloupe.sources.scratch import materialize, scratch_scope
 from lexiloupe.sources.store import Store
@@ -30,7 +30,8 @@ def _inserted_or_updated(column: str) -> Column:
 class StoredCorpus:
     """A corpus table that follows a feed of new, edited and wiped reviews.
 
-    A wiped review stays behind as a row without text, so no late revision can bring it back.
+    A review without text is no document, but its row stays: no late revision can then bring back
+    a wiped text, and a review that gains text keeps its label.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -48,11 +49,15 @@ class StoredCorpus:
         return self.ledger.read("reviews").where(F.col(TEXT) != "").drop(REVISION)
 
     def create(self, reviews: Input) -> None:
-        """Store the documents of `reviews` as the corpus, below any revision to come."""
-        docs = read_whole_documents(self._spark, reviews)
-        rows = docs.withColumns({REVISION: F.lit(None).cast("int"), "origin": F.lit("kept")})
+        """Store `reviews` as the corpus. Without a revision, they yield to any that comes."""
+        table = read_table(self._spark, reviews, ID)
+        if REVISION in table.columns:
+            table = current_revisions(table)
+        else:
+            table = widen(table, ID).withColumn(REVISION, F.lit(None).cast("int"))
+        rows = with_text(table).withColumn("origin", F.lit("kept"))
         with scratch_scope(self._spark):
-            tables = {"reviews": rows, **self._derived(docs, docs.limit(0))}
+            tables = {"reviews": rows, **self._derived(added=rows, removed=rows.limit(0))}
             self.ledger.replace(tables, **self._facts())
 
     def merge(self, feed: Input, **facts) -> int:

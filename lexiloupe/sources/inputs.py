@@ -37,6 +37,12 @@ def read_documents(spark: SparkSession, source: Input, *columns: str) -> DataFra
     return as_documents(reviews).select(ID, *columns, TEXT)
 
 
+def read_new_documents(spark: SparkSession, source: Input) -> DataFrame:
+    """Like `read_documents`, keeping the revision if the reviews have one."""
+    reviews = read_table(spark, source)
+    return read_documents(spark, reviews, *{REVISION}.intersection(reviews.columns))
+
+
 def read_whole_documents(spark: SparkSession, source: Input, *required: str) -> DataFrame:
     """Like `read_documents`, but keeping every column besides the title and body."""
     reviews = read_table(spark, source, *required)

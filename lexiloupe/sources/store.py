@@ -117,6 +117,12 @@ class Store:
         self.folder.create_text(f"{name}/_commits/{body['version']:08d}.json", text)
         return self._parse(name, text)
 
+    def export(
+        self, name: str, table: str, frame: DataFrame, format: str = "parquet", **facts
+    ) -> Record:
+        """Write and commit an output that is one table, as `parquet`, `csv` or `json`."""
+        return self.commit(name, {table: self.write(name, table, frame, format)}, **facts)
+
     def latest(self, name: str) -> Record | None:
         """The newest record of `name`, whatever has become of its tables."""
         newest = self.folder.last_match(f"{name}/_commits/*.json")
