@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_SWEEPS = 500
+_UPDATES_PER_CHECK = 5
 _PRECISION = 1e-10
 
 
@@ -31,14 +32,25 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 class SparseRows:
-    """The non-zero cells of a batch of documents that have `term_ids` and `weights`."""
+    """The non-zero cells of some documents, one document after the other."""
 
-    def __init__(self, batch: pa.RecordBatch):
-        self.lengths = batch["term_ids"].value_lengths().to_numpy()
-        self.term_ids = batch["term_ids"].flatten().to_numpy()
-        self.weights = batch["weights"].flatten().to_numpy()
-        self._filled = np.flatnonzero(self.lengths)
-        self._starts = (np.cumsum(self.lengths) - self.lengths)[self._filled]
+    def __init__(self, lengths: np.ndarray, term_ids: np.ndarray, weights: np.ndarray):
+        self.lengths = lengths
+        self.term_ids = term_ids
+        self.weights = weights
+        self._filled = np.flatnonzero(lengths)
+        self._starts = (np.cumsum(lengths) - lengths)[self._filled]
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> SparseRows:
+        """A view of the lists `term_ids` and `weights` of a batch."""
+        cells = (batch[name].flatten().to_numpy() for name in ("term_ids", "weights"))
+        return cls(batch["term_ids"].value_lengths().to_numpy(), *cells)
+
+    def subset(self, wanted: np.ndarray) -> SparseRows:
+        """The documents where `wanted` is true."""
+        cells = self.per_cell(wanted)
+        return type(self)(self.lengths[wanted], self.term_ids[cells], self.weights[cells])
 
     def per_cell(self, per_document: np.ndarray) -> np.ndarray:
         """Repeat each document's values for each of its cells."""
@@ -117,16 +129,28 @@ class KullbackLeibler:
     name = "kl"
     tolerance = 1e-3
     start_smoothing = 0.3
-    _LOADING_UPDATES = 25
     # A multiplicative update cannot revive a zero, so no value falls below this share of its term.
     _FLOOR = 1e-5
 
     @classmethod
     def loadings(cls, rows: SparseRows, values: np.ndarray, theme_gram: np.ndarray) -> np.ndarray:
-        loadings = np.ones((len(values), len(rows.lengths)))
-        for _ in range(cls._LOADING_UPDATES):
-            estimates = np.einsum("kc,kc->c", rows.per_cell(loadings), values)
-            loadings *= rows.sum_by_document(values * (rows.weights / estimates))
+        loadings = rows.sum_by_document(values * (rows.weights / values.sum(axis=0)))
+        moving = np.arange(len(rows.lengths))
+        for _ in range(_MAX_SWEEPS // _UPDATES_PER_CHECK):
+            current = loadings[:, moving]
+            for _ in range(_UPDATES_PER_CHECK):
+                estimates = np.einsum("kc,kc->c", rows.per_cell(current), values)
+                multipliers = rows.sum_by_document(values * (rows.weights / estimates))
+                current *= multipliers
+            loadings[:, moving] = current
+            # By duality, the largest multiplier bounds how far a document is from its minimum.
+            gap = current.sum(axis=0) * (multipliers.max(axis=0) - 1)
+            loss = rows.sum_by_document((rows.weights * np.log(rows.weights / estimates))[None])[0]
+            unsettled = gap > cls.tolerance * loss + _PRECISION
+            if not unsettled.any():
+                break
+            values = values.compress(rows.per_cell(unsettled), axis=1)
+            rows, moving = rows.subset(unsettled), moving[unsettled]
         return loadings
 
     @staticmethod

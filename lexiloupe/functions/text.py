@@ -1,5 +1,6 @@
 """Column expressions that strip, lowercase and cut text. Unicode is never normalised."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -72,7 +73,8 @@ def ngrams(tokens: Column, n: int) -> Column:
         return tokens
 
     def ending_with(last: Column, start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(tokens, start + step) for step in range(n - 1)), last)
+        earlier = ((F.get(tokens, start + step), F.lit(" ")) for step in range(n - 1))
+        return F.concat(*itertools.chain(*earlier), last)
 
     return F.transform(F.slice(tokens, n, F.size(tokens)), ending_with)
 

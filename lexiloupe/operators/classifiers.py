@@ -7,8 +7,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from lexiloupe.sources.scratch import materialize
 
 # The share of each penalty that falls on absolute coefficients rather than on their squares.
 PENALTIES = {"l1": 1.0, "l2": 0.0, "elastic_net": 0.5}
+MAX_ITERATIONS = 300
+
+_BALLAST_WEIGHT = 1e-30
 
 
 @dataclass(frozen=True)
@@ -39,36 +44,79 @@ def require_both_labels(sizes: Mapping[str, int]) -> None:
         raise MissingLabel(f"training needs {POSITIVE} and {NEGATIVE} documents, but has {sizes}")
 
 
-def fit_logistic(design: DesignMatrix, penalty: str = "l2", strength: float = 1e-4) -> Classifier:
+def fit_logistic(
+    design: DesignMatrix, penalty: str = "l2", strength: float = 1e-4, tolerance: float = 1e-5
+) -> Classifier:
     """Minimise mean log loss plus `strength` times the penalty. The intercept is not penalised."""
     if penalty not in PENALTIES:
         raise InvalidSettings(f"penalty must be one of {list(PENALTIES)}, not {penalty!r}")
-    estimator = LogisticRegression(elasticNetParam=PENALTIES[penalty], maxIter=300, tol=1e-7)
-    return _fit(design, estimator, LOG_LOSS, kind="logistic", penalty=penalty, strength=strength)
+    l1 = strength * PENALTIES[penalty]
+    fitted = _minimize(design, LOG_LOSS, l1, strength - l1, tolerance)
+    return Classifier(*fitted, {"kind": "logistic", "penalty": penalty, "strength": strength})
 
 
 def fit_linear_svm(design: DesignMatrix, strength: float = 1e-3) -> Classifier:
-    """Minimise mean hinge loss plus `strength` times half the sum of squared coefficients."""
-    estimator = LinearSVC(maxIter=150, tol=1e-6)
-    return _fit(design, estimator, HINGE_LOSS, kind="linear_svm", penalty="l2", strength=strength)
+    """Minimise mean hinge loss plus `strength` times half the sum of squared coefficients.
 
+    MLlib's LinearSVC stalls at the hinge's corner. With that corner slightly smoothed (Zhang and
+    others, 2003), its logistic solver gets closer to the true minimum in a fifth of the passes.
+    """
+    fitted = _minimize(design, HINGE_LOSS, 0.0, strength, tolerance=1e-4)
+    return Classifier(*fitted, {"kind": "linear_svm", "penalty": "l2", "strength": strength})
 
-def _fit(
-    design: DesignMatrix, estimator: LogisticRegression | LinearSVC, loss: MarginLoss, **params
-) -> Classifier:
-    strength, l1_share = params["strength"], PENALTIES[params["penalty"]]
-    label = (F.col(LABEL) == POSITIVE).cast("double").alias("label")
-    estimator = estimator.setRegParam(strength).setStandardization(False)
-    model = estimator.fit(design.vectors.select(label, "features"))
-
-    values = model.coefficients.toArray()
-    by_column = pa.table({"column": np.arange(len(values)), "coefficient": values})
-    placed = design.columns.join(design.vectors.sparkSession.createDataFrame(by_column), "column")
-    coefficients, intercept = placed.select("term_id", "coefficient"), model.intercept
-    if not design.is_complete:
-        l1, l2 = strength * l1_share, strength * (1 - l1_share)
-        coefficients, intercept = descend(design.corpus, coefficients, intercept, loss, l1, l2)
-    return Classifier(coefficients, intercept, params)
+
+def _minimize(
+    design: DesignMatrix, loss: MarginLoss, l1: float, l2: float, tolerance: float
+) -> tuple[DataFrame, float]:
+    """The coefficients and intercept that minimise mean loss + l1·Σ|w| + l2·Σw²/2.
+
+    In terms of the coefficients times the loss's sharpness, this is logistic regression. A corner
+    other than 0 becomes one more column, whose coefficient is held at 1.
+    """
+    ridge = l2 / loss.sharpness
+    examples = _examples(design, ridge)
+    estimator = LogisticRegression(
+        regParam=l1 + ridge,
+        elasticNetParam=l1 / (l1 + ridge) if l1 else 0.0,
+        standardization=False,
+        weightCol="weight",
+        tol=tolerance,
+        maxIter=MAX_ITERATIONS,
+    )
+    if loss.corner:
+        offset = (1 - 2 * F.col("label")) * loss.sharpness * loss.corner
+        assembler = VectorAssembler(inputCols=["features", "offset"], outputCol="with_offset")
+        examples = assembler.transform(examples.withColumn("offset", offset))
+        free = np.full(design.width, np.inf)
+        estimator.setParams(
+            featuresCol="with_offset",
+            lowerBoundsOnCoefficients=DenseMatrix(1, design.width + 1, np.append(-free, 1)),
+            upperBoundsOnCoefficients=DenseMatrix(1, design.width + 1, np.append(free, 1)),
+        )
+    model = estimator.fit(examples)
+
+    coefficients = design.by_term(model.coefficients.toArray()[: design.width] / loss.sharpness)
+    intercept = model.intercept / loss.sharpness
+    if design.is_complete:
+        return coefficients, intercept
+    return descend(design.corpus, coefficients, intercept, loss, l1, l2)
+
+
+def _examples(design: DesignMatrix, l2: float) -> DataFrame:
+    """The training rows, and one more that keeps the number of iterations independent of them.
+
+    Even without standardisation, MLlib's optimiser divides each column by its standard deviation.
+    That of a rare term shrinks as the corpus grows, and an L2 penalty then takes ever more
+    iterations: hundreds at 50,000 reviews. A row with a negligible weight and a huge value in
+    every column raises all variances alike while adding nothing measurable to the objective.
+    """
+    variance = 0.004 + 10 * l2
+    value = math.sqrt(variance * design.corpus.vectorizer.n_docs / _BALLAST_WEIGHT)
+    width = design.vectors.sparkSession.range(design.width, design.width + 1, numPartitions=1)
+    filled = array_to_vector(F.array_repeat(F.lit(value), width.id.cast("int")))
+    label = (F.col(LABEL) == POSITIVE).cast("double")
+    real = design.vectors.select(label.alias("label"), F.lit(1.0).alias("weight"), "features")
+    return real.union(width.select(F.lit(1.0), F.lit(_BALLAST_WEIGHT), filled))
 
 
 def fit_naive_bayes(training: FittedCorpus) -> Classifier:

@@ -8,7 +8,6 @@ by document and an aggregate by term.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,17 +29,24 @@ _INTERCEPT_ID = -1
 
 @dataclass(frozen=True)
 class MarginLoss:
-    """A loss of the signed margin: its slope, and an upper bound on its curvature."""
+    """The loss ln(1 + exp(sharpness · (corner − m))) / sharpness of a signed margin m."""
 
-    slope: Callable[[Column], Column]
-    curvature: float
+    sharpness: float
+    corner: float
 
+    def slope(self, margin: Column) -> Column:
+        """The derivative at `margin`."""
+        return -1 / (1 + F.exp(self.sharpness * (margin - self.corner)))
 
-LOG_LOSS = MarginLoss(lambda margin: -1 / (1 + F.exp(margin)), 0.25)
-# The hinge, with its corner smoothed between margins 0.9 and 1.1.
-HINGE_LOSS = MarginLoss(
-    lambda margin: -F.least(F.greatest(5 * (1.1 - margin), F.lit(0.0)), F.lit(1.0)), 5.0
-)
+    @property
+    def curvature(self) -> float:
+        """The largest second derivative."""
+        return self.sharpness / 4
+
+
+LOG_LOSS = MarginLoss(sharpness=1.0, corner=0.0)
+# Within 0.007 of the hinge at its corner, and equal to 6 decimals from 0.1 away.
+HINGE_LOSS = MarginLoss(sharpness=100.0, corner=1.0)
 
 
 def descend(

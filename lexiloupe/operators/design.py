@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,10 @@ from lexiloupe.operators.vectorizer import FittedCorpus
 from lexiloupe.session import MODEL_VALUES, limit
 from lexiloupe.sources.scratch import materialize
 
+# An iteration does little per document, so small tasks would cost more to launch than to run.
+_DOCS_PER_TASK = 100_000
+_LEAST_TASKS = 4
+
 
 def as_vectors(rows: DataFrame, width: int) -> DataFrame:
     """Store sparse rows, with `term_ids` and `weights` replaced by an MLlib vector `features`.
@@ -45,21 +51,34 @@ class DesignMatrix:
     corpus: FittedCorpus
     vectors: DataFrame
     columns: DataFrame
-    is_complete: bool
+    width: int
+
+    @property
+    def is_complete(self) -> bool:
+        """Whether every term has a column."""
+        return self.width == self.corpus.vectorizer.n_terms
+
+    def by_term(self, values: np.ndarray) -> DataFrame:
+        """One value for each column, as a table of `term_id` and `coefficient`."""
+        by_column = pa.table({"column": np.arange(self.width), "coefficient": values})
+        table = self.vectors.sparkSession.createDataFrame(by_column)
+        if self.is_complete:
+            return table.withColumnRenamed("column", "term_id")
+        return self.columns.join(table, "column").drop("column")
 
     @classmethod
     def of(cls, corpus: FittedCorpus, values_per_term: int = 1) -> DesignMatrix:
         """Assemble the vectors for a model that holds `values_per_term` numbers for each term."""
         vectorizer = corpus.vectorizer.require_terms()
         room = max(1, limit(corpus.cleaned.sparkSession, MODEL_VALUES) // values_per_term)
-        is_complete = vectorizer.n_terms <= room
-        if is_complete:
+        if vectorizer.n_terms <= room:
             placed = vectorizer.vocabulary.withColumn("column", F.col("term_id"))
         else:
             ranked = number_rows(vectorizer.vocabulary, [F.desc("df"), "term_id"], "column")
             placed = ranked.withColumn("column", F.when(F.col("column") < room, F.col("column")))
             renumbered = placed.select("term", F.col("column").alias("term_id"), "idf")
             vectorizer = replace(vectorizer, terms=Lookup.measure(renumbered, "term"))
-        rows = vectorizer.rows(corpus.cleaned).sortWithinPartitions(ID)
-        vectors = as_vectors(rows, min(room, vectorizer.n_terms))
-        return cls(corpus, vectors, placed.select("column", "term_id").dropna(), is_complete)
+        width = min(room, vectorizer.n_terms)
+        stored = as_vectors(vectorizer.rows(corpus.cleaned).sortWithinPartitions(ID), width)
+        vectors = stored.coalesce(max(_LEAST_TASKS, vectorizer.n_docs // _DOCS_PER_TASK))
+        return cls(corpus, vectors, placed.select("column", "term_id").dropna(), width)

@@ -30,7 +30,8 @@ _PATTERNS = {
     "order_number": r"(?i)(?<![\p{L}\p{N}])(?:#|[a-z]{1,3}[-_]?)[0-9]{6,}",
     "amount": r"(?i)(?<![0-9])[0-9]++(?:[.,][0-9]{1,2})?(?=\p{Z}?(?:€|euros?(?!\p{L})))",
 }
-_INTRODUCED_MODEL = r"(?<!\p{L})[Mm]od(?:èle|ele|elo|el)\p{Z}+(\p{Lu}\p{Ll}+)(?![\p{L}\p{N}_])"
+# Shorter capitalised words are the articles and pronouns that begin the next sentence.
+_INTRODUCED_MODEL = r"(?<!\p{L})[Mm]od(?:èle|ele|elo|el)\p{Z}+(\p{Lu}\p{Ll}{3,})(?![\p{L}\p{N}_])"
 # A word is a model name if at least this share of its occurrences is introduced as one.
 _MODEL_EVIDENCE = 0.2
 

@@ -144,7 +144,7 @@ def project(rows: DataFrame, themes: Themes, loss: Loss) -> DataFrame:
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = SparseRows(batch)
+            cells = SparseRows.of(batch)
             loadings = loss.loadings(cells, cell_values(batch, cells), gram)
             yield batch.select(kept).append_column("loadings", to_lists(loadings))
 
@@ -159,7 +159,7 @@ def _sum_pass(rows: DataFrame, themes: Themes, loss: Loss) -> DataFrame:
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = SparseRows(batch)
+            cells = SparseRows.of(batch)
             values = cell_values(batch, cells)
             loadings = loss.loadings(cells, values, gram)
             value, evidence = loss.assess(cells, values, gram, loadings)
@@ -239,7 +239,7 @@ def _column_gram(rows: DataFrame, term_ids: np.ndarray) -> np.ndarray:
     def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = np.zeros((width, width))
         for batch in batches:
-            cells = SparseRows(batch)
+            cells = SparseRows.of(batch)
             slots = np.searchsorted(term_ids, cells.term_ids).clip(max=width - 1)
             wanted = term_ids[slots] == cells.term_ids
             dense = np.zeros((len(batch), width))

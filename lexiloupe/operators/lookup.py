@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 from lexiloupe.columns import other_columns
 from lexiloupe.functions.weights import total
@@ -20,15 +20,18 @@ _PROBE_FRACTION = 0.01
 
 
 def _width(frame: DataFrame, names: Sequence[str]) -> Column:
-    """The bytes that some scalar, string or numeric-array columns take up in a row."""
-    width = F.lit(8 * len(names)).cast("long")
-    for name in names:
-        kind = frame.schema[name].dataType
-        if isinstance(kind, StringType):
-            width += F.coalesce(F.octet_length(name), F.lit(0))
-        elif isinstance(kind, ArrayType):
-            width += 8 * F.coalesce(F.array_size(name), F.lit(0))
-    return width
+    """The bytes that some scalar, string or array columns take up in a row."""
+    widths = (_value_width(F.col(name), frame.schema[name].dataType) for name in names)
+    return sum(widths, F.lit(0).cast("long"))
+
+
+def _value_width(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, F.lit(0), lambda n, item: n + _value_width(item, kind.elementType))
+        return 8 + F.coalesce(items, F.lit(0))
+    return F.lit(8)
 
 
 @dataclass(frozen=True)

@@ -42,6 +42,9 @@ logger = logging.getLogger(__name__)
 SENTIMENT_MODEL = "sentiment_model"
 STRENGTHS = (0.01, 0.001, 0.0001)
 
+# Fits that only rank candidates may stop once their predicted labels have settled.
+_RANKING_TOLERANCE = 1e-3
+
 
 class Candidate(NamedTuple):
     """One way to regularise logistic regression."""
@@ -157,7 +160,7 @@ class Experiment:
 
         def validate(fold: int) -> list[Quality]:
             corpus = self._fit(F.col("fold") != fold)
-            fitted = _fit_candidates(DesignMatrix.of(corpus), candidates)
+            fitted = _fit_candidates(DesignMatrix.of(corpus), candidates, tolerance=_RANKING_TOLERANCE)
             named = {str(index): classifier for index, classifier in enumerate(fitted)}
             held_out = self._documents(F.col("fold") == fold)
             quality = model_quality(score(corpus.vectorizer, named, held_out))
@@ -185,9 +188,11 @@ class Experiment:
         return {name: quality[name] for name in named}
 
 
-def _fit_candidates(design: DesignMatrix, candidates: Sequence[Candidate]) -> list[Classifier]:
+def _fit_candidates(
+    design: DesignMatrix, candidates: Sequence[Candidate], **options
+) -> list[Classifier]:
     spark = design.vectors.sparkSession
-    return run_concurrently(spark, lambda candidate: fit_logistic(design, *candidate), candidates)
+    return run_concurrently(spark, lambda each: fit_logistic(design, *each, **options), candidates)
 
 
 def best_candidate(qualities: dict[Candidate, Quality]) -> Candidate:

@@ -9,7 +9,7 @@ from lexiloupe.columns import ID, REVISION, TEXT
 from lexiloupe.errors import InvalidSettings
 from lexiloupe.functions.weights import smooth_idf, total
 from lexiloupe.operators.corpus import current_revisions, signature, with_text
-from lexiloupe.operators.layout import latest_rows
+from lexiloupe.operators.layout import latest_rows, widen
 from lexiloupe.operators.run_status import ENTRY_KEYS, status_entries
 from lexiloupe.operators.terms import distinct_terms, is_kept, with_terms
 from lexiloupe.settings import Settings

@@ -15,9 +15,15 @@ from pyspark.sql.types import StructType
 
 BROADCAST_BYTES = "spark.lexiloupe.maxBroadcastBytes"
 MODEL_VALUES = "spark.lexiloupe.maxModelValues"
+WHOLE_FILE_BYTES = "spark.lexiloupe.maxWholeFileBytes"
 CONCURRENT_JOBS = "spark.lexiloupe.concurrentJobs"
 
-_DEFAULT_LIMITS = {BROADCAST_BYTES: 128 << 20, MODEL_VALUES: 1 << 22, CONCURRENT_JOBS: 4}
+_DEFAULT_LIMITS = {
+    BROADCAST_BYTES: 128 << 20,
+    MODEL_VALUES: 1 << 22,
+    WHOLE_FILE_BYTES: 32 << 20,
+    CONCURRENT_JOBS: 4,
+}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -1,4 +1,10 @@
-"""Review CSV files, each read by its own header and accepted or rejected as a whole."""
+"""Review CSV files, each read by its own header and accepted or rejected as a whole.
+
+A parsed file that is accepted has `status` ok and one row per record, with `record_no` from 1,
+title, body, label and a map of `other_fields`. Any other file, and one with only a header, has one
+row with a null `record_no`. Its status is the first that applies of `empty`, `missing_column`,
+`open_quote` and `extra_fields`.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,82 +12,131 @@ from pyspark.sql import functions as F
 from lexiloupe.columns import BODY, LABEL, SENTIMENTS, TITLE, other_columns
 from lexiloupe.functions import csv
 from lexiloupe.functions.text import has_text
-from lexiloupe.session import small_frame
+from lexiloupe.operators.lookup import Lookup
+from lexiloupe.session import WHOLE_FILE_BYTES, limit, small_frame
+from lexiloupe.sources.large_csv import assemble_records
+from lexiloupe.sources.scratch import materialize
 
 REQUIRED_COLUMNS = [TITLE, BODY, LABEL]
 FILE_COLUMNS = ["file_id", "file"]
+CSV_NAMES = "*.[cC][sS][vV]"
 ACCEPTED = "ok"
+# The status of a file that is too large for one task and still has to be parsed by many.
+DEFERRED = "deferred"
 
-_TEXT_OPTIONS = {"wholetext": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+_PATH = "_metadata.file_path"
 
 
-def _identify(path: Column) -> list[Column]:
+def _identify(path: Column | str) -> list[Column]:
     """A file's `file_id`, the number that ends a name like `lot_17.csv`, and its location."""
     number = F.regexp_extract(path, r"[/_](-?[0-9]+)\.[^./]+\z", 1).try_cast("long")
     return [number.alias("file_id"), F.regexp_replace(path, r"\A(\w+):///", "$1:/").alias("file")]
 
 
-def _contents(texts: DataFrame) -> DataFrame:
-    return texts.select(*_identify(F.col("_metadata.file_path")), F.col("value").alias("content"))
+def _open_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(folder, "binaryFile", pathGlobFilter=CSV_NAMES)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty CSV files of a folder with their size and time, without opening them."""
+    return _open_folder(spark, folder).drop("content")
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse every CSV file of a folder as `parse_files` does, known by `file_id` and `file`."""
-    contents = _contents(spark.read.options(**_TEXT_OPTIONS).format("text").load(folder))
-    return parse_files(contents.unionByName(zero_byte_files(spark, folder)))
+    """Parse every CSV file of a folder, whatever its size. `file_id` and `file` identify it."""
+    files, largest = _open_folder(spark, folder), limit(spark, WHOLE_FILE_BYTES)
+    parsed = parse_files(_small_contents(files).unionByName(_zero_byte_contents(files)))
+    if not files.where(F.col("length") > largest).count():
+        return parsed
+    is_large = F.col("_metadata.file_size") > largest
+    return parsed.unionByName(_parse_large_files(spark, folder, is_large))
 
 
-def stream_files(spark: SparkSession, folder: str, batch_bytes: int) -> DataFrame:
-    """The `file_id`, `file` and `content` of files as they arrive, bar those of zero bytes."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxBytesPerTrigger=batch_bytes)
-    # By default Spark would skip a late file that is a week older than the newest one.
-    return _contents(reader.option("maxFileAge", "36500d").format("text").load(folder))
+def _small_contents(files: DataFrame) -> DataFrame:
+    small = files.where(F.col("length") <= limit(files.sparkSession, WHOLE_FILE_BYTES))
+    return small.select(*_identify(_PATH), F.col("content").cast("string"))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty CSV files of a folder with their size and time, without opening them."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=_TEXT_OPTIONS["pathGlobFilter"])
-    identity = _identify(F.col("_metadata.file_path"))
-    return reader.load(folder).select(*identity, "length", "modificationTime")
+def _zero_byte_contents(files: DataFrame) -> DataFrame:
+    """The files that Spark lists but never scans."""
+    listed = small_frame(files.sparkSession, zip(files.inputFiles()), "path string")
+    skipped = listed.select(*_identify("path")).subtract(files.select(*_identify(_PATH)))
+    return skipped.withColumn("content", F.lit(""))
 
 
 def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that Spark lists but never scans, with their empty `content`."""
-    scanned = list_files(spark, folder)
-    listed = small_frame(spark, zip(scanned.inputFiles()), "path string")
-    skipped = listed.select(*_identify(F.col("path"))).join(scanned, "file", "left_anti")
-    return skipped.withColumn("content", F.lit(""))
+    """The parsed files of a folder that hold nothing at all. A stream never sees these."""
+    return parse_files(_zero_byte_contents(_open_folder(spark, folder)))
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Cut each file's `content` into records, keeping the file's other columns.
+def parse_arrivals(files: DataFrame) -> DataFrame:
+    """Parse a stream of binary files, deferring the large ones to `finish_arrivals`."""
+    large = files.where(F.col("length") > limit(files.sparkSession, WHOLE_FILE_BYTES))
+    deferred = large.select(*_identify(_PATH), F.lit(DEFERRED).alias("status"))
+    return parse_files(_small_contents(files)).unionByName(deferred, allowMissingColumns=True)
 
-    An accepted file has `status` ok and one row per record, with `record_no` from 1, title, body,
-    label and a map of `other_fields`. Any other file, and one with only a header, has one row
-    with a null `record_no`. The status is the first that applies of `empty`, `missing_column`,
-    `open_quote` and `extra_fields`.
-    """
+
+def finish_arrivals(batch: DataFrame, folder: str) -> DataFrame:
+    """Parse the deferred files of one batch. The batch's size limit keeps them few."""
+    is_deferred = F.col("status") == DEFERRED
+    deferred = [row.file for row in batch.where(is_deferred).select("file").collect()]
+    if not deferred:
+        return batch
+    large = _parse_large_files(batch.sparkSession, folder, F.col("file").isin(deferred))
+    return batch.where(~is_deferred).unionByName(large)
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """Parse each file's `content` within its row, keeping the file's other columns."""
     kept = other_columns(files, "content")
-    records, header = F.col("records"), F.col("header")
+    records = F.col("records")
     cut = files.select(*kept, csv.records("content").alias("records")).select(
         *kept,
         F.transform(csv.raw_fields(F.get(records, 0)), csv.unquote).alias("header"),
         csv.is_closed(F.try_element_at(records, F.lit(-1))).alias("is_closed"),
         F.transform(F.slice(records, 2, F.array_size(records)), csv.raw_fields).alias("rows"),
     )
-    widest = F.array_max(F.transform("rows", F.size))
-    judged = cut.withColumn("status", _status(header, F.col("is_closed"), widest))
+    judged = cut.withColumn("status", _status(F.array_max(F.transform("rows", F.size))))
     accepted = F.when(F.col("status") == ACCEPTED, F.col("rows"))
-    rows = judged.select(*kept, "status", header, F.posexplode_outer(accepted))
+    rows = judged.select(*kept, "status", "header", F.posexplode_outer(accepted))
     numbered = rows.withColumn("record_no", F.col("pos").cast("long") + 1).drop("pos")
     return _name_fields(numbered.withColumnRenamed("col", "fields"))
 
 
-def _status(header: Column, is_closed: Column, widest: Column) -> Column:
+def _parse_large_files(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
+    texts = spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_NAMES)
+    lines = texts.select("*", "_metadata", *_identify(_PATH)).where(wanted).select(
+        "file",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    cut = assemble_records(lines).withColumn("fields", csv.raw_fields(F.col("record")))
+    records = materialize(cut.drop("record"))
+
+    is_header = F.col("record_no") == 0
+    shapes = records.groupBy("file", "is_closed").agg(
+        F.max(F.size("fields")).alias("widest"), F.max("record_no").alias("n_records")
+    )
+    headers = records.where(is_header).select("file", F.transform("fields", csv.unquote).alias("header"))
+    judged = shapes.join(headers, "file").withColumn("status", _status(F.col("widest")))
+    blank = lines.select("file").distinct()
+    verdicts = materialize(blank.join(judged, "file", "left").fillna({"status": "empty"}))
+
+    has_rows = (F.col("status") == ACCEPTED) & (F.col("n_records") > 0)
+    accepted = Lookup.measure(verdicts.where(has_rows).select("file", "status", "header"), "file")
+    rows = _name_fields(accepted.join(records.where(~is_header).drop("is_closed")))
+    parsed = rows.unionByName(verdicts.where(~has_rows).select("file", "status"), True)
+    return parsed.select(*_identify("file"), *other_columns(parsed, "file"))
+
+
+def _status(widest: Column) -> Column:
+    """The verdict on a file, from its `header`, `is_closed` and the most fields in a record."""
+    header = F.col("header")
     return (
         F.when(header.isNull(), "empty")
         .when(F.size(F.array_except(F.lit(REQUIRED_COLUMNS), header)) > 0, "missing_column")
-        .when(~is_closed, "open_quote")
+        .when(~F.col("is_closed"), "open_quote")
         .when(widest > F.size(header), "extra_fields")
         .otherwise(ACCEPTED)
     )
@@ -94,10 +149,11 @@ def _name_fields(rows: DataFrame) -> DataFrame:
         return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
     other_names = F.array_except("header", F.lit(REQUIRED_COLUMNS))
+    others = F.map_from_arrays(other_names, F.transform(other_names, value))
     return rows.withColumn("fields", csv.field_values(F.col("fields"))).select(
         *other_columns(rows, "header", "fields"),
         *(value(F.lit(name)).alias(name) for name in REQUIRED_COLUMNS),
-        F.map_from_arrays(other_names, F.transform(other_names, value)).alias("other_fields"),
+        F.when(F.col("record_no").isNotNull(), others).alias("other_fields"),
     )
 
 

@@ -9,7 +9,9 @@ from lexiloupe.operators.corpus import as_documents
 from lexiloupe.sources import csv_files
 from lexiloupe.sources.ledger import Ledger, appended
 from lexiloupe.sources.store import Store
-from lexiloupe.streaming.feed import BATCH_BYTES, start_stream
+from lexiloupe.streaming.feed import BATCH_BYTES, start_stream, watch_files
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class CsvInbox:
@@ -22,8 +24,9 @@ class CsvInbox:
 
     def follow(self, interval: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Start, or restart, taking in the files that have not been read yet."""
-        files = csv_files.stream_files(self._spark, self._folder, batch_bytes)
-        return start_stream(csv_files.parse_files(files), self._ledger, self._append, interval)
+        reader = watch_files(self._spark, _FILE_SCHEMA, batch_bytes).format("binaryFile")
+        files = reader.load(self._folder, pathGlobFilter=csv_files.CSV_NAMES)
+        return start_stream(csv_files.parse_arrivals(files), self._ledger, self._append, interval)
 
     def documents(self) -> DataFrame:
         """The records with text of all accepted files so far."""
@@ -31,10 +34,11 @@ class CsvInbox:
 
     def rejected(self) -> DataFrame:
         """The files set aside, with a reason, including zero-byte files now in the folder."""
-        hollow = csv_files.parse_files(csv_files.zero_byte_files(self._spark, self._folder))
+        hollow = csv_files.zero_byte_files(self._spark, self._folder)
         return self._ledger.read("rejected").unionByName(csv_files.rejected_files(hollow))
 
-    def _append(self, parsed: DataFrame, **facts) -> None:
+    def _append(self, batch: DataFrame, **facts) -> None:
+        parsed = csv_files.finish_arrivals(batch, self._folder)
         changes = {
             "documents": as_documents(csv_files.accepted_records(parsed)),
             "rejected": csv_files.rejected_files(parsed),

@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from lexiloupe.sources.store import Record
+
 
 def _sort_key(row: Sequence) -> tuple:
     return tuple(repr(value) for value in row if not isinstance(value, (float, list)))
@@ -41,3 +43,14 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
         result = connection.sql(sql)
         assert frame.columns == result.columns, f"{frame.columns} != {result.columns}"
         assert_rows(frame, result.fetchall())
+
+
+def data_files(record: Record, table: str) -> list[Path]:
+    """The files of a committed table on the local disk."""
+    folders = (Path(location.removeprefix("file:")) for location in record.locations(table))
+    return sorted(path for folder in folders for path in folder.glob("part-*"))
+
+
+def snapshot(folder: str) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
