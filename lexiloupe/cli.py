@@ -21,7 +21,7 @@ from lexiloupe.plans.upserts import CountedCorpus, StoredCorpus
 from lexiloupe.session import build_session, small_frame
 from lexiloupe.settings import RECOMMENDED, STANDARD_GRID, Settings
 from lexiloupe.sources.inputs import read_documents
-from lexiloupe.sources.store import Record
+from lexiloupe.sources.store import Record, Store
 from lexiloupe.sources.word_lists import WordLists
 from lexiloupe.streaming import current, daily
 from lexiloupe.streaming.feed import read_feed
@@ -165,6 +165,12 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
     query.awaitTermination()
 
 
+def _unused(spark: SparkSession, args: Arguments) -> None:
+    """List the replaced and half-written folders of a location, which may be deleted."""
+    for folder in Store(spark, args.location).unused_folders():
+        print(folder)
+
+
 def _table_from_saved(
     spark: SparkSession, args: Arguments
 ) -> current.CurrentResults | daily.DailyCounts:
@@ -225,6 +231,7 @@ def build_parser() -> argparse.ArgumentParser:
     study = add(_study, "csv_folder", "output", cleans=True)
     watch = add(_watch, "csv_folder", "output")
     follow = add(_follow, "feed", "output", cleans=True)
+    add(_unused, "location")
 
     vectorize.add_argument("--from-csv", action="store_true", help="reviews is a CSV folder")
     sweeping.add_argument("--settings-table", help="Parquet table of settings to build instead")

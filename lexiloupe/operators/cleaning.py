@@ -36,7 +36,8 @@ def look_up_tokens(docs: DataFrame, column: str, tokens: Column, lexicon: Lookup
     placed = F.struct("pos", F.coalesce("lemma", "form").alias("lemma"))
     joined = lexicon.join(spread(docs, ID), "left", exploded)
     regrouped = joined.groupBy(ID).agg(
-        F.first("others", ignorenulls=True).alias("others"),
+        # `first` would copy its value again for every token, which is quadratic in a long text.
+        F.collect_list("others")[0].alias("others"),
         F.concat_ws(" ", F.sort_array(F.collect_list(placed))["lemma"]).alias(column),
         F.count("form").cast("int").alias("n_tokens"),
         F.count("lemma").cast("int").alias("n_found"),

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from lexiloupe.columns import other_columns
 from lexiloupe.session import task_count
+from lexiloupe.sources.files import Folder
 from lexiloupe.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the position within a partition in its lower 33 bits.
 _POSITION_BITS = 33
+# A Parquet file splits only between row groups, and this is their usual size.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -25,9 +28,11 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def widen(frame: DataFrame, *keys: str) -> DataFrame:
-    """Spread a table that is stored in too few files to keep every core busy."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return spread(frame, *keys) if len(frame.inputFiles()) < cores else frame
+    """Spread a table whose files are too few and too small to keep every core busy."""
+    spark, files = frame.sparkSession, frame.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    n_splits = sum(1 + Folder(spark, file).size("") // _ROW_GROUP_BYTES for file in files[:cores])
+    return spread(frame, *keys) if n_splits < cores else frame
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

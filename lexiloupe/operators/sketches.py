@@ -8,10 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexiloupe.columns import TEXT
-from lexiloupe.functions.text import content_pieces, lowercase, pieces
+from lexiloupe.columns import CLEANED, TEXT
+from lexiloupe.functions.text import content_pieces, lowercase, ngrams, pieces, words
 from lexiloupe.operators.pruning import cleaning_variants
-from lexiloupe.operators.terms import occurrences
+from lexiloupe.operators.terms import word_windows
 from lexiloupe.settings import NGRAM_LIMITS, SWITCHES
 from lexiloupe.sources.scratch import materialize
 from lexiloupe.sources.word_lists import WordLists
@@ -24,15 +24,28 @@ _QUANTILE_ACCURACY = 10_000
 
 def estimate_vocabularies(docs: DataFrame, lists: WordLists) -> DataFrame:
     """Exact `n_occurrences` and estimated distinct `n_terms` by cleaning variant and `ngram`."""
-    longest = max(NGRAM_LIMITS)
-    by_length = occurrences(cleaning_variants(docs, lists), longest).groupBy(*SWITCHES, "n").agg(
-        F.count("*").alias("n_occurrences"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("term", _HLL_BITS)).alias("n_terms"),
+    windows, places = word_windows(cleaning_variants(docs, lists), max(NGRAM_LIMITS))
+    # A sketch only needs a term's hash, so the terms themselves are never built.
+    hashes = {
+        f"hash_{n}": F.when(F.col(places[n - 1]).isNotNull(), F.xxhash64(*places[:n]))
+        for n in NGRAM_LIMITS
+    }
+    distinct = (F.hll_sketch_estimate(F.hll_sketch_agg(name, _HLL_BITS)) for name in hashes)
+    by_length = (
+        windows.withColumns(hashes)
+        .groupBy(*SWITCHES)
+        .agg(F.array(*map(F.count, hashes)).alias("all"), F.array(*distinct).alias("distinct"))
     )
-    # Terms of different lengths are never equal, so their counts add up.
-    by_limit = by_length.withColumn("ngram", F.explode(F.sequence("n", F.lit(longest))))
-    sums = (F.sum(name).alias(name) for name in ("n_occurrences", "n_terms"))
-    return by_limit.groupBy(*SWITCHES, "ngram").agg(*sums)
+
+    def sizes(ngram: int) -> Column:
+        # Terms of different lengths are never equal, so their counts add up.
+        return F.struct(
+            F.lit(ngram).alias("ngram"),
+            sum(F.get("all", index) for index in range(ngram)).alias("n_occurrences"),
+            sum(F.get("distinct", index) for index in range(ngram)).alias("n_terms"),
+        )
+
+    return by_length.select(*SWITCHES, F.inline(F.array(*map(sizes, NGRAM_LIMITS))))
 
 
 def estimate_length_quantiles(
@@ -70,26 +83,29 @@ def frequent_terms(cleaned: DataFrame, ngram: int, share: float) -> DataFrame:
     """
     counters = int(np.ceil(4 / share))
 
+    def absorb(summary: pa.Table, terms: pa.Array) -> pa.Table:
+        counted = pa.table(pc.value_counts(terms).flatten(), schema=summary.schema)
+        grouped = pa.concat_tables([summary, counted]).group_by("term", use_threads=False)
+        summed = grouped.aggregate([("count", "sum")])
+        counts = summed["count_sum"].to_numpy()
+        if len(counts) > counters:
+            counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
+        return pa.table([summed["term"], counts], schema=summary.schema).filter(counts > 0)
+
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries, totals = {}, {}
+        schema = pa.schema({"term": "string", "count": "int64"})
+        summaries, totals = [schema.empty_table()] * ngram, [0] * ngram
         for batch in batches:
-            for n in pc.unique(batch["n"]).to_pylist():
-                terms = batch["term"].filter(pc.equal(batch["n"], n))
-                totals[n] = totals.get(n, 0) + len(terms)
-                counted = pa.table(pc.value_counts(terms).flatten(), ["term", "count"])
-                merged = pa.concat_tables([summaries.get(n, counted[:0]), counted])
-                summed = merged.group_by("term", use_threads=False).aggregate([("count", "sum")])
-                counts = summed["count_sum"].to_numpy()
-                if len(counts) > counters:
-                    counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
-                summary = pa.table([summed["term"], counts], ["term", "count"])
-                summaries[n] = summary.filter(counts > 0)
-        for n, summary in summaries.items():
+            for index, lists in enumerate(batch.columns):
+                summaries[index] = absorb(summaries[index], lists.flatten())
+                totals[index] += len(lists.flatten())
+        for n, (summary, n_total) in enumerate(zip(summaries, totals), 1):
             # The row without a term carries the exact number of occurrences.
-            rows = pa.concat_tables([summary, pa.table([[None], [totals[n]]], schema=summary.schema)])
+            rows = pa.concat_tables([summary, pa.table([[None], [n_total]], schema=schema)])
             yield from rows.append_column("n", pa.array([n] * len(rows), pa.int32())).to_batches()
 
-    terms = occurrences(cleaned, ngram).select("term", "n")
+    cut = cleaned.select(words(CLEANED).alias("words"))
+    terms = cut.select(*(ngrams(cut.words, n).alias(f"terms_{n}") for n in range(1, ngram + 1)))
     partial = terms.mapInArrow(summarize, "term string, count bigint, n int")
     merged = materialize(partial.groupBy("term", "n").agg(F.sum("count").alias("estimate")))
     is_total = F.col("term").isNull()

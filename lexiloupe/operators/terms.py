@@ -19,20 +19,28 @@ def with_terms(cleaned: DataFrame, settings: Settings) -> DataFrame:
     return cut.withColumn(TERMS, F.concat(*(ngrams(F.col(TERMS), n) for n in lengths)))
 
 
-def occurrences(cleaned: DataFrame, ngram: int) -> DataFrame:
-    """One row per occurrence of a `term` of `n` words, for `n` from 1 to `ngram`."""
-    others = other_columns(cleaned, CLEANED)
+def word_windows(cleaned: DataFrame, ngram: int) -> tuple[DataFrame, list[str]]:
+    """One row per word, with it and the words after it in `ngram` columns, and their names.
+
+    Past the end of the text these are null.
+    """
     places = [f"_word_{index}" for index in range(ngram)]
     shifted = (F.slice(TERMS, index + 1, F.size(TERMS)) for index in range(ngram))
     windows = cleaned.withColumn(TERMS, words(CLEANED)).select(
-        *others, F.inline(F.arrays_zip(*shifted)).alias(*places)
+        *other_columns(cleaned, CLEANED), F.inline(F.arrays_zip(*shifted)).alias(*places)
     )
+    return windows, places
+
+
+def occurrences(cleaned: DataFrame, ngram: int) -> DataFrame:
+    """One row per occurrence of a `term` of 1 to `ngram` words."""
+    windows, places = word_windows(cleaned, ngram)
     runs = (
         F.when(F.col(last).isNotNull(), F.concat_ws(" ", *places[: index + 1]))
         for index, last in enumerate(places)
     )
-    terms = windows.select(*others, F.posexplode(F.array(*runs)).alias("n", "term"))
-    return terms.where(F.col("term").isNotNull()).withColumn("n", F.col("n") + 1)
+    terms = windows.withColumn("term", F.explode(F.array(*runs))).drop(*places)
+    return terms.where(F.col("term").isNotNull())
 
 
 def count_terms(docs: DataFrame, keep_empty: bool = False) -> DataFrame:

@@ -35,7 +35,8 @@ def weights_by_group(cleaned: DataFrame, group: str, settings: Settings) -> Data
     All groups are fitted by the same aggregates, keyed by group and term, so a large group is
     spread as widely as any corpus.
     """
-    sizes = Lookup.measure(cleaned.groupBy(group).agg(F.count("*").alias("n_docs")), group)
+    counted = materialize(cleaned.groupBy(group).agg(F.count("*").alias("n_docs")))
+    sizes = Lookup.measure(counted, group)
     frequencies = document_frequencies(with_terms(sizes.join(cleaned), settings), [group, "n_docs"])
     kept = frequencies.where(is_kept(F.col("df"), F.col("n_docs"), settings))
     numbered = number_rows(kept, [group, "term"], "position")

@@ -13,7 +13,7 @@ from lexiloupe.operators.layout import latest_rows, widen
 from lexiloupe.operators.run_status import ENTRY_KEYS, status_entries
 from lexiloupe.operators.terms import distinct_terms, is_kept, with_terms
 from lexiloupe.settings import Settings
-from lexiloupe.sources.inputs import Input, read_table
+from lexiloupe.sources.inputs import MERGED_CORPUS, Input, read_table
 from lexiloupe.sources.ledger import Ledger, NewestBy, SummedBy, superseding
 from lexiloupe.sources.scratch import materialize, scratch_scope
 from lexiloupe.sources.store import Store
@@ -38,7 +38,7 @@ class StoredCorpus:
         self._spark = spark
         self.ledger = Ledger(
             Store(spark, location),
-            "corpus",
+            MERGED_CORPUS,
             reviews=BY_REVISION,
             frequencies=SummedBy(["term"]),
             totals=SummedBy(),

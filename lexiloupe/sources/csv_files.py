@@ -19,6 +19,7 @@ from lexiloupe.sources.scratch import materialize
 
 REQUIRED_COLUMNS = [TITLE, BODY, LABEL]
 FILE_COLUMNS = ["file_id", "file"]
+RECORD_ORDER = [*FILE_COLUMNS, "record_no"]
 CSV_NAMES = "*.[cC][sS][vV]"
 ACCEPTED = "ok"
 # The status of a file that is too large for one task and still has to be parsed by many.

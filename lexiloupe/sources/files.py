@@ -28,6 +28,11 @@ class Folder:
         target = self._resolve(path)
         return self._fs.getContentSummary(target).getLength() if self._fs.exists(target) else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        found = self._fs.globStatus(self._resolve(pattern)) or []
+        return [each.getPath().toString().removeprefix(f"{self.location}/") for each in found]
+
     def last_match(self, pattern: str) -> str | None:
         """The name of the file that sorts last among those matching a glob pattern."""
         matches = self._fs.globStatus(self._resolve(pattern))

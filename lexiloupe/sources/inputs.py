@@ -4,27 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexiloupe.columns import BODY, ID, REVISION, TEXT, TITLE, require_columns
 from lexiloupe.operators.corpus import as_documents, current_revisions
-from lexiloupe.operators.layout import widen
+from lexiloupe.operators.layout import number_rows, widen
+from lexiloupe.sources.csv_files import RECORD_ORDER
 from lexiloupe.sources.store import Store
 
 Input = DataFrame | str
 
-# The name under which loaded CSV files are committed.
+# The names under which the jobs commit a corpus: loaded at once, merged into, or streamed in.
 LOADED_CORPUS = "loaded_corpus"
+MERGED_CORPUS = "corpus"
+INBOX_CORPUS = "inbox"
 
 
 def read_table(spark: SparkSession, source: Input, *required: str) -> DataFrame:
-    """A DataFrame, a Parquet table or a corpus loaded from CSV, checked for `required` columns."""
-    if isinstance(source, DataFrame):
-        table = source
-    elif (store := Store(spark, source)).latest(LOADED_CORPUS):
-        table = store.get(LOADED_CORPUS).read("documents").withColumnRenamed("ordinal", ID)
-    else:
-        table = spark.read.parquet(source)
+    """A DataFrame, a Parquet table or a corpus that a job stored, with the `required` columns."""
+    table = source if isinstance(source, DataFrame) else _read_location(spark, source)
     require_columns(table, *required)
     return table
 
 
+def _read_location(spark: SparkSession, location: str) -> DataFrame:
+    store = Store(spark, location)
+    if store.latest(MERGED_CORPUS):
+        return current_revisions(store.get(MERGED_CORPUS).read("reviews")).drop(REVISION)
+    if store.latest(LOADED_CORPUS):
+        return store.get(LOADED_CORPUS).read("documents").withColumnRenamed("ordinal", ID)
+    if store.latest(INBOX_CORPUS):
+        return number_rows(store.get(INBOX_CORPUS).read("documents"), RECORD_ORDER, ID)
+    return spark.read.parquet(location)
+
+
 def read_documents(spark: SparkSession, source: Input, *columns: str) -> DataFrame:
     """The reviews that have text, as their id, `columns` and `text`.
 

@@ -61,6 +61,11 @@ class Record:
     tables: Mapping[str, Sequence[Part]]
     facts: Mapping
 
+    @property
+    def parts(self) -> list[Part]:
+        """The parts of all its tables."""
+        return [part for table in self.tables.values() for part in table]
+
     def read(self, table: str) -> DataFrame:
         """The rows of one of the output's tables."""
         return self.store.read(self.tables[table])
@@ -71,8 +76,7 @@ class Record:
 
     def is_intact(self) -> bool:
         """Whether every folder still holds as many bytes as were written to it."""
-        parts = (part for table in self.tables.values() for part in table)
-        return all(self.store.folder.size(part.path) == part.n_bytes for part in parts)
+        return all(self.store.folder.size(part.path) == part.n_bytes for part in self.parts)
 
 
 class Store:
@@ -147,6 +151,17 @@ class Store:
             raise NotPublished(f"files of {name!r} are missing from {self.folder.location}")
         return record
 
+    def unused_folders(self) -> list[str]:
+        """The table folders that no current output names: replaced, or left by a crash.
+
+        The library never deletes them. That is safe to do whenever no job is using this location.
+        """
+        names = (log.removesuffix("/_commits") for log in self.folder.matches("{*,*/*}/_commits"))
+        records = filter(None, map(self.latest, names))
+        used = {part.path for record in records for part in record.parts}
+        written = self.folder.matches("{*,*/*}/*-????????T??????-????????")
+        return sorted(self.folder.locate(path) for path in written if path not in used)
+
     def _parse(self, name: str, text: str) -> Record:
         body = json.loads(text)
         tables = {

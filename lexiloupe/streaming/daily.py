@@ -18,6 +18,22 @@ from lexiloupe.sources.scratch import materialize
 from lexiloupe.sources.store import Store
 from lexiloupe.streaming.feed import start_stream
 
+_SALTS = 256
+
+
+def _first_deliveries(docs: DataFrame, horizon: str | None) -> DataFrame:
+    """Each submission once. A salted step comes first, so no task meets all copies of one."""
+    keys = [ID, REVISION]
+    salted = docs.withColumn("salt", F.spark_partition_id() % _SALTS)
+    if horizon is None:
+        return salted.dropDuplicates([*keys, "salt"]).dropDuplicates(keys)
+    return (
+        salted.withColumn("sent_at", F.col("sent_at").cast("timestamp"))
+        .withWatermark("sent_at", horizon)
+        .dropDuplicatesWithinWatermark([*keys, "salt"])
+        .dropDuplicatesWithinWatermark(keys)
+    )
+
 
 class DailyCounts:
     """Sums by `day` of whatever `count` finds in submissions, and a `share` derived from them.
@@ -47,12 +63,7 @@ class DailyCounts:
         feed promises that nothing is sent more than, say, "30 days" out of order, pass that as
         `horizon` and older keys are forgotten.
         """
-        docs = as_documents(feed)
-        if horizon:
-            timed = docs.withColumn("sent_at", F.col("sent_at").cast("timestamp"))
-            unique = timed.withWatermark("sent_at", horizon).dropDuplicatesWithinWatermark([ID, REVISION])
-        else:
-            unique = docs.dropDuplicates([ID, REVISION])
+        unique = _first_deliveries(as_documents(feed), horizon)
         submissions = unique.select(ID, REVISION, F.to_date("posted_at").alias("day"), TEXT)
         return start_stream(submissions, self._ledger, self._add, interval)
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexiloupe.operators.corpus import as_documents
 from lexiloupe.sources import csv_files
+from lexiloupe.sources.inputs import INBOX_CORPUS
 from lexiloupe.sources.ledger import Ledger, appended
 from lexiloupe.sources.store import Store
 from lexiloupe.streaming.feed import BATCH_BYTES, start_stream, watch_files
@@ -20,7 +21,7 @@ class CsvInbox:
     def __init__(self, spark: SparkSession, folder: str, location: str):
         self._spark = spark
         self._folder = folder
-        self._ledger = Ledger(Store(spark, location), "inbox", documents=appended, rejected=appended)
+        self._ledger = Ledger(Store(spark, location), INBOX_CORPUS, documents=appended, rejected=appended)
 
     def follow(self, interval: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Start, or restart, taking in the files that have not been read yet."""

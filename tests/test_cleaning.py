@@ -101,6 +101,11 @@ def test_a_lexicon_beyond_the_broadcast_limit_gives_the_same_lemmas(data, odd_fo
     assert_rows(data.cleaned(RECOMMENDED), expected)
 
 
+def test_a_very_long_text_is_cleaned_whole(spark, data):
+    staged = data.lists.cleaner(RECOMMENDED).with_stages(documents(spark, "Beaux bijoux ! " * 200_000))
+    assert staged.first().texte_lemmatized == " ".join(["beau bijou"] * 200_000)
+
+
 def test_a_form_listed_twice_does_not_double_tokens(spark):
     lexicon = small_frame(spark, [("a", "y"), ("a", "x")], "form string, lemma string")
     cleaner = WordLists(spark, lexicon=lexicon).cleaner(Settings(stopwords=False))

@@ -35,6 +35,15 @@ def test_a_failed_replacement_leaves_the_earlier_output(spark, output):
     assert_rows(store.get("numbers").read("rows"), zip(range(3)))
 
 
+def test_replaced_and_uncommitted_folders_are_listed_as_unused(spark, output):
+    store, rows = Store(spark, output), spark.range(1)
+    assert store.unused_folders() == []
+    replaced, _ = (store.export("a/stage", "rows", rows) for _ in range(2))
+    store.commit("b", {"rows": store.write("shared", "rows", rows)})
+    abandoned = store.folder.locate(store.write("c", "rows", rows)[0].path)
+    assert store.unused_folders() == [*replaced.locations("rows"), abandoned]
+
+
 def test_lost_files_are_noticed(spark, output):
     store = Store(spark, output)
     record = store.export("numbers", "rows", spark.range(30), signature="a")

@@ -11,7 +11,8 @@ from lexiloupe.queries.run_status_sql import MANIFEST_UPSERT
 from lexiloupe.queries.text_sql import CORPUS_UPSERT
 from lexiloupe.queries.vectors_sql import VOCABULARY_MERGE
 from lexiloupe.settings import LOWERCASE_ONLY
-from tests.comparing import assert_matches_sql, assert_rows, snapshot
+from lexiloupe.sources.inputs import read_documents
+from tests.comparing import assert_matches_sql, assert_rows, rows_of, snapshot
 from tests.made_up import FIRST, SECOND, THIRD
 
 WITH_PAIRS = replace(LOWERCASE_ONLY, ngram=2)
@@ -29,6 +30,7 @@ def test_late_and_repeated_batches_leave_the_same_corpus(spark, data, odd_folder
 
     docs = corpus.documents().select("review_id", "product_id", "text", "avis", "origin")
     assert_matches_sql(docs, CORPUS_UPSERT, odd_folder)
+    assert_rows(read_documents(spark, output), rows_of(docs.select("review_id", "text")))
     assert_matches_sql(vocabulary_changes(original, corpus.frequencies()), VOCABULARY_MERGE, odd_folder)
     with pytest.raises(InvalidSettings, match="other settings"):
         CountedCorpus(spark, output, data.lists, LOWERCASE_ONLY).merge(feed)
