@@ -1 +1,23 @@
 """TF-IDF features, sentiment and themes for large collections of reviews, on Spark."""
+
+from lexiloupe.operators.sentiment import Experiment, SentimentModel
+from lexiloupe.operators.themes import ThemeModel
+from lexiloupe.operators.vectorizer import Vectorizer, fit_corpus
+from lexiloupe.plans.feature_sets import FeatureSet
+from lexiloupe.session import build_session
+from lexiloupe.settings import Settings
+from lexiloupe.sources.inputs import read_documents
+from lexiloupe.sources.word_lists import WordLists
+
+__all__ = [
+    "Experiment",
+    "FeatureSet",
+    "SentimentModel",
+    "Settings",
+    "ThemeModel",
+    "Vectorizer",
+    "WordLists",
+    "build_session",
+    "fit_corpus",
+    "read_documents",
+]

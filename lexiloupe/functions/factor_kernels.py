@@ -162,7 +162,9 @@ class KullbackLeibler:
         return rows.weights @ (np.log(ratios) - 1) + loadings.sum(), spread_out * ratios
 
     @classmethod
-    def improve(cls, values: np.ndarray, evidence: np.ndarray, loading_gram: np.ndarray) -> np.ndarray:
+    def improve(
+        cls, values: np.ndarray, evidence: np.ndarray, loading_gram: np.ndarray
+    ) -> np.ndarray:
         updated = values * evidence
         return np.maximum(updated, cls._FLOOR * updated.sum(axis=0))
 

@@ -31,7 +31,7 @@ _BALLAST_WEIGHT = 1e-30
 
 @dataclass(frozen=True)
 class Classifier:
-    """A `coefficient` for each `term_id`, and an intercept. A positive margin is a positive review."""
+    """A `coefficient` for each `term_id`, and an intercept. Positive values favour praise."""
 
     coefficients: DataFrame
     intercept: float

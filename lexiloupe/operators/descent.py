@@ -64,7 +64,9 @@ def descend(
 
     # Dividing a term's slope by this bound gives a step that is safe when all terms move at once.
     spread_out = cells.withColumn("share", F.col("weight") * F.sum("weight").over(by_document))
-    bounds = spread_out.groupBy("term_id").agg((F.sum("share") * loss.curvature / n_docs).alias("bound"))
+    bounds = spread_out.groupBy("term_id").agg(
+        (F.sum("share") * loss.curvature / n_docs).alias("bound")
+    )
     start = F.when(is_intercept, intercept).otherwise(F.coalesce("coefficient", F.lit(0.0)))
     started = bounds.join(coefficients, "term_id", "left")
     state = materialize(started.withColumns({"coefficient": start, "ahead": start}))
@@ -103,4 +105,5 @@ def descend(
 def _signed_cells(corpus: FittedCorpus) -> DataFrame:
     sign = F.when(F.col(LABEL) == POSITIVE, 1).otherwise(-1).alias("sign")
     terms = corpus.weights().select(ID, sign, "term_id", "weight")
-    return materialize(terms.union(corpus.cleaned.select(ID, sign, F.lit(_INTERCEPT_ID), F.lit(1.0))))
+    intercepts = corpus.cleaned.select(ID, sign, F.lit(_INTERCEPT_ID), F.lit(1.0))
+    return materialize(terms.union(intercepts))

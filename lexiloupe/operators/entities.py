@@ -72,7 +72,9 @@ def find_entities(docs: DataFrame, known: Mapping[str, Sequence[str]] = KNOWN_NA
     by_name = gazetteer.join(lowered, expand=lambda texts: occurrences(texts, longest))
 
     shapes = (
-        F.struct(F.lit(kind).alias("kind"), F.regexp_extract_all(TEXT, F.lit(shape), 0).alias("all"))
+        F.struct(
+            F.lit(kind).alias("kind"), F.regexp_extract_all(TEXT, F.lit(shape), 0).alias("all")
+        )
         for kind, shape in _PATTERNS.items()
     )
     matches = docs.select(ID, F.inline(F.array(*shapes))).select(ID, "kind", F.explode("all"))

@@ -213,7 +213,9 @@ class Factorizer:
             previous = value
         else:
             logger.warning("the factorisation had not settled after %d iterations", iteration)
-        logger.info("%d themes: %s loss %.6f after %d iterations", n_themes, loss_name, value, iteration)
+        logger.info(
+            "%d themes: %s loss %.6f after %d iterations", n_themes, loss_name, value, iteration
+        )
         return Factorization(themes, loss, value, iteration)
 
     def _start(self, n_themes: int, loss: Loss) -> Themes:
@@ -226,8 +228,9 @@ class Factorizer:
             values = np.full((n_themes, self._n_terms), elsewhere)
             values[:, self._anchors] = start
             return MemoryThemes(spark, values)
-        anchors = spark.createDataFrame(pa.table({"term_id": self._anchors, "values": to_lists(start)}))
-        terms = spark.range(self._n_terms).toDF("term_id").join(F.broadcast(anchors), "term_id", "left")
+        anchors = pa.table({"term_id": self._anchors, "values": to_lists(start)})
+        term_ids = spark.range(self._n_terms).toDF("term_id")
+        terms = term_ids.join(F.broadcast(spark.createDataFrame(anchors)), "term_id", "left")
         filled = F.coalesce("values", F.array_repeat(F.lit(elsewhere), n_themes))
         return TableThemes(terms.withColumn("values", filled), n_themes)
 
@@ -242,8 +245,9 @@ def _column_gram(rows: DataFrame, term_ids: np.ndarray) -> np.ndarray:
             cells = SparseRows.of(batch)
             slots = np.searchsorted(term_ids, cells.term_ids).clip(max=width - 1)
             wanted = term_ids[slots] == cells.term_ids
+            documents = cells.per_cell(np.arange(len(batch)))
             dense = np.zeros((len(batch), width))
-            dense[cells.per_cell(np.arange(len(batch)))[wanted], slots[wanted]] = cells.weights[wanted]
+            dense[documents[wanted], slots[wanted]] = cells.weights[wanted]
             gram += dense.T @ dense
         filled = np.flatnonzero(np.tril(gram))
         yield pa.record_batch({"slot": filled, "value": gram.flat[filled]})

@@ -29,7 +29,8 @@ def _value_width(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType):
         return 8 + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(kind, ArrayType):
-        items = F.aggregate(value, F.lit(0), lambda n, item: n + _value_width(item, kind.elementType))
+        widths = F.transform(value, lambda item: _value_width(item, kind.elementType))
+        items = F.aggregate(widths, F.lit(0), lambda so_far, width: so_far + width)
         return 8 + F.coalesce(items, F.lit(0))
     return F.lit(8)
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexiloupe.columns import LABEL, SENTIMENTS
+from lexiloupe.columns import LABEL, NEGATIVE, SENTIMENTS
 from lexiloupe.functions.weights import ratio
 
 
@@ -43,6 +43,23 @@ def label_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def alert_metrics(predictions: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """How well flagging reviews with a `probability` below each percentage finds negative ones."""
+    is_negative = F.col(LABEL) == NEGATIVE
+
+    def at(percent: int) -> Column:
+        is_flagged = F.col("probability") < percent / 100
+        n_caught = F.count_if(is_flagged & is_negative)
+        return F.struct(
+            F.lit(percent).alias("below_percent"),
+            F.count_if(is_flagged).alias("n_flagged"),
+            ratio(n_caught, F.count_if(is_flagged)).alias("precision"),
+            ratio(n_caught, F.count_if(is_negative)).alias("recall"),
+        )
+
+    return predictions.agg(F.inline(F.array(*map(at, percents))))
+
+
 def model_quality(predictions: DataFrame) -> dict[str, Quality]:
     """The quality of each of a handful of `model`s. One without predictions scores 0."""
     summary = label_metrics(predictions, ["model"]).groupBy("model").avg("accuracy", "f1")

@@ -30,6 +30,7 @@ from lexiloupe.operators.classifiers import (
 )
 from lexiloupe.operators.corpus import FOLDS, labelled_split
 from lexiloupe.operators.design import DesignMatrix
+from lexiloupe.operators.layout import top_ranked
 from lexiloupe.operators.metrics import Quality, model_quality
 from lexiloupe.operators.vectorizer import FittedCorpus, Vectorizer, clean_once
 from lexiloupe.session import run_concurrently, small_frame
@@ -71,6 +72,14 @@ class SentimentModel:
         """Like `predict`, for documents that have been cleaned the model's way."""
         return score(self.vectorizer, {"only": self.classifier}, cleaned).drop("model")
 
+    def reasons(self, docs: DataFrame, k: int = 3) -> DataFrame:
+        """The `k` terms that move each document's margin most, with their signed `contribution`."""
+        terms = self.vectorizer.terms.with_numbers(self.classifier.coefficients, "term_id")
+        cells = replace(self.vectorizer, terms=terms).transform(docs)
+        pulls = cells.withColumn("contribution", F.col("weight") * F.col("coefficient"))
+        strongest = [F.round(F.abs("contribution"), 9).desc(), "term"]
+        return top_ranked(pulls, strongest, k, by=[ID]).select(ID, "rank", "term", "contribution")
+
     def coefficients(self) -> DataFrame:
         """Every `term` with its `coefficient`, and a row for the `(intercept)`."""
         terms = self.vectorizer.vocabulary.join(self.classifier.coefficients, "term_id")
@@ -160,7 +169,9 @@ class Experiment:
 
         def validate(fold: int) -> list[Quality]:
             corpus = self._fit(F.col("fold") != fold)
-            fitted = _fit_candidates(DesignMatrix.of(corpus), candidates, tolerance=_RANKING_TOLERANCE)
+            fitted = _fit_candidates(
+                DesignMatrix.of(corpus), candidates, tolerance=_RANKING_TOLERANCE
+            )
             named = {str(index): classifier for index, classifier in enumerate(fitted)}
             held_out = self._documents(F.col("fold") == fold)
             quality = model_quality(score(corpus.vectorizer, named, held_out))
@@ -197,7 +208,9 @@ def _fit_candidates(
 
 def best_candidate(qualities: dict[Candidate, Quality]) -> Candidate:
     """The highest F1; of equals the stronger penalty, then the first by name."""
-    return min(qualities, key=lambda each: (-qualities[each].macro_f1, -each.strength, each.penalty))
+    return min(
+        qualities, key=lambda each: (-qualities[each].macro_f1, -each.strength, each.penalty)
+    )
 
 
 def negative_shares(docs: DataFrame, group: str, model: SentimentModel) -> DataFrame:

@@ -33,6 +33,14 @@ class TopTerm(NamedTuple):
     weight: float
 
 
+def heaviest_values(term_values: DataFrame, vocabulary: DataFrame, group: str) -> DataFrame:
+    """The ten heaviest terms of each `group`, such as a theme, from each term's `values`."""
+    terms = term_values.join(vocabulary, "term_id")
+    values = terms.select(F.posexplode("values").alias(group, "weight"), "term", "term_id")
+    heaviest = top_ranked(values, [F.desc("weight"), "term_id"], TOP_TERMS, by=[group])
+    return heaviest.select(group, "rank", *TopTerm._fields)
+
+
 @dataclass(frozen=True)
 class ThemeModel:
     """Cleaning, vocabulary and themes as one unit, with each theme's ten heaviest terms."""
@@ -51,10 +59,8 @@ class ThemeModel:
     @classmethod
     def describing(cls, vectorizer: Vectorizer, factorization: Factorization) -> ThemeModel:
         """Wrap a factorisation, looking up its heaviest terms."""
-        terms = factorization.themes.table.join(vectorizer.vocabulary, "term_id")
-        values = terms.select(F.posexplode("values").alias("theme", "weight"), "term", "term_id")
-        heaviest = top_ranked(values, [F.desc("weight"), "term_id"], TOP_TERMS, by=["theme"])
-        rows = sorted(heaviest.select("theme", "rank", *TopTerm._fields).collect())
+        heaviest = heaviest_values(factorization.themes.table, vectorizer.vocabulary, "theme")
+        rows = sorted(heaviest.collect())
         by_theme = itertools.groupby(rows, key=lambda row: row.theme)
         top_terms = [[TopTerm(*row[2:]) for row in group] for _, group in by_theme]
         return cls(vectorizer, factorization, top_terms)
@@ -103,8 +109,12 @@ class ThemeModel:
         """The model saved at `location`."""
         record = Store(spark, location).get(THEME_MODEL)
         facts = record.facts
-        themes = themes_from_table(record.read("term_values"), facts["n_features"], facts["n_themes"])
-        fitted = Factorization(themes, LOSSES[facts["loss"]], facts["final_loss"], facts["iterations"])
+        themes = themes_from_table(
+            record.read("term_values"), facts["n_features"], facts["n_themes"]
+        )
+        fitted = Factorization(
+            themes, LOSSES[facts["loss"]], facts["final_loss"], facts["iterations"]
+        )
         top_terms = [[TopTerm(*top) for top in terms] for terms in facts["top_terms"]]
         return cls(Vectorizer.from_record(record), fitted, top_terms)
 
@@ -142,7 +152,9 @@ def coherences(rows: DataFrame, term_lists: Sequence[Sequence[int]]) -> list[flo
     Documents are counted by the subset of a list that they hold, so no pairs are emitted and at
     most 2^10 counts are collected for a list of ten.
     """
-    held = [F.array_intersect(F.lit(np.array(ids, dtype=np.int64)), "term_ids") for ids in term_lists]
+    held = [
+        F.array_intersect(F.lit(np.array(ids, dtype=np.int64)), "term_ids") for ids in term_lists
+    ]
     subsets = rows.select(F.posexplode(F.array(*held))).where(F.size("col") > 0)
     together = [Counter() for _ in term_lists]
     for index, subset, n_docs in subsets.groupBy("pos", "col").count().collect():
@@ -151,7 +163,9 @@ def coherences(rows: DataFrame, term_lists: Sequence[Sequence[int]]) -> list[flo
 
     def coherence(ids: Sequence[int], counts: Counter) -> float:
         pairs = itertools.combinations(ids, 2)
-        logs = [math.log((counts[frozenset((a, b))] + 1) / counts[frozenset((a,))]) for a, b in pairs]
+        logs = [
+            math.log((counts[frozenset((a, b))] + 1) / counts[frozenset((a,))]) for a, b in pairs
+        ]
         return fmean(logs) if logs else 0.0
 
     return list(map(coherence, term_lists, together))

@@ -30,7 +30,8 @@ VECTORIZER = "vectorizer"
 
 def normalized(value: Column, norm: str = "l2") -> Column:
     """A cell's value over the `l2`, `l1` or `max` norm of its document. Zero rows stay zero."""
-    return F.coalesce(F.try_divide(value, vector_length(value, norm, Window.partitionBy(ID))), value)
+    length = vector_length(value, norm, Window.partitionBy(ID))
+    return F.coalesce(F.try_divide(value, length), value)
 
 
 def build_vocabulary(frequencies: DataFrame, n_docs: int, settings: Settings) -> DataFrame:

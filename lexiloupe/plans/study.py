@@ -53,8 +53,11 @@ class Study:
         if last_phase not in PHASES:
             raise InvalidSettings(f"the phases are {PHASES}, not {last_phase!r}")
         phases = PHASES[: PHASES.index(last_phase) + 1]
-        self._unless_current(LOADED_CORPUS, fingerprint(list_files(self.spark, self.csv_folder)), self._load)
-        refreshed = refresh_feature_set(self.spark, self.output, self.output, self.lists, self.settings)
+        delivery = fingerprint(list_files(self.spark, self.csv_folder))
+        self._unless_current(LOADED_CORPUS, delivery, self._load)
+        refreshed = refresh_feature_set(
+            self.spark, self.output, self.output, self.lists, self.settings
+        )
         features = refreshed.feature_set.record.facts["signature"]
         sentiment = signature(features, self.candidates)
         themes = signature(features, self.n_themes, self.loss)

@@ -127,7 +127,8 @@ def naive_bayes(source: str, *options) -> str:
                    + coalesce(sum(weight * good), 0) AS for_good,
                (SELECT ln(avg((avis = 'négatif')::INT)) FROM train)
                    + coalesce(sum(weight * bad), 0) AS for_bad
-        FROM {source} LEFT JOIN {source}_weights USING (review_id) LEFT JOIN likelihoods USING (term)
+        FROM {source} LEFT JOIN {source}_weights USING (review_id)
+        LEFT JOIN likelihoods USING (term)
         GROUP BY review_id),
     predictions AS (
         SELECT *, 1 / (1 + exp(for_bad - for_good)) AS probability,

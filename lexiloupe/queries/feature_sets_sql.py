@@ -1,4 +1,4 @@
-"""What the feature-set jobs must store, in DuckDB's SQL. Every feature set is computed separately."""
+"""What the feature-set jobs must store, in DuckDB's SQL. Each set is computed separately."""
 
 from lexiloupe.queries.common_sql import (
     DOCS,
@@ -6,7 +6,6 @@ from lexiloupe.queries.common_sql import (
     NEW_DOCS,
     UPSERTED_DOCS,
     VARIANTS,
-    counts,
     matrix,
     union_all,
 )
@@ -38,7 +37,8 @@ FROM docs LEFT JOIN (
 FEATURE_SET_REFRESH = f"""WITH {DOCS}, {NEW_DOCS}, {UPSERTED_DOCS},
 {matrix("docs")}, {matrix("upserted")},
 differences AS (
-    SELECT 1 FROM docs d FULL JOIN upserted u USING (review_id) WHERE d.text IS DISTINCT FROM u.text),
+    SELECT 1 FROM docs d FULL JOIN upserted u USING (review_id)
+    WHERE d.text IS DISTINCT FROM u.text),
 original AS (SELECT (SELECT count(*) FROM docs) AS n_docs, {_FIGURES} FROM docs_weights)
 SELECT 1 AS run, 'built' AS action, * FROM original
 UNION ALL SELECT 2, 'skipped', * FROM original

@@ -16,7 +16,8 @@ progress AS (
     FROM (SELECT run_id, unnest(range(1, 25)) AS position FROM sweep_runs)
     JOIN grid USING (position) LEFT JOIN entries USING (run_id, config))"""
 
-COMPLETED_CONFIGS = f"WITH {_ENTRIES} SELECT run_id, config, output_file FROM entries WHERE completed"
+COMPLETED_CONFIGS = f"""WITH {_ENTRIES}
+SELECT run_id, config, output_file FROM entries WHERE completed"""
 
 PENDING_CONFIGS = f"WITH {_PROGRESS} SELECT * EXCLUDE (done) FROM progress WHERE NOT done"
 
@@ -48,7 +49,8 @@ SELECT DISTINCT * FROM (
     SELECT run_id, config, 'empty_output' FROM complete JOIN finals USING (run_id, config)
     GROUP BY run_id, config HAVING count(*) = count(*) FILTER (size_bytes = 0)
     UNION ALL
-    SELECT run_id, config, 'unrecorded_output' FROM finals ANTI JOIN complete USING (run_id, config))
+    SELECT run_id, config, 'unrecorded_output'
+    FROM finals ANTI JOIN complete USING (run_id, config))
 WHERE starts_with(config, 'config_')"""
 
 MANIFEST_UPSERT = f"""WITH {_ENTRIES},

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexiloupe.columns import ID, LABEL
 from lexiloupe.operators.corpus import labelled_split
-from lexiloupe.operators.metrics import label_metrics
+from lexiloupe.operators.metrics import alert_metrics, label_metrics
 from lexiloupe.operators.sentiment import (
     STRENGTHS,
     Candidate,
@@ -35,7 +35,8 @@ def save_logistic_model(data: Dataset) -> str:
 
 def train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each labelled review's place in the test set or a training fold."""
-    return labelled_split(Dataset(spark, sf_dir).documents(LABEL)).select(ID, LABEL, "split", "fold")
+    docs = Dataset(spark, sf_dir).documents(LABEL)
+    return labelled_split(docs).select(ID, LABEL, "split", "fold")
 
 
 def logistic_l2(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,7 +55,9 @@ def logistic_elastic_net(spark: SparkSession, sf_dir: str) -> DataFrame:
     candidates = [Candidate("elastic_net", strength) for strength in STRENGTHS]
     models = experiment_on(Dataset(spark, sf_dir)).logistic_path(candidates)
     steps = (
-        model.coefficients().select(F.lit(step).alias("step"), F.lit(strength).alias("strength"), "*")
+        model.coefficients().select(
+            F.lit(step).alias("step"), F.lit(strength).alias("strength"), "*"
+        )
         for step, (strength, model) in enumerate(zip(STRENGTHS, models), 1)
     )
     return reduce(DataFrame.union, steps)
@@ -101,9 +104,9 @@ def config_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def model_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The cross-validated quality of nine penalties and strengths. The best is refitted and saved."""
-    data = Dataset(spark, sf_dir)
-    trials = train_model(spark, data.reviews, scratch_location(spark), data.lists).read("validation")
+    """The cross-validated quality of nine candidates. The best is refitted and saved."""
+    data, location = Dataset(spark, sf_dir), scratch_location(spark)
+    trials = train_model(spark, data.reviews, location, data.lists).read("validation")
     return trials.select(
         "penalty",
         F.array_position(F.lit(list(STRENGTHS)), F.col("strength")).cast("int").alias("step"),
@@ -127,6 +130,17 @@ def predict_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predict_reviews(spark, model, data.new_reviews, output).read("predictions")
 
 
+def prediction_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The three terms that weigh most in naive Bayes's verdict on each new review."""
+    data = Dataset(spark, sf_dir)
+    return experiment_on(data).naive_bayes().reasons(data.new_documents())
+
+
+def alert_thresholds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Precision and recall for negative held-out reviews at nine probability thresholds."""
+    return alert_metrics(naive_bayes_sentiment(spark, sf_dir), range(10, 100, 10))
+
+
 def product_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product's share of negative reviews, naive Bayes filling in for missing labels."""
     data = Dataset(spark, sf_dir)

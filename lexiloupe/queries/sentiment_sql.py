@@ -1,6 +1,14 @@
 """The split and the naive Bayes queries in DuckDB's SQL."""
 
-from lexiloupe.queries.common_sql import DOCS, GRID, SPLIT_DOCS, VARIANTS, naive_bayes, union_all
+from lexiloupe.queries.common_sql import (
+    DOCS,
+    GRID,
+    NEW_DOCS,
+    SPLIT_DOCS,
+    VARIANTS,
+    naive_bayes,
+    union_all,
+)
 
 _CONFUSION = union_all(
     f"""SELECT '{label}' AS avis,
@@ -43,6 +51,21 @@ SELECT config, n_features, accuracy, macro_f1,
        (row_number() OVER (ORDER BY round(macro_f1, 9) DESC, position))::INT AS rank
 FROM grid JOIN ({_SEPARATE_FITS}) USING (config)"""
 
+PREDICTION_REASONS = f"""WITH {DOCS}, {NEW_DOCS}, {SPLIT_DOCS}, {naive_bayes("new_docs", 1, 1, 1)}
+SELECT review_id, (row_number() OVER strongest)::INT AS rank, term, contribution
+FROM (SELECT review_id, term, weight * (good - bad) AS contribution
+      FROM new_docs_weights JOIN likelihoods USING (term))
+WINDOW strongest AS (PARTITION BY review_id ORDER BY round(abs(contribution), 9) DESC, term)
+QUALIFY rank <= 3"""
+
+ALERT_THRESHOLDS = f"""
+SELECT below_percent::INT AS below_percent, count(*) FILTER (flagged) AS n_flagged,
+       count(*) FILTER (flagged AND negative) / greatest(count(*) FILTER (flagged), 1) AS precision,
+       count(*) FILTER (flagged AND negative) / greatest(count(*) FILTER (negative), 1) AS recall
+FROM (SELECT *, probability < below_percent / 100 AS flagged, avis = 'négatif' AS negative
+      FROM (SELECT *, unnest(range(10, 100, 10)) AS below_percent FROM ({NAIVE_BAYES_SENTIMENT})))
+GROUP BY 1"""
+
 PRODUCT_SENTIMENT = f"""WITH {DOCS}, {SPLIT_DOCS},
 unlabelled AS (SELECT * FROM docs ANTI JOIN labelled USING (review_id)),
 {naive_bayes("unlabelled", 1, 1, 1)}

@@ -24,7 +24,8 @@ lengths AS (
            unnest([coalesce(sqrt(sum(weight * weight)), 0), coalesce(sum(share), 0)]) AS size
     FROM docs LEFT JOIN scaled USING (review_id) GROUP BY review_id)
 SELECT norm, count(*) AS n_docs, count(*) FILTER (size = 0) AS n_zero, min(size) AS min_norm,
-       max(size) AS max_norm, avg(size) AS mean_norm, bool_and(abs(size - 1) <= 1.001e-5) AS all_unit
+       max(size) AS max_norm, avg(size) AS mean_norm,
+       bool_and(abs(size - 1) <= 1.001e-5) AS all_unit
 FROM lengths GROUP BY norm"""
 
 TERM_STATISTICS = f"""WITH {DOCS}, {matrix("docs", ngram=2)}
@@ -32,7 +33,8 @@ SELECT term, df, sum(tf)::BIGINT AS total, sum(weight) / {_N_DOCS} AS mean_tfidf
 FROM docs_weights GROUP BY term, df"""
 
 TOP_TERMS_COUNT = f"""WITH {DOCS}, {matrix("docs", stop=1, ngram=2)}
-SELECT (row_number() OVER (ORDER BY sum(tf) DESC, term))::INT AS rank, term, sum(tf)::BIGINT AS total
+SELECT (row_number() OVER (ORDER BY sum(tf) DESC, term))::INT AS rank,
+       term, sum(tf)::BIGINT AS total
 FROM docs_weights GROUP BY term QUALIFY rank <= 10"""
 
 TOP_TERMS_TFIDF = f"""WITH {DOCS}, {matrix("docs")}
@@ -46,7 +48,8 @@ means AS (
     SELECT term, sum(if(avis = 'positif', weight / size, 0)) AS good,
            sum(if(avis = 'négatif', weight / size, 0)) AS bad
     FROM docs_weights JOIN sized USING (review_id) GROUP BY term)
-SELECT avis, (row_number() OVER (PARTITION BY avis ORDER BY round(contrast, 9) DESC, term))::INT AS rank,
+SELECT avis,
+       (row_number() OVER (PARTITION BY avis ORDER BY round(contrast, 9) DESC, term))::INT AS rank,
        term, mean_tfidf, contrast
 FROM (SELECT 'positif' AS avis, term, good AS mean_tfidf, good - bad AS contrast FROM means
       UNION ALL SELECT 'négatif', term, bad, bad - good FROM means)
@@ -57,7 +60,8 @@ sized AS (
     SELECT review_id, product_id, count(*) OVER (PARTITION BY product_id) AS n_docs
     FROM docs WHERE product_id IS NOT NULL)
 SELECT product_id,
-       (row_number() OVER (PARTITION BY product_id ORDER BY round(mean_tfidf, 9) DESC, term))::INT AS rank,
+       (row_number() OVER (PARTITION BY product_id ORDER BY round(mean_tfidf, 9) DESC, term))::INT
+           AS rank,
        term, mean_tfidf, n_docs
 FROM (SELECT product_id, term, n_docs, sum(weight) / n_docs AS mean_tfidf
       FROM docs_weights JOIN sized USING (review_id) GROUP BY product_id, term, n_docs)

@@ -53,7 +53,9 @@ def stopword_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every text, case kept, without French stop words and one-character pieces."""
     data = Dataset(spark, sf_dir)
     remaining = content_pieces(TEXT, data.lists.stop_list("french"))
-    cut = data.documents().select(ID, remaining.alias("kept"), F.size(pieces(TEXT)).alias("n_before"))
+    cut = data.documents().select(
+        ID, remaining.alias("kept"), F.size(pieces(TEXT)).alias("n_before")
+    )
     return cut.select(
         ID, F.concat_ws(" ", "kept").alias(TEXT), "n_before", F.size("kept").alias("n_after")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexiloupe.columns import ID
 from lexiloupe.operators import theme_reports
-from lexiloupe.operators.themes import ThemeModel
+from lexiloupe.operators.themes import ThemeModel, heaviest_values
 from lexiloupe.operators.vectorizer import fit_corpus
 from lexiloupe.plans.analysis import analyze_new_reviews
 from lexiloupe.plans.themes import StoredThemes, find_clusters, find_themes, select_themes
@@ -83,6 +83,12 @@ def theme_sentiment_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     return theme_reports.monthly_trend(themes.loadings(), themes.names)
 
 
+def product_themes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each product, which themes its reviews are about and where the complaints lie."""
+    themes = _six_themes(Dataset(spark, sf_dir))
+    return theme_reports.theme_mix(themes.loadings(), themes.names, "product_id")
+
+
 def theme_project_unseen(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The new reviews' loadings on saved themes."""
     data = Dataset(spark, sf_dir)
@@ -96,6 +102,14 @@ def cluster_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_clusters(spark, data.reviews, scratch_location(spark), data.lists).read("members")
 
 
+def cluster_top_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of the six content clusters is about: the ten heaviest terms of its centre."""
+    data = Dataset(spark, sf_dir)
+    clusters = find_clusters(spark, data.reviews, scratch_location(spark), data.lists)
+    heaviest = heaviest_values(clusters.read("centres"), clusters.read("vocabulary"), "cluster")
+    return heaviest.drop("term_id")
+
+
 def analyze_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each new review's sentiment and main themes, from the two saved models."""
     data, output = Dataset(spark, sf_dir), scratch_location(spark)

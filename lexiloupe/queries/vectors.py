@@ -54,7 +54,9 @@ def bag_of_words(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The TF-IDF weight of each lowercased word in each review, with the factors behind it."""
     weights = Dataset(spark, sf_dir).fit(LOWERCASE_ONLY).weights()
-    return weights.select(ID, "term", "tf", sublinear_tf("tf").alias("sublinear_tf"), "idf", "weight")
+    return weights.select(
+        ID, "term", "tf", sublinear_tf("tf").alias("sublinear_tf"), "idf", "weight"
+    )
 
 
 def normalize_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -57,6 +57,7 @@ FROM kept"""
 VOCABULARY_MERGE = f"""WITH {DOCS}, {NEW_DOCS}, {UPSERTED_DOCS},
 {matrix("docs", ngram=2)}, {matrix("upserted", ngram=2)}
 SELECT term, coalesce(o.df, 0) AS old_df, coalesce(n.df, 0) AS new_df,
-       CASE WHEN o.kept AND n.kept THEN 'stayed' WHEN n.kept THEN 'entered' ELSE 'left' END AS change,
+       CASE WHEN o.kept AND n.kept THEN 'stayed' WHEN n.kept THEN 'entered'
+            ELSE 'left' END AS change,
        if(n.kept, n.idf, NULL) AS idf
 FROM docs_terms o FULL JOIN upserted_terms n USING (term) WHERE o.kept OR n.kept"""

@@ -119,7 +119,9 @@ def _parse_large_files(spark: SparkSession, folder: str, wanted: Column) -> Data
     shapes = records.groupBy("file", "is_closed").agg(
         F.max(F.size("fields")).alias("widest"), F.max("record_no").alias("n_records")
     )
-    headers = records.where(is_header).select("file", F.transform("fields", csv.unquote).alias("header"))
+    headers = records.where(is_header).select(
+        "file", F.transform("fields", csv.unquote).alias("header")
+    )
     judged = shapes.join(headers, "file").withColumn("status", _status(F.col("widest")))
     blank = lines.select("file").distinct()
     verdicts = materialize(blank.join(judged, "file", "left").fillna({"status": "empty"}))

@@ -100,7 +100,8 @@ class Ledger:
         sizes = [part.n_bytes for part in parts]
         outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
         start = next(outgrown, len(parts) - 2)
-        return parts[:start] + self.store.write(self.name, table, self._merged(table, parts[start:]))
+        merged = self._merged(table, parts[start:])
+        return parts[:start] + self.store.write(self.name, table, merged)
 
 
 def superseding(changes: DataFrame, history: DataFrame, rule: NewestBy) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared checkpoint folder, where executor loss spares them."""
+"""Intermediate tables in the cluster's shared checkpoint folder, safe from executor loss."""
 
 from __future__ import annotations
 

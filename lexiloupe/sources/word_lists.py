@@ -84,7 +84,9 @@ class WordLists:
     def _lexicon_table(self) -> DataFrame:
         if self._lexicon_source is not None:
             return read_table(self._spark, self._lexicon_source, "form", "lemma")
-        pairs = [(form, lemma) for lemma, forms in _STARTER_LEXICON.items() for form in forms.split()]
+        pairs = [
+            (form, lemma) for lemma, forms in _STARTER_LEXICON.items() for form in forms.split()
+        ]
         return small_frame(self._spark, pairs, "form string, lemma string")
 
     def cleaner(self, settings: Settings) -> Cleaner:

@@ -50,7 +50,9 @@ class DailyCounts:
         count: Callable[[DataFrame], DataFrame],
         share: Column,
     ):
-        self._ledger = Ledger(Store(spark, location), name, days=SummedBy(["day"]), undated=appended)
+        self._ledger = Ledger(
+            Store(spark, location), name, days=SummedBy(["day"]), undated=appended
+        )
         self._count = count
         self._share = share
 

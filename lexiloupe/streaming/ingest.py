@@ -21,7 +21,9 @@ class CsvInbox:
     def __init__(self, spark: SparkSession, folder: str, location: str):
         self._spark = spark
         self._folder = folder
-        self._ledger = Ledger(Store(spark, location), INBOX_CORPUS, documents=appended, rejected=appended)
+        self._ledger = Ledger(
+            Store(spark, location), INBOX_CORPUS, documents=appended, rejected=appended
+        )
 
     def follow(self, interval: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Start, or restart, taking in the files that have not been read yet."""

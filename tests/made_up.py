@@ -36,14 +36,14 @@ LEXICON = [
 # Deliberately awkward reviews, as title, body and label.
 ODD_REVIEWS = [
     (None, None, "positif"),
-    ("", "\t 　", "négatif"),
+    ("", "\t\u00a0\u3000", "négatif"),
     ("!!!", "...", "négatif"),
-    ("​", None, "positif"),
+    ("\u200b", None, "positif"),
     (None, "L'or et l’argent: les bijoux sont beaux, SAV sav 5 € m² ½", "Positif"),
     ('Dit "top"', "a,\r\nb\rc \\ NA\\", None),
     ("NA", None, ""),
-    ("été ÉTÉ Œuf", "___ __' _a_ x_y 👍 ❤️ 𝒜𝒷", "négatif"),
-    ("  colis !", "colis " * 3000 + "\x1c", "négatif "),
+    ("e\u0301te\u0301 ÉTÉ Œuf", "___ __' _a_ x_y 👍 ❤\ufe0f 𝒜𝒷", "ne\u0301gatif"),
+    ("\u00a0 colis\u202f!", "colis " * 3000 + "\x1c", "négatif "),
     ("z" * 400, "z" * 400 + " 𝒜𝒷 ｚ", "neutre"),
     ("z" * 400, "ｚ a b a b a b", "positif"),
 ]
@@ -146,7 +146,7 @@ def deliveries() -> list[tuple]:
     contents = [
         twice,
         twice,
-        "﻿avis,corps,titre\r\n\r\n" + records((2, 1, 0), 60, "\r\n") + "\r\n",
+        "\ufeffavis,corps,titre\r\n\r\n" + records((2, 1, 0), 60, "\r\n") + "\r\n",
         'produit,titre,corps,avis\n7,"Dit ""top""","a,\nb",positif\n8,NA,None,négatif\n9,seul\n',
         "titre,corps,avis\n",
         None,
@@ -172,6 +172,7 @@ def sweep_runs() -> list[tuple]:
         indent=2,
     )
     mistyped = {FIRST: {"completed": "true", "output_file": 5}, SECOND: {"completed": 1}}
+    repeated = [(FIRST, done), (FIRST, {}), (SECOND, 1), (SECOND, done)]
     statuses = [
         whole,
         whole[:-2],
@@ -183,7 +184,7 @@ def sweep_runs() -> list[tuple]:
         None,
         "",
         "{}",
-        f'{{"{FIRST}": {json.dumps(done)}, "{FIRST}": {{}}, "{SECOND}": 1, "{SECOND}": {json.dumps(done)}}}',
+        "{" + ", ".join(f'"{name}": {json.dumps(entry)}' for name, entry in repeated) + "}",
         json.dumps({**mistyped, THIRD: json.dumps(done), "config_x": None, "config_y": [done]}),
     ]
     return list(enumerate(statuses))
@@ -244,7 +245,9 @@ def _tables() -> dict[str, list[tuple]]:
 def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     """Write rows in the schema of the standard table `name`."""
     schema = SCHEMAS[name]
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path
+    )
 
 
 def write_dataset(folder: Path, **replacements: list[tuple]) -> str:

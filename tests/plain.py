@@ -128,7 +128,7 @@ def logistic_minimum(x, y, l1: float, l2: float) -> tuple[np.ndarray, float]:
 
 
 def svm_minimum(x, y, strength: float) -> tuple[np.ndarray, float]:
-    """Coefficients and intercept, by optimising the worst pair of dual variables until none is bad."""
+    """Coefficients and intercept, by optimising the worst pair of dual variables in turn."""
     gram, cap = x @ x.T, 1 / (strength * len(x))
     lowest, highest = np.minimum(0, y * cap), np.maximum(0, y * cap)
     duals, slopes = np.zeros(len(x)), y.copy()
@@ -184,7 +184,7 @@ def best_left_kl(x, right) -> np.ndarray:
 
 def parse_csv(content: str | None) -> tuple[str, list[dict]]:
     """A file's status and records, read one character at a time."""
-    rest = (content or "").removeprefix("﻿")
+    rest = (content or "").removeprefix("\ufeff")
     rows, row, state, is_blank = [], [""], "start", True
     for character in re.findall(r"\r\n|.", rest, re.DOTALL):
         if state == "quoted":
@@ -208,7 +208,9 @@ def parse_csv(content: str | None) -> tuple[str, list[dict]]:
     if not rows:
         return "empty", []
     header, *body = rows
-    if not {"titre", "corps", "avis"} <= set(header[:-1] if state == "quoted" and not body else header):
+    if not {"titre", "corps", "avis"} <= set(
+        header[:-1] if state == "quoted" and not body else header
+    ):
         return "missing_column", []
     if state == "quoted":
         return "open_quote", []

@@ -1,6 +1,5 @@
 """Cutting and cleaning text."""
 
-import re
 import sys
 
 import pytest
@@ -20,7 +19,7 @@ from tests.made_up import documents
 
 AWKWARD_TEXTS = st.lists(
     st.lists(
-        st.sampled_from([*"aÉl_'’.€5² \t\n ​́👍", "les", "la", "sav", "bijoux"]),
+        st.sampled_from([*"aÉl_'’.€5² \t\n\u00a0\u200b\u0301👍", "les", "la", "sav", "bijoux"]),
         max_size=12,
     ).map("".join),
     min_size=30,
@@ -39,8 +38,8 @@ def evaluate(spark, expression, *texts):
         ("très_bien cœur", ["très_bien", "cœur"]),
         ("5€ m² ½", ["5", "m²", "½"]),
         ("3,5", ["3", "5"]),
-        ("ét", ["e", "t"]),
-        ("❤️", []),
+        ("e\u0301t", ["e", "t"]),
+        ("❤\ufe0f", []),
     ],
 )
 def test_words(spark, given_text, expected):
@@ -50,9 +49,9 @@ def test_words(spark, given_text, expected):
 def test_white_space_is_exactly_what_python_splits_on(spark):
     everything = "x".join(chr(c) for c in range(sys.maxunicode) if not 0xD800 <= c <= 0xDFFF)
     assert evaluate(spark, text.pieces("text"), everything) == [everything.split()]
-    padded = f"{text.WHITE_SPACE}​a b{text.WHITE_SPACE}"
-    assert evaluate(spark, text.merged_text("text"), padded) == ["​a b"]
-    assert evaluate(spark, text.has_text("text"), text.WHITE_SPACE, "​", None) == [0, 1, 0]
+    padded = f"{text.WHITE_SPACE}\u200ba b{text.WHITE_SPACE}"
+    assert evaluate(spark, text.merged_text("text"), padded) == ["\u200ba b"]
+    assert evaluate(spark, text.has_text("text"), text.WHITE_SPACE, "\u200b", None) == [0, 1, 0]
 
 
 def test_lowercasing_ignores_the_locale(spark):
@@ -97,12 +96,16 @@ def test_cleaning_matches_plain_python(spark, data, odd_folder, texts, options):
 
 def test_a_lexicon_beyond_the_broadcast_limit_gives_the_same_lemmas(data, odd_folder, configure):
     configure(BROADCAST_BYTES, 100)
-    expected = [(d["review_id"], plain.clean(d["text"], odd_folder)) for d in plain.documents(odd_folder)]
+    expected = [
+        (d["review_id"], plain.clean(d["text"], odd_folder)) for d in plain.documents(odd_folder)
+    ]
     assert_rows(data.cleaned(RECOMMENDED), expected)
 
 
 def test_a_very_long_text_is_cleaned_whole(spark, data):
-    staged = data.lists.cleaner(RECOMMENDED).with_stages(documents(spark, "Beaux bijoux ! " * 200_000))
+    staged = data.lists.cleaner(RECOMMENDED).with_stages(
+        documents(spark, "Beaux bijoux ! " * 200_000)
+    )
     assert staged.first().texte_lemmatized == " ".join(["beau bijou"] * 200_000)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lexiloupe.operators import clustering
 from lexiloupe.operators.vectorizer import fit_corpus
-from lexiloupe.queries.themes import cluster_reviews
+from lexiloupe.queries.themes import cluster_reviews, cluster_top_terms
 from lexiloupe.session import MODEL_VALUES
 from tests import plain
 from tests.comparing import rows_of
@@ -22,7 +22,9 @@ def assert_stable(members, folder: str) -> None:
     x = x[x.any(axis=1)]
     _, clusters, reported = map(np.array, zip(*(row for row in rows if row[1] is not None)))
     assert set(clusters) == set(range(6))
-    distances = np.array([np.linalg.norm(x - x[clusters == k].mean(axis=0), axis=1) for k in range(6)])
+    distances = np.array(
+        [np.linalg.norm(x - x[clusters == k].mean(axis=0), axis=1) for k in range(6)]
+    )
     own = distances[clusters, np.arange(len(x))]
     assert reported == pytest.approx(own, abs=1e-6)
     assert np.mean(own <= distances.min(axis=0) + 1e-9) >= 0.99
@@ -33,14 +35,30 @@ def test_clusters(spark, folder):
     assert_stable(cluster_reviews(spark, folder), folder)
 
 
+def test_top_terms_are_those_of_the_members_mean(spark, odd_folder):
+    docs = plain.documents(odd_folder)
+    tfidf = plain.Tfidf.fit(docs, odd_folder)
+    clusters = np.array([row[1] for row in sorted(rows_of(cluster_reviews(spark, odd_folder)))])
+    rows = rows_of(cluster_top_terms(spark, odd_folder))
+    centres = [tfidf.matrix(docs)[clusters == k].mean(axis=0) for k in range(6)]
+    assert len(rows) == 60
+    for cluster, rank, term, weight in rows:
+        assert weight == pytest.approx(dict(zip(tfidf.idf, centres[cluster]))[term])
+        assert weight == pytest.approx(sorted(centres[cluster])[-rank])
+
+
 def test_a_vocabulary_beyond_the_model_limit(spark, odd_folder, configure):
     configure(MODEL_VALUES, 6 * 20)
     assert_stable(cluster_reviews(spark, odd_folder), odd_folder)
 
 
 @pytest.mark.parametrize(("k", "n_used"), [(3, 3), (5, 3)])
-def test_empty_clusters_are_filled_while_distinct_vectors_remain(spark, data, monkeypatch, k, n_used):
-    monkeypatch.setattr(clustering, "_proposal", lambda corpus, _: corpus.rows().withColumn("cluster", F.lit(0)))
+def test_empty_clusters_are_filled_while_distinct_vectors_remain(
+    spark, data, monkeypatch, k, n_used
+):
+    monkeypatch.setattr(
+        clustering, "_proposal", lambda corpus, _: corpus.rows().withColumn("cluster", F.lit(0))
+    )
     corpus = fit_corpus(documents(spark, *["aa", "bb", "cc"] * 2), data.lists)
     rows = sorted(rows_of(clustering.cluster_documents(corpus, k).members))
     assert [row[1] for row in rows[:3]] == [row[1] for row in rows[3:]]

@@ -32,7 +32,9 @@ def dense_factors(factors, docs: list[dict], tfidf: plain.Tfidf) -> tuple[np.nda
     return np.array(left), np.array(right)
 
 
-@pytest.mark.parametrize(("query", "name"), [(themes.nmf_frobenius, "frobenius"), (themes.nmf_kl, "kl")])
+@pytest.mark.parametrize(
+    ("query", "name"), [(themes.nmf_frobenius, "frobenius"), (themes.nmf_kl, "kl")]
+)
 def test_neither_factor_can_be_improved(spark, folder, query, name):
     docs, (loss, best_left, slack) = plain.documents(folder), CHECKS[name]
     tfidf = plain.Tfidf.fit(docs, folder)
@@ -44,7 +46,9 @@ def test_neither_factor_can_be_improved(spark, folder, query, name):
     reached = loss(x, left, right)
     assert loss(x, best_left(x, right), right) > (1 - slack) * reached
     assert loss(x, left, best_left(x.T, left.T).T) > (1 - slack) * reached
-    single = np.abs(np.linalg.svd(x)[2][:1]) if name == "frobenius" else x.sum(axis=0, keepdims=True)
+    single = np.abs(np.linalg.svd(x)[2][:1]) if name == "frobenius" else x.sum(
+        axis=0, keepdims=True
+    )
     assert reached < loss(x, best_left(x, single), single)
 
 
@@ -75,7 +79,10 @@ def test_themes_beyond_the_model_limit_are_the_same(spark, data, tmp_path, confi
 
     model = ThemeModel.load(spark, str(tmp_path / "b"))
     assert isinstance(model.factorization.themes, TableThemes)
-    assert_rows(model.loadings(data.documents()), rows_of(in_memory.loadings().select("review_id", "loadings")))
+    assert_rows(
+        model.loadings(data.documents()),
+        rows_of(in_memory.loadings().select("review_id", "loadings")),
+    )
 
 
 @pytest.mark.parametrize("name", CHECKS)
@@ -110,7 +117,9 @@ def test_selection_ranks_models_by_exact_coherence(spark, folder):
     for row in rows:
         pairs = list(itertools.combinations(map(holders.get, row.top_terms.split()), 2))
         assert len(pairs) == 45
-        assert row.coherence == pytest.approx(np.mean([np.log(((a & b).sum() + 1) / a.sum()) for a, b in pairs]))
+        assert row.coherence == pytest.approx(
+            np.mean([np.log(((a & b).sum() + 1) / a.sum()) for a, b in pairs])
+        )
         siblings = [other.coherence for other in rows if other[:2] == row[:2]]
         assert row.model_coherence == pytest.approx(np.mean(siblings))
         assert row.best == (row[:2] == best[:2])

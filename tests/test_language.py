@@ -18,7 +18,9 @@ def test_neighbours_decide_between_noun_and_verb(spark, data):
         ("les bijoux", "le bijou", 0),
         ("?!", "", 0),
     ]
-    result = lemmatize_in_context(documents(spark, *(case[0] for case in cases)), data.lists.lexicon)
+    result = lemmatize_in_context(
+        documents(spark, *(case[0] for case in cases)), data.lists.lexicon
+    )
     expected = [(index, *case[1:]) for index, case in enumerate(cases)]
     assert_rows(result.select("review_id", "text", "n_in_context"), expected)
 
@@ -32,7 +34,9 @@ def test_without_a_cue_the_corpus_decides(spark, data):
 
 def test_texts_without_homographs_are_lemmatised_as_usual(spark, folder):
     usual = {key: rest for key, *rest in rows_of(text.lemmatize_text(spark, folder))}
-    in_context = {key: rest for key, *rest, _ in rows_of(text.contextual_lemmatization(spark, folder))}
+    in_context = {
+        key: rest for key, *rest, _ in rows_of(text.contextual_lemmatization(spark, folder))
+    }
     assert in_context.keys() == usual.keys()
     for doc in plain.documents(folder):
         if not any(form in doc["text"].lower() for form in HOMOGRAPHS):
@@ -65,7 +69,10 @@ def test_entities(spark):
 
 
 def test_entities_of_the_sample_occur_in_their_reviews(spark, sample_folder):
-    texts = {doc["review_id"]: doc["text"].lower().replace(",", ".") for doc in plain.documents(sample_folder)}
+    texts = {
+        doc["review_id"]: doc["text"].lower().replace(",", ".")
+        for doc in plain.documents(sample_folder)
+    }
     rows = rows_of(text.named_entities(spark, sample_folder))
     assert {"product_model", "order_number", "amount"} <= {kind for _, kind, _, _ in rows}
     assert all(texts[key].count(entity.lower()) >= n for key, _, entity, n in rows)

@@ -40,7 +40,9 @@ def assert_heavy_hitters(rows: list[tuple], counts: Counter, share: float) -> No
 
 
 def test_frequent_terms(spark, folder):
-    assert_heavy_hitters(rows_of(approx_top_terms(spark, folder)), exact_counts(folder, WITH_TRIPLES), 0.001)
+    assert_heavy_hitters(
+        rows_of(approx_top_terms(spark, folder)), exact_counts(folder, WITH_TRIPLES), 0.001
+    )
 
 
 def test_frequent_terms_when_the_summaries_overflow(spark, configure):
@@ -58,13 +60,18 @@ def test_vocabulary_sizes(spark, folder):
     assert len(estimates) == len(STANDARD_GRID)
     for settings in STANDARD_GRID:
         counts = exact_counts(folder, settings)
-        assert estimates[settings.name] == [counts.total(), pytest.approx(len(counts), rel=0.03, abs=2)]
+        assert estimates[settings.name] == [
+            counts.total(), pytest.approx(len(counts), rel=0.03, abs=2)
+        ]
 
 
 def test_length_quantiles(spark, folder):
     texts = [doc["text"] for doc in plain.documents(folder)]
     filtered = [plain.clean(text, folder, Settings(lemmatization=False)) for text in texts]
-    lengths = {"before": sorted(len(t.split()) for t in texts), "after": sorted(len(t.split()) for t in filtered)}
+    lengths = {
+        "before": sorted(len(t.split()) for t in texts),
+        "after": sorted(len(t.split()) for t in filtered),
+    }
     rows = rows_of(approx_length_quantiles(spark, folder))
     assert len(rows) == 12
     for stage, permille, length, n_docs in rows:
@@ -82,9 +89,13 @@ def test_hashed_weights(spark, folder):
 
     n_exact, by_text = 0, {}
     for doc in docs:
-        cells, exact = sorted(by_document[doc["review_id"]]), plain.terms(doc["text"], folder, WITH_TRIPLES)
+        cells, exact = sorted(by_document[doc["review_id"]]), plain.terms(
+            doc["text"], folder, WITH_TRIPLES
+        )
         n_exact += len(exact)
-        raw = [(1 + math.log(tf)) * (1 + math.log((1 + len(docs)) / (1 + df[b]))) for b, tf, _ in cells]
+        raw = [
+            (1 + math.log(tf)) * (1 + math.log((1 + len(docs)) / (1 + df[b]))) for b, tf, _ in cells
+        ]
         length = math.hypot(*raw)
         assert sum(tf for _, tf, _ in cells) == exact.total()
         assert [weight for *_, weight in cells] == pytest.approx([value / length for value in raw])

@@ -57,7 +57,9 @@ def test_lost_files_are_noticed(spark, output):
 def test_csv_exports_read_back_without_loss(spark, output):
     rng = random.Random(1)
     awkward = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "é", "NA", "#", "\0", "'", "👍"]
-    texts = [None, "", '""', *("".join(rng.choices(awkward, k=rng.randrange(6))) for _ in range(2000))]
+    texts = [
+        None, "", '""', *("".join(rng.choices(awkward, k=rng.randrange(6))) for _ in range(2000))
+    ]
     record = Store(spark, output).export("texts", "rows", documents(spark, *texts), "csv")
     assert_rows(record.read("rows"), enumerate(texts))
 
@@ -77,7 +79,11 @@ def test_a_new_export_replaces_the_earlier_one(spark, data, output):
 def test_compaction_bounds_the_parts_and_changes_no_row(spark, output, monkeypatch):
     monkeypatch.setattr(ledger, "MAX_PARTS", 2)
     store = Store(spark, output)
-    rules = {"log": ledger.appended, "sums": ledger.SummedBy(["k"]), "last": ledger.NewestBy(["k"], ["v"])}
+    rules = {
+        "log": ledger.appended,
+        "sums": ledger.SummedBy(["k"]),
+        "last": ledger.NewestBy(["k"], ["v"]),
+    }
     tables = ledger.Ledger(store, "all", **rules)
     batches = [[(1, 5), (2, 1)], [(1, -5)], [], [(2, 7), (3, 1)], [(2, 2)]]
     for batch in batches:
@@ -95,7 +101,9 @@ def test_a_scope_frees_its_own_scratch_tables_only(spark):
     outside = materialize(spark.range(2))
     with scratch_scope(spark):
         inside = run_concurrently(spark, materialize, [spark.range(2)])[0]
-        assert exists(inside) and shared_folder(spark).removeprefix("file:") in inside.inputFiles()[0]
+        assert exists(inside) and shared_folder(spark).removeprefix("file:") in inside.inputFiles()[
+            0
+        ]
     assert exists(outside) and not exists(inside)
 
 

@@ -84,18 +84,25 @@ def test_report(spark, odd_folder, fitted):
     assert_rows(themes.theme_report(spark, odd_folder), map(line, range(-1, 6)))
 
 
-def test_trend(spark, odd_folder, fitted):
-    dated = [
-        (doc["posted_at"].date().replace(day=1), theme, doc["avis"])
+@pytest.mark.parametrize(
+    ("query", "column", "group_of"),
+    [
+        (themes.theme_sentiment_trend, "posted_at", lambda time: time.date().replace(day=1)),
+        (themes.product_themes, "product_id", int),
+    ],
+)
+def test_theme_mix(spark, odd_folder, fitted, query, column, group_of):
+    placed = [
+        (group_of(doc[column]), theme, doc["avis"])
         for doc, theme in zip(fitted.docs, fitted.main_themes())
-        if doc["posted_at"]
+        if doc[column] is not None
     ]
-    months = Counter(month for month, *_ in dated)
+    sizes, labels = Counter(group for group, *_ in placed), Counter(placed)
     expected = [
-        (month, theme, fitted.name(theme), n, dated.count((month, theme, "négatif")), n / months[month])
-        for (month, theme), n in Counter(row[:2] for row in dated).items()
+        (group, theme, fitted.name(theme), n, labels[group, theme, "négatif"], n / sizes[group])
+        for (group, theme), n in Counter(row[:2] for row in placed).items()
     ]
-    assert_rows(themes.theme_sentiment_trend(spark, odd_folder), expected)
+    assert_rows(query(spark, odd_folder), expected)
 
 
 def test_the_subject_that_decides_sentiment_matters_most(spark, odd_folder, fitted):
@@ -109,12 +116,16 @@ def test_the_subject_that_decides_sentiment_matters_most(spark, odd_folder, fitt
 
 
 def test_summaries_use_customers_titles_and_true_figures(spark, odd_folder, fitted):
-    rows, sizes = themes.theme_prose_summaries(spark, odd_folder).collect(), Counter(fitted.main_themes())
+    rows, sizes = themes.theme_prose_summaries(spark, odd_folder).collect(), Counter(
+        fitted.main_themes()
+    )
     assert sorted(row.theme for row in rows) == list(range(6))
     assert {"Colis", "Fermoir", "Conseiller"} <= {row.title for row in rows}
     for row in rows:
         topics = ", ".join(term for term, _ in fitted.top_terms(row.theme)[:5])
-        assert re.match(rf"{sizes[row.theme]} reviews \(\d+% of all\) are mainly about: {topics}\.", row.summary)
+        assert re.match(
+            rf"{sizes[row.theme]} reviews \(\d+% of all\) are mainly about: {topics}\.", row.summary
+        )
         assert ("mostly negative" in row.summary) == (row.title == "Fermoir")
 
 
@@ -127,5 +138,8 @@ def test_new_reviews_get_the_best_loadings_and_both_answers(spark, odd_folder, f
     assert loadings == pytest.approx(best, abs=1e-6)
 
     scored = sorted(rows_of(sentiment.predict_sentiment(spark, odd_folder)))
-    expected = [(*score, *leading(row), fitted.name(leading(row)[0])) for score, row in zip(scored, loadings)]
+    expected = [
+        (*score, *leading(row), fitted.name(leading(row)[0]))
+        for score, row in zip(scored, loadings)
+    ]
     assert_rows(themes.analyze_reviews(spark, odd_folder), expected)

@@ -31,7 +31,9 @@ def test_late_and_repeated_batches_leave_the_same_corpus(spark, data, odd_folder
     docs = corpus.documents().select("review_id", "product_id", "text", "avis", "origin")
     assert_matches_sql(docs, CORPUS_UPSERT, odd_folder)
     assert_rows(read_documents(spark, output), rows_of(docs.select("review_id", "text")))
-    assert_matches_sql(vocabulary_changes(original, corpus.frequencies()), VOCABULARY_MERGE, odd_folder)
+    assert_matches_sql(
+        vocabulary_changes(original, corpus.frequencies()), VOCABULARY_MERGE, odd_folder
+    )
     with pytest.raises(InvalidSettings, match="other settings"):
         CountedCorpus(spark, output, data.lists, LOWERCASE_ONLY).merge(feed)
 
