@@ -27,6 +27,7 @@ PENALTIES = {"l1": 1.0, "l2": 0.0, "elastic_net": 0.5}
 MAX_ITERATIONS = 300
 
 _BALLAST_WEIGHT = 1e-30
+_GRADIENTS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -82,6 +83,7 @@ def _minimize(
         weightCol="weight",
         tol=tolerance,
         maxIter=MAX_ITERATIONS,
+        aggregationDepth=max(2, math.ceil(math.log(design.n_tasks, _GRADIENTS_PER_MERGE))),
     )
     if loss.corner:
         offset = (1 - 2 * F.col("label")) * loss.sharpness * loss.corner

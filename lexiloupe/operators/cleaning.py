@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lexiloupe.columns import CLEANED, ID, LOWERCASED, NO_STOPWORDS, TEXT, other_columns
 from lexiloupe.functions.text import content_pieces, forms, lemma_tokens, lowercase
 from lexiloupe.operators.corpus import signature
-from lexiloupe.operators.layout import spread
 from lexiloupe.operators.lookup import Lookup
 from lexiloupe.operators.terms import TERMS, term_totals
 
@@ -34,7 +33,7 @@ def look_up_tokens(docs: DataFrame, column: str, tokens: Column, lexicon: Lookup
         return rows.select(ID, F.posexplode(zipped)).select(ID, "pos", "col.*")
 
     placed = F.struct("pos", F.coalesce("lemma", "form").alias("lemma"))
-    joined = lexicon.join(spread(docs, ID), "left", exploded)
+    joined = lexicon.join(docs, "left", exploded, by=ID)
     regrouped = joined.groupBy(ID).agg(
         # `first` would copy its value again for every token, which is quadratic in a long text.
         F.collect_list("others")[0].alias("others"),

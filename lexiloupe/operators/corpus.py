@@ -84,9 +84,11 @@ def count_labels(docs: DataFrame) -> DataFrame:
 
 def fingerprint(frame: DataFrame) -> str:
     """A digest of a table's content that ignores the order of its rows and columns."""
-    names = sorted(frame.columns)
-    row_hash = F.xxhash64(F.to_json(F.struct(*names))).cast("decimal(38,0)")
-    return signature(names, *frame.agg(F.count("*"), F.sum(row_hash)).first())
+    kinds = dict(sorted(frame.dtypes))
+    # Spark cannot hash maps, and its hash skips nulls, so their places are hashed too.
+    values = (F.to_json(name) if "map<" in kind else F.col(name) for name, kind in kinds.items())
+    row_hash = F.xxhash64(*values, *map(F.isnull, kinds)).cast("decimal(38,0)")
+    return signature(kinds, *frame.agg(F.count("*"), F.sum(row_hash)).first())
 
 
 def signature(*inputs) -> str:

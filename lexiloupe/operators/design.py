@@ -52,6 +52,7 @@ class DesignMatrix:
     vectors: DataFrame
     columns: DataFrame
     width: int
+    n_tasks: int
 
     @property
     def is_complete(self) -> bool:
@@ -80,5 +81,6 @@ class DesignMatrix:
             vectorizer = replace(vectorizer, terms=Lookup.measure(renumbered, "term"))
         width = min(room, vectorizer.n_terms)
         stored = as_vectors(vectorizer.rows(corpus.cleaned).sortWithinPartitions(ID), width)
-        vectors = stored.coalesce(max(_LEAST_TASKS, vectorizer.n_docs // _DOCS_PER_TASK))
-        return cls(corpus, vectors, placed.select("column", "term_id").dropna(), width)
+        n_tasks = max(_LEAST_TASKS, vectorizer.n_docs // _DOCS_PER_TASK)
+        columns = placed.select("column", "term_id").dropna()
+        return cls(corpus, stored.coalesce(n_tasks), columns, width, n_tasks)

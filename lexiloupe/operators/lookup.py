@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType
 
 from lexiloupe.columns import other_columns
 from lexiloupe.functions.weights import total
+from lexiloupe.operators.layout import spread
 from lexiloupe.session import BROADCAST_BYTES, limit
 from lexiloupe.sources.scratch import materialize
 
@@ -77,23 +78,30 @@ class Lookup:
         source: DataFrame,
         how: str = "inner",
         expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        by: str | None = None,
     ) -> DataFrame:
-        """The `inner` or `left` join of `expand(source)` with the table.
+        """The `inner` or `left` join of `expand(source)` with the table, partitioned `by` a column.
 
-        A table within the broadcast limit is broadcast. Of a larger one only the entries of the
-        hot keys are, and the remaining rows, now evenly spread, take a shuffle join.
+        The source is partitioned before it is expanded, while it is compact. A table within the
+        broadcast limit is broadcast, so expanded rows are never shuffled. Of a larger table only
+        the hot keys' entries are. The other rows, few and evenly spread, take a shuffle join and
+        then return to their partitions.
         """
-        rows = expand(source)
+
+        def placed(frame: DataFrame) -> DataFrame:
+            return spread(frame, by) if by else frame
+
+        rows = expand(placed(source))
         budget = limit(self.table.sparkSession, BROADCAST_BYTES)
         if self.n_bytes <= budget:
             return rows.join(F.broadcast(self.table), self.keys, how)
 
         probe = expand(source.sample(_PROBE_FRACTION, seed=0))
         hot_keys = F.broadcast(self._hot_keys(probe, budget))
-        hot_entries = F.broadcast(self.table.join(hot_keys, self.keys, "left_semi"))
+        hot_entries = F.broadcast(materialize(self.table.join(hot_keys, self.keys, "left_semi")))
         hot = rows.join(hot_keys, self.keys, "left_semi").join(hot_entries, self.keys, how)
         others = rows.join(hot_keys, self.keys, "left_anti")
-        return hot.unionByName(others.join(self.table.hint("merge"), self.keys, how))
+        return hot.unionByName(placed(others.join(self.table.hint("merge"), self.keys, how)))
 
     def _hot_keys(self, probe: DataFrame, budget: int) -> DataFrame:
         """The most frequent keys of a sample, whether or not the table has them.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lexiloupe.columns import ID
 from lexiloupe.functions.weights import raw_tfidf, smooth_idf
-from lexiloupe.operators.layout import number_rows, spread
+from lexiloupe.operators.layout import number_rows
 from lexiloupe.operators.lookup import Lookup
 from lexiloupe.operators.terms import TERMS, count_terms, document_frequencies, is_kept, with_terms
 from lexiloupe.operators.vectorizer import normalized
@@ -23,7 +23,7 @@ def hashed_weights(cleaned: DataFrame, settings: Settings, n_buckets: int = 1 <<
     idf = smooth_idf(F.col("df"), cleaned.count()).alias("idf")
     idfs = materialize(document_frequencies(with_buckets(cleaned)).select("term", idf))
     cells = Lookup.measure(idfs, "term").join(
-        spread(cleaned, ID), expand=lambda docs: count_terms(with_buckets(docs))
+        cleaned, expand=lambda docs: count_terms(with_buckets(docs)), by=ID
     )
     weight = normalized(raw_tfidf(), settings.norm).alias("weight")
     return cells.select(ID, F.col("term").alias("bucket"), "tf", weight)
@@ -48,7 +48,7 @@ def weights_by_group(cleaned: DataFrame, group: str, settings: Settings) -> Data
         smooth_idf(F.col("df"), F.col("n_docs")).alias("idf"),
     )
     cells = Lookup.measure(vocabulary, group, "term").join(
-        spread(cleaned, ID), expand=lambda docs: count_terms(with_terms(docs, settings))
+        cleaned, expand=lambda docs: count_terms(with_terms(docs, settings)), by=ID
     )
     weight = normalized(raw_tfidf(), settings.norm).alias("weight")
     return cells.select(ID, group, "term", "term_id", weight)

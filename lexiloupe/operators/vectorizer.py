@@ -17,7 +17,7 @@ from lexiloupe.errors import EmptyVocabulary
 from lexiloupe.functions.text import word_count
 from lexiloupe.functions.weights import raw_tfidf, smooth_idf, vector_length
 from lexiloupe.operators.cleaning import Cleaner
-from lexiloupe.operators.layout import number_rows, spread
+from lexiloupe.operators.layout import number_rows
 from lexiloupe.operators.lookup import Lookup
 from lexiloupe.operators.terms import count_terms, document_frequencies, is_kept, with_terms
 from lexiloupe.settings import RECOMMENDED, Settings
@@ -90,7 +90,7 @@ class Vectorizer:
         def cells(docs: DataFrame) -> DataFrame:
             return count_terms(with_terms(docs, self.settings), keep_empty=keep_unknown)
 
-        return self.terms.join(spread(cleaned, ID), "left" if keep_unknown else "inner", cells)
+        return self.terms.join(cleaned, "left" if keep_unknown else "inner", cells, by=ID)
 
     def weights(self, cleaned: DataFrame) -> DataFrame:
         """The TF-IDF matrix: the counts with a `weight` scaled to length 1 per document."""

@@ -14,13 +14,11 @@ from lexiloupe.operators.run_status import ENTRY_KEYS, status_entries
 from lexiloupe.operators.terms import distinct_terms, is_kept, with_terms
 from lexiloupe.settings import Settings
 from lexiloupe.sources.inputs import MERGED_CORPUS, Input, read_table
-from lexiloupe.sources.ledger import Ledger, NewestBy, SummedBy, superseding
+from lexiloupe.sources.ledger import BY_REVISION, Ledger, NewestBy, SummedBy, superseding
 from lexiloupe.sources.scratch import materialize, scratch_scope
 from lexiloupe.sources.store import Store
 from lexiloupe.sources.word_lists import WordLists
 
-BY_REVISION = NewestBy([ID], [REVISION])
-
 
 def _inserted_or_updated(column: str) -> Column:
     """Whether a changed row was `updated` from the table's first content or `inserted` since."""

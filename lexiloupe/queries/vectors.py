@@ -68,7 +68,8 @@ def normalize_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def head_sample_vectorize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The recommended configuration fitted on the first 100 documents, as a quick trial."""
     data = Dataset(spark, sf_dir)
-    corpus = fit_corpus(data.documents().orderBy(ID).limit(SAMPLE_SIZE), data.lists)
+    head = data.documents().orderBy(ID).limit(SAMPLE_SIZE)
+    corpus = fit_corpus(head, data.lists, allow_empty=True)
     logger.info("%d documents by %d terms", corpus.vectorizer.n_docs, corpus.vectorizer.n_terms)
     return corpus.weights().select(ID, "term", "term_id", "weight")
 

@@ -6,6 +6,7 @@ from lexiloupe.columns import BODY, ID, REVISION, TEXT, TITLE, require_columns
 from lexiloupe.operators.corpus import as_documents, current_revisions
 from lexiloupe.operators.layout import number_rows, widen
 from lexiloupe.sources.csv_files import RECORD_ORDER
+from lexiloupe.sources.ledger import BY_REVISION, Ledger
 from lexiloupe.sources.store import Store
 
 Input = DataFrame | str
@@ -26,7 +27,7 @@ def read_table(spark: SparkSession, source: Input, *required: str) -> DataFrame:
 def _read_location(spark: SparkSession, location: str) -> DataFrame:
     store = Store(spark, location)
     if store.latest(MERGED_CORPUS):
-        return current_revisions(store.get(MERGED_CORPUS).read("reviews")).drop(REVISION)
+        return Ledger(store, MERGED_CORPUS, reviews=BY_REVISION).read("reviews").drop(REVISION)
     if store.latest(LOADED_CORPUS):
         return store.get(LOADED_CORPUS).read("documents").withColumnRenamed("ordinal", ID)
     if store.latest(INBOX_CORPUS):

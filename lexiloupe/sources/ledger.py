@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiloupe.columns import other_columns
+from lexiloupe.columns import ID, REVISION, other_columns
 from lexiloupe.operators.layout import latest_rows
 from lexiloupe.operators.lookup import Lookup
 from lexiloupe.sources.store import Part, Store
@@ -52,6 +52,9 @@ class NewestBy:
         return appended(untouched, latest_rows(contested, self.keys, self.version))
 
 
+BY_REVISION = NewestBy([ID], [REVISION])
+
+
 class Ledger:
     """A few tables whose changes are committed together and merged on reading.
 

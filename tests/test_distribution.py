@@ -64,6 +64,15 @@ def test_hot_keys_never_gather_in_one_task(skewed, configure):
     assert_rows(tasks.where("count > 1"), [(7, 3), (-1, 3)])
 
 
+def test_rows_of_hot_keys_are_not_shuffled_again(skewed, configure, capsys):
+    rows, table = skewed
+    configure(BROADCAST_BYTES, 5000)
+    pairs = rows.withColumn("pair", F.floor(F.col("id") / 2))
+    sums = Lookup.measure(table, "key").join(pairs, by="pair").groupBy("pair").sum("value")
+    assert "Exchange" not in plan_of(sums, capsys).partition("Union")[0]
+    assert_rows(sums, rows_of(pairs.join(table, "key").groupBy("pair").sum("value")))
+
+
 @pytest.mark.parametrize(
     "query",
     [
