@@ -34,6 +34,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     options = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # A sweep repeats the same few hundred generated stages, which should stay compiled.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         **(conf or {}),
     }

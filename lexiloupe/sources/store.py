@@ -12,8 +12,9 @@ anything, a crash leaves the earlier output intact, and half-written folders are
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
@@ -40,6 +41,10 @@ _READ_OPTIONS = {
 }
 
 
+def _new_path(name: str, table: str) -> str:
+    return f"{name}/{table}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass(frozen=True)
 class Part:
     """One written folder of a table. Its path is relative, so a store can be moved."""
@@ -88,8 +93,19 @@ class Store:
 
     def write(self, name: str, table: str, frame: DataFrame, format: str = "parquet") -> list[Part]:
         """Write a table for the output `name`. It stays invisible until a commit lists it."""
-        path = f"{name}/{table}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        path = _new_path(name, table)
         frame.write.format(format).options(**_WRITE_OPTIONS[format]).save(self.folder.locate(path))
+        return self._written(path, frame, format)
+
+    def write_apart(
+        self, name: str, table: str, frame: DataFrame, column: str, values: Iterable[int]
+    ) -> list[list[Part]]:
+        """In one pass, write a separate table for each of the `values` that `column` holds."""
+        path, rows = _new_path(name, table), frame.drop(column)
+        frame.write.partitionBy(column).parquet(self.folder.locate(path))
+        return [self._written(f"{path}/{column}={value}", rows, "parquet") for value in values]
+
+    def _written(self, path: str, frame: DataFrame, format: str) -> list[Part]:
         schema = ", ".join(f"`{column}` {kind}" for column, kind in frame.dtypes)
         return [Part(path, format, schema, self.folder.size(path))]
 
@@ -159,6 +175,7 @@ class Store:
         names = (log.removesuffix("/_commits") for log in self.folder.matches("{*,*/*}/_commits"))
         records = filter(None, map(self.latest, names))
         used = {part.path for record in records for part in record.parts}
+        used |= {posixpath.dirname(path) for path in used}
         written = self.folder.matches("{*,*/*}/*-????????T??????-????????")
         return sorted(self.folder.locate(path) for path in written if path not in used)
 
