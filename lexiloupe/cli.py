@@ -18,6 +18,7 @@ from lexiloupe.plans import analysis, loading, sentiment, sweep, themes
 from lexiloupe.plans.feature_sets import FeatureSet
 from lexiloupe.plans.study import PHASES, Study
 from lexiloupe.plans.upserts import CountedCorpus, StoredCorpus
+from lexiloupe.queries.catalog import all_queries
 from lexiloupe.session import build_session, small_frame
 from lexiloupe.settings import RECOMMENDED, STANDARD_GRID, Settings
 from lexiloupe.sources.inputs import read_documents
@@ -165,6 +166,15 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
     query.awaitTermination()
 
 
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Answer a ready-made question about a folder of standard tables."""
+    answer = all_queries()[args.name](spark, args.folder)
+    if args.output:
+        _print_locations(Store(spark, args.output).export(args.name, "rows", answer, args.format))
+    else:
+        answer.show(30, truncate=80)
+
+
 def _unused(spark: SparkSession, args: Arguments) -> None:
     """List the replaced and half-written folders of a location, which may be deleted."""
     for folder in Store(spark, args.location).unused_folders():
@@ -231,6 +241,7 @@ def build_parser() -> argparse.ArgumentParser:
     study = add(_study, "csv_folder", "output", cleans=True)
     watch = add(_watch, "csv_folder", "output")
     follow = add(_follow, "feed", "output", cleans=True)
+    query = add(_query, "folder")
     add(_unused, "location")
 
     vectorize.add_argument("--from-csv", action="store_true", help="reviews is a CSV folder")
@@ -244,6 +255,11 @@ def build_parser() -> argparse.ArgumentParser:
         "table", choices=["cleaned", "frequencies", "vectors", "analysis", "sentiment", "drift"]
     )
     follow.add_argument("--using", help="the feature sets, models or, for drift, known reviews")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
+    query.add_argument("--output", help="store all rows here instead of showing the first")
+    query.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {each.__doc__}" for name, each in all_queries().items())
     for job in (vectorize, sweeping):
         job.add_argument("--keep-stages", action="store_true", help="store every stage")
     for job in (train, study):

@@ -87,7 +87,9 @@ def nonnegative_least_squares(gram: np.ndarray, targets: np.ndarray) -> np.ndarr
         before = solution[:, moving]
         after = before.copy()
         for theme, target in enumerate(targets[:, moving]):
-            after[theme] = np.maximum(0, after[theme] + target - gram[theme] @ after)
+            # Not a matrix product, whose rounding would depend on a column's place in the batch.
+            estimate = sum(weight * row for weight, row in zip(gram[theme], after))
+            after[theme] = np.maximum(0, after[theme] + target - estimate)
         solution[:, moving] = after
         moving = moving[np.abs(after - before).max(axis=0) > negligible[moving]]
     return np.where(solution > 10 * negligible, solution / scale[:, None], 0.0)

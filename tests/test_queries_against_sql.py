@@ -1,21 +1,19 @@
 """Every query that SQL can state gives the same rows as DuckDB."""
 
-import importlib
+import importlib.util
 
 import pytest
 
+from lexiloupe.queries.catalog import all_queries
 from tests.comparing import assert_matches_sql
 
-MODULES = ("text", "vectors", "statistics", "feature_sets", "run_status", "sentiment")
-
 
 def _pairs():
-    for name in MODULES:
-        queries = importlib.import_module(f"lexiloupe.queries.{name}")
-        statements = vars(importlib.import_module(f"lexiloupe.queries.{name}_sql"))
-        for constant, sql in statements.items():
-            if constant.isupper() and hasattr(queries, constant.lower()):
-                yield pytest.param(getattr(queries, constant.lower()), sql, id=constant.lower())
+    for name, query in all_queries().items():
+        module = f"{query.__module__}_sql"
+        statements = importlib.import_module(module) if importlib.util.find_spec(module) else None
+        if sql := getattr(statements, name.upper(), None):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_pairs()))
