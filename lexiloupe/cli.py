@@ -16,6 +16,7 @@ from lexiloupe.functions.factor_kernels import LOSSES
 from lexiloupe.operators.sentiment import CANDIDATES, Candidate, SentimentModel
 from lexiloupe.plans import analysis, loading, sentiment, sweep, themes
 from lexiloupe.plans.feature_sets import FeatureSet
+from lexiloupe.plans.stages import stored_stages
 from lexiloupe.plans.study import PHASES, Study
 from lexiloupe.plans.upserts import CountedCorpus, StoredCorpus
 from lexiloupe.queries.catalog import all_queries
@@ -90,6 +91,15 @@ def _sweep(spark: SparkSession, args: Arguments) -> None:
     report.raise_for_failures()
 
 
+def _status(spark: SparkSession, args: Arguments) -> None:
+    """Show which of the 24 standard feature sets, and which of their stages, a location holds."""
+    store = Store(spark, args.location)
+    for name in (settings.name for settings in STANDARD_GRID):
+        record = store.find(name)
+        shape = record and "{n_docs} documents by {n_features} terms".format(**record.facts)
+        print(name, shape or "pending", *stored_stages(store, name))
+
+
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge new, edited and wiped reviews into a stored corpus."""
     corpus = StoredCorpus(spark, args.corpus)
@@ -230,6 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(_export, "reviews", "output", cleans=True)
     vectorize = add(_vectorize, "reviews", "output", cleans=True).add_mutually_exclusive_group()
     sweeping = add(_sweep, "reviews", "output", cleans=True)
+    add(_status, "location")
     merge = add(_merge, "feed", "corpus")
     train = add(_train, "reviews", "model", cleans=True)
     add(_evaluate, "model", "csv_folder", "output")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lexiloupe.columns import CLEANED, ID, LOWERCASED, NO_STOPWORDS, TEXT, other_columns
 from lexiloupe.functions.text import content_pieces, forms, lemma_tokens, lowercase
 from lexiloupe.operators.corpus import signature
+from lexiloupe.operators.layout import spread
 from lexiloupe.operators.lookup import Lookup
 from lexiloupe.operators.terms import TERMS, term_totals
 
@@ -85,12 +86,18 @@ class Cleaner:
 
     def with_stages(self, docs: DataFrame) -> DataFrame:
         """Add the output of every stage beside `text`."""
+        if self.lexicon is not None:
+            # Lemmatisation needs this shuffle, which is cheapest while there is only one text.
+            docs = spread(docs, ID)
         return self.add_lemmatized(self.add_no_stopwords(self.add_lowercased(docs)))
 
+    def filtered(self, text: Column) -> Column:
+        """A text after the first two stages."""
+        return self._without_stop_words(self._lowercased(text))
+
     def clean(self, docs: DataFrame) -> DataFrame:
         """Replace `text` by the output of the last stage."""
-        filtered = self._without_stop_words(self._lowercased(F.col(TEXT)))
-        return self._lemmatized(docs.withColumn(CLEANED, filtered).drop(TEXT))
+        return self._lemmatized(docs.withColumn(CLEANED, self.filtered(F.col(TEXT))).drop(TEXT))
 
 
 def preview_stages(docs: DataFrame, cleaner: Cleaner) -> DataFrame:
@@ -115,7 +122,6 @@ def preview_stages(docs: DataFrame, cleaner: Cleaner) -> DataFrame:
 
 def missing_forms(docs: DataFrame, cleaner: Cleaner) -> DataFrame:
     """The forms with a letter that reach lemmatisation but are not in the lexicon."""
-    reaching = cleaner.add_no_stopwords(cleaner.add_lowercased(docs))
-    counted = term_totals(reaching.select(forms(NO_STOPWORDS).alias(TERMS)))
+    counted = term_totals(docs.select(forms(cleaner.filtered(F.col(TEXT))).alias(TERMS)))
     lettered = counted.where(F.col("term").rlike(r"\p{L}")).withColumnRenamed("term", "form")
     return lettered.join(cleaner.lexicon.table, "form", "left_anti")

@@ -99,12 +99,13 @@ class Lookup:
         probe = expand(source.sample(_PROBE_FRACTION, seed=0))
         hot_keys = F.broadcast(self._hot_keys(probe, budget))
         hot_entries = F.broadcast(materialize(self.table.join(hot_keys, self.keys, "left_semi")))
-        hot = rows.join(hot_keys, self.keys, "left_semi").join(hot_entries, self.keys, how)
-        others = rows.join(hot_keys, self.keys, "left_anti")
+        is_hot = [rows[key].eqNullSafe(hot_keys[key]) for key in self.keys]
+        hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_entries, self.keys, how)
+        others = rows.join(hot_keys, is_hot, "left_anti")
         return hot.unionByName(placed(others.join(self.table.hint("merge"), self.keys, how)))
 
     def _hot_keys(self, probe: DataFrame, budget: int) -> DataFrame:
-        """The most frequent keys of a sample, whether or not the table has them.
+        """The most frequent keys of a sample, null included, whether or not the table has them.
 
         Fewer than `room` keys can each hold more than 1/`room` of the sample, which bounds the
         broadcast. The sample only decides which way a row is joined, never whether it is.

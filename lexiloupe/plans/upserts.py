@@ -64,9 +64,11 @@ class StoredCorpus:
         Only a higher revision changes a review, so merging the same rows again does nothing.
         Stored columns that the feed lacks, such as the label, keep their values.
         """
+        history = self.ledger.history("reviews")
+        if history is not None and self.ledger.facts.get("terms") != self._facts().get("terms"):
+            raise InvalidSettings("this corpus was stored with other settings for counting terms")
         with scratch_scope(self._spark):
             edits = materialize(with_text(current_revisions(read_table(self._spark, feed))))
-            history = self.ledger.history("reviews")
             if history is None:
                 history = edits.withColumn("origin", F.lit("kept")).limit(0)
             newer = superseding(edits, history, BY_REVISION)
@@ -86,6 +88,7 @@ class StoredCorpus:
         return {}
 
     def _facts(self) -> dict:
+        """What those further tables depend on, which must not change between merges."""
         return {}
 
 
@@ -99,8 +102,6 @@ class CountedCorpus(StoredCorpus):
         super().__init__(spark, location)
         self._cleaner = lists.cleaner(settings)
         self._settings = settings
-        if self.ledger.facts and self.ledger.facts.get("terms") != self._facts()["terms"]:
-            raise InvalidSettings(f"the terms in {location} were formed with other settings")
 
     def frequencies(self) -> DataFrame:
         """Each term that a document now holds, with its `df`, `idf` and whether it is `kept`."""

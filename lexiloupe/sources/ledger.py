@@ -16,6 +16,7 @@ from lexiloupe.operators.lookup import Lookup
 from lexiloupe.sources.store import Part, Store
 
 MAX_PARTS = 16
+_MAX_LISTED_FILES = 5000
 
 # Combines a table's oldest part with all later changes into its present rows.
 MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
@@ -109,11 +110,22 @@ class Ledger:
 
 def superseding(changes: DataFrame, history: DataFrame, rule: NewestBy) -> DataFrame:
     """The changes that are new or newer than what is stored, with the stored row as `previous`."""
-    touched = Lookup.measure(changes.select(*rule.keys), *rule.keys).join(history)
-    stored = latest_rows(touched, rule.keys, rule.version)
+    keys = Lookup.measure(changes.select(*rule.keys), *rule.keys)
+    stored = latest_rows(keys.join(_files_holding(keys, history)), rule.keys, rule.version)
     paired = changes.join(
         stored.select(*rule.keys, F.struct(*stored.columns).alias("previous")), rule.keys, "left"
     )
     previous = F.col("previous")
     stored_version = F.struct(*(previous[name].alias(name) for name in rule.version))
     return paired.where(previous.isNull() | (F.struct(*rule.version) > stored_version))
+
+
+def _files_holding(keys: Lookup, history: DataFrame) -> DataFrame:
+    """Leave out the files that hold none of `keys`, found by reading the key columns alone.
+
+    Once the keys are spread over very many files there is little to gain, and all are read.
+    """
+    path = F.col("_metadata.file_path")
+    holders = keys.join(history.select(*keys.keys, path.alias("path"))).select("path").distinct()
+    paths = [row.path for row in holders.take(_MAX_LISTED_FILES + 1)]
+    return history if len(paths) > _MAX_LISTED_FILES else history.where(path.isin(paths))

@@ -151,12 +151,15 @@ class Store:
             return None
         return self._parse(name, self.folder.read_text(f"{name}/_commits/{newest}"))
 
-    def current(self, name: str, signature: str) -> Record | None:
-        """The output `name` if it was built from the same inputs and is still whole."""
+    def find(self, name: str) -> Record | None:
+        """The output `name` if it is finished and still whole."""
         record = self.latest(name)
-        if record and record.facts.get("signature") == signature and record.is_intact():
-            return record
-        return None
+        return record if record and record.is_intact() else None
+
+    def current(self, name: str, signature: str) -> Record | None:
+        """Like `find`, but only if the output was built from the same inputs."""
+        record = self.find(name)
+        return record if record and record.facts.get("signature") == signature else None
 
     def get(self, name: str) -> Record:
         """The finished output `name`. Raises `NotPublished` if there is none."""

@@ -7,7 +7,7 @@ import pytest
 
 from lexiloupe.session import build_session
 from lexiloupe.sources.dataset import Dataset
-from tests.made_up import write_dataset
+from tests.made_up import deliveries, write_dataset, write_files
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +45,12 @@ def data(spark, odd_folder) -> Dataset:
     return Dataset(spark, odd_folder)
 
 
+@pytest.fixture(scope="session")
+def inbox(tmp_path_factory) -> str:
+    """A folder of made-up CSV deliveries, some of them broken."""
+    return write_files(tmp_path_factory.mktemp("inbox"), deliveries())
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

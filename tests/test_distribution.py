@@ -40,8 +40,8 @@ def test_ranking_cuts_groups_before_shuffling(spark, capsys):
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    """Rows of which a third have one listed key and a third one unlisted key, and the table."""
-    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, -1).otherwise(F.col("id"))
+    """Rows where a listed key, an unlisted key and null each hold a quarter, and the table."""
+    key = F.get(F.array(F.lit(7), F.lit(-1), F.lit(None), "id"), (F.col("id") % 4).cast("int"))
     rows = spark.range(30_000).withColumn("key", key)
     return rows, spark.range(20_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
 
@@ -61,7 +61,7 @@ def test_hot_keys_never_gather_in_one_task(skewed, configure):
     configure(BROADCAST_BYTES, 5000)
     joined = Lookup.measure(table, "key").join(rows, "left")
     tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
-    assert_rows(tasks.where("count > 1"), [(7, 3), (-1, 3)])
+    assert_rows(tasks.where("count > 1"), [(7, 3), (-1, 3), (None, 3)])
 
 
 def test_rows_of_hot_keys_are_not_shuffled_again(skewed, configure, capsys):

@@ -6,7 +6,7 @@ import pytest
 
 from lexiloupe.errors import InvalidSettings
 from lexiloupe.operators.run_status import status_entries
-from lexiloupe.plans.upserts import CountedCorpus, StatusTable, vocabulary_changes
+from lexiloupe.plans.upserts import CountedCorpus, StatusTable, StoredCorpus, vocabulary_changes
 from lexiloupe.queries.run_status_sql import MANIFEST_UPSERT
 from lexiloupe.queries.text_sql import CORPUS_UPSERT
 from lexiloupe.queries.vectors_sql import VOCABULARY_MERGE
@@ -34,8 +34,10 @@ def test_late_and_repeated_batches_leave_the_same_corpus(spark, data, odd_folder
     assert_matches_sql(
         vocabulary_changes(original, corpus.frequencies()), VOCABULARY_MERGE, odd_folder
     )
-    with pytest.raises(InvalidSettings, match="other settings"):
-        CountedCorpus(spark, output, data.lists, LOWERCASE_ONLY).merge(feed)
+    unigrams = CountedCorpus(spark, output, data.lists, LOWERCASE_ONLY)
+    for other in (unigrams, StoredCorpus(spark, output)):
+        with pytest.raises(InvalidSettings, match="other settings"):
+            other.merge(feed)
 
 
 def test_notices_merge_in_any_order(spark, data, odd_folder, output):
