@@ -84,9 +84,9 @@ def nonnegative_least_squares(gram: np.ndarray, targets: np.ndarray) -> np.ndarr
     for _ in range(_MAX_SWEEPS):
         if not len(moving):
             break
-        before = solution[:, moving]
+        before = solution.take(moving, axis=1)
         after = before.copy()
-        for theme, target in enumerate(targets[:, moving]):
+        for theme, target in enumerate(targets.take(moving, axis=1)):
             # Not a matrix product, whose rounding would depend on a column's place in the batch.
             estimate = sum(weight * row for weight, row in zip(gram[theme], after))
             after[theme] = np.maximum(0, after[theme] + target - estimate)
@@ -131,6 +131,8 @@ class KullbackLeibler:
     name = "kl"
     tolerance = 1e-3
     start_smoothing = 0.3
+    # A document's loadings are final once its loss is provably within this share of the minimum.
+    _SLACK = 3e-3
     # A multiplicative update cannot revive a zero, so no value falls below this share of its term.
     _FLOOR = 1e-5
 
@@ -139,7 +141,7 @@ class KullbackLeibler:
         loadings = rows.sum_by_document(values * (rows.weights / values.sum(axis=0)))
         moving = np.arange(len(rows.lengths))
         for _ in range(_MAX_SWEEPS // _UPDATES_PER_CHECK):
-            current = loadings[:, moving]
+            current = loadings.take(moving, axis=1)
             for _ in range(_UPDATES_PER_CHECK):
                 estimates = np.einsum("kc,kc->c", rows.per_cell(current), values)
                 multipliers = rows.sum_by_document(values * (rows.weights / estimates))
@@ -148,7 +150,7 @@ class KullbackLeibler:
             # By duality, the largest multiplier bounds how far a document is from its minimum.
             gap = current.sum(axis=0) * (multipliers.max(axis=0) - 1)
             loss = rows.sum_by_document((rows.weights * np.log(rows.weights / estimates))[None])[0]
-            unsettled = gap > cls.tolerance * loss + _PRECISION
+            unsettled = gap > cls._SLACK * loss + _PRECISION
             if not unsettled.any():
                 break
             values = values.compress(rows.per_cell(unsettled), axis=1)

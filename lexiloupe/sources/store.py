@@ -32,7 +32,11 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV, "json": {"ignoreNullFields": False}}
+_WRITE_OPTIONS = {
+    "parquet": {"compression": "zstd"},
+    "csv": _CSV,
+    "json": {"ignoreNullFields": False},
+}
 # Under a null marker that no text equals, a bare empty field is null and a quoted one is empty.
 _READ_OPTIONS = {
     "parquet": {},
@@ -102,7 +106,8 @@ class Store:
     ) -> list[list[Part]]:
         """In one pass, write a separate table for each of the `values` that `column` holds."""
         path, rows = _new_path(name, table), frame.drop(column)
-        frame.write.partitionBy(column).parquet(self.folder.locate(path))
+        writer = frame.write.options(**_WRITE_OPTIONS["parquet"]).partitionBy(column)
+        writer.parquet(self.folder.locate(path))
         return [self._written(f"{path}/{column}={value}", rows, "parquet") for value in values]
 
     def _written(self, path: str, frame: DataFrame, format: str) -> list[Part]:
