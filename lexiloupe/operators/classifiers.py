@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -22,17 +23,20 @@ from lexiloupe.operators.design import DesignMatrix
 from lexiloupe.operators.vectorizer import FittedCorpus, Vectorizer
 from lexiloupe.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # The share of each penalty that falls on absolute coefficients rather than on their squares.
 PENALTIES = {"l1": 1.0, "l2": 0.0, "elastic_net": 0.5}
 MAX_ITERATIONS = 300
 
-_BALLAST_WEIGHT = 1e-30
+# The extra training row's share of all weight. Any less would cost the column means precision.
+_BALLAST_SHARE = 1e-20
 _GRADIENTS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A `coefficient` for each `term_id`, and an intercept. Positive values favour praise."""
+    """A `coefficient` for each `term_id`, and an intercept. Above 0 means a positive review."""
 
     coefficients: DataFrame
     intercept: float
@@ -96,6 +100,8 @@ def _minimize(
             upperBoundsOnCoefficients=DenseMatrix(1, design.width + 1, np.append(free, 1)),
         )
     model = estimator.fit(examples)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        logger.warning("the classifier had not settled after %d iterations", MAX_ITERATIONS)
 
     coefficients = design.by_term(model.coefficients.toArray()[: design.width] / loss.sharpness)
     intercept = model.intercept / loss.sharpness
@@ -113,12 +119,13 @@ def _examples(design: DesignMatrix, l2: float) -> DataFrame:
     every column raises all variances alike while adding nothing measurable to the objective.
     """
     variance = 0.004 + 10 * l2
-    value = math.sqrt(variance * design.corpus.vectorizer.n_docs / _BALLAST_WEIGHT)
+    value = math.sqrt(variance / _BALLAST_SHARE)
+    weight = _BALLAST_SHARE * design.corpus.vectorizer.n_docs
     width = design.vectors.sparkSession.range(design.width, design.width + 1, numPartitions=1)
     filled = array_to_vector(F.array_repeat(F.lit(value), width.id.cast("int")))
     label = (F.col(LABEL) == POSITIVE).cast("double")
     real = design.vectors.select(label.alias("label"), F.lit(1.0).alias("weight"), "features")
-    return real.union(width.select(F.lit(1.0), F.lit(_BALLAST_WEIGHT), filled))
+    return real.union(width.select(F.lit(1.0), F.lit(weight), filled))
 
 
 def fit_naive_bayes(training: FittedCorpus) -> Classifier:
