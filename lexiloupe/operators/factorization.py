@@ -188,7 +188,11 @@ class Factorization:
 
 
 class Factorizer:
-    """Factorises one stored matrix, as often as asked."""
+    """Factorises one stored matrix, as often as asked.
+
+    Every fit starts from how the 256 commonest terms, the anchors, occur together. The iterations
+    then cover all terms.
+    """
 
     def __init__(self, rows: DataFrame, vectorizer: Vectorizer):
         self._rows = rows

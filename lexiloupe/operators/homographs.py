@@ -84,6 +84,7 @@ def lemmatize_in_context(docs: DataFrame, lexicon: Lookup) -> DataFrame:
     cut = docs.withColumn(TEXT, tokens_with_punctuation(TEXT))
     tagged = cut.withColumn(TEXT, F.array_remove(F.transform(TEXT, _tag), ""))
     decided = F.filter(TEXT, lambda token: token.contains("/"))
+    # At most two rows for each homograph.
     seen = dict(tagged.select(F.explode(decided)).groupBy("col").count().collect())
 
     entries = {}

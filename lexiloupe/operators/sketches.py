@@ -109,6 +109,7 @@ def frequent_terms(cleaned: DataFrame, ngram: int, share: float) -> DataFrame:
     partial = terms.mapInArrow(summarize, "term string, count bigint, n int")
     merged = materialize(partial.groupBy("term", "n").agg(F.sum("count").alias("estimate")))
     is_total = F.col("term").isNull()
+    # One row for each term length.
     totals = merged.where(is_total).select("n", F.col("estimate").alias("n_total"))
     sized = merged.where(~is_total).join(F.broadcast(totals), "n")
     frequent = sized.where(F.col("estimate") >= 0.75 * share * F.col("n_total"))
