@@ -146,9 +146,9 @@ def with_main_themes(loadings: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def coherences(rows: DataFrame, term_lists: Sequence[Sequence[int]]) -> list[float]:
-    """For each list of term ids, the mean of ln((documents with both + 1) / documents with the
-    earlier) over its pairs (Mimno and others, 2011).
+    """How well the terms of each list go together (Mimno and others, 2011).
 
+    This is the mean, over pairs, of ln((documents with both + 1) / documents with the earlier).
     Documents are counted by the subset of a list that they hold, so no pairs are emitted and at
     most 2^10 counts are collected for a list of ten.
     """

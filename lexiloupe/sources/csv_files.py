@@ -105,8 +105,12 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 
 def _parse_large_files(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
-    texts = spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_NAMES)
-    lines = texts.select("*", "_metadata", *_identify(_PATH)).where(wanted).select(
+    """Parse the `wanted` files of a folder line by line, each on as many tasks as it has blocks."""
+
+    def chosen(scan: DataFrame) -> DataFrame:
+        return scan.select("*", "_metadata", *_identify(_PATH)).where(wanted)
+
+    lines = chosen(spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_NAMES)).select(
         "file",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
@@ -114,23 +118,25 @@ def _parse_large_files(spark: SparkSession, folder: str, wanted: Column) -> Data
     )
     cut = assemble_records(lines).withColumn("fields", csv.raw_fields(F.col("record")))
     records = materialize(cut.drop("record"))
+    files = chosen(_open_folder(spark, folder)).select(*FILE_COLUMNS)
+    verdicts = materialize(_judge_files(files, records))
+
+    has_rows = (F.col("status") == ACCEPTED) & (F.col("n_records") > 0)
+    accepted = Lookup.measure(verdicts.where(has_rows).drop("n_records"), "file")
+    rows = _name_fields(accepted.join(records.where(F.col("record_no") > 0).drop("is_closed")))
+    rowless = verdicts.where(~has_rows).select(*FILE_COLUMNS, "status")
+    return rowless.unionByName(rows, allowMissingColumns=True)
 
-    is_header = F.col("record_no") == 0
+
+def _judge_files(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Add each file's `status`, `header` and `n_records`, from its records."""
     shapes = records.groupBy("file", "is_closed").agg(
-        F.max(F.size("fields")).alias("widest"), F.max("record_no").alias("n_records")
-    )
-    headers = records.where(is_header).select(
-        "file", F.transform("fields", csv.unquote).alias("header")
+        F.max(F.size("fields")).alias("widest"),
+        F.max("record_no").alias("n_records"),
+        F.transform(F.min_by("fields", "record_no"), csv.unquote).alias("header"),
     )
-    judged = shapes.join(headers, "file").withColumn("status", _status(F.col("widest")))
-    blank = lines.select("file").distinct()
-    verdicts = materialize(blank.join(judged, "file", "left").fillna({"status": "empty"}))
-
-    has_rows = (F.col("status") == ACCEPTED) & (F.col("n_records") > 0)
-    accepted = Lookup.measure(verdicts.where(has_rows).select("file", "status", "header"), "file")
-    rows = _name_fields(accepted.join(records.where(~is_header).drop("is_closed")))
-    parsed = rows.unionByName(verdicts.where(~has_rows).select("file", "status"), True)
-    return parsed.select(*_identify("file"), *other_columns(parsed, "file"))
+    status = _status(F.col("widest")).alias("status")
+    return files.join(shapes, "file", "left").select(*files.columns, status, "header", "n_records")
 
 
 def _status(widest: Column) -> Column:
