@@ -35,6 +35,7 @@ from lexiloupe.operators.metrics import Quality, model_quality
 from lexiloupe.operators.vectorizer import FittedCorpus, Vectorizer, clean_once
 from lexiloupe.session import run_concurrently, small_frame
 from lexiloupe.settings import NGRAM_LIMITS, RECOMMENDED, STANDARD_GRID, Settings
+from lexiloupe.sources.scratch import scratch_scope
 from lexiloupe.sources.store import Record, Store
 from lexiloupe.sources.word_lists import WordLists
 
@@ -243,14 +244,15 @@ def rank_configurations(docs: DataFrame, lists: WordLists) -> list[Configuration
     """
 
     def evaluate(longest: Settings) -> list[ConfigurationScore]:
-        experiment = Experiment.of(docs, lists, longest)
-        vectorizer = experiment.training.vectorizer
-        named = {str(n): fit for n, fit in fit_nested_naive_bayes(experiment.training).items()}
-        quality = model_quality(score(vectorizer, named, experiment.test))
-        return [
-            ConfigurationScore(replace(longest, ngram=n), n_features, quality[str(n)])
-            for n, n_features in vectorizer.nested_sizes().items()
-        ]
+        with scratch_scope(docs.sparkSession):
+            experiment = Experiment.of(docs, lists, longest)
+            vectorizer = experiment.training.vectorizer
+            named = {str(n): fit for n, fit in fit_nested_naive_bayes(experiment.training).items()}
+            quality = model_quality(score(vectorizer, named, experiment.test))
+            return [
+                ConfigurationScore(replace(longest, ngram=n), n_features, quality[str(n)])
+                for n, n_features in vectorizer.nested_sizes().items()
+            ]
 
     variants = [settings for settings in STANDARD_GRID if settings.ngram == max(NGRAM_LIMITS)]
     scores = itertools.chain(*run_concurrently(docs.sparkSession, evaluate, variants))

@@ -18,7 +18,7 @@ from lexiloupe.operators.sentiment import (
 from lexiloupe.plans.sentiment import predict_reviews, train_model
 from lexiloupe.session import small_frame
 from lexiloupe.sources.dataset import Dataset
-from lexiloupe.sources.scratch import scratch_location
+from lexiloupe.sources.scratch import scratch_location, scratch_scope
 
 
 def experiment_on(data: Dataset) -> Experiment:
@@ -29,7 +29,8 @@ def experiment_on(data: Dataset) -> Experiment:
 def save_logistic_model(data: Dataset) -> str:
     """Fit L2-regularised logistic regression on the reviews, and say where it was saved."""
     location = scratch_location(data.spark)
-    experiment_on(data).logistic().save(location)
+    with scratch_scope(data.spark):
+        experiment_on(data).logistic().save(location)
     return location
 
 

@@ -12,7 +12,7 @@ from lexiloupe.plans.themes import StoredThemes, find_clusters, find_themes, sel
 from lexiloupe.queries.sentiment import save_logistic_model
 from lexiloupe.session import run_concurrently
 from lexiloupe.sources.dataset import Dataset
-from lexiloupe.sources.scratch import materialize, scratch_location
+from lexiloupe.sources.scratch import materialize, scratch_location, scratch_scope
 
 
 def _six_themes(data: Dataset, loss: str = "frobenius") -> StoredThemes:
@@ -21,8 +21,10 @@ def _six_themes(data: Dataset, loss: str = "frobenius") -> StoredThemes:
 
 def save_theme_model(data: Dataset) -> str:
     """Fit six themes under squared loss on the reviews, and say where the model was saved."""
-    corpus, location = fit_corpus(data.documents(), data.lists), scratch_location(data.spark)
-    ThemeModel.fit(materialize(corpus.rows()), corpus.vectorizer).save(location)
+    location = scratch_location(data.spark)
+    with scratch_scope(data.spark):
+        corpus = fit_corpus(data.documents(), data.lists)
+        ThemeModel.fit(materialize(corpus.rows()), corpus.vectorizer).save(location)
     return location
 
 
