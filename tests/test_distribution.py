@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lexiloupe.operators.layout import latest_rows, number_rows, top_ranked
 from lexiloupe.operators.lookup import Lookup
-from lexiloupe.queries import run_status, sentiment, statistics, text, vectors
+from lexiloupe.queries import run_status, sentiment, statistics, text, themes, vectors
 from lexiloupe.session import BROADCAST_BYTES, run_concurrently, small_frame
+from lexiloupe.sources.scratch import shared_folder
 from tests.comparing import assert_rows, rows_of
 
 
@@ -99,6 +100,14 @@ def test_weights_shuffle_documents_once_and_tokenise_once(spark, odd_folder, cap
     assert "struct<review_id:bigint,titre:string,corps:string>" in plan
 
 
+@pytest.mark.parametrize("query", [vectors.bag_of_words, sentiment.logistic_l2, themes.nmf_kl])
+def test_results_rest_on_shared_files_and_not_on_executors(spark, odd_folder, query):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    result, shared = query(spark, odd_folder), shared_folder(spark).removeprefix("file:")
+    assert all(odd_folder in file or shared in file for file in result.inputFiles())
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_concurrent_jobs_keep_their_order_and_pass_errors_on(spark):
     assert run_concurrently(spark, lambda n: spark.range(n).count(), range(9)) == list(range(9))
     with pytest.raises(ZeroDivisionError):
