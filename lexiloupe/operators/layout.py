@@ -3,6 +3,7 @@
 import itertools
 import json
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ def widen(frame: DataFrame, *keys: str) -> DataFrame:
     """Spread a table whose files are too few and too small to keep every core busy."""
     spark, files = frame.sparkSession, frame.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    n_splits = sum(1 + Folder(spark, file).size("") // _ROW_GROUP_BYTES for file in files[:cores])
+    sizes = (Folder(spark, unquote(uri)).size("") for uri in files[:cores])
+    n_splits = sum(1 + size // _ROW_GROUP_BYTES for size in sizes)
     return spread(frame, *keys) if n_splits < cores else frame
 
 

@@ -11,9 +11,10 @@ from lexiloupe.queries.run_status_sql import MANIFEST_UPSERT
 from lexiloupe.queries.text_sql import CORPUS_UPSERT
 from lexiloupe.queries.vectors_sql import VOCABULARY_MERGE
 from lexiloupe.settings import LOWERCASE_ONLY
+from lexiloupe.sources.dataset import Dataset
 from lexiloupe.sources.inputs import read_documents
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, snapshot
-from tests.made_up import FIRST, SECOND, THIRD
+from tests.made_up import FIRST, SECOND, THIRD, write_dataset
 
 WITH_PAIRS = replace(LOWERCASE_ONLY, ngram=2)
 
@@ -40,6 +41,18 @@ def test_late_and_repeated_batches_leave_the_same_corpus(spark, data, odd_folder
             other.merge(feed)
 
 
+def test_locations_may_hold_spaces_accents_and_percent_signs(spark, tmp_path):
+    folder = tmp_path / "avis d'été 100%"
+    folder.mkdir()
+    data = Dataset(spark, write_dataset(folder))
+    corpus = StoredCorpus(spark, f"{folder}/mon corpus")
+    corpus.create(data.reviews)
+    corpus.merge(data.new_reviews)
+    docs = read_documents(spark, f"{folder}/mon corpus", "product_id", "avis", "origin")
+    shown = docs.select("review_id", "product_id", "text", "avis", "origin")
+    assert_matches_sql(shown, CORPUS_UPSERT, str(folder))
+
+
 def test_notices_merge_in_any_order(spark, data, odd_folder, output):
     table, notices = StatusTable(spark, output), data.table("config_completions")
     table.create(data.table("sweep_runs"))
