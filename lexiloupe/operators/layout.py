@@ -30,9 +30,13 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 def widen(frame: DataFrame, *keys: str) -> DataFrame:
     """Spread a table whose files are too few and too small to keep every core busy."""
-    spark, files = frame.sparkSession, frame.inputFiles()
+    spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    sizes = (Folder(spark, unquote(uri)).size("") for uri in files[:cores])
+    # The list stays in the JVM, which has it already. Python sees fewer paths than there are cores.
+    files = frame._jdf.inputFiles()
+    if len(files) >= cores:
+        return frame
+    sizes = (Folder(spark, unquote(uri)).size("") for uri in files)
     n_splits = sum(1 + size // _ROW_GROUP_BYTES for size in sizes)
     return spread(frame, *keys) if n_splits < cores else frame
 
@@ -43,14 +47,37 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> D
     The rows are range-sorted and stored with their position in each partition. Only the size of
     each partition is collected, to turn those positions into global ones.
     """
-    slotted = materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _POSITION_BITS).cast("int")
+    slotted = _store_sorted(frame, order, name)
     position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
-    sizes = dict(slotted.groupBy(partition).count().collect())
-    before = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    return slotted.withColumn(name, _earlier_partitions(slotted, name, F.lit(1)) + position)
+
+
+def sum_before(
+    frame: DataFrame, order: Sequence[Column | str], weight: Column, name: str
+) -> DataFrame:
+    """Add the column `name`: the sum of the integer `weight` over all earlier rows along `order`.
+
+    As in `number_rows`, one total per partition is collected, and no window spans partitions.
+    """
+    slotted = _store_sorted(frame, order, name)
+    within = F.sum(weight).over(Window.partitionBy(_partition(name)).orderBy(name)) - weight
+    return slotted.withColumn(name, _earlier_partitions(slotted, name, weight) + within)
+
+
+def _store_sorted(frame: DataFrame, order: Sequence[Column | str], slot: str) -> DataFrame:
+    return materialize(frame.orderBy(*order).withColumn(slot, F.monotonically_increasing_id()))
+
+
+def _partition(slot: str) -> Column:
+    return F.shiftright(slot, _POSITION_BITS).cast("int")
+
+
+def _earlier_partitions(slotted: DataFrame, slot: str, weight: Column) -> Column:
+    """The total weight of the partitions before a row's own."""
+    totals = dict(slotted.groupBy(_partition(slot)).agg(F.sum(weight)).collect())
+    before = (totals.get(index, 0) for index in range(max(totals, default=0)))
     starts = json.dumps(list(itertools.accumulate(before, initial=0)))
-    start = F.get(F.from_json(F.lit(starts), "array<bigint>"), partition)
-    return slotted.withColumn(name, start + position)
+    return F.get(F.from_json(F.lit(starts), "array<bigint>"), _partition(slot))
 
 
 def top_ranked(

@@ -20,6 +20,10 @@ class Folder:
         """The full location of `path`."""
         return f"{self.location}/{path}"
 
+    def uri(self, path: str) -> str:
+        """The full location of `path`, with spaces and the like escaped."""
+        return self._resolve(path).toUri().toString()
+
     def _resolve(self, path: str):
         return self._hadoop_path(self.locate(path))
 
@@ -47,11 +51,15 @@ class Folder:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """Write a small new UTF-8 file."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Write a small new file so that readers see all of it or nothing."""
         draft, target = self._resolve(f"{path}.{uuid.uuid4().hex}.draft"), self._resolve(path)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
