@@ -12,11 +12,11 @@ from pyspark.sql.types import ArrayType, DataType, StringType
 from lexiloupe.columns import other_columns
 from lexiloupe.functions.weights import total
 from lexiloupe.operators.layout import spread
-from lexiloupe.session import BROADCAST_BYTES, limit
+from lexiloupe.session import BROADCAST_BYTES, limit, task_count
 from lexiloupe.sources.scratch import materialize
 
 _ROW_OVERHEAD = 32
-_WIDEST_HOT_KEY = 256
+_PARTS_PER_TASK = 4
 _PROBE_FRACTION = 0.01
 
 
@@ -38,7 +38,7 @@ def _value_width(value: Column, kind: DataType) -> Column:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with unique keys, measured once so that each join can pick a safe strategy.
+    """A keyed table, measured once so that each join can pick a safe strategy.
 
     Two measured lookups are equal if their tables have the same content.
     """
@@ -83,35 +83,40 @@ class Lookup:
         """The `inner` or `left` join of `expand(source)` with the table, partitioned `by` a column.
 
         The source is partitioned before it is expanded, while it is compact. A table within the
-        broadcast limit is broadcast, so expanded rows are never shuffled. Of a larger table only
-        the hot keys' entries are. The other rows, few and evenly spread, take a shuffle join and
-        then return to their partitions.
+        broadcast limit is broadcast, so expanded rows are never shuffled. A larger table takes one
+        shuffle join, in which the rows of each hot key are dealt over several tasks.
         """
 
         def placed(frame: DataFrame) -> DataFrame:
             return spread(frame, by) if by else frame
 
         rows = expand(placed(source))
-        budget = limit(self.table.sparkSession, BROADCAST_BYTES)
-        if self.n_bytes <= budget:
+        if self.n_bytes <= limit(self.table.sparkSession, BROADCAST_BYTES):
             return rows.join(F.broadcast(self.table), self.keys, how)
 
-        probe = expand(source.sample(_PROBE_FRACTION, seed=0))
-        hot_keys = F.broadcast(self._hot_keys(probe, budget))
-        hot_entries = F.broadcast(materialize(self.table.join(hot_keys, self.keys, "left_semi")))
-        is_hot = [rows[key].eqNullSafe(hot_keys[key]) for key in self.keys]
-        hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_entries, self.keys, how)
-        others = rows.join(hot_keys, is_hot, "left_anti")
-        return hot.unionByName(placed(others.join(self.table.hint("merge"), self.keys, how)))
+        hot = F.broadcast(self._hot_keys(expand(source.sample(_PROBE_FRACTION, seed=0))))
+        n_salts = F.coalesce("_n_salts", F.lit(1))
 
-    def _hot_keys(self, probe: DataFrame, budget: int) -> DataFrame:
-        """The most frequent keys of a sample, null included, whether or not the table has them.
+        def salted(frame: DataFrame, salt: Column) -> DataFrame:
+            marked = frame.join(hot, self._key_hash() == F.col("_hash"), "left")
+            return marked.withColumn("_salt", salt).drop(*hot.columns)
 
-        Fewer than `room` keys can each hold more than 1/`room` of the sample, which bounds the
-        broadcast. The sample only decides which way a row is joined, never whether it is.
+        dealt = salted(rows, F.pmod(F.xxhash64(*([by] if by else rows.columns)), n_salts))
+        entries = salted(self.table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return placed(dealt.join(entries.hint("merge"), [*self.keys, "_salt"], how).drop("_salt"))
+
+    def _key_hash(self) -> Column:
+        """Hashes the keys in the table's types, so that both sides of a join agree."""
+        return F.xxhash64(*(F.col(key).cast(self.table.schema[key].dataType) for key in self.keys))
+
+    def _hot_keys(self, probe: DataFrame) -> DataFrame:
+        """The hashes of a sample's most frequent keys, and into how many parts to deal each.
+
+        Fewer than `n_parts` keys can each hold more than 1/`n_parts` of the sample, which bounds
+        the broadcast. The sample only decides where a row is joined, never whether it is.
         """
-        room = max(1, budget // (_WIDEST_HOT_KEY + self.widest_value))
-        counts = materialize(probe.groupBy(*self.keys).count())
-        threshold = max(1, counts.agg(total("count")).first()[0] / room)
-        narrow = _width(counts, self.keys) <= _WIDEST_HOT_KEY
-        return counts.where((F.col("count") > threshold) & narrow).select(*self.keys)
+        n_parts = _PARTS_PER_TASK * task_count(probe.sparkSession)
+        counts = materialize(probe.groupBy(self._key_hash().alias("_hash")).count())
+        part_rows = max(1, counts.agg(total("count")).first()[0] / n_parts)
+        hot = counts.where(F.col("count") > part_rows)
+        return hot.select("_hash", F.ceil(F.col("count") / part_rows).alias("_n_salts"))
