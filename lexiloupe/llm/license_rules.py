@@ -21,7 +21,7 @@ _SHORTHANDS = {
     "NONCOMMERCIAL": "non ?commercial",
     "NODERIVATIVES": "no ?deriv(?:atives|s|ative works)",
     "SHAREALIKE": "share ?alike",
-    "ORDINARY": "(?<!lesser |library |affero )",
+    "ORDINARY": "(?<!lesser )(?<!library )(?<!affero )",
     "FOUNDATION": "as published by the free software foundation (?:either )?",
 }
 _AROUND_KEYWORDS = re.compile(r"(.*)<([^<>()?! ]+)>(.*)")
@@ -266,18 +266,18 @@ cc-by-nc-nd         exact    <cc> by nc nd
 cc-by-nc-nd         exact    <attribution> NONCOMMERCIAL NODERIVATIVES
 cc-by-nc-nd         exact    <creativecommons> org licenses by nc nd
 cc-by-nc-nd         exact    <namensnennung> nicht ?kommerziell keine bearbeitung(?:en)?
-cc-by-nc-nd         exact    pas d[ ’]utilisation <commerciale> pas de modification
+cc-by-nc-nd         exact    <attribution> pas d[ ’]utilisation commerciale pas de modification
 cc-by-nc-nd         exact    <atribución|reconocimiento> no ?comercial sin ?(?:obra ?)?derivadas?
 cc-by-nc-sa         exact    <cc> by nc sa
 cc-by-nc-sa         exact    <attribution> NONCOMMERCIAL SHAREALIKE
 cc-by-nc-sa         exact    <creativecommons> org licenses by nc sa
 cc-by-nc-sa         exact    <namensnennung> nicht ?kommerziell weitergabe unter gleichen bedingungen
-cc-by-nc-sa         exact    pas d[ ’]utilisation <commerciale> partage dans les mêmes conditions
+cc-by-nc-sa         exact    <attribution> pas d[ ’]utilisation commerciale partage dans les mêmes conditions
 cc-by-nc-sa         exact    <atribución|reconocimiento> no ?comercial compartir ?igual
 cc-by-nc            exact    <attribution> NONCOMMERCIAL
 cc-by-nc            exact    <creativecommons> org licenses by nc
 cc-by-nc            exact    <namensnennung> nicht ?kommerziell
-cc-by-nc            name     attribution pas d[ ’]utilisation <commerciale>
+cc-by-nc            exact    <attribution> pas d[ ’]utilisation commerciale
 cc-by-nc            exact    <atribución|reconocimiento> no ?comercial
 cc-by-nd            exact    <cc> by nd
 cc-by-nd            exact    <attribution> NODERIVATIVES
