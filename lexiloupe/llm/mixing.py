@@ -140,18 +140,22 @@ def fit_budget(
 ) -> np.ndarray:
     """How many of `counts` documents of each size, longest first, to take for `budget` tokens."""
     taken = np.zeros_like(counts)
-    tokens_left = int(sizes @ counts)
+    shorter_tokens, spare_tokens = int(sizes @ counts), 0
     for index, (size, count) in enumerate(zip(sizes.tolist(), counts.tolist())):
         if budget <= _KNAPSACK_TOKENS:
             break
-        fair = int(count * (budget - _KNAPSACK_TOKENS) / tokens_left + random.random())
-        tokens_left -= size * count
-        # Take enough for the shorter documents to cover the rest, but no more than fit.
-        fewest, most = -((tokens_left - budget) // size), budget // size
-        if fewest > most and fewest * size - budget < budget - most * size - tokens_left:
+        fair = int(count * (budget - _KNAPSACK_TOKENS) / shorter_tokens + random.random())
+        shorter_tokens -= size * count
+        # Take enough that shorter documents and the knapsack can cover the rest, but no more than
+        # fit. Where both cannot hold, the nearer miss decides.
+        uncovered = budget - shorter_tokens - min(spare_tokens, _KNAPSACK_TOKENS)
+        fewest, most = -(-uncovered // size), budget // size
+        if fewest > most and fewest * size - budget < uncovered - most * size:
             most = fewest
-        taken[index] = min(max(fair, fewest), most, count)
-        budget -= size * int(taken[index])
+        number = taken[index] = min(max(fair, fewest), most, count)
+        budget -= size * number
+        if size <= _KNAPSACK_TOKENS:
+            spare_tokens += size * (count - number)
     return taken + _knapsack(sizes, counts - taken, max(budget, 0), random)
 
 
