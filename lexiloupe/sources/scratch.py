@@ -15,6 +15,7 @@ from lexiloupe.errors import InvalidSettings
 from lexiloupe.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SUMMARY_ROWS = 2000
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -55,3 +56,11 @@ def materialize(frame: DataFrame, schema: StructType | None = None) -> DataFrame
     location = scratch_location(spark)
     frame.write.parquet(location)
     return spark.read.schema(schema or frame.schema).parquet(location)
+
+
+def materialize_summary(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, for an aggregate that is usually tiny and then not worth any files."""
+    rows = frame.limit(SUMMARY_ROWS + 1).toArrow()
+    if len(rows) > SUMMARY_ROWS:
+        return materialize(frame)
+    return frame.sparkSession.createDataFrame(rows, frame.schema)
