@@ -1,19 +1,32 @@
-"""Connected components by repeated contraction, with no step that holds a whole component."""
+"""Connected components by repeated contraction, with no step that holds a whole component.
+
+A node is a struct of `first`, the smallest id among the rows that it stands for, and a `serial`
+number that no other node has. The root of a component is its node with the smallest `first`, null
+last, so the root itself tells the component's id.
+"""
 
 import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiloupe.sources.scratch import materialize
 from lexiloupe.sources.shipping import ship_package
 
+NODE_TYPE = "struct<first: bigint, serial: bigint>"
+LINKS_SCHEMA = f"node {NODE_TYPE}, other {NODE_TYPE}"
 LINKS_PER_GROUP = 1 << 18
 
 
+def as_node(first: Column, serial: Column) -> Column:
+    """The column `node`."""
+    return F.struct(first, serial).cast(NODE_TYPE).alias("node")
+
+
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Add links between positions to `labels`, in which each points to the first of its group."""
     labels = labels.copy()
@@ -25,61 +38,56 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return labels
 
 
-def connected_components(links: DataFrame, links_per_group: int = LINKS_PER_GROUP) -> DataFrame:
-    """For each `node` in `links` (node, other), the smallest node it reaches, as `root`.
+def connected_components(
+    links: DataFrame, expected_links: int, links_per_group: int = LINKS_PER_GROUP
+) -> DataFrame:
+    """The `root` of each node in `links` (node, other), by the node's `serial`.
 
     Each pass deals the links into groups by one end, drawn anew, and contracts the components
-    within each group to their smallest nodes. A node that fell into several of them links those
-    for the next pass. Chains shrink geometrically, and each pass is stored in the shared folder.
+    within each group to their roots. A node that got several roots links those for the next pass.
+    Chains shrink geometrically, and each pass is stored in the shared folder.
+
+    `links` is computed once. `expected_links` only decides the number of groups in the first pass.
     """
     ship_package(links.sparkSession)
-    links = materialize(links.select("node", "other").where(F.col("node") != F.col("other")))
-    levels = []
-    while n_links := links.count():
-        stars = materialize(_contract(links, n_links, links_per_group, seed=len(levels)))
-        lowest = materialize(stars.groupBy("node").agg(F.min("root").alias("root")))
-        levels.append(lowest)
-        links = materialize(
-            stars.join(lowest.withColumnRenamed("root", "other").hint("merge"), "node")
-            .where(F.col("root") != F.col("other"))
-            .select(F.col("root").alias("node"), "other")
-            .distinct()
-        )
-    roots = levels.pop() if levels else links.toDF("node", "root")
+    levels, n_links = [], max(expected_links, 1)
+    while n_links:
+        stars = _contract(links, n_links, links_per_group, seed=len(levels))
+        # Even a hub has at most one root for every `links_per_group` links.
+        level = materialize(stars.groupBy("serial").agg(F.collect_set("root").alias("roots")))
+        chosen = F.array_min("roots")
+        levels.append(level.select("serial", chosen.alias("root")))
+        links = level.select(F.explode(F.array_remove("roots", chosen)), chosen).toDF("node", "other")
+        n_links = links.count()
+    roots = levels.pop()
     for level in reversed(levels):
-        followed = level.join(roots.toDF("root", "final").hint("merge"), "root", "left")
-        roots = materialize(followed.select("node", F.coalesce("final", "root").alias("root")))
+        # Both sides are shuffled for this join, so adaptive execution can split a hot component.
+        onward = roots.toDF("via", "final").hint("merge")
+        followed = level.join(onward, F.col("root.serial") == F.col("via"), "left")
+        roots = followed.select("serial", F.coalesce("final", "root").alias("root"))
     return roots
 
 
-def first_of_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each row of `nodes` (node, first), the smallest `first` in the node's component.
-
-    Every join here, and the caller's join with the result, is between stored tables. That lets
-    adaptive execution split the partition of a hot component.
-    """
-    roots = connected_components(links).hint("merge")
-    rooted = nodes.select("node", "first").join(roots, "node", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
-    firsts = materialize(rooted.groupBy("root").agg(F.min("first").alias("first")))
-    return materialize(rooted.drop("first").join(firsts.hint("merge"), "root").drop("root"))
-
-
 def _contract(links: DataFrame, n_links: int, links_per_group: int, seed: int) -> DataFrame:
     """Each node's root in each group that it is in. Rebalancing splits the group of a hub."""
     drawn_end = F.least(F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "other"))
-    group = F.pmod(drawn_end, F.lit(math.ceil(n_links / links_per_group)))
-    dealt = links.withColumn("group", group).hint("rebalance", "group")
+    group = F.pmod(drawn_end, F.lit(math.ceil(n_links / links_per_group))).alias("group")
+    dealt = links.select("node", "other", group).hint("rebalance", "group")
 
     def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _recut(batches, links_per_group):
-            ends = np.concatenate([table["node"].to_numpy(), table["other"].to_numpy()])
-            nodes, positions = np.unique(ends, return_inverse=True)
-            labels = merge_labels(np.arange(len(nodes)), *positions.reshape(2, -1))
-            yield pa.record_batch({"node": nodes, "root": nodes[labels]})
+            ends = pa.concat_arrays([*table["node"].chunks, *table["other"].chunks])
+            order = pc.sort_indices(ends, [("first", "ascending"), ("serial", "ascending")])
+            serials = ends.field("serial").take(order).to_numpy()
+            is_new = np.append(True, serials[1:] != serials[:-1])
+            positions = np.empty(len(ends), np.int64)
+            positions[order.to_numpy()] = np.cumsum(is_new) - 1
+            labels = merge_labels(np.arange(is_new.sum()), *positions.reshape(2, -1))
+            roots = ends.take(order.filter(is_new).take(labels))
+            yield pa.record_batch({"serial": serials[is_new], "root": roots})
 
     ordered = dealt.sortWithinPartitions(drawn_end).drop("group")
-    return ordered.mapInArrow(contract, "node bigint, root bigint")
+    return ordered.mapInArrow(contract, f"serial bigint, root {NODE_TYPE}")
 
 
 def _recut(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:

@@ -20,7 +20,7 @@ from lexiloupe.llm.rows import document_key, drop_rows
 from lexiloupe.llm.sieve import Sieve
 from lexiloupe.llm.text import let, words
 from lexiloupe.operators.lookup import Lookup
-from lexiloupe.sources.scratch import materialize
+from lexiloupe.sources.scratch import materialize, materialize_summary
 
 
 @dataclass(frozen=True)
@@ -144,7 +144,7 @@ class _PrefixJoin:
         )
         start = F.col("position") - F.col("offset")
         return (
-            Lookup.measure(materialize(prefixes), "shingle")
+            Lookup.measure(materialize_summary(prefixes), "shingle")
             .join(postings)
             .where(start.between(0, F.col("n_words") - F.size("window")))
             .select("key", start.alias("start"), "window", "item_ids")

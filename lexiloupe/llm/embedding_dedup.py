@@ -22,16 +22,17 @@ from pyspark.sql import functions as F
 from lexiloupe.columns import require_columns
 from lexiloupe.errors import InvalidSettings
 from lexiloupe.llm.cells import Cells, unit_rows
-from lexiloupe.llm.components import first_of_components, merge_labels
+from lexiloupe.llm.components import LINKS_SCHEMA, as_node, connected_components, merge_labels
 from lexiloupe.llm.tiles import Meetings, compare_within_buckets
 from lexiloupe.operators.lookup import Lookup
-from lexiloupe.sources.scratch import materialize
+from lexiloupe.session import small_frame
+from lexiloupe.sources.scratch import materialize, materialize_summary
 from lexiloupe.sources.shipping import ship_package
 
 _SAMPLE_ROWS_PER_CELL = 32
 _FEWEST_ROWS_PER_CELL = 4
 _BLOCK_ROWS = 128
-_FINDINGS = "node bigint, other bigint, n_links bigint"
+_FINDINGS = f"{LINKS_SCHEMA}, n_links bigint"
 
 
 @dataclass(frozen=True)
@@ -79,18 +80,18 @@ def group_similar_vectors(
         rows.where(_is_usable())
         .groupBy("digest", "scope", "embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("node", as_node(F.col("first"), F.monotonically_increasing_id()))
     )
     findings = materialize(_search(vectors, search))
-    degrees = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    n_links = F.coalesce("n_links", F.lit(0))
-    answers = materialize(
-        vectors.select("digest", "node", "copies")
-        .join(first_of_components(vectors, findings).hint("merge"), "node")
-        .join(degrees.hint("merge"), "node", "left")
-        .select("digest", (n_links + F.col("copies") - 1).alias("n_links"), "first")
+    serial, n_links = F.col("node.serial").alias("serial"), F.coalesce("n_links", F.lit(0))
+    degrees = findings.groupBy(serial).agg(F.sum("n_links").alias("n_links"))
+    answers = (
+        vectors.select("digest", "node", serial, "copies")
+        .join(connected_components(findings, findings.count()).hint("merge"), "serial", "left")
+        .join(degrees.hint("merge"), "serial", "left")
+        .withColumn("n_links", n_links + F.col("copies") - 1)
     )
-    component = F.coalesce("first", "vec_id")
+    component = F.coalesce("root.first", "node.first", "vec_id")
     return rows.join(answers.hint("merge"), "digest", "left").select(
         "vec_id",
         n_links.alias("n_links"),
@@ -114,9 +115,10 @@ def _digest() -> Column:
 
 def _search(vectors: DataFrame, search: CosineSearch) -> DataFrame:
     """Findings: `node` is connected with `other`, and has `n_links` more rows as neighbours."""
-    if not (commonest := vectors.groupBy(F.size("embedding").alias("length")).count()).take(1):
-        return vectors.select("node", F.col("node").alias("other"), F.col("copies").alias("n_links"))
-    length, n_vectors = commonest.orderBy(F.desc("count"), "length").first()
+    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
+    if not (commonest := lengths.orderBy(F.desc("count"), "length").first()):
+        return small_frame(vectors.sparkSession, [], _FINDINGS)
+    length, n_vectors = commonest
     assigned = materialize(_assign(vectors, _fit_cells(vectors, length, n_vectors, search), search))
     members = assigned.withColumns(
         {"length": F.size("embedding"), "cell": F.explode(F.array_distinct("cells"))}
@@ -171,20 +173,19 @@ def _link_cores(members: DataFrame) -> DataFrame:
     cores = members.groupBy("scope", "cell").agg(
         F.min("node").alias("other"), F.sum("copies").alias("n_rows")
     )
-    joined = Lookup.measure(materialize(cores), "scope", "cell").join(members)
+    joined = Lookup.measure(materialize_summary(cores), "scope", "cell").join(members)
     return joined.select("node", "other", (F.col("n_rows") - F.col("copies")).alias("n_links"))
 
 
 def _compare(meetings: Meetings, min_cosine: float) -> pa.RecordBatch:
-    nodes, copies = meetings.rows["node"].to_numpy(), meetings.rows["copies"].to_numpy()
+    nodes, copies = meetings.rows["node"].combine_chunks(), meetings.rows["copies"].to_numpy()
     n_links, labels = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for left, right in _links(meetings, min_cosine):
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
         labels = merge_labels(labels, left, right)
-    linked = n_links > 0
-    columns = {"node": nodes, "other": nodes[labels], "n_links": n_links}
-    return pa.record_batch({name: values[linked] for name, values in columns.items()})
+    findings = pa.record_batch({"node": nodes, "other": nodes.take(labels), "n_links": n_links})
+    return findings.filter(n_links > 0)
 
 
 def _links(meetings: Meetings, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -20,7 +20,7 @@ from lexiloupe.llm.rows import document_key, repeat_rows
 from lexiloupe.llm.text import token_count
 from lexiloupe.operators.layout import number_rows
 from lexiloupe.operators.lookup import Lookup
-from lexiloupe.sources.scratch import materialize
+from lexiloupe.sources.scratch import materialize, materialize_summary
 from lexiloupe.sources.shipping import ship_package
 
 # How many tokens of each source's budget are left to the knapsack.
@@ -61,7 +61,7 @@ class Mixer:
             )
         )
         tokens = F.sum(F.col("size") * F.col("count")).alias("source_size")
-        self._sources = materialize(self._lengths.groupBy("origin").agg(tokens))
+        self._sources = materialize_summary(self._lengths.groupBy("origin").agg(tokens))
 
     def sources(self) -> DataFrame:
         """Each `source` with its tokens, `source_size`."""
@@ -100,7 +100,8 @@ class Mixer:
         weight = F.col("weight").cast("double")
         positive = weights.where((weight > 0) & (weight < float("inf")))
         summed = positive.groupBy(_origin()).agg(F.sum(weight).alias("weight"))
-        sources = materialize(self._sources.join(summed, "origin", "left").fillna({"weight": 0.0}))
+        weighted = self._sources.join(summed, "origin", "left").fillna({"weight": 0.0})
+        sources = materialize_summary(weighted)
         cap = F.col("source_size") * budget.max_repeats
         level = 0.0
         while True:

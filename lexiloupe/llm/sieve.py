@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexiloupe.sources.scratch import materialize
-
 _SLOT_BITS = 20
 
 
@@ -17,7 +15,7 @@ class Sieve:
 
     def __init__(self, frame: DataFrame, name: str):
         slots = frame.groupBy(_slot(name).alias("_slot")).agg(F.bit_or(_mask(name)).alias("_bits"))
-        self._slots = F.broadcast(materialize(slots))
+        self._slots = F.broadcast(slots)
         self._name = name
 
     def mark(self, frame: DataFrame, flag: str) -> DataFrame:

@@ -20,7 +20,7 @@ from lexiloupe.columns import require_columns
 from lexiloupe.errors import InvalidSettings
 from lexiloupe.llm.bit_slices import close_pairs
 from lexiloupe.llm.characters import each_encoded
-from lexiloupe.llm.components import first_of_components, merge_labels
+from lexiloupe.llm.components import LINKS_SCHEMA, as_node, connected_components, merge_labels
 from lexiloupe.llm.rows import document_key, repeat_rows
 from lexiloupe.llm.tiles import Meetings, compare_within_buckets
 from lexiloupe.sources.scratch import materialize
@@ -54,37 +54,42 @@ def group_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -
     without words have the fingerprint 0 and link like any other. A null id names a component only
     if it has no other. Repeated rows each get the same answer.
     """
-    return _grouped(documents, settings).select(
+    fingerprints, _, roots = _find_groups(documents, settings)
+    root = F.coalesce("root", as_node(F.col("key.doc_id"), F.col("serial")))
+    return fingerprints.join(roots.hint("merge"), "serial", "left").select(
         "key.doc_id",
-        F.col("node").alias("fingerprint"),
-        F.col("first.key.doc_id").alias("component_id"),
-        (F.col("key") == F.col("first.key")).alias("kept"),
+        F.col("serial").alias("fingerprint"),
+        root["first"].alias("component_id"),
+        root["first"].eqNullSafe(F.col("key.doc_id")).alias("kept"),
     )
 
 
 def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Exactly one unchanged row of each group: the smallest id, once even if its row repeats."""
-    _, firsts = _fingerprints_and_firsts(documents, settings)
-    keepers = firsts.select("first.key", F.lit(1).alias("copies")).distinct()
+    _, distinct, roots = _find_groups(documents, settings)
+    followers = roots.where(F.col("serial") != F.col("root.serial")).hint("merge")
+    keepers = distinct.join(followers, "serial", "left_anti").withColumn("copies", F.lit(1))
     return repeat_rows(documents, document_key(), keepers)
 
 
-def _grouped(documents: DataFrame, settings: SimHash) -> DataFrame:
-    fingerprints, firsts = _fingerprints_and_firsts(documents, settings)
-    return fingerprints.join(firsts.hint("merge"), "node")
+def _find_groups(documents: DataFrame, settings: SimHash) -> tuple[DataFrame, ...]:
+    """Each row's `key` and fingerprint, each fingerprint's first `key`, and the linked ones' roots.
 
-
-def _fingerprints_and_firsts(
-    documents: DataFrame, settings: SimHash
-) -> tuple[DataFrame, DataFrame]:
-    """Each row's fingerprint, as `node`, and the first document of each fingerprint's group."""
+    All three call the fingerprint `serial`.
+    """
     require_columns(documents, "doc_id", "text")
     ship_package(documents.sparkSession)
-    fingerprint = _fingerprint_column(settings.shingle_words).alias("node")
+    fingerprint = _fingerprint_column(settings.shingle_words).alias("serial")
     fingerprints = materialize(documents.select(document_key(), fingerprint))
-    order = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
-    distinct = materialize(fingerprints.groupBy("node").agg(F.min(order).alias("first")))
-    return fingerprints, first_of_components(distinct, link_fingerprints(distinct, settings))
+    first_key = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
+    by_fingerprint = fingerprints.groupBy("serial")
+    distinct = materialize(by_fingerprint.agg(first_key.alias("key"), F.count("*").alias("n_rows")))
+    node = as_node(F.col("key.doc_id"), F.col("serial"))
+    # A fingerprint that several rows share links with itself, and so has a root.
+    shared = distinct.where(F.col("n_rows") > 1).select(node, node)
+    links = link_fingerprints(distinct.select(node), settings).union(shared)
+    roots = connected_components(links, distinct.count())
+    return fingerprints, distinct, roots
 
 
 def _fingerprint_column(shingle_words: int) -> Column:
@@ -111,23 +116,23 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
 
 
-def link_fingerprints(distinct: DataFrame, settings: SimHash) -> DataFrame:
-    """Enough links (node, other) among the distinct fingerprints `node` to connect each group."""
+def link_fingerprints(nodes: DataFrame, settings: SimHash) -> DataFrame:
+    """Enough links to connect each group, among nodes whose serial numbers are fingerprints."""
     n_parts = settings.max_distance + 2
     parts = [sum(1 << bit for bit in range(part, 64, n_parts)) for part in range(n_parts)]
     masks = np.array([a | b for a, b in itertools.combinations(parts, 2)], np.uint64)
-    shared = (F.col("node").bitwiseAND(mask) for mask in masks.view(np.int64).tolist())
-    bucketed = distinct.select("node", F.posexplode(F.array(*shared)).alias("mask", "bits"))
+    shared = (F.col("node.serial").bitwiseAND(mask) for mask in masks.view(np.int64).tolist())
+    bucketed = nodes.select("node", F.posexplode(F.array(*shared)).alias("mask", "bits"))
     compare = functools.partial(_spanning_links, radius=settings.max_distance)
     return compare_within_buckets(
-        bucketed, ["mask", "bits"], compare, "node bigint, other bigint", settings.tile_rows
+        bucketed, ["mask", "bits"], compare, LINKS_SCHEMA, settings.tile_rows
     )
 
 
 def _spanning_links(meetings: Meetings, radius: int) -> pa.RecordBatch:
-    nodes = meetings.rows["node"].to_numpy()
-    labels = np.arange(len(nodes))
-    for left, right in close_pairs(nodes, meetings.first_partner, meetings.end, radius):
+    nodes = meetings.rows["node"].combine_chunks()
+    fingerprints, labels = nodes.field("serial").to_numpy(), np.arange(len(nodes))
+    for left, right in close_pairs(fingerprints, meetings.first_partner, meetings.end, radius):
         labels = merge_labels(labels, left, right)
-    linked = nodes != nodes[labels]
-    return pa.record_batch({"node": nodes[linked], "other": nodes[labels[linked]]})
+    linked = np.flatnonzero(fingerprints != fingerprints[labels])
+    return pa.record_batch({"node": nodes.take(linked), "other": nodes.take(labels[linked])})

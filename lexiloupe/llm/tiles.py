@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lexiloupe.operators.layout import spread
 from lexiloupe.operators.lookup import Lookup
-from lexiloupe.sources.scratch import materialize
+from lexiloupe.sources.scratch import materialize_summary
 from lexiloupe.sources.shipping import ship_package
 
 
@@ -53,7 +53,7 @@ def compare_within_buckets(
         F.ceil(F.count_if(~passive) / tile_rows).alias("n_active"),
         F.ceil(F.count_if(passive) / tile_rows).alias("n_passive"),
     )
-    tiled = materialize(sizes.where((F.col("n_active") > 1) | (F.col("n_passive") > 0)))
+    tiled = materialize_summary(sizes.where((F.col("n_active") > 1) | (F.col("n_passive") > 0)))
     n_active, n_passive = F.coalesce("n_active", F.lit(1)), F.coalesce("n_passive", F.lit(0))
     draw = F.xxhash64("node")
     tile = F.when(passive, n_active + F.pmod(draw, n_passive)).otherwise(F.pmod(draw, n_active))

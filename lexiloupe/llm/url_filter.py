@@ -13,7 +13,7 @@ from lexiloupe.errors import InvalidSettings
 from lexiloupe.llm.rows import drop_rows
 from lexiloupe.llm.text import ascii_lower, constant, or_empty
 from lexiloupe.operators.lookup import Lookup
-from lexiloupe.sources.scratch import materialize
+from lexiloupe.sources.scratch import materialize_summary
 
 ALLOW = "allow"
 BLOCK = "block"
@@ -78,7 +78,7 @@ def _index(rules: DataFrame) -> DataFrame:
         raise InvalidSettings(f"a rule's verdict must be {ALLOW} or {BLOCK}: {unknown}")
     distinct = named.groupBy(ascii_lower("host").alias("host"), or_empty("path").alias("path"))
     verdict = F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW)
-    return materialize(_with_digest(distinct.agg(verdict.alias("verdict"))))
+    return materialize_summary(_with_digest(distinct.agg(verdict.alias("verdict"))))
 
 
 def _expressions(parsed: DataFrame, index: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lexiloupe.llm.components import connected_components
+from lexiloupe.llm.components import as_node, connected_components
 from lexiloupe.llm.sieve import Sieve
 from lexiloupe.llm.tiles import compare_within_buckets
 from lexiloupe.session import small_frame
@@ -51,10 +51,13 @@ def test_components_of_a_chain_a_hub_and_scattered_links(spark, links_per_group)
         *((999, n) for n in range(900, 999)),
         *((source.randrange(100, 200), source.randrange(200, 300)) for _ in range(90)),
         (-60, -59),
+        (5000, 5000),
     ]
-    frame = small_frame(spark, [*links, (5000, 5000)], "node bigint, other bigint")
+    ends = (as_node(F.col(end), -F.col(end)) for end in "ab")
+    frame = small_frame(spark, links, "a bigint, b bigint").select(*ends).toDF("node", "other")
+    roots = connected_components(frame, len(links), links_per_group)
     expected = plain_components(set(itertools.chain(*links)), links)
-    assert_rows(connected_components(frame, links_per_group), expected.items())
+    assert_rows(roots.select(-F.col("serial"), "root.first"), expected.items())
 
 
 def test_a_sieve_keeps_all_members_and_hardly_any_others(spark):

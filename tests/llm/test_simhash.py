@@ -9,8 +9,10 @@ import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lexiloupe.llm.bit_slices import close_pairs
+from lexiloupe.llm.components import as_node
 from lexiloupe.llm.queries import simhash_groups
 from lexiloupe.llm.simhash import (
     SimHash,
@@ -64,8 +66,9 @@ def test_bit_slices_find_the_pairs_that_counting_bits_finds(seed, size, radius):
 @pytest.mark.parametrize(("radius", "tile_rows"), [(3, 8192), (3, 16), (5, 50)])
 def test_crowded_buckets_lose_no_link(spark, radius, tile_rows):
     values = set(crowd(random.Random(4), 900, 7).tolist())
-    distinct = small_frame(spark, zip(values), "node bigint")
-    links = rows_of(link_fingerprints(distinct, SimHash(3, radius, tile_rows)))
+    nodes = small_frame(spark, zip(values), "value bigint").select(as_node(F.lit(0), F.col("value")))
+    found = link_fingerprints(nodes, SimHash(3, radius, tile_rows))
+    links = rows_of(found.select("node.serial", "other.serial"))
     assert plain_components(values, links) == plain_groups(dict(zip(values, values)), radius)
 
 
