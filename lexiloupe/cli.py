@@ -10,19 +10,22 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from lexiloupe.columns import ID, TEXT
+from lexiloupe.columns import BODY, ID, LABEL, TEXT, TITLE, ColumnNames
 from lexiloupe.errors import InvalidSettings, LexiloupeError
 from lexiloupe.functions.factor_kernels import LOSSES
-from lexiloupe.operators.sentiment import CANDIDATES, Candidate, SentimentModel
-from lexiloupe.plans import analysis, loading, sentiment, sweep, themes
+from lexiloupe.operators.classifiers import DEFAULT_CANDIDATES, KINDS, Candidate
+from lexiloupe.operators.entities import find_entities
+from lexiloupe.operators.sentiment import CANDIDATES, SentimentModel
+from lexiloupe.operators.themes import THEME_MODEL
+from lexiloupe.plans import analysis, labelling, loading, promotion, sentiment, sweep, themes
 from lexiloupe.plans.feature_sets import FeatureSet
 from lexiloupe.plans.stages import stored_stages
 from lexiloupe.plans.study import PHASES, Study
 from lexiloupe.plans.upserts import CountedCorpus, StoredCorpus
 from lexiloupe.queries.catalog import all_queries
 from lexiloupe.session import build_session, small_frame
-from lexiloupe.settings import RECOMMENDED, STANDARD_GRID, Settings
-from lexiloupe.sources.inputs import read_documents
+from lexiloupe.settings import LEMMA_KINDS, RECOMMENDED, STANDARD_GRID, Settings
+from lexiloupe.sources.inputs import Input, read_documents, read_table
 from lexiloupe.sources.store import Record, Store
 from lexiloupe.sources.word_lists import WordLists
 from lexiloupe.streaming import current, daily
@@ -39,16 +42,26 @@ def _count_or_share(text: str) -> int | float:
 
 
 def _lists(spark: SparkSession, args: Arguments) -> WordLists:
-    return WordLists(spark, args.stop_words, args.lexicon)
+    return WordLists(spark, args.stop_words, args.lexicon, args.readings, args.pos_pairs)
+
+
+def _names(args: Arguments) -> ColumnNames:
+    return ColumnNames(args.id_column, tuple(args.text_columns), args.label_column)
+
+
+def _reviews(spark: SparkSession, args: Arguments) -> Input:
+    names = _names(args)
+    is_standard = names == ColumnNames()
+    return args.reviews if is_standard else names.standardize(read_table(spark, args.reviews))
 
 
 def _settings(args: Arguments, base: Settings | None = None) -> Settings:
-    options = {name: getattr(args, name) for name in ("min_df", "max_df", "lang", "norm")}
+    options = {name: getattr(args, name) for name in ("min_df", "max_df", "lang", "norm", "lemmas")}
     return replace(base or Settings.named(args.config), **options)
 
 
 def _candidates(args: Arguments) -> Sequence[Candidate]:
-    return [Candidate()] if args.no_tuning else CANDIDATES
+    return [DEFAULT_CANDIDATES.get(args.kind, Candidate())] if args.no_tuning else CANDIDATES
 
 
 def _print_locations(record: Record) -> None:
@@ -62,19 +75,20 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export every cleaning stage's text as CSV."""
-    job = spark, args.reviews, args.output, _lists(spark, args), _settings(args)
+    job = spark, _reviews(spark, args), args.output, _lists(spark, args), _settings(args)
     _print_locations(loading.export_corpus(*job))
 
 
 def _vectorize(spark: SparkSession, args: Arguments) -> None:
     """Publish one feature set, unless it is up to date."""
-    job = spark, args.reviews, args.output, _lists(spark, args), _settings(args)
+    reviews = args.reviews if args.from_csv else _reviews(spark, args)
+    job = spark, reviews, args.output, _lists(spark, args), _settings(args)
     if args.from_csv:
         published = loading.vectorize_csv_folder(*job)
     elif args.keep_stages:
         published = sweep.publish_in_stages(*job)
     else:
-        published = sweep.refresh_feature_set(*job).feature_set
+        published = sweep.refresh_feature_set(*job, labelled=not args.unlabelled).feature_set
     _print_locations(published.record)
 
 
@@ -84,8 +98,8 @@ def _sweep(spark: SparkSession, args: Arguments) -> None:
         requests = sweep.read_requests(spark, args.settings_table)
     else:
         requests = {each.name: _settings(args, each) for each in STANDARD_GRID}
-    lists = _lists(spark, args)
-    report = sweep.run_sweep(spark, args.reviews, args.output, lists, requests, args.keep_stages)
+    reviews, lists = _reviews(spark, args), _lists(spark, args)
+    report = sweep.run_sweep(spark, reviews, args.output, lists, requests, args.keep_stages)
     statuses = {name: outcome.status for name, outcome in report.outcomes.items()}
     print(json.dumps({**report.progress(), "feature_sets": statuses}, indent=1))
     report.raise_for_failures()
@@ -110,8 +124,31 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
 
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Tune, test and save the sentiment model."""
-    job = spark, args.reviews, args.model, _lists(spark, args), _settings(args), _candidates(args)
-    _print_locations(sentiment.train_model(*job))
+    job = spark, _reviews(spark, args), args.model, _lists(spark, args), _settings(args)
+    _print_locations(sentiment.train_model(*job, _candidates(args), args.kind))
+
+
+def _train_features(spark: SparkSession, args: Arguments) -> None:
+    """Fit, test and save a sentiment model on the stored weights of a feature set."""
+    job = spark, args.features, args.config, args.kind, args.model
+    _print_locations(sentiment.train_on_feature_set(*job))
+
+
+def _retrain(spark: SparkSession, args: Arguments) -> None:
+    """Retrain with newly delivered CSV files, and serve the new version if it tests better."""
+    job = spark, args.model, _reviews(spark, args), args.csv_folder, _lists(spark, args)
+    promotion.retrain_model(*job, _settings(args)).read("versions").show()
+
+
+def _train_labels(spark: SparkSession, args: Arguments) -> None:
+    """Learn a label column with any classes, and fill it in where it is missing."""
+    job = spark, args.reviews, args.model, _lists(spark, args), _names(args), _settings(args)
+    _print_locations(labelling.train_label_model(*job))
+
+
+def _predict_labels(spark: SparkSession, args: Arguments) -> None:
+    """Label reviews with a model that train-labels saved."""
+    _print_locations(labelling.predict_labels(spark, args.model, args.reviews, args.output))
 
 
 def _evaluate(spark: SparkSession, args: Arguments) -> None:
@@ -126,16 +163,30 @@ def _predict(spark: SparkSession, args: Arguments) -> None:
 
 def _themes(spark: SparkSession, args: Arguments) -> None:
     """Find, save and report themes. Of several counts or losses, the most coherent wins."""
-    job = spark, args.reviews, args.model, _lists(spark, args)
+    reviews = _reviews(spark, args)
+    job = spark, reviews, args.model, _lists(spark, args)
     found = themes.select_themes(*job, args.counts, args.losses, _settings(args))
-    found.write_report(args.reviews)
+    found.write_report(reviews)
     _print_locations(found.record)
 
 
 def _cluster(spark: SparkSession, args: Arguments) -> None:
     """Group reviews by content."""
-    job = spark, args.reviews, args.output, _lists(spark, args), args.count, _settings(args)
-    _print_locations(themes.find_clusters(*job))
+    job = spark, _reviews(spark, args), args.output, _lists(spark, args)
+    _print_locations(themes.find_clusters(*job, args.count, _settings(args)))
+
+
+def _annotate_features(spark: SparkSession, args: Arguments) -> None:
+    """Find themes and clusters in the stored weights of a feature set."""
+    job = spark, args.features, args.config, args.output, args.count, args.loss, args.clusters
+    _print_locations(themes.annotate_feature_set(*job))
+
+
+def _entities(spark: SparkSession, args: Arguments) -> None:
+    """List the models, carriers, places, order numbers and amounts that reviews name."""
+    names = read_table(spark, args.names) if args.names else None
+    found = find_entities(read_documents(spark, args.reviews), names)
+    _print_locations(Store(spark, args.output).export("entities", "mentions", found))
 
 
 def _analyze(spark: SparkSession, args: Arguments) -> None:
@@ -145,10 +196,14 @@ def _analyze(spark: SparkSession, args: Arguments) -> None:
 
 
 def _ask(spark: SparkSession, args: Arguments) -> None:
-    """Print the sentiment and themes of one sentence."""
-    docs = small_frame(spark, [(0, args.sentence)], f"{ID} bigint, {TEXT} string")
-    answer = analysis.Analyzer.load(spark, args.model, args.model).analyze(docs).drop(ID).first()
-    print(json.dumps(answer.asDict(), ensure_ascii=False))
+    """Print the sentiment of one sentence, and its themes if the location has a theme model."""
+    if Store(spark, args.model).latest(THEME_MODEL):
+        docs = small_frame(spark, [(0, args.sentence)], f"{ID} bigint, {TEXT} string")
+        analysed = analysis.Analyzer.load(spark, args.model, args.model).analyze(docs)
+        answer = analysed.drop(ID).first().asDict()
+    else:
+        answer = SentimentModel.load(spark, args.model).predict_sentence(args.sentence)
+    print(json.dumps(answer, ensure_ascii=False))
 
 
 def _study(spark: SparkSession, args: Arguments) -> None:
@@ -214,10 +269,16 @@ def _feature_options() -> argparse.ArgumentParser:
     options.add_argument("--config", default=RECOMMENDED.name, help="default: %(default)s")
     options.add_argument("--stop-words", help="Parquet table of word and lang")
     options.add_argument("--lexicon", help="Parquet table of form and lemma")
+    options.add_argument("--lemmas", choices=LEMMA_KINDS, default=RECOMMENDED.lemmas)
+    options.add_argument("--readings", help="Parquet table of word readings, for lemmas by context")
+    options.add_argument("--pos-pairs", help="Parquet table of part-of-speech pairs, likewise")
     options.add_argument("--lang", default=RECOMMENDED.lang, help="which stop list")
     options.add_argument("--min-df", type=_count_or_share, default=RECOMMENDED.min_df)
     options.add_argument("--max-df", type=_count_or_share, default=RECOMMENDED.max_df)
     options.add_argument("--norm", choices=["l2", "l1"], default=RECOMMENDED.norm)
+    options.add_argument("--id-column", default=ID)
+    options.add_argument("--text-columns", nargs="+", default=[TITLE, BODY])
+    options.add_argument("--label-column", default=LABEL)
     return options
 
 
@@ -229,7 +290,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add(run: Callable, *positionals: str, cleans: bool = False) -> argparse.ArgumentParser:
         parents = [_feature_options()] if cleans else []
-        name, about = run.__name__.lstrip("_"), run.__doc__
+        name, about = run.__name__.lstrip("_").replace("_", "-"), run.__doc__
         job = jobs.add_parser(name, parents=parents, help=about, description=about)
         for positional in positionals:
             job.add_argument(positional)
@@ -243,10 +304,16 @@ def build_parser() -> argparse.ArgumentParser:
     add(_status, "location")
     merge = add(_merge, "feed", "corpus")
     train = add(_train, "reviews", "model", cleans=True)
+    on_features = add(_train_features, "features", "config", "model")
+    add(_retrain, "model", "reviews", "csv_folder", cleans=True)
+    add(_train_labels, "reviews", "model", cleans=True)
+    add(_predict_labels, "model", "reviews", "output")
     add(_evaluate, "model", "csv_folder", "output")
     add(_predict, "model", "reviews", "output")
     theming = add(_themes, "reviews", "model", cleans=True)
     cluster = add(_cluster, "reviews", "output", cleans=True)
+    annotate = add(_annotate_features, "features", "config", "output")
+    entities = add(_entities, "reviews", "output")
     add(_analyze, "model", "reviews", "output")
     add(_ask, "model", "sentence")
     study = add(_study, "csv_folder", "output", cleans=True)
@@ -256,11 +323,14 @@ def build_parser() -> argparse.ArgumentParser:
     add(_unused, "location")
 
     vectorize.add_argument("--from-csv", action="store_true", help="reviews is a CSV folder")
+    vectorize.add_argument("--unlabelled", action="store_true", help="reviews need no label column")
     sweeping.add_argument("--settings-table", help="Parquet table of settings to build instead")
     merge.add_argument("--start-from", help="first replace the corpus by these reviews")
     theming.add_argument("--counts", type=int, nargs="+", default=[6])
     theming.add_argument("--losses", choices=LOSSES, nargs="+", default=["frobenius"])
-    study.add_argument("--loss", choices=LOSSES, default="frobenius")
+    annotate.add_argument("--clusters", type=int, default=6)
+    entities.add_argument("--names", help="Parquet table of name, kind, entity and ambiguous")
+    study.set_defaults(kind="logistic")
     study.add_argument("--last-phase", choices=PHASES, default=PHASES[-1])
     follow.add_argument(
         "table", choices=["cleaned", "frequencies", "vectors", "analysis", "sentiment", "drift"]
@@ -275,7 +345,11 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("--keep-stages", action="store_true", help="store every stage")
     for job in (train, study):
         job.add_argument("--no-tuning", action="store_true", help="fit the default penalty only")
-    for job in (cluster, study):
+    for job in (train, on_features):
+        job.add_argument("--kind", choices=KINDS, default="logistic")
+    for job in (annotate, study):
+        job.add_argument("--loss", choices=LOSSES, default="frobenius")
+    for job in (cluster, annotate, study):
         job.add_argument("--count", type=int, default=6, help="how many clusters or themes")
     for job in (watch, follow):
         job.add_argument("--every", help='keep running at an interval such as "1 minute"')

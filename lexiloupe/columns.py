@@ -1,6 +1,10 @@
 """Column names and label values that all jobs share."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lexiloupe.errors import MissingColumns
 
@@ -31,3 +35,21 @@ def require_columns(frame: DataFrame, *names: str) -> None:
 def other_columns(frame: DataFrame, *names: str) -> list[str]:
     """The columns of `frame` except `names`, in their order."""
     return [name for name in frame.columns if name not in names]
+
+
+@dataclass(frozen=True)
+class ColumnNames:
+    """What a table calls its id, the columns that make up its text, in order, and its label."""
+
+    id: str = ID
+    texts: Sequence[str] = (TITLE, BODY)
+    label: str = LABEL
+
+    def standardize(self, table: DataFrame) -> DataFrame:
+        """The table under the library's names, as any job takes it. It need not have the label."""
+        require_columns(table, self.id, *self.texts)
+        named = {ID: F.col(self.id), TEXT: F.concat_ws(" ", *self.texts)}
+        if self.label in table.columns:
+            named[LABEL] = F.col(self.label).cast("string")
+        others = other_columns(table, self.id, *self.texts, self.label, ID, TITLE, BODY, TEXT, LABEL)
+        return table.select(*(column.alias(name) for name, column in named.items()), *others)

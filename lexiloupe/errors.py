@@ -18,7 +18,11 @@ class EmptyVocabulary(LexiloupeError):
 
 
 class MissingLabel(LexiloupeError):
-    """The training documents do not hold both sentiments."""
+    """The training documents do not hold two different labels."""
+
+
+class NotSettled(LexiloupeError):
+    """An iterative fit used up its passes. Its unfinished result is never returned."""
 
 
 class NotPublished(LexiloupeError, LookupError):

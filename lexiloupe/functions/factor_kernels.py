@@ -6,70 +6,18 @@ and one column per document, term or non-zero cell.
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 
-# Tasks receive this code with their closures, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from lexiloupe.errors import NotSettled
+from lexiloupe.functions.sparse import SparseRows
 
-_MAX_SWEEPS = 500
+# After so many sweeps, solving the few slow columns one by one is faster than sweeping on.
+_BATCH_SWEEPS = 500
+_MAX_UPDATES = 200_000
 _UPDATES_PER_CHECK = 5
 _PRECISION = 1e-10
 
 
-def to_matrix(lists: pa.ListArray, n_themes: int) -> np.ndarray:
-    """Lists of one value per theme, as an array with one row per theme."""
-    return np.ascontiguousarray(lists.flatten().to_numpy().reshape(-1, n_themes).T)
-
-
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The inverse of `to_matrix`."""
-    offsets = np.arange(matrix.shape[1] + 1, dtype=np.int32) * len(matrix)
-    return pa.ListArray.from_arrays(offsets, matrix.T.ravel())
-
-
-class SparseRows:
-    """The non-zero cells of some documents, one document after the other."""
-
-    def __init__(self, lengths: np.ndarray, term_ids: np.ndarray, weights: np.ndarray):
-        self.lengths = lengths
-        self.term_ids = term_ids
-        self.weights = weights
-        self._filled = np.flatnonzero(lengths)
-        self._starts = (np.cumsum(lengths) - lengths)[self._filled]
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch) -> SparseRows:
-        """A view of the lists `term_ids` and `weights` of a batch."""
-        cells = (batch[name].flatten().to_numpy() for name in ("term_ids", "weights"))
-        return cls(batch["term_ids"].value_lengths().to_numpy(), *cells)
-
-    def subset(self, wanted: np.ndarray) -> SparseRows:
-        """The documents where `wanted` is true."""
-        cells = self.per_cell(wanted)
-        return type(self)(self.lengths[wanted], self.term_ids[cells], self.weights[cells])
-
-    def per_cell(self, per_document: np.ndarray) -> np.ndarray:
-        """Repeat each document's values for each of its cells."""
-        return np.repeat(per_document, self.lengths, axis=-1)
-
-    def sum_by_document(self, per_cell: np.ndarray) -> np.ndarray:
-        """Add up the cells of each document."""
-        sums = np.zeros((len(per_cell), len(self.lengths)))
-        if len(self._filled):
-            sums[:, self._filled] = np.add.reduceat(per_cell, self._starts, axis=1)
-        return sums
-
-    def sum_by_term(self, per_cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct term ids, and the sum of each one's cells."""
-        encoded = pa.array(self.term_ids).dictionary_encode()
-        slots, term_ids = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
-        return term_ids, np.stack([np.bincount(slots, row, len(term_ids)) for row in per_cell])
-
-
 def nonnegative_least_squares(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each column b of `targets`, the x ≥ 0 that minimises x·Gx/2 − b·x, by coordinate descent.
 
@@ -81,7 +29,7 @@ def nonnegative_least_squares(gram: np.ndarray, targets: np.ndarray) -> np.ndarr
     negligible = _PRECISION * np.abs(targets).max(axis=0)
     solution = np.zeros_like(targets)
     moving = np.flatnonzero(negligible)
-    for _ in range(_MAX_SWEEPS):
+    for _ in range(_BATCH_SWEEPS):
         if not len(moving):
             break
         before = solution.take(moving, axis=1)
@@ -92,9 +40,30 @@ def nonnegative_least_squares(gram: np.ndarray, targets: np.ndarray) -> np.ndarr
             after[theme] = np.maximum(0, after[theme] + target - estimate)
         solution[:, moving] = after
         moving = moving[np.abs(after - before).max(axis=0) > negligible[moving]]
+    for column in moving:
+        solution[:, column] = _solve_by_active_set(gram, targets[:, column])
     return np.where(solution > 10 * negligible, solution / scale[:, None], 0.0)
 
 
+def _solve_by_active_set(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """One column exactly (Lawson and Hanson, 1974). Each step gains, so no support recurs."""
+    best = np.zeros_like(target)
+    while True:
+        support, point = best > 0, best
+        support[np.argmax(target - gram @ best)] = True
+        while True:
+            goal = np.linalg.lstsq(gram * np.outer(support, support), target * support, None)[0]
+            goal *= support
+            if not (blocked := np.flatnonzero(goal < 0)).size:
+                break
+            reach = point[blocked] / (point[blocked] - goal[blocked])
+            point = np.maximum(point + reach.min() * (goal - point), 0)
+            support[blocked[reach.argmin()]] = False
+        if goal @ target <= best @ target * (1 + 1e-15):
+            return best
+        best = goal
+
+
 class Frobenius:
     """Squared loss over all cells, minimised by solving exactly for each factor in turn."""
 
@@ -133,6 +102,7 @@ class KullbackLeibler:
     start_smoothing = 0.3
     # A document's loadings are final once its loss is provably within this share of the minimum.
     _SLACK = 3e-3
+    _NEGLIGIBLE_LOSS = 1e-5
     # A multiplicative update cannot revive a zero, so no value falls below this share of its term.
     _FLOOR = 1e-5
 
@@ -140,7 +110,7 @@ class KullbackLeibler:
     def loadings(cls, rows: SparseRows, values: np.ndarray, theme_gram: np.ndarray) -> np.ndarray:
         loadings = rows.sum_by_document(values * (rows.weights / values.sum(axis=0)))
         moving = np.arange(len(rows.lengths))
-        for _ in range(_MAX_SWEEPS // _UPDATES_PER_CHECK):
+        for _ in range(_MAX_UPDATES // _UPDATES_PER_CHECK):
             current = loadings.take(moving, axis=1)
             for _ in range(_UPDATES_PER_CHECK):
                 estimates = np.einsum("kc,kc->c", rows.per_cell(current), values)
@@ -150,12 +120,12 @@ class KullbackLeibler:
             # By duality, the largest multiplier bounds how far a document is from its minimum.
             gap = current.sum(axis=0) * (multipliers.max(axis=0) - 1)
             loss = rows.sum_by_document((rows.weights * np.log(rows.weights / estimates))[None])[0]
-            unsettled = gap > cls._SLACK * loss + _PRECISION
+            unsettled = gap > cls._SLACK * loss + cls._NEGLIGIBLE_LOSS
             if not unsettled.any():
-                break
+                return loadings
             values = values.compress(rows.per_cell(unsettled), axis=1)
             rows, moving = rows.subset(unsettled), moving[unsettled]
-        return loadings
+        raise NotSettled(f"some loadings still moved after {_MAX_UPDATES} updates")
 
     @staticmethod
     def assess(

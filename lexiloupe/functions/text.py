@@ -60,8 +60,13 @@ def lemma_tokens(text: Column | str) -> Column:
 
 
 def tokens_with_punctuation(text: Column | str) -> Column:
-    """The lemma tokens, with an empty string wherever a punctuation mark stands."""
-    return F.regexp_extract_all(text, F.lit(rf"({_FORM}|[^\p{{P}}{_SPACE}])|\p{{P}}"), 1)
+    """The lemma tokens and the punctuation between them."""
+    return _matches(text, f"{WORD}['’]?|[^{_SPACE}]")
+
+
+def is_punctuation(token: Column | str) -> Column:
+    """Whether a token consists of punctuation alone."""
+    return F.rlike(token, F.lit(r"\A\p{P}+\z"))
 
 
 def ngrams(tokens: Column, n: int) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import (
     DefaultParamsReadable,
@@ -14,13 +15,33 @@ from pyspark.ml.util import (
 )
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from lexiloupe.columns import ID, TEXT, require_columns
-from lexiloupe.operators.design import as_vectors
+from lexiloupe.columns import ID, TEXT, other_columns, require_columns
 from lexiloupe.operators.vectorizer import Vectorizer, gather_rows
 from lexiloupe.settings import RECOMMENDED, Settings
+from lexiloupe.sources.scratch import materialize
 from lexiloupe.sources.word_lists import WordLists
 
+_WORD_TABLES = ("stop_words", "lexicon", "readings", "pos_pairs")
+
+
+def _as_vectors(rows: DataFrame, width: int) -> DataFrame:
+    """Store sparse rows, with `term_ids` and `weights` replaced by an MLlib vector `features`.
+
+    The rows are written in the layout that vectors have in Parquet and read back as vectors, which
+    needs no Python and gives iterative fits an input that survives the loss of executors.
+    """
+    layout = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(width).alias("size"),
+        F.col("term_ids").cast("array<int>").alias("indices"),
+        F.col("weights").alias("values"),
+    )
+    stored = rows.select(*other_columns(rows, "term_ids", "weights"), layout.alias("features"))
+    schema = StructType([*stored.schema.fields[:-1], StructField("features", VectorUDT())])
+    return materialize(stored, schema)
+
 
 def _param(name: str, doc: str) -> Param:
     return Param(Params._dummy(), name, doc)
@@ -38,13 +59,16 @@ class _VectorizerParams(Params):
     max_df = _param("max_df", "most documents with a kept term, as a number or share")
     lang = _param("lang", "which stop list")
     norm = _param("norm", "l2 or l1")
+    lemmas = _param("lemmas", "lexicon or context")
     stop_words = _param("stop_words", "location of the stop word table, or None")
     lexicon = _param("lexicon", "location of the lexicon, or None")
+    readings = _param("readings", "location of the word readings, for lemmas by context")
+    pos_pairs = _param("pos_pairs", "location of the part-of-speech pairs, for lemmas by context")
     tfidf = _param("tfidf", "whether vectors hold TF-IDF weights rather than counts")
 
     def __init__(self):
         super().__init__()
-        self._setDefault(**vars(RECOMMENDED), stop_words=None, lexicon=None, tfidf=True)
+        self._setDefault(**vars(RECOMMENDED), **dict.fromkeys(_WORD_TABLES), tfidf=True)
 
 
 class ReviewVectorizer(Estimator, _VectorizerParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -58,7 +82,7 @@ class ReviewVectorizer(Estimator, _VectorizerParams, DefaultParamsReadable, Defa
         require_columns(dataset, ID, TEXT)
         value = self.getOrDefault
         settings = Settings(**{name: value(name) for name in vars(RECOMMENDED)})
-        lists = WordLists(dataset.sparkSession, value("stop_words"), value("lexicon"))
+        lists = WordLists(dataset.sparkSession, *map(value, _WORD_TABLES))
         cleaner = lists.cleaner(settings)
         fitted = Vectorizer.fit(cleaner.clean(dataset.select(ID, TEXT)), cleaner, settings)
         return self._copyValues(ReviewVectorizerModel(fitted.require_terms()))
@@ -79,7 +103,7 @@ class ReviewVectorizerModel(Model, _VectorizerParams, MLReadable, MLWritable):
         else:
             counts = self.vectorizer.counts(cleaned, keep_unknown=True)
             rows = gather_rows(counts.withColumn("weight", F.col("tf").cast("double")), [ID])
-        return dataset.join(as_vectors(rows, self.vectorizer.n_terms), ID)
+        return dataset.join(_as_vectors(rows, self.vectorizer.n_terms), ID)
 
     def write(self) -> DefaultParamsWriter:
         """A writer that stores the word lists and vocabulary with the parameters."""

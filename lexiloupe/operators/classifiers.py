@@ -2,36 +2,45 @@
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexiloupe.columns import CLEANED, LABEL, NEGATIVE, POSITIVE, SENTIMENTS, other_columns
+from lexiloupe.columns import CLEANED, ID, LABEL, NEGATIVE, POSITIVE, SENTIMENTS, other_columns
 from lexiloupe.errors import InvalidSettings, MissingLabel
 from lexiloupe.functions.weights import ratio, raw_tfidf, total, vector_length
-from lexiloupe.operators.descent import HINGE_LOSS, LOG_LOSS, MarginLoss, descend
-from lexiloupe.operators.design import DesignMatrix
+from lexiloupe.operators.descent import HINGE_LOSS, LOG_LOSS, Examples, Objective, minimize
+from lexiloupe.operators.lookup import Lookup
 from lexiloupe.operators.vectorizer import FittedCorpus, Vectorizer
 from lexiloupe.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 # The share of each penalty that falls on absolute coefficients rather than on their squares.
 PENALTIES = {"l1": 1.0, "l2": 0.0, "elastic_net": 0.5}
-MAX_ITERATIONS = 300
+MARGIN_LOSSES = {"logistic": LOG_LOSS, "linear_svm": HINGE_LOSS}
+NAIVE_BAYES = "naive_bayes"
+
+
+class Candidate(NamedTuple):
+    """A classifier that minimises the mean loss of its `kind` plus `strength` times a penalty."""
+
+    penalty: str = "l2"
+    strength: float = 0.0001
+    kind: str = "logistic"
+
+    def objective(self) -> Objective:
+        """The loss and the two penalty weights."""
+        if self.penalty not in PENALTIES or self.kind not in MARGIN_LOSSES:
+            raise InvalidSettings(f"{self} needs one of {[*PENALTIES]} and of {[*MARGIN_LOSSES]}")
+        l1 = self.strength * PENALTIES[self.penalty]
+        return Objective(MARGIN_LOSSES[self.kind], l1, self.strength - l1)
+
 
-# The extra training row's share of all weight. Any less would cost the column means precision.
-_BALLAST_SHARE = 1e-20
-_GRADIENTS_PER_MERGE = 16
+DEFAULT_CANDIDATES = {"logistic": Candidate(), "linear_svm": Candidate("l2", 0.001, "linear_svm")}
+KINDS = (*DEFAULT_CANDIDATES, NAIVE_BAYES)
 
 
 @dataclass(frozen=True)
@@ -49,115 +58,54 @@ def require_both_labels(sizes: Mapping[str, int]) -> None:
         raise MissingLabel(f"training needs {POSITIVE} and {NEGATIVE} documents, but has {sizes}")
 
 
-def fit_logistic(
-    design: DesignMatrix, penalty: str = "l2", strength: float = 1e-4, tolerance: float = 1e-5
-) -> Classifier:
-    """Minimise mean log loss plus `strength` times the penalty. The intercept is not penalised."""
-    if penalty not in PENALTIES:
-        raise InvalidSettings(f"penalty must be one of {list(PENALTIES)}, not {penalty!r}")
-    l1 = strength * PENALTIES[penalty]
-    fitted = _minimize(design, LOG_LOSS, l1, strength - l1, tolerance)
-    return Classifier(*fitted, {"kind": "logistic", "penalty": penalty, "strength": strength})
+def require_kind(kind: str) -> None:
+    """Raise `InvalidSettings` unless `kind` names a kind of classifier."""
+    if kind not in KINDS:
+        raise InvalidSettings(f"the kinds of classifier are {KINDS}, not {kind!r}")
 
 
-def fit_linear_svm(design: DesignMatrix, strength: float = 1e-3) -> Classifier:
-    """Minimise mean hinge loss plus `strength` times half the sum of squared coefficients.
+def fit_linear(examples: Examples, candidates: Sequence[Candidate]) -> list[Classifier]:
+    """One classifier for each candidate, all from the same passes. Intercepts are not penalised."""
+    fitted = minimize(examples, [candidate.objective() for candidate in candidates])
+    return [Classifier(*fit, candidate._asdict()) for fit, candidate in zip(fitted, candidates)]
 
-    MLlib's LinearSVC stalls at the hinge's corner. With that corner slightly smoothed (Zhang and
-    others, 2003), its logistic solver gets closer to the true minimum in a fifth of the passes.
-    """
-    fitted = _minimize(design, HINGE_LOSS, 0.0, strength, tolerance=1e-4)
-    return Classifier(*fitted, {"kind": "linear_svm", "penalty": "l2", "strength": strength})
-
-
-def _minimize(
-    design: DesignMatrix, loss: MarginLoss, l1: float, l2: float, tolerance: float
-) -> tuple[DataFrame, float]:
-    """The coefficients and intercept that minimise mean loss + l1·Σ|w| + l2·Σw²/2.
-
-    In terms of the coefficients times the loss's sharpness, this is logistic regression. A corner
-    other than 0 becomes one more column, whose coefficient is held at 1.
-    """
-    ridge = l2 / loss.sharpness
-    examples = _examples(design, ridge)
-    estimator = LogisticRegression(
-        regParam=l1 + ridge,
-        elasticNetParam=l1 / (l1 + ridge) if l1 else 0.0,
-        standardization=False,
-        weightCol="weight",
-        tol=tolerance,
-        maxIter=MAX_ITERATIONS,
-        aggregationDepth=max(2, math.ceil(math.log(design.n_tasks, _GRADIENTS_PER_MERGE))),
-    )
-    if loss.corner:
-        offset = (1 - 2 * F.col("label")) * loss.sharpness * loss.corner
-        assembler = VectorAssembler(inputCols=["features", "offset"], outputCol="with_offset")
-        examples = assembler.transform(examples.withColumn("offset", offset))
-        free = np.full(design.width, np.inf)
-        estimator.setParams(
-            featuresCol="with_offset",
-            lowerBoundsOnCoefficients=DenseMatrix(1, design.width + 1, np.append(-free, 1)),
-            upperBoundsOnCoefficients=DenseMatrix(1, design.width + 1, np.append(free, 1)),
-        )
-    model = estimator.fit(examples)
-    if model.summary.totalIterations >= MAX_ITERATIONS:
-        logger.warning("the classifier had not settled after %d iterations", MAX_ITERATIONS)
-
-    coefficients = design.by_term(model.coefficients.toArray()[: design.width] / loss.sharpness)
-    intercept = model.intercept / loss.sharpness
-    if design.is_complete:
-        return coefficients, intercept
-    return descend(design.corpus, coefficients, intercept, loss, l1, l2)
-
-
-def _examples(design: DesignMatrix, l2: float) -> DataFrame:
-    """The training rows, and one more that keeps the number of iterations independent of them.
-
-    Even without standardisation, MLlib's optimiser divides each column by its standard deviation.
-    That of a rare term shrinks as the corpus grows, and an L2 penalty then takes ever more
-    iterations: hundreds at 50,000 reviews. A row with a negligible weight and a huge value in
-    every column raises all variances alike while adding nothing measurable to the objective.
-    """
-    variance = 0.004 + 10 * l2
-    value = math.sqrt(variance / _BALLAST_SHARE)
-    weight = _BALLAST_SHARE * design.corpus.vectorizer.n_docs
-    width = design.vectors.sparkSession.range(design.width, design.width + 1, numPartitions=1)
-    filled = array_to_vector(F.array_repeat(F.lit(value), width.id.cast("int")))
-    label = (F.col(LABEL) == POSITIVE).cast("double")
-    real = design.vectors.select(label.alias("label"), F.lit(1.0).alias("weight"), "features")
-    return real.union(width.select(F.lit(1.0), F.lit(weight), filled))
 
+def fit_nested_naive_bayes(training: FittedCorpus) -> dict[int, Classifier]:
+    """Naive Bayes under every n-gram limit up to the vectoriser's, from one aggregate by term."""
+    limits = range(1, training.vectorizer.settings.ngram + 1)
+    cells = training.vectorizer.nested_weights(training.cleaned)
+    fitted = fit_naive_bayes(cells, training.label_sizes, [f"weight_{n}" for n in limits])
+    return dict(zip(limits, fitted))
 
-def fit_naive_bayes(training: FittedCorpus) -> Classifier:
-    """Multinomial naive Bayes on the weights, with add-one smoothing, as log odds."""
-    return fit_nested_naive_bayes(training)[training.vectorizer.settings.ngram]
 
+def fit_naive_bayes(
+    cells: DataFrame, sizes: Mapping[str, int], weights: Sequence[str] = ("weight",)
+) -> list[Classifier]:
+    """Multinomial naive Bayes with add-one smoothing, as log odds, for each column of `weights`.
 
-def fit_nested_naive_bayes(training: FittedCorpus) -> dict[int, Classifier]:
-    """Naive Bayes under every n-gram limit up to the vectoriser's, from one aggregate by term."""
-    sizes = training.label_sizes
+    The vocabulary is that of the labelled `cells`, and `sizes` counts each label's documents.
+    """
     require_both_labels(sizes)
-    limits = range(1, training.vectorizer.settings.ngram + 1)
     is_positive = F.col(LABEL) == POSITIVE
     masses = {
-        f"{side}_{n}": 1 + F.sum(F.col(f"weight_{n}") * member.cast("int"))
+        f"{side}_{weight}": 1 + F.sum(F.col(weight) * member.cast("int"))
         for side, member in (("positive", is_positive), ("negative", ~is_positive))
-        for n in limits
+        for weight in weights
     }
-    by_term = training.vectorizer.nested_weights(training.cleaned).groupBy("term_id")
+    by_term = cells.groupBy("term_id")
     table = materialize(by_term.agg(*(mass.alias(name) for name, mass in masses.items())))
     totals = table.agg(*(total(name).alias(name) for name in masses)).first()
 
     def log_likelihood(name: str) -> Column:
         return F.log(F.try_divide(name, F.lit(totals[name])))
 
-    def classifier(n: int) -> Classifier:
-        odds = log_likelihood(f"positive_{n}") - log_likelihood(f"negative_{n}")
+    def classifier(weight: str) -> Classifier:
+        odds = log_likelihood(f"positive_{weight}") - log_likelihood(f"negative_{weight}")
         prior = math.log(sizes[POSITIVE] / sizes[NEGATIVE])
         coefficients = table.select("term_id", odds.alias("coefficient"))
-        return Classifier(coefficients, prior, {"kind": "naive_bayes"})
+        return Classifier(coefficients, prior, {"kind": NAIVE_BAYES})
 
-    return {n: classifier(n) for n in limits}
+    return list(map(classifier, weights))
 
 
 def score(
@@ -182,7 +130,19 @@ def score(
         return F.struct(F.lit(name).alias("model"), margin.alias("margin"))
 
     by_document = counts.withColumn("_raw", raw_tfidf()).groupBy(*other_columns(cleaned, CLEANED))
-    return by_document.agg(F.inline(F.array(*map(scored, classifiers)))).withColumns(
+    return _with_verdict(by_document.agg(F.inline(F.array(*map(scored, classifiers)))))
+
+
+def score_cells(classifier: Classifier, docs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Like `score` for one classifier, from `cells` that hold the documents' stored weights."""
+    joined = Lookup.measure(classifier.coefficients, "term_id").join(cells)
+    pulls = joined.groupBy(ID).agg(F.sum(F.col("weight") * F.col("coefficient")).alias("margin"))
+    margin = classifier.intercept + F.coalesce("margin", F.lit(0.0))
+    return _with_verdict(docs.join(pulls, ID, "left").withColumn("margin", margin))
+
+
+def _with_verdict(scored: DataFrame) -> DataFrame:
+    return scored.withColumns(
         {
             "probability": 1 / (1 + F.exp(-F.col("margin"))),
             "predicted": F.when(F.col("margin") > 0, POSITIVE).otherwise(NEGATIVE),

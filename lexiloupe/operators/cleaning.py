@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexiloupe.columns import CLEANED, ID, LOWERCASED, NO_STOPWORDS, TEXT, other_columns
+from lexiloupe.columns import CLEANED, ID, LOWERCASED, NO_STOPWORDS, TEXT
 from lexiloupe.functions.text import content_pieces, forms, lemma_tokens, lowercase
 from lexiloupe.operators.corpus import signature
 from lexiloupe.operators.layout import spread
 from lexiloupe.operators.lookup import Lookup
+from lexiloupe.operators.tagger import Tagger
 from lexiloupe.operators.terms import TERMS, term_totals
+from lexiloupe.operators.tokens import in_order, regroup, token_rows
 
 
 def lemmatize(docs: DataFrame, column: str, lexicon: Lookup) -> DataFrame:
@@ -21,68 +25,63 @@ def lemmatize(docs: DataFrame, column: str, lexicon: Lookup) -> DataFrame:
     A token that the lexicon lacks stays as it is. Also adds `n_tokens`, and `n_found` for the
     tokens that the lexicon has.
     """
-    return look_up_tokens(docs, column, lemma_tokens(column), lexicon)
-
-
-def look_up_tokens(docs: DataFrame, column: str, tokens: Column, lexicon: Lookup) -> DataFrame:
-    """Like `lemmatize`, for the array of `tokens` that the caller derives from `column`."""
-
-    def exploded(rows: DataFrame) -> DataFrame:
-        # The other columns ride on the first token alone, which also keeps tokenless documents.
-        others = F.array(F.struct(*other_columns(rows, column)))
-        zipped = F.arrays_zip(tokens.alias("form"), others.alias("others"))
-        return rows.select(ID, F.posexplode(zipped)).select(ID, "pos", "col.*")
-
-    placed = F.struct("pos", F.coalesce("lemma", "form").alias("lemma"))
-    joined = lexicon.join(docs, "left", exploded, by=ID)
-    regrouped = joined.groupBy(ID).agg(
-        # `first` would copy its value again for every token, which is quadratic in a long text.
-        F.collect_list("others")[0].alias("others"),
-        F.concat_ws(" ", F.sort_array(F.collect_list(placed))["lemma"]).alias(column),
-        F.count("form").cast("int").alias("n_tokens"),
-        F.count("lemma").cast("int").alias("n_found"),
+    tokens = lexicon.join(
+        docs, "left", lambda rows: token_rows(rows, column, lemma_tokens(column)), by=ID
+    )
+    return regroup(
+        tokens,
+        **{column: F.concat_ws(" ", in_order(F.coalesce("lemma", "form")))},
+        n_tokens=F.count("form").cast("int"),
+        n_found=F.count("lemma").cast("int"),
     )
-    carried = [F.col("others")[name].alias(name) for name in other_columns(docs, ID, column)]
-    return regrouped.select(ID, *carried, column, "n_tokens", "n_found")
 
 
 @dataclass(frozen=True)
 class Cleaner:
-    """The stages of one configuration. A stage that is off, or None, leaves the text unchanged."""
+    """The stages of one configuration. A stage that is off, or None, leaves the text unchanged.
+
+    With a `tagger` beside the lexicon, lemmas are chosen by context.
+    """
 
     lowercase: bool
     stop_words: tuple[str, ...] | None
     lexicon: Lookup | None
+    tagger: Tagger | None = None
 
     @property
     def signature(self) -> str:
         """A digest of the switches and of the content of the word lists."""
-        return signature(self.lowercase, self.stop_words, self.lexicon and self.lexicon.digest)
+        tables = (each.digest for each in (self.lexicon, self.tagger) if each)
+        return signature(self.lowercase, self.stop_words, *tables)
 
-    def _lowercased(self, text: Column) -> Column:
+    def lowercased(self, text: Column) -> Column:
+        """A text after the first stage."""
         return lowercase(text) if self.lowercase else text
 
-    def _without_stop_words(self, text: Column) -> Column:
+    def without_stop_words(self, text: Column) -> Column:
+        """A text after the second stage alone."""
         if self.stop_words is None:
             return text
         return F.concat_ws(" ", content_pieces(text, self.stop_words))
 
-    def _lemmatized(self, docs: DataFrame) -> DataFrame:
+    def lemmatized(self, docs: DataFrame, column: str = CLEANED) -> DataFrame:
+        """The documents with the third stage applied to `column` in place."""
         if self.lexicon is None:
             return docs
-        return lemmatize(docs, CLEANED, self.lexicon).select(*docs.columns)
+        rewrite = self.tagger.lemmatize if self.tagger else lemmatize
+        return rewrite(docs, column, self.lexicon).select(*docs.columns)
 
     def add_lowercased(self, docs: DataFrame) -> DataFrame:
         """The first stage, as a new column."""
-        return docs.withColumn(LOWERCASED, self._lowercased(F.col(TEXT)))
+        return docs.withColumn(LOWERCASED, self.lowercased(F.col(TEXT)))
 
     def add_no_stopwords(self, docs: DataFrame) -> DataFrame:
         """The second stage, as a new column. Stop words match whole pieces, case included."""
-        return docs.withColumn(NO_STOPWORDS, self._without_stop_words(F.col(LOWERCASED)))
+        return docs.withColumn(NO_STOPWORDS, self.without_stop_words(F.col(LOWERCASED)))
 
     def add_lemmatized(self, docs: DataFrame) -> DataFrame:
         """The third stage, as a new column. Its lemmas are not checked for stop words again."""
-        return self._lemmatized(docs.withColumn(CLEANED, F.col(NO_STOPWORDS)))
+        return self.lemmatized(docs.withColumn(CLEANED, F.col(NO_STOPWORDS)))
 
     def with_stages(self, docs: DataFrame) -> DataFrame:
         """Add the output of every stage beside `text`."""
@@ -93,11 +92,50 @@ class Cleaner:
 
     def filtered(self, text: Column) -> Column:
         """A text after the first two stages."""
-        return self._without_stop_words(self._lowercased(text))
+        return self.without_stop_words(self.lowercased(text))
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """Replace `text` by the output of the last stage."""
-        return self._lemmatized(docs.withColumn(CLEANED, self.filtered(F.col(TEXT))).drop(TEXT))
+        return self.lemmatized(docs.withColumn(CLEANED, self.filtered(F.col(TEXT))).drop(TEXT))
+
+
+def clean_together(
+    docs: DataFrame, cleaners: Iterable[Cleaner]
+) -> tuple[DataFrame, dict[Cleaner, dict[str, str]]]:
+    """Clean in several ways from one scan, adding a column for each distinct text.
+
+    Also returns, for each cleaner, which column holds the output of each stage. That of a stage
+    that is off is the column before it, and cleaners share columns for as long as they agree.
+    """
+    cleaners, columns, stages = list(cleaners), {}, {}
+    if any(cleaner.lexicon for cleaner in cleaners):
+        # Lemmatisation needs this shuffle, which is cheapest while there is only one text.
+        docs = spread(docs, ID)
+
+    def add(stage: str, text: Column) -> str:
+        nonlocal docs
+        names = itertools.chain([stage], (f"{stage}_{n}" for n in itertools.count(2)))
+        name = next(name for name in names if name not in columns.values())
+        docs = docs.withColumn(name, text)
+        return name
+
+    for cleaner in cleaners:
+        lowered = filtered = cleaned = TEXT
+        if cleaner.lowercase:
+            if LOWERCASED not in columns:
+                columns[LOWERCASED] = add(LOWERCASED, cleaner.lowercased(F.col(TEXT)))
+            lowered = filtered = cleaned = columns[LOWERCASED]
+        if cleaner.stop_words is not None:
+            if (key := (lowered, cleaner.stop_words)) not in columns:
+                columns[key] = add(NO_STOPWORDS, cleaner.without_stop_words(F.col(lowered)))
+            filtered = cleaned = columns[key]
+        if cleaner.lexicon is not None:
+            if cleaner not in columns:
+                columns[cleaner] = add(CLEANED, F.col(filtered))
+                docs = cleaner.lemmatized(docs, columns[cleaner])
+            cleaned = columns[cleaner]
+        stages[cleaner] = {LOWERCASED: lowered, NO_STOPWORDS: filtered, CLEANED: cleaned}
+    return docs, stages
 
 
 def preview_stages(docs: DataFrame, cleaner: Cleaner) -> DataFrame:

@@ -3,7 +3,7 @@
 import hashlib
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiloupe.columns import BODY, ID, LABEL, REVISION, SENTIMENTS, TEXT, TITLE, require_columns
@@ -43,14 +43,16 @@ def with_ordinal(docs: DataFrame) -> DataFrame:
     return number_rows(docs, [ID], "ordinal")
 
 
-def with_split(docs: DataFrame) -> DataFrame:
+def with_split(docs: DataFrame, is_labelled: Column | None = None) -> DataFrame:
     """Add `split` (test, train or unlabelled) and, for training documents, `fold`.
 
     The MD5 of the uncleaned text deals documents into four quarters: the test set and three
-    folds. Copies of a text thus stay together, and new documents move no old one.
+    folds. Copies of a text thus stay together, and new documents move no old one. By default,
+    documents count as labelled if they are exactly positive or negative.
     """
+    is_labelled = F.col(LABEL).isin(*SENTIMENTS) if is_labelled is None else is_labelled
     quarter = F.floor(F.conv(F.substring(F.md5(TEXT), 1, 1), 16, 10).cast("int") / 4).cast("int")
-    dealt = docs.withColumn("fold", F.when(F.col(LABEL).isin(*SENTIMENTS), quarter))
+    dealt = docs.withColumn("fold", F.when(is_labelled, quarter))
     fold = F.col("fold")
     split = F.when(fold == 0, "test").when(fold > 0, "train").otherwise("unlabelled")
     return dealt.withColumns({"split": split, "fold": F.when(fold > 0, fold)})

@@ -1,109 +1,245 @@
-"""Fitting a linear classifier whose coefficients are too many to hold in memory.
+"""Fitting linear classifiers over all terms of a vocabulary of any size.
 
-The method is accelerated proximal gradient descent (Beck and Teboulle, 2009) with adaptive
-restarts (O'Donoghue and Candès, 2015). Coefficients stay in a table; one pass is a join, a window
-by document and an aggregate by term.
+The method is orthant-wise L-BFGS (Andrew and Gao, 2007), scaled by the diagonal of the Hessian so
+that rare terms settle as fast as common ones. In its vector-free form (Chen, Wang and Zhou, 2014)
+a step needs only a few products of the recent steps and gradients, so no vector has to be in one
+place. Several objectives share every pass over the documents.
 """
 
 from __future__ import annotations
 
+import functools
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiloupe.columns import ID, LABEL, POSITIVE
-from lexiloupe.operators.lookup import Lookup
+from lexiloupe.errors import NotSettled
+from lexiloupe.functions.sparse import SparseRows
+from lexiloupe.operators.matrix import Matrix
+from lexiloupe.operators.term_values import TermValues, zero_values
 from lexiloupe.operators.vectorizer import FittedCorpus
 from lexiloupe.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-MAX_PASSES = 200
-TOLERANCE = 1e-7
+MAX_PASSES = 1000
+# A fit has settled once three steps together lower its objective by less than this share.
+TOLERANCE = 1e-5
 
-# The intercept is treated as one more term, which every document holds with weight 1.
-_INTERCEPT_ID = -1
+_STEPS_TO_SETTLE = 3
+_REMEMBERED_STEPS = 8
+_LEAST_CURVATURE = 1e-3
 
+# For each term and objective the state holds the coefficient on trial, the accepted coefficient
+# with its gradient and curvature, and then the recent steps and their changes of gradient.
+_TRIAL, _POINT, _GRADIENT, _CURVATURE, _HISTORY = range(5)
+_N_SLOTS = _HISTORY + 2 * _REMEMBERED_STEPS
 
-@dataclass(frozen=True)
-class MarginLoss:
-    """The loss ln(1 + exp(sharpness · (corner − m))) / sharpness of a signed margin m."""
+
+class MarginLoss(NamedTuple):
+    """The loss ln(1 + exp(sharpness · (corner − m))) / sharpness of a signed margin m.
+
+    Steps are scaled by the curvature that it would have with the sharpness `guide`.
+    """
 
     sharpness: float
     corner: float
+    guide: float
 
-    def slope(self, margin: Column) -> Column:
-        """The derivative at `margin`."""
-        return -1 / (1 + F.exp(self.sharpness * (margin - self.corner)))
 
-    @property
-    def curvature(self) -> float:
-        """The largest second derivative."""
-        return self.sharpness / 4
+LOG_LOSS = MarginLoss(sharpness=1.0, corner=0.0, guide=1.0)
+# Within 0.007 of the hinge at its corner, and equal to 6 decimals from 0.1 away.
+HINGE_LOSS = MarginLoss(sharpness=100.0, corner=1.0, guide=4.0)
 
 
-LOG_LOSS = MarginLoss(sharpness=1.0, corner=0.0)
-# Within 0.007 of the hinge at its corner, and equal to 6 decimals from 0.1 away.
-HINGE_LOSS = MarginLoss(sharpness=100.0, corner=1.0)
-
-
-def descend(
-    corpus: FittedCorpus,
-    coefficients: DataFrame,
-    intercept: float,
-    loss: MarginLoss,
-    l1: float,
-    l2: float,
-) -> tuple[DataFrame, float]:
-    """Minimise mean loss + l1·Σ|w| + l2·Σw²/2 over all terms, from a start on some of them."""
-    n_docs, is_intercept = corpus.vectorizer.n_docs, F.col("term_id") == _INTERCEPT_ID
-    cells = _signed_cells(corpus)
-    by_document = Window.partitionBy(ID)
-
-    # Dividing a term's slope by this bound gives a step that is safe when all terms move at once.
-    spread_out = cells.withColumn("share", F.col("weight") * F.sum("weight").over(by_document))
-    bounds = spread_out.groupBy("term_id").agg(
-        (F.sum("share") * loss.curvature / n_docs).alias("bound")
-    )
-    start = F.when(is_intercept, intercept).otherwise(F.coalesce("coefficient", F.lit(0.0)))
-    started = bounds.join(coefficients, "term_id", "left")
-    state = materialize(started.withColumns({"coefficient": start, "ahead": start}))
-
-    bound, current, ahead = F.col("bound"), F.col("coefficient"), F.col("ahead")
-    margin = F.col("sign") * F.sum(F.col("weight") * ahead).over(by_document)
-    pull = bound * ahead - F.col("slope")
-    shrunk = F.signum(pull) * F.greatest(F.abs(pull) - l1, F.lit(0.0)) / (bound + l2)
-    moved = F.when(is_intercept, pull / bound).otherwise(shrunk)
-
-    streak = 0
-    for _ in range(MAX_PASSES):
-        joined = Lookup.measure(state.select("term_id", "ahead"), "term_id").join(cells)
-        pulls = joined.withColumn("slope", loss.slope(margin) * F.col("sign") * F.col("weight"))
-        slopes = pulls.groupBy("term_id").agg((F.sum("slope") / n_docs).alias("slope"))
-        stepped = state.join(slopes, "term_id").select(
-            "term_id",
-            bound,
-            moved.alias("coefficient"),
-            (moved + streak / (streak + 3) * (moved - current)).alias("ahead"),
-            (bound * (moved - ahead) ** 2 / 2).alias("gain"),
-            (bound * (moved - ahead) * (moved - current)).alias("agreement"),
+class Objective(NamedTuple):
+    """Mean loss + l1·Σ|w| + l2·Σw²/2."""
+
+    loss: MarginLoss
+    l1: float
+    l2: float
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Stored training rows with a `sign`. Each holds one more term, the intercept, with weight 1."""
+
+    rows: DataFrame
+    n_terms: int
+
+    @classmethod
+    def from_rows(cls, rows: DataFrame, n_terms: int) -> Examples:
+        """Store matrix rows that are labelled positive or negative."""
+        extended = rows.select(
+            ID,
+            F.when(F.col(LABEL) == POSITIVE, 1.0).otherwise(-1.0).alias("sign"),
+            F.array_append("term_ids", F.lit(n_terms).cast("long")).alias("term_ids"),
+            F.array_append("weights", 1.0).alias("weights"),
         )
-        state = materialize(stepped)
-        gain, agreement = state.agg(F.sum("gain"), F.sum("agreement")).first()
-        if gain < TOLERANCE:
-            break
-        streak = streak + 1 if agreement > 0 else 0
-    else:
-        logger.warning("the objective still fell by %.2g after %d passes", gain, MAX_PASSES)
-
-    fitted = state.select("term_id", "coefficient")
-    return fitted.where(~is_intercept), fitted.where(is_intercept).first().coefficient
-
-
-def _signed_cells(corpus: FittedCorpus) -> DataFrame:
-    sign = F.when(F.col(LABEL) == POSITIVE, 1).otherwise(-1).alias("sign")
-    terms = corpus.weights().select(ID, sign, "term_id", "weight")
-    intercepts = corpus.cleaned.select(ID, sign, F.lit(_INTERCEPT_ID), F.lit(1.0))
-    return materialize(terms.union(intercepts))
+        return cls(materialize(extended.sortWithinPartitions(ID)), n_terms)
+
+    @classmethod
+    def of(cls, corpus: FittedCorpus) -> Examples:
+        """All documents of a labelled corpus."""
+        return cls.from_rows(corpus.rows(), corpus.vectorizer.require_terms().n_terms)
+
+
+@dataclass
+class _Search:
+    """One objective's accepted values, and the length of its next step, which is 0 once settled."""
+
+    values: list[float] = field(default_factory=lambda: [np.inf] * _STEPS_TO_SETTLE)
+    step: float = 1.0
+
+    def judge(self, value: float, expected_change: float) -> bool:
+        """Accept a trial that gains a fair part of what was expected, or else shorten the step."""
+        negligible = TOLERANCE * value
+        if self.step and value < self.values[-1] + 1e-4 * min(expected_change, 0):
+            self.step = float(self.values[-_STEPS_TO_SETTLE] - value > negligible)
+            self.values.append(value)
+            return True
+        self.step *= 0.3 if abs(expected_change) > 1e-6 * negligible else 0.0
+        return False
+
+
+def minimize(examples: Examples, objectives: Sequence[Objective]) -> list[tuple[DataFrame, float]]:
+    """For each objective, from a start at zero: each `term_id`'s `coefficient`, and the intercept."""
+    rules, searches = _Rules(objectives, examples.n_terms), [_Search() for _ in objectives]
+    state = zero_values(examples.rows.sparkSession, examples.n_terms + 1, _N_SLOTS * len(searches))
+    with Matrix(examples.rows) as matrix:
+        for n_passes in range(1, MAX_PASSES + 1):
+            state = _advance(matrix, state, rules, searches)
+            if not any(search.step for search in searches):
+                logger.info("%d classifiers settled after %d passes", len(searches), n_passes)
+                return _solutions(state, rules, examples.n_terms)
+    raise NotSettled(f"a classifier's objective still fell after {MAX_PASSES} passes")
+
+
+def _advance(
+    matrix: Matrix, state: TermValues, rules: _Rules, searches: list[_Search]
+) -> TermValues:
+    """Assess the coefficients on trial in one pass, and put the next ones on trial."""
+    trial = state.map(functools.partial(rules.slot, index=_TRIAL))
+    totals, sums = matrix.sum_by_term(trial, rules.assess, 2 * len(searches))
+    losses, n_docs = np.split(totals[:, 0], 2)
+    penalties, expected = state.total(rules.penalty_and_slope)
+    verdicts = map(_Search.judge, searches, losses / n_docs + penalties, expected)
+    move = functools.partial(rules.move, accepted=np.fromiter(verdicts, bool), n_docs=n_docs[0])
+    state = state.beside(sums).map(move).stored()
+    mixes = [search.step * _mix(gram) for search, gram in zip(searches, state.total(rules.gram))]
+    return state.map(functools.partial(rules.propose, mixes=np.array(mixes)))
+
+
+def _solutions(state: TermValues, rules: _Rules, n_terms: int) -> list[tuple[DataFrame, float]]:
+    points = state.map(functools.partial(rules.slot, index=_POINT)).stored()
+    intercepts = points.total(lambda term_ids, block: block[:, term_ids == n_terms].sum(axis=1))
+    terms = points.table.where(F.col("term_id") < n_terms)
+    return [
+        (terms.select("term_id", F.get("values", index).alias("coefficient")), float(intercept))
+        for index, intercept in enumerate(intercepts)
+    ]
+
+
+def _mix(gram: np.ndarray) -> np.ndarray:
+    """The two-loop recursion, on the products of the steps, their gradient changes and the slope.
+
+    Returns how much of each of those vectors the quasi-Newton step holds.
+    """
+    pairs = [(step, step + _REMEMBERED_STEPS) for step in range(_REMEMBERED_STEPS)]
+    pairs = [(s, y) for s, y in pairs if gram[s, y] > 1e-3 * np.sqrt(gram[s, s] * gram[y, y])]
+    mix, shares = -np.eye(len(gram))[-1], {}
+    for s, y in pairs:
+        shares[s] = gram[s] @ mix / gram[s, y]
+        mix[y] -= shares[s]
+    mix *= next((gram[s, y] / gram[y, y] for s, y in pairs), 0.25)
+    for s, y in reversed(pairs):
+        mix[s] += shares[s] - gram[y] @ mix / gram[s, y]
+    return mix
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))
+
+
+class _Rules:
+    """The NumPy steps on some documents or some terms, with one row for each objective."""
+
+    def __init__(self, objectives: Sequence[Objective], intercept_id: int):
+        columns = np.array([(*each.loss, each.l1, each.l2) for each in objectives]).T[:, :, None]
+        self._sharpness, self._corner, self._guide, self._l1, self._l2 = columns
+        self._intercept_id = intercept_id
+
+    def assess(
+        self, batch: pa.RecordBatch, cells: SparseRows, coefficients: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The losses and the number of documents, and each cell's gradient and curvature."""
+        signs = batch["sign"].to_numpy()
+        shortfall = self._corner - signs * cells.sum_by_document(coefficients * cells.weights)
+        losses = np.logaddexp(0, self._sharpness * shortfall) / self._sharpness
+        totals = np.vstack([losses, np.ones_like(losses)]).sum(axis=1, keepdims=True)
+        doubt = _sigmoid(self._guide * shortfall)
+        slopes = cells.per_cell(-signs * _sigmoid(self._sharpness * shortfall))
+        bends = cells.per_cell(self._guide * doubt * (1 - doubt) + _LEAST_CURVATURE)
+        return totals, np.vstack([slopes * cells.weights, bends * cells.weights**2])
+
+    def slot(self, _, state: np.ndarray, index: int) -> np.ndarray:
+        """One part of the state."""
+        return self._slots(state)[index]
+
+    def penalty_and_slope(self, term_ids: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """The trial's penalty, and the change of the objective that the slope predicts for it."""
+        slots, (l1, l2) = self._slots(state), self._penalties(term_ids)
+        trial = slots[_TRIAL]
+        change = self._slope(term_ids, slots) * (trial - slots[_POINT])
+        return np.stack([l1 * np.abs(trial) + l2 * trial**2 / 2, change]).sum(axis=2)
+
+    def move(
+        self, term_ids: np.ndarray, state_and_sums: np.ndarray, accepted: np.ndarray, n_docs: float
+    ) -> np.ndarray:
+        """Make each accepted trial the new point, and remember the step to it first in line."""
+        slots, sums = np.split(self._slots(state_and_sums), [_N_SLOTS])
+        trial, (_, l2) = slots[_TRIAL], self._penalties(term_ids)
+        gradient, curvature = sums[0] / n_docs + l2 * trial, sums[1] / n_docs + l2
+        steps, changes = np.split(slots[_HISTORY:], 2)
+        history = [trial - slots[_POINT], *steps[:-1], gradient - slots[_GRADIENT], *changes[:-1]]
+        moved = np.stack([trial, trial, gradient, curvature, *history])
+        return np.concatenate(np.where(accepted[:, None], moved, slots))
+
+    def gram(self, term_ids: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """For each objective, the products of the vectors that its next step is mixed from."""
+        basis, _ = self._basis(term_ids, self._slots(state))
+        return basis @ basis.transpose(0, 2, 1)
+
+    def propose(self, term_ids: np.ndarray, state: np.ndarray, mixes: np.ndarray) -> np.ndarray:
+        """Put the mixed step on trial. Under an L1 penalty no coefficient crosses zero."""
+        slots, (l1, _) = self._slots(state), self._penalties(term_ids)
+        point, (basis, scale) = slots[_POINT], self._basis(term_ids, slots)
+        trial = point + np.einsum("kb,kbt->kt", mixes, basis) / scale
+        side = np.where(point != 0, point, -self._slope(term_ids, slots))
+        return np.concatenate([np.where((l1 > 0) & (trial * side <= 0), 0, trial), *slots[1:]])
+
+    def _slots(self, state: np.ndarray) -> np.ndarray:
+        return state.reshape(len(state) // len(self._l1), len(self._l1), state.shape[1])
+
+    def _penalties(self, term_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        is_penalised = term_ids != self._intercept_id
+        return self._l1 * is_penalised, self._l2 * is_penalised
+
+    def _slope(self, term_ids: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """The gradient with the L1 penalty, which at zero counts against moving either way."""
+        point, gradient, (l1, _) = slots[_POINT], slots[_GRADIENT], self._penalties(term_ids)
+        return gradient + np.where(point != 0, l1 * np.sign(point), -np.clip(gradient, -l1, l1))
+
+    def _basis(self, term_ids: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The history and the slope of the terms that may move, scaled to unit curvature."""
+        slope, scale = self._slope(term_ids, slots), np.sqrt(slots[_CURVATURE]) + 1e-30
+        steps, changes = np.split(slots[_HISTORY:], 2)
+        basis = np.concatenate([steps * scale, changes / scale, [slope / scale]])
+        return (basis * ((slots[_POINT] != 0) | (slope != 0))).transpose(1, 0, 2), scale

@@ -1,20 +1,18 @@
 """The product models, carriers, places, occasions, order numbers and amounts that reviews name."""
 
-import re
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexiloupe.columns import CLEANED, ID, TEXT
-from lexiloupe.functions.text import lowercase, words
+from lexiloupe.columns import ID, TEXT, require_columns
+from lexiloupe.functions.text import lowercase
 from lexiloupe.operators.lookup import Lookup
-from lexiloupe.operators.terms import occurrences
 from lexiloupe.session import small_frame
 from lexiloupe.sources.scratch import materialize
 
-# Well-known names by kind. A shop would pass its own.
-KNOWN_NAMES = {
+NAME_COLUMNS = ("name", "kind", "entity", "ambiguous")
+
+# Well-known names by kind, for a shop that has no table of its own.
+_STARTER_NAMES = {
     "carrier": (
         "Chronopost", "Colis Privé", "Colissimo", "DHL", "DPD", "FedEx", "GLS", "La Poste",
         "Mondial Relay", "UPS",
@@ -25,59 +23,167 @@ KNOWN_NAMES = {
         "Marseille", "Nantes", "Paris", "Strasbourg", "Suisse", "Toulouse",
     ),
 }
+_ALSO_ORDINARY = ("Colis Privé", "La Poste", "Bordeaux", "Chine", "Paris", "Suisse")
 
-_PATTERNS = {
-    "order_number": r"(?i)(?<![\p{L}\p{N}])(?:#|[a-z]{1,3}[-_]?)[0-9]{6,}",
-    "amount": r"(?i)(?<![0-9])[0-9]++(?:[.,][0-9]{1,2})?(?=\p{Z}?(?:€|euros?(?!\p{L})))",
+# Words that tell the kind of the name after them, without their accents.
+_CUES = {
+    "carrier": "avec chez envoi livreur merci par relais transporteur via".split(),
+    "place": "a de depuis entre pres vers".split(),
 }
-# Shorter capitalised words are the articles and pronouns that begin the next sentence.
-_INTRODUCED_MODEL = r"(?<!\p{L})[Mm]od(?:èle|ele|elo|el)\p{Z}+(\p{Lu}\p{Ll}{3,})(?![\p{L}\p{N}_])"
-# A word is a model name if at least this share of its occurrences is introduced as one.
-_MODEL_EVIDENCE = 0.2
+_MODEL_WORDS = ("model", "modele", "modelo")
+
+_ACCENTED, _PLAIN = "àâäáçéèêëîïíñôöóùûüúÿ", "aaaaceeeeiiinooouuuuy"
+# A token is a word with any combining accents, or a mark that ends a clause.
+_TOKEN = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*|[.!?…:;,\n]"
+_SENTENCE_ENDS = list(".!?…:;\n")
+
+_ORDER_NUMBER = r"(?i)(?<![\p{L}\p{N}])(?:#|[a-z]{1,3}[-_]?)[0-9]{6,}"
+# Thousands may be set off by a space, dot or comma; one or two more digits are cents.
+_AMOUNT = (
+    r"(?i)(?<![0-9])(?:[1-9][0-9]{0,2}(?:[\p{Z}.,][0-9]{3}){1,4}|[0-9]++)(?:[.,][0-9]{1,2})?"
+    r"(?=\p{Z}?(?:€|euros?(?!\p{L})))"
+)
+_THOUSANDS_MARK = r"[\p{Z}.,](?=[0-9]{3})"
+
+
+def starter_names(spark: SparkSession) -> DataFrame:
+    """A few French carriers, places and occasions, as a table for `find_entities`."""
+    rows = (
+        (name, kind, name, name in _ALSO_ORDINARY)
+        for kind, names in _STARTER_NAMES.items()
+        for name in names
+    )
+    return small_frame(spark, rows, "name string, kind string, entity string, ambiguous boolean")
+
+
+def find_entities(docs: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Each `entity` that a review mentions, with its `kind` and `n_mentions`.
+
+    `names` lists spellings as `name`, with their `kind`, the standard name `entity`, and whether
+    they are `ambiguous` with ordinary words. Product models are learned from the corpus, and order
+    numbers and amounts in euros are found by their shape.
+
+    A name matches whatever its case, accents and hyphens, but an ambiguous one needs its capitals.
+    Where names overlap, the first and then the longest counts. Of entities that share a spelling,
+    the one whose kind the preceding word announces wins, then the one spelt most exactly.
+    """
+    names = starter_names(docs.sparkSession) if names is None else names
+    require_columns(names, *NAME_COLUMNS)
+    listed = _spellings(names.select(*NAME_COLUMNS))
+    learned = _spellings(learn_model_names(docs)).join(listed, "folded", "left_anti")
+    mentions = _by_name(docs, materialize(listed.unionByName(learned))).union(_by_shape(docs))
+    return mentions.groupBy(ID, "kind", "entity").agg(F.count("*").alias("n_mentions"))
 
 
 def learn_model_names(docs: DataFrame) -> DataFrame:
-    """The product models of a corpus: capitalised words that often follow the word for "model"."""
-    introduced = docs.select(
-        F.explode(F.regexp_extract_all(TEXT, F.lit(_INTRODUCED_MODEL), 1)).alias("entity")
+    """The product models of a corpus, as a table of names.
+
+    A model follows the word for "model" with a capital at least once. Within sentences it is
+    written so more often than in lower case, which an ordinary word that opens a body is not.
+    """
+    word, cue = F.col("word"), F.col("previous")
+    inside = _placed_words(docs).where(~cue.isin(_SENTENCE_ENDS))
+    # Shorter capitalised words are articles and pronouns.
+    is_capitalised = word.rlike(r"\A\p{Lu}[\p{Ll}\p{M}]{3,}\z")
+    spellings = inside.groupBy("key", "word").agg(
+        F.count("*").alias("n_uses"), F.bool_or(_fold(cue).isin(*_MODEL_WORDS)).alias("announced")
     )
-    candidates = introduced.groupBy(lowercase("entity").alias("term")).agg(
-        F.min("entity").alias("entity"), F.count("*").alias("n_introduced")
+    usage = spellings.groupBy("key").agg(
+        F.max_by(word, F.when(is_capitalised, F.struct("n_uses", word))).alias("name"),
+        F.bool_or(is_capitalised & F.col("announced")).alias("announced"),
+        F.sum(F.when(is_capitalised, F.col("n_uses"))).alias("n_capitalised"),
+        F.sum(F.when(word == lowercase(word), F.col("n_uses")).otherwise(0)).alias("n_lower"),
     )
-    usage = docs.select(F.explode(words(lowercase(TEXT))).alias("term")).groupBy("term").count()
-    names = candidates.join(usage, "term").where(
-        F.col("n_introduced") >= _MODEL_EVIDENCE * F.col("count")
+    models = usage.where(F.col("announced") & (F.col("n_capitalised") >= F.col("n_lower")))
+    return models.select("name", F.lit("product_model"), "name", F.lit(False)).toDF(*NAME_COLUMNS)
+
+
+def _tokens(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def _fold(text: Column) -> Column:
+    """In lower case and without accents."""
+    return F.translate(F.regexp_replace(lowercase(text), r"\p{M}", ""), _ACCENTED, _PLAIN)
+
+
+def _placed_words(docs: DataFrame, n_following: int = 0) -> DataFrame:
+    """Each token as `word` and folded as `key`, with its place `at` and the tokens around it."""
+    cut = docs.select(ID, _tokens(TEXT).alias("tokens"))
+    at = F.col("at")
+    return cut.select("*", F.posexplode_outer("tokens").alias("at", "word")).select(
+        ID,
+        at,
+        "word",
+        _fold(F.col("word")).alias("key"),
+        F.coalesce(F.get("tokens", at - 1), F.lit(".")).alias("previous"),
+        F.slice("tokens", at + 1, n_following + 1).alias("onward"),
     )
-    return names.select("term", F.lit("product_model").alias("kind"), "entity")
 
 
-def find_entities(docs: DataFrame, known: Mapping[str, Sequence[str]] = KNOWN_NAMES) -> DataFrame:
-    """Each `entity` that a review mentions, with its `kind` and `n_mentions`.
+def _spellings(names: DataFrame) -> DataFrame:
+    """Add each name's `words`, the same `folded` as one string, and its first word as `key`."""
+    cut = names.withColumn("words", _tokens("name")).where(F.size("words") > 0)
+    folded = _fold(F.concat_ws(" ", "words"))
+    return cut.withColumns({"folded": folded, "key": F.substring_index(folded, " ", 1)}).distinct()
 
-    Known names and the model names learned from the corpus are found in any case and context.
-    Order numbers and amounts in euros are found by their shape.
-    """
-    listed = {
-        " ".join(re.findall(r"\w+", name.lower())): (kind, name)
-        for kind, names in known.items()
-        for name in names
-    }
-    rows = ((term, *entity) for term, entity in listed.items())
-    names = small_frame(docs.sparkSession, rows, "term string, kind string, entity string")
-    learned = learn_model_names(docs).join(names, "term", "left_anti")
-    gazetteer = Lookup.measure(materialize(names.unionByName(learned)), "term")
-
-    longest = max((term.count(" ") + 1 for term in listed), default=1)
-    lowered = docs.select(ID, lowercase(TEXT).alias(CLEANED))
-    by_name = gazetteer.join(lowered, expand=lambda texts: occurrences(texts, longest))
-
-    shapes = (
-        F.struct(
-            F.lit(kind).alias("kind"), F.regexp_extract_all(TEXT, F.lit(shape), 0).alias("all")
-        )
-        for kind, shape in _PATTERNS.items()
+
+def _by_name(docs: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Tokens meet names on their first word, then on the whole phrase of each length found."""
+    length, written = F.col("length"), F.col("written")
+    starts = spellings.select("key", F.size("words").alias("length")).distinct()
+    longest = starts.agg(F.max(length)).first()[0] or 1
+
+    def phrases(rows: DataFrame) -> DataFrame:
+        begun = Lookup.measure(starts, "key").join(_placed_words(rows, longest - 1))
+        cut = begun.select(ID, "at", "previous", length, F.slice("onward", 1, length).alias("written"))
+        return cut.withColumn("folded", _fold(F.concat_ws(" ", written)))
+
+    matches = Lookup.measure(spellings, "folded").join(docs, expand=phrases, by=ID)
+    cue = _fold(F.col("previous"))
+    announced = F.coalesce(*(F.when(cue.isin(words), kind) for kind, words in _CUES.items()))
+    as_written = lowercase(F.concat_ws(" ", written))
+    preference = Window.partitionBy(ID).orderBy(
+        "at",
+        length.desc(),
+        announced.eqNullSafe(F.col("kind")).desc(),
+        (as_written == lowercase(F.concat_ws(" ", _tokens("entity")))).desc(),
+        "kind",
+        "entity",
     )
-    matches = docs.select(ID, F.inline(F.array(*shapes))).select(ID, "kind", F.explode("all"))
-    by_shape = matches.select(ID, "kind", F.upper(F.translate("col", ",", ".")).alias("entity"))
-    mentions = by_name.select(*by_shape.columns).unionByName(by_shape)
-    return mentions.groupBy(ID, "kind", "entity").agg(F.count("*").alias("n_mentions"))
+    reached = F.max(F.col("at") + length).over(preference.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        matches.where(~F.col("ambiguous") | _is_marked_as_name())
+        .withColumn("is_free", F.col("at") >= F.coalesce(reached, F.lit(0)))
+        .where("is_free")
+        .select(ID, "kind", "entity")
+    )
+
+
+def _is_marked_as_name() -> Column:
+    """Whether a phrase has the capitals of its name, other than one that opens a sentence.
+
+    Of several words the first may be an article in lower case. Shouting marks nothing.
+    """
+
+    def is_capitalised(word: Column) -> Column:
+        return word.rlike(r"\A\p{Lu}\P{Lu}*\z")
+
+    def agrees(listed: Column, written: Column) -> Column:
+        return (listed == written) | (is_capitalised(listed) & is_capitalised(written))
+
+    agreement = F.zip_with("words", "written", agrees)
+    alone = agreement[0] & ~F.col("previous").isin(_SENTENCE_ENDS)
+    return F.when(F.col("length") == 1, alone).otherwise(F.array_min(F.slice(agreement, 2, "length")))
+
+
+def _by_shape(docs: DataFrame) -> DataFrame:
+    def found(kind: str, pattern: str) -> Column:
+        matches = F.regexp_extract_all(TEXT, F.lit(pattern), 0)
+        return F.struct(F.lit(kind).alias("kind"), matches.alias("matches"))
+
+    kinds = F.array(found("order_number", _ORDER_NUMBER), found("amount", _AMOUNT))
+    matches = docs.select(ID, F.inline(kinds)).select(ID, "kind", F.explode("matches").alias("raw"))
+    amount = F.translate(F.regexp_replace("raw", _THOUSANDS_MARK, ""), ",", ".")
+    entity = F.when(F.col("kind") == "amount", amount).otherwise(F.upper("raw"))
+    return matches.select(ID, "kind", entity.alias("entity"))

@@ -9,172 +9,47 @@ lineage does not grow and a lost task is simply run again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from lexiloupe.columns import other_columns
-from lexiloupe.errors import InvalidSettings
-from lexiloupe.functions.factor_kernels import LOSSES, Loss, SparseRows, to_lists, to_matrix
-from lexiloupe.operators.lookup import Lookup
+from pyspark.sql import DataFrame
+
+from lexiloupe.errors import InvalidSettings, NotSettled
+from lexiloupe.functions.factor_kernels import LOSSES, Loss
+from lexiloupe.functions.sparse import SparseRows
+from lexiloupe.operators.matrix import Matrix, cells_only
+from lexiloupe.operators.seeding import Seeder
+from lexiloupe.operators.term_values import TermValues
 from lexiloupe.operators.vectorizer import Vectorizer
-from lexiloupe.session import MODEL_VALUES, limit
-from lexiloupe.sources.scratch import materialize
+from lexiloupe.session import run_concurrently
 
 logger = logging.getLogger(__name__)
 
-MAX_ITERATIONS = 200
-ANCHOR_TERMS = 256
-MAX_THEMES = 128
-
-_VALUES_SCHEMA = "term_id bigint, values array<double>"
-
-# Gives, inside a task, the term values at every cell of a batch.
-CellValues = Callable[[pa.RecordBatch, SparseRows], np.ndarray]
-
-
-def _sum_lists(column: str, length: int) -> Column:
-    return F.array(*(F.sum(F.get(column, index)) for index in range(length)))
-
-
-class MemoryThemes:
-    """Term values that are within the model limit: held in memory and broadcast to the tasks."""
-
-    def __init__(self, spark: SparkSession, values: np.ndarray):
-        values = np.where(values.any(axis=1, keepdims=True), values, 1.0)
-        self._spark = spark
-        self._values = values / values.sum(axis=1, keepdims=True)
-        self.gram = self._values @ self._values.T
-
-    @cached_property
-    def table(self) -> DataFrame:
-        """The `values` of each `term_id`, one for each theme. Every theme sums to 1."""
-        columns = {"term_id": np.arange(self._values.shape[1]), "values": to_lists(self._values)}
-        return self._spark.createDataFrame(pa.table(columns))
-
-    @cached_property
-    def _shared(self):
-        return self._spark.sparkContext.broadcast(self._values)
-
-    def attach(self, rows: DataFrame) -> tuple[DataFrame, CellValues]:
-        """The rows to give the tasks, and how a task finds the term values for them."""
-        shared = self._shared
-        return rows, lambda batch, cells: shared.value.take(cells.term_ids, axis=1)
-
-    def improve(self, sums: DataFrame, loss: Loss) -> tuple[float, MemoryThemes]:
-        """From the sums of a pass: the loss of these themes, and better themes."""
-        table, n_themes = sums.toArrow().sort_by("term_id"), len(self.gram)
-        columns = to_matrix(table["values"].combine_chunks(), n_themes)
-        value, loading_gram = _split_totals(columns[:, : n_themes + 1])
-        improved = loss.improve(self._values, columns[:, n_themes + 1 :], loading_gram)
-        return value, MemoryThemes(self._spark, improved)
-
-
-class TableThemes:
-    """Term values of any size: held in a table and joined to the cells. Used as `MemoryThemes`."""
-
-    def __init__(self, values: DataFrame, n_themes: int):
-        values = materialize(values)
-        n_terms, sums = values.agg(F.count("*"), _sum_lists("values", n_themes)).first()
-        shares = (
-            F.get("values", theme) / total if total else F.lit(1 / n_terms)
-            for theme, total in enumerate(sums)
-        )
-        self.table = values.withColumn("values", F.array(*shares))
-        products = self.table.select(F.posexplode("values"), "values").withColumn(
-            "values", F.transform("values", lambda value: value * F.col("col"))
-        )
-        gram_rows = products.groupBy("pos").agg(_sum_lists("values", n_themes)).collect()
-        self.gram = np.array([row for _, row in sorted(gram_rows)])
-
-    def attach(self, rows: DataFrame) -> tuple[DataFrame, CellValues]:
-        keys, n_themes = other_columns(rows, "term_ids", "weights"), len(self.gram)
-        cell = F.inline_outer(F.arrays_zip("term_ids", "weights")).alias("term_id", "weight")
-        lookup = Lookup.measure(self.table, "term_id")
-        cells = lookup.join(rows, "left", lambda docs: docs.select(*keys, cell))
-        known = F.when(F.col("values").isNotNull(), F.struct("term_id", "weight", "values"))
-        regrouped = cells.groupBy(*keys).agg(F.sort_array(F.collect_list(known)).alias("cells"))
-        attached = regrouped.select(
-            *keys,
-            F.col("cells.term_id").alias("term_ids"),
-            F.col("cells.weight").alias("weights"),
-            F.flatten("cells.values").alias("values"),
-        )
-        return attached, lambda batch, cells: to_matrix(batch["values"], n_themes)
-
-    def improve(self, sums: DataFrame, loss: Loss) -> tuple[float, TableThemes]:
-        sums, n_themes = materialize(sums), len(self.gram)
-        totals = sorted(sums.where(F.col("term_id") < 0).collect())
-        value, loading_gram = _split_totals(np.array([row for _, row in totals]).T)
-
-        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                values, evidence = (to_matrix(batch[name], n_themes) for name in ("values", "sums"))
-                improved = to_lists(loss.improve(values, evidence, loading_gram))
-                yield pa.record_batch({"term_id": batch["term_id"], "values": improved})
+MAX_ITERATIONS = 1000
 
-        paired = self.table.join(sums.withColumnRenamed("values", "sums"), "term_id")
-        return value, TableThemes(paired.mapInArrow(update, _VALUES_SCHEMA), n_themes)
 
+class Themes:
+    """Each term's `values`, one per theme, and the themes' products with one another."""
 
-Themes = MemoryThemes | TableThemes
+    def __init__(self, values: TermValues):
+        self.values = values
+        self.gram = values.total(lambda _, block: block @ block.T)
 
-
-def _fits_in_memory(spark: SparkSession, n_terms: int, n_themes: int) -> bool:
-    return n_terms * n_themes <= limit(spark, MODEL_VALUES)
-
-
-def themes_from_table(table: DataFrame, n_terms: int, n_themes: int) -> Themes:
-    """Stored term values, in memory if the model limit allows."""
-    if not _fits_in_memory(table.sparkSession, n_terms, n_themes):
-        return TableThemes(table, n_themes)
-    lists = table.toArrow().sort_by("term_id")["values"].combine_chunks()
-    return MemoryThemes(table.sparkSession, to_matrix(lists, n_themes))
+    @classmethod
+    def normalized(cls, values: TermValues, n_terms: int) -> Themes:
+        """Scale each theme to sum to 1. One that is all zeros becomes uniform."""
+        values = values.stored()
+        sums = values.total(lambda _, block: block.sum(axis=1, keepdims=True))
+        return cls(values.map(lambda _, block: (block + (sums == 0)) / np.where(sums, sums, n_terms)))
 
 
 def project(rows: DataFrame, themes: Themes, loss: Loss) -> DataFrame:
     """Replace each document's `term_ids` and `weights` by its `loadings` on fixed themes."""
-    kept, gram = other_columns(rows, "term_ids", "weights"), themes.gram
-    attached, cell_values = themes.attach(rows)
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = SparseRows.of(batch)
-            loadings = loss.loadings(cells, cell_values(batch, cells), gram)
-            yield batch.select(kept).append_column("loadings", to_lists(loadings))
-
-    result = rows.select(*kept, F.lit(None).cast("array<double>").alias("loadings"))
-    return attached.mapInArrow(solve, result.schema)
-
-
-def _sum_pass(rows: DataFrame, themes: Themes, loss: Loss) -> DataFrame:
-    """One pass: the evidence for each term. Negative ids carry the loss and then WᵀW."""
-    gram, n_themes = themes.gram, len(themes.gram)
-    attached, cell_values = themes.attach(rows)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = SparseRows.of(batch)
-            values = cell_values(batch, cells)
-            loadings = loss.loadings(cells, values, gram)
-            value, evidence = loss.assess(cells, values, gram, loadings)
-            term_ids, sums = cells.sum_by_term(evidence)
-            ids = np.concatenate([np.arange(-n_themes - 1, 0), term_ids])
-            columns = np.hstack([np.full((n_themes, 1), value), loadings @ loadings.T, sums])
-            yield pa.record_batch({"term_id": ids, "values": to_lists(columns)})
-
-    needed = [name for name in attached.columns if name in ("term_ids", "weights", "values")]
-    partial = attached.select(*needed).mapInArrow(partial_sums, _VALUES_SCHEMA)
-    return partial.groupBy("term_id").agg(_sum_lists("values", n_themes).alias("values"))
-
-
-def _split_totals(columns: np.ndarray) -> tuple[float, np.ndarray]:
-    return max(0.0, float(columns[0, 0])), columns[:, 1:]
+    gram = themes.gram
+    return Matrix(rows).with_results(
+        themes.values, lambda _, cells, values: loss.loadings(cells, values, gram), "loadings"
+    )
 
 
 @dataclass(frozen=True)
@@ -188,95 +63,50 @@ class Factorization:
 
 
 class Factorizer:
-    """Factorises one stored matrix, as often as asked.
-
-    Every fit starts from how the 256 commonest terms, the anchors, occur together. The iterations
-    then cover all terms.
-    """
+    """Factorises one stored matrix, as often as asked."""
 
     def __init__(self, rows: DataFrame, vectorizer: Vectorizer):
-        self._rows = rows
-        self._n_terms = vectorizer.require_terms().n_terms
-        commonest = vectorizer.vocabulary.orderBy(F.desc("df"), "term_id").select("term_id")
-        self._anchors = np.sort([row.term_id for row in commonest.take(ANCHOR_TERMS)])
-        self._anchor_gram = _column_gram(rows, self._anchors)
+        self._rows = cells_only(rows)
+        self._n_terms = vectorizer.n_terms
+        self._seeder = Seeder(rows, vectorizer)
 
     def fit(self, n_themes: int, loss_name: str) -> Factorization:
+        """One factorisation."""
+        return self.fit_all([(n_themes, loss_name)])[0]
+
+    def fit_all(self, choices: Iterable[tuple[int, str]]) -> list[Factorization]:
+        """A factorisation for each number of themes and name of a loss, side by side."""
+        with Matrix(self._rows) as matrix:
+            spark = self._rows.sparkSession
+            return run_concurrently(spark, lambda choice: self._fit(matrix, *choice), choices)
+
+    def _fit(self, matrix: Matrix, n_themes: int, loss_name: str) -> Factorization:
         """Alternate between the factors until a pass hardly lowers the loss."""
         if loss_name not in LOSSES:
             raise InvalidSettings(f"loss must be one of {list(LOSSES)}, not {loss_name!r}")
-        if not 1 <= n_themes <= MAX_THEMES:
-            raise InvalidSettings(f"there must be 1 to {MAX_THEMES} themes, not {n_themes}")
         loss, previous = LOSSES[loss_name], np.inf
-        improved = self._start(n_themes, loss)
+        values = self._seeder.start(n_themes, loss.start_smoothing)
         for iteration in range(1, MAX_ITERATIONS + 1):
-            themes = improved
-            value, improved = themes.improve(_sum_pass(self._rows, themes, loss), loss)
-            if previous - value <= loss.tolerance * value + 1e-12:
-                break
+            themes = Themes.normalized(values, self._n_terms)
+            value, values = _improve(matrix, themes, loss)
+            if previous - value <= loss.tolerance * value + 1e-9:
+                report = "%d themes: %s loss %.6f after %d iterations"
+                logger.info(report, n_themes, loss_name, value, iteration)
+                return Factorization(themes, loss, value, iteration)
             previous = value
-        else:
-            logger.warning("the factorisation had not settled after %d iterations", iteration)
-        logger.info(
-            "%d themes: %s loss %.6f after %d iterations", n_themes, loss_name, value, iteration
-        )
-        return Factorization(themes, loss, value, iteration)
-
-    def _start(self, n_themes: int, loss: Loss) -> Themes:
-        spark = self._rows.sparkSession
-        start = _spectral_start(self._anchor_gram, n_themes)
-        start += loss.start_smoothing * start.mean(axis=0)
-        # The first pass gives every other term its real values, whatever the size of this one.
-        elsewhere = 1e-3 / self._n_terms
-        if _fits_in_memory(spark, self._n_terms, n_themes):
-            values = np.full((n_themes, self._n_terms), elsewhere)
-            values[:, self._anchors] = start
-            return MemoryThemes(spark, values)
-        anchors = pa.table({"term_id": self._anchors, "values": to_lists(start)})
-        term_ids = spark.range(self._n_terms).toDF("term_id")
-        terms = term_ids.join(F.broadcast(spark.createDataFrame(anchors)), "term_id", "left")
-        filled = F.coalesce("values", F.array_repeat(F.lit(elsewhere), n_themes))
-        return TableThemes(terms.withColumn("values", filled), n_themes)
-
-
-def _column_gram(rows: DataFrame, term_ids: np.ndarray) -> np.ndarray:
-    """XᵀX for a few columns of the matrix, given in ascending order."""
-    width = len(term_ids)
-
-    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((width, width))
-        for batch in batches:
-            cells = SparseRows.of(batch)
-            slots = np.searchsorted(term_ids, cells.term_ids).clip(max=width - 1)
-            wanted = term_ids[slots] == cells.term_ids
-            documents = cells.per_cell(np.arange(len(batch)))
-            dense = np.zeros((len(batch), width))
-            dense[documents[wanted], slots[wanted]] = cells.weights[wanted]
-            gram += dense.T @ dense
-        filled = np.flatnonzero(np.tril(gram))
-        yield pa.record_batch({"slot": filled, "value": gram.flat[filled]})
+        raise NotSettled(f"the {loss_name} loss still fell after {MAX_ITERATIONS} iterations")
 
-    partial = rows.select("term_ids", "weights").mapInArrow(partial_gram, "slot long, value double")
-    summed = partial.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
-    lower = np.zeros((width, width))
-    lower.flat[summed["slot"].to_numpy()] = summed["value"].to_numpy()
-    return lower + np.tril(lower, -1).T
 
+def _improve(matrix: Matrix, themes: Themes, loss: Loss) -> tuple[float, TermValues]:
+    """One pass: the loss of `themes`, and better term values up to each theme's scale."""
+    gram = themes.gram
 
-def _spectral_start(gram: np.ndarray, n_themes: int) -> np.ndarray:
-    """The leading eigenvectors, rotated to be nearly non-negative (Huang and others, 2014).
+    def assess(_, cells: SparseRows, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        loadings = loss.loadings(cells, values, gram)
+        value, evidence = loss.assess(cells, values, gram, loadings)
+        return np.column_stack([np.full(len(gram), value), loadings @ loadings.T]), evidence
 
-    From this start a few passes reach a better optimum than dozens do from a random one.
-    """
-    eigenvalues, eigenvectors = np.linalg.eigh(gram)
-    leading = (eigenvectors * np.sqrt(eigenvalues.clip(min=0)))[:, ::-1][:, :n_themes]
-    basis = np.zeros((len(gram), n_themes))
-    basis[:, : leading.shape[1]] = leading * np.where((leading**3).sum(axis=0) < 0, -1, 1)
-    rotated = basis
-    for _ in range(200):
-        left, _, right = np.linalg.svd(basis.T @ rotated.clip(min=0))
-        rotated = basis @ left @ right
-    # A little fixed noise keeps themes distinct where the matrix has fewer directions than themes.
-    start = rotated.clip(min=0).T
-    start += 1e-3 * start.mean() * np.random.default_rng(0).random(start.shape)
-    return start / start.sum(axis=1, keepdims=True)
+    totals, evidence = matrix.sum_by_term(themes.values, assess, len(gram))
+    paired = themes.values.beside(evidence)
+    improved = paired.map(lambda _, both: loss.improve(*np.split(both, 2), totals[:, 1:]))
+    return max(0.0, float(totals[0, 0])), improved

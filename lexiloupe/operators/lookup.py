@@ -82,18 +82,18 @@ class Lookup:
     ) -> DataFrame:
         """The `inner` or `left` join of `expand(source)` with the table, partitioned `by` a column.
 
-        The source is partitioned before it is expanded, while it is compact. A table within the
-        broadcast limit is broadcast, so expanded rows are never shuffled. A larger table takes one
-        shuffle join, in which the rows of each hot key are dealt over several tasks.
+        A table within the broadcast limit is broadcast, and the source is partitioned while it is
+        compact, so expanded rows are never shuffled. A larger table takes one shuffle join, in which
+        the rows of each hot key are dealt over several tasks.
         """
 
         def placed(frame: DataFrame) -> DataFrame:
             return spread(frame, by) if by else frame
 
-        rows = expand(placed(source))
         if self.n_bytes <= limit(self.table.sparkSession, BROADCAST_BYTES):
-            return rows.join(F.broadcast(self.table), self.keys, how)
+            return expand(placed(source)).join(F.broadcast(self.table), self.keys, how)
 
+        rows = expand(source)
         hot = F.broadcast(self._hot_keys(expand(source.sample(_PROBE_FRACTION, seed=0))))
         n_salts = F.coalesce("_n_salts", F.lit(1))
 

@@ -33,14 +33,30 @@ def label_metrics(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     counts = predictions.groupBy(*by).agg(F.inline(F.array(*map(confusion, SENTIMENTS))))
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
-    return counts.withColumns(
-        {
-            "precision": ratio(tp, tp + fp),
-            "recall": ratio(tp, tp + fn),
-            "f1": ratio(2 * tp, 2 * tp + fp + fn),
-            "accuracy": ratio(tp + tn, tp + fp + fn + tn),
-        }
+    return counts.withColumns({**_rates(), "accuracy": ratio(tp + tn, tp + fp + fn + tn)})
+
+
+def class_metrics(predictions: DataFrame) -> DataFrame:
+    """Like `label_metrics` for each `label` that occurs or is predicted, with overall accuracy."""
+    is_right = F.col("label") == F.col("predicted")
+    accuracy = predictions.agg(ratio(F.count_if(is_right), F.count("*"))).first()[0]
+    sides = predictions.select(F.posexplode(F.array("label", "predicted")), is_right.alias("right"))
+    right, is_guess = F.col("right"), F.col("pos") == 1
+    counts = sides.groupBy(F.col("col").alias("label")).agg(
+        F.count_if(right & is_guess).alias("tp"),
+        F.count_if(~right & is_guess).alias("fp"),
+        F.count_if(~right & ~is_guess).alias("fn"),
     )
+    return counts.withColumns({**_rates(), "accuracy": F.lit(accuracy)})
+
+
+def _rates() -> dict[str, Column]:
+    tp, fp, fn = map(F.col, ("tp", "fp", "fn"))
+    return {
+        "precision": ratio(tp, tp + fp),
+        "recall": ratio(tp, tp + fn),
+        "f1": ratio(2 * tp, 2 * tp + fp + fn),
+    }
 
 
 def alert_metrics(predictions: DataFrame, percents: Sequence[int]) -> DataFrame:

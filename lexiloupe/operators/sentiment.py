@@ -7,7 +7,6 @@ held-out texts leaks into it.
 from __future__ import annotations
 
 import itertools
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -17,44 +16,33 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiloupe.columns import ID, LABEL, NEGATIVE, POSITIVE, SENTIMENTS, TEXT
+from lexiloupe.columns import CLEANED, ID, LABEL, NEGATIVE, POSITIVE, SENTIMENTS, TEXT
 from lexiloupe.operators.classifiers import (
+    DEFAULT_CANDIDATES,
+    NAIVE_BAYES,
     PENALTIES,
+    Candidate,
     Classifier,
-    fit_linear_svm,
-    fit_logistic,
-    fit_naive_bayes,
+    fit_linear,
     fit_nested_naive_bayes,
     require_both_labels,
+    require_kind,
     score,
 )
+from lexiloupe.operators.cleaning import Cleaner, clean_together
 from lexiloupe.operators.corpus import FOLDS, labelled_split
-from lexiloupe.operators.design import DesignMatrix
+from lexiloupe.operators.descent import Examples
 from lexiloupe.operators.layout import top_ranked
 from lexiloupe.operators.metrics import Quality, model_quality
 from lexiloupe.operators.vectorizer import FittedCorpus, Vectorizer, clean_once
 from lexiloupe.session import run_concurrently, small_frame
 from lexiloupe.settings import NGRAM_LIMITS, RECOMMENDED, STANDARD_GRID, Settings
-from lexiloupe.sources.scratch import scratch_scope
+from lexiloupe.sources.scratch import materialize, scratch_scope
 from lexiloupe.sources.store import Record, Store
 from lexiloupe.sources.word_lists import WordLists
 
-logger = logging.getLogger(__name__)
-
 SENTIMENT_MODEL = "sentiment_model"
 STRENGTHS = (0.01, 0.001, 0.0001)
-
-# Fits that only rank candidates may stop once their predicted labels have settled.
-_RANKING_TOLERANCE = 1e-3
-
-
-class Candidate(NamedTuple):
-    """One way to regularise logistic regression."""
-
-    penalty: str = "l2"
-    strength: float = 0.0001
-
-
 CANDIDATES = tuple(itertools.starmap(Candidate, itertools.product(PENALTIES, STRENGTHS)))
 
 
@@ -69,6 +57,12 @@ class SentimentModel:
         """Replace `text` by `margin`, the `probability` of a positive review and `predicted`."""
         return self.predict_cleaned(self.vectorizer.cleaner.clean(docs))
 
+    def predict_sentence(self, sentence: str) -> dict:
+        """The `margin`, `probability` and `predicted` label of one typed text."""
+        spark = self.vectorizer.vocabulary.sparkSession
+        docs = small_frame(spark, [(0, sentence)], f"{ID} bigint, {TEXT} string")
+        return self.predict(docs).drop(ID).first().asDict()
+
     def predict_cleaned(self, cleaned: DataFrame) -> DataFrame:
         """Like `predict`, for documents that have been cleaned the model's way."""
         return score(self.vectorizer, {"only": self.classifier}, cleaned).drop("model")
@@ -89,11 +83,13 @@ class SentimentModel:
             small_frame(terms.sparkSession, intercept, "term string, coefficient double")
         )
 
-    def save(self, location: str, reports: dict | None = None, **facts) -> Record:
+    def save(
+        self, location: str, reports: dict | None = None, name: str = SENTIMENT_MODEL, **facts
+    ) -> Record:
         """Commit the model, together with any tables that report on it."""
         tables = {"coefficients": self.classifier.coefficients, **self.vectorizer.tables()}
         return Store(self.vectorizer.vocabulary.sparkSession, location).commit(
-            SENTIMENT_MODEL,
+            name,
             {**tables, **(reports or {})},
             params=self.classifier.params,
             intercept=self.classifier.intercept,
@@ -102,9 +98,9 @@ class SentimentModel:
         )
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str) -> SentimentModel:
+    def load(cls, spark: SparkSession, location: str, name: str = SENTIMENT_MODEL) -> SentimentModel:
         """The model saved at `location`."""
-        record = Store(spark, location).get(SENTIMENT_MODEL)
+        record = Store(spark, location).get(name)
         facts = record.facts
         classifier = Classifier(record.read("coefficients"), facts["intercept"], facts["params"])
         return cls(Vectorizer.from_record(record), classifier)
@@ -113,16 +109,21 @@ class SentimentModel:
 class Experiment:
     """Cleaned labelled documents, dealt into a test set and three training folds."""
 
-    def __init__(self, cleaned: DataFrame, lists: WordLists, settings: Settings = RECOMMENDED):
+    def __init__(self, cleaned: DataFrame, cleaner: Cleaner, settings: Settings):
         self._cleaned = cleaned
-        self._cleaner = lists.cleaner(settings)
+        self._cleaner = cleaner
         self._settings = settings
 
     @classmethod
     def of(cls, docs: DataFrame, lists: WordLists, settings: Settings = RECOMMENDED) -> Experiment:
         """Split and clean raw documents, leaving out those not labelled positive or negative."""
+        return cls.cleaning_with(docs, lists.cleaner(settings), settings)
+
+    @classmethod
+    def cleaning_with(cls, docs: DataFrame, cleaner: Cleaner, settings: Settings) -> Experiment:
+        """Like `of`, with the cleaning of a saved model."""
         split = labelled_split(docs.select(ID, LABEL, TEXT))
-        return cls(clean_once(split, lists.cleaner(settings)), lists, settings)
+        return cls(clean_once(split, cleaner), cleaner, settings)
 
     def _documents(self, condition: Column) -> DataFrame:
         return self._cleaned.where(condition).drop("split", "fold")
@@ -143,36 +144,31 @@ class Experiment:
         """The training documents and their vocabulary. They must hold both labels."""
         return self._fit(F.col("split") == "train")
 
-    @cached_property
-    def design(self) -> DesignMatrix:
-        """The training documents as MLlib vectors."""
-        return DesignMatrix.of(self.training)
+    def fit(self, kind: str) -> SentimentModel:
+        """A `logistic`, `linear_svm` or `naive_bayes` model with its default options."""
+        require_kind(kind)
+        return self.naive_bayes() if kind == NAIVE_BAYES else self.linear(DEFAULT_CANDIDATES[kind])
 
-    def logistic(self, candidate: Candidate = Candidate()) -> SentimentModel:
-        """Regularised logistic regression on all training documents."""
-        return self.logistic_path([candidate])[0]
+    def linear(self, candidate: Candidate = Candidate()) -> SentimentModel:
+        """Regularised logistic regression, or a linear SVM, on all training documents."""
+        return self.linear_path([candidate])[0]
 
-    def logistic_path(self, candidates: Sequence[Candidate]) -> list[SentimentModel]:
-        """One logistic model for each candidate, all on the same vectors."""
-        fitted = _fit_candidates(self.design, candidates)
+    def linear_path(self, candidates: Sequence[Candidate]) -> list[SentimentModel]:
+        """One model for each candidate, all from the same passes."""
+        fitted = fit_linear(Examples.of(self.training), candidates)
         return [SentimentModel(self.training.vectorizer, classifier) for classifier in fitted]
 
-    def linear_svm(self) -> SentimentModel:
-        """A linear support vector classifier on all training documents."""
-        return SentimentModel(self.training.vectorizer, fit_linear_svm(self.design))
-
     def naive_bayes(self) -> SentimentModel:
         """Multinomial naive Bayes on all training documents."""
-        return SentimentModel(self.training.vectorizer, fit_naive_bayes(self.training))
+        classifier = fit_nested_naive_bayes(self.training)[self._settings.ngram]
+        return SentimentModel(self.training.vectorizer, classifier)
 
     def cross_validate(self, candidates: Sequence[Candidate]) -> dict[Candidate, Quality]:
         """Each candidate's mean quality on each training fold when fitted on the other two."""
 
         def validate(fold: int) -> list[Quality]:
             corpus = self._fit(F.col("fold") != fold)
-            fitted = _fit_candidates(
-                DesignMatrix.of(corpus), candidates, tolerance=_RANKING_TOLERANCE
-            )
+            fitted = fit_linear(Examples.of(corpus), candidates)
             named = {str(index): classifier for index, classifier in enumerate(fitted)}
             held_out = self._documents(F.col("fold") == fold)
             quality = model_quality(score(corpus.vectorizer, named, held_out))
@@ -186,27 +182,19 @@ class Experiment:
 
     def compare_classifiers(self) -> dict[str, Quality]:
         """The test quality of the three kinds of classifier, and of the commoner training label."""
-        training, design = self.training, self.design
-        fits = {
-            "logistic_l2": lambda: fit_logistic(design),
-            "linear_svm": lambda: fit_linear_svm(design),
-            "naive_bayes_sentiment": lambda: fit_naive_bayes(training),
-        }
-        fitted = run_concurrently(self._cleaned.sparkSession, lambda fit: fit(), fits.values())
-        nothing = design.columns.select("term_id", F.lit(0.0).alias("coefficient")).limit(0)
+        training, bayes = self.training, self.naive_bayes().classifier
+        logistic, svm = fit_linear(Examples.of(training), [*DEFAULT_CANDIDATES.values()])
         lead = training.label_sizes[POSITIVE] - training.label_sizes[NEGATIVE]
-        named = {**dict(zip(fits, fitted)), "majority": Classifier(nothing, float(lead), {})}
+        named = {
+            "logistic_l2": logistic,
+            "linear_svm": svm,
+            "naive_bayes_sentiment": bayes,
+            "majority": Classifier(bayes.coefficients.limit(0), float(lead), {}),
+        }
         quality = model_quality(score(training.vectorizer, named, self.test))
         return {name: quality[name] for name in named}
 
 
-def _fit_candidates(
-    design: DesignMatrix, candidates: Sequence[Candidate], **options
-) -> list[Classifier]:
-    spark = design.vectors.sparkSession
-    return run_concurrently(spark, lambda each: fit_logistic(design, *each, **options), candidates)
-
-
 def best_candidate(qualities: dict[Candidate, Quality]) -> Candidate:
     """The highest F1; of equals the stronger penalty, then the first by name."""
     return min(
@@ -240,12 +228,20 @@ class ConfigurationScore(NamedTuple):
 def rank_configurations(docs: DataFrame, lists: WordLists) -> list[ConfigurationScore]:
     """The 24 standard configurations by the test F1 of naive Bayes, best first.
 
-    The three n-gram limits of a cleaning variant are fitted and scored in the same passes.
+    One scan cleans the documents in all eight ways. The three n-gram limits of a cleaning variant
+    are fitted and scored in the same passes.
     """
+    variants = [settings for settings in STANDARD_GRID if settings.ngram == max(NGRAM_LIMITS)]
+    split = labelled_split(docs.select(ID, LABEL, TEXT))
+    texts, columns = clean_together(split, map(lists.cleaner, variants))
+    texts = materialize(texts)
 
     def evaluate(longest: Settings) -> list[ConfigurationScore]:
         with scratch_scope(docs.sparkSession):
-            experiment = Experiment.of(docs, lists, longest)
+            cleaner = lists.cleaner(longest)
+            text = F.col(columns[cleaner][CLEANED]).alias(CLEANED)
+            cleaned = texts.select(ID, LABEL, "split", "fold", text)
+            experiment = Experiment(cleaned, cleaner, longest)
             vectorizer = experiment.training.vectorizer
             named = {str(n): fit for n, fit in fit_nested_naive_bayes(experiment.training).items()}
             quality = model_quality(score(vectorizer, named, experiment.test))
@@ -254,6 +250,5 @@ def rank_configurations(docs: DataFrame, lists: WordLists) -> list[Configuration
                 for n, n_features in vectorizer.nested_sizes().items()
             ]
 
-    variants = [settings for settings in STANDARD_GRID if settings.ngram == max(NGRAM_LIMITS)]
     scores = itertools.chain(*run_concurrently(docs.sparkSession, evaluate, variants))
     return sorted(scores, key=lambda each: -round(each.quality.macro_f1, 9))

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiloupe.functions.factor_kernels import LOSSES
-from lexiloupe.operators.factorization import Factorization, Factorizer, project, themes_from_table
+from lexiloupe.operators.factorization import Factorization, Factorizer, Themes, project
 from lexiloupe.operators.layout import top_ranked
+from lexiloupe.operators.term_values import values_from_table
 from lexiloupe.operators.vectorizer import Vectorizer
 from lexiloupe.session import run_concurrently, small_frame
 from lexiloupe.sources.store import Record, Store
@@ -59,7 +60,7 @@ class ThemeModel:
     @classmethod
     def describing(cls, vectorizer: Vectorizer, factorization: Factorization) -> ThemeModel:
         """Wrap a factorisation, looking up its heaviest terms."""
-        heaviest = heaviest_values(factorization.themes.table, vectorizer.vocabulary, "theme")
+        heaviest = heaviest_values(factorization.themes.values.table, vectorizer.vocabulary, "theme")
         rows = sorted(heaviest.collect())
         by_theme = itertools.groupby(rows, key=lambda row: row.theme)
         top_terms = [[TopTerm(*row[2:]) for row in group] for _, group in by_theme]
@@ -91,9 +92,10 @@ class ThemeModel:
     def save(self, location: str, reports: dict | None = None, **facts) -> Record:
         """Commit the model, together with any tables that report on it."""
         fitted = self.factorization
+        tables = {"term_values": fitted.themes.values.table, **self.vectorizer.tables()}
         return Store(self.vectorizer.vocabulary.sparkSession, location).commit(
             THEME_MODEL,
-            {"term_values": fitted.themes.table, **self.vectorizer.tables(), **(reports or {})},
+            {**tables, **(reports or {})},
             loss=fitted.loss.name,
             n_themes=len(self.top_terms),
             final_loss=fitted.final_loss,
@@ -109,9 +111,8 @@ class ThemeModel:
         """The model saved at `location`."""
         record = Store(spark, location).get(THEME_MODEL)
         facts = record.facts
-        themes = themes_from_table(
-            record.read("term_values"), facts["n_features"], facts["n_themes"]
-        )
+        shape = facts["n_features"], facts["n_themes"]
+        themes = Themes(values_from_table(record.read("term_values"), *shape))
         fitted = Factorization(
             themes, LOSSES[facts["loss"]], facts["final_loss"], facts["iterations"]
         )
@@ -193,11 +194,9 @@ def rank_theme_models(
 
     Of equally coherent models the one with fewer themes comes first, then the earlier loss.
     """
-    factorizer = Factorizer(rows, vectorizer)
+    fitted = Factorizer(rows, vectorizer).fit_all(itertools.product(sorted(theme_counts), losses))
     models = run_concurrently(
-        rows.sparkSession,
-        lambda choice: ThemeModel.describing(vectorizer, factorizer.fit(*choice)),
-        itertools.product(sorted(theme_counts), losses),
+        rows.sparkSession, lambda each: ThemeModel.describing(vectorizer, each), fitted
     )
     term_lists = [[top.term_id for top in terms] for model in models for terms in model.top_terms]
     scores = iter(coherences(rows, term_lists))

@@ -19,6 +19,7 @@ from lexiloupe.functions.weights import raw_tfidf, smooth_idf, vector_length
 from lexiloupe.operators.cleaning import Cleaner
 from lexiloupe.operators.layout import number_rows
 from lexiloupe.operators.lookup import Lookup
+from lexiloupe.operators.tagger import Tagger
 from lexiloupe.operators.terms import count_terms, document_frequencies, is_kept, with_terms
 from lexiloupe.settings import RECOMMENDED, Settings
 from lexiloupe.sources.scratch import materialize
@@ -143,6 +144,8 @@ class Vectorizer:
         tables = {"vocabulary": self.vocabulary}
         if self.cleaner.lexicon is not None:
             tables["lexicon"] = self.cleaner.lexicon.table
+        if tagger := self.cleaner.tagger:
+            tables |= {"readings": tagger.readings, "pos_pairs": tagger.pairs}
         return tables
 
     def facts(self) -> dict:
@@ -162,6 +165,7 @@ class Vectorizer:
             settings.lowercase,
             tuple(record.facts["stop_words"]) if settings.stopwords else None,
             Lookup.measure(record.read("lexicon"), "form") if settings.lemmatization else None,
+            Tagger.of(*map(record.read, ("readings", "pos_pairs"))) if settings.needs_tagger else None,
         )
         terms = Lookup.measure(record.read("vocabulary"), "term")
         return cls(settings, cleaner, terms, record.facts["n_docs"])

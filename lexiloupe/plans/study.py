@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexiloupe.columns import CLEANED, ID, LABEL
 from lexiloupe.errors import InvalidSettings
+from lexiloupe.operators.classifiers import Candidate
 from lexiloupe.operators.corpus import fingerprint, signature, with_split
-from lexiloupe.operators.sentiment import SENTIMENT_MODEL, Candidate, Experiment, SentimentModel
+from lexiloupe.operators.sentiment import SENTIMENT_MODEL, Experiment, SentimentModel
 from lexiloupe.operators.themes import THEME_MODEL, ThemeModel, with_main_themes
 from lexiloupe.plans.feature_sets import FeatureSet
 from lexiloupe.plans.loading import CLEAN_CORPUS, export_stages, load_csv_folder
@@ -88,7 +89,7 @@ class Study:
 
     def _train_sentiment(self, **facts) -> None:
         split = with_split(self._features().documents()).select(ID, LABEL, "split", "fold", CLEANED)
-        experiment = Experiment(split, self.lists, self.settings)
+        experiment = Experiment(split, self.lists.cleaner(self.settings), self.settings)
         publish_model(self._store, experiment, self.candidates, **facts)
 
     def _find_themes(self, **facts) -> None:

@@ -5,18 +5,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiloupe.columns import ID, LABEL
+from lexiloupe.columns import ID, LABEL, ColumnNames
+from lexiloupe.operators.classifiers import Candidate
 from lexiloupe.operators.corpus import labelled_split
 from lexiloupe.operators.metrics import alert_metrics, label_metrics
 from lexiloupe.operators.sentiment import (
     STRENGTHS,
-    Candidate,
     Experiment,
     negative_shares,
     rank_configurations,
 )
-from lexiloupe.plans.sentiment import predict_reviews, train_model
-from lexiloupe.session import small_frame
+from lexiloupe.plans.labelling import train_label_model
+from lexiloupe.plans.sentiment import predict_reviews, train_model, train_on_feature_set
+from lexiloupe.plans.sweep import publish_feature_set
+from lexiloupe.session import run_concurrently, small_frame
+from lexiloupe.settings import Settings
 from lexiloupe.sources.dataset import Dataset
 from lexiloupe.sources.scratch import scratch_location, scratch_scope
 
@@ -30,7 +33,7 @@ def save_logistic_model(data: Dataset) -> str:
     """Fit L2-regularised logistic regression on the reviews, and say where it was saved."""
     location = scratch_location(data.spark)
     with scratch_scope(data.spark):
-        experiment_on(data).logistic().save(location)
+        experiment_on(data).linear().save(location)
     return location
 
 
@@ -43,18 +46,18 @@ def train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 def logistic_l2(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The held-out reviews as scored by L2-regularised logistic regression."""
     experiment = experiment_on(Dataset(spark, sf_dir))
-    return experiment.logistic().predict_cleaned(experiment.test).drop("margin")
+    return experiment.linear().predict_cleaned(experiment.test).drop("margin")
 
 
 def logistic_l1(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every term's coefficient under an L1 penalty, which leaves only the decisive ones."""
-    return experiment_on(Dataset(spark, sf_dir)).logistic(Candidate("l1", 0.0001)).coefficients()
+    return experiment_on(Dataset(spark, sf_dir)).linear(Candidate("l1", 0.0001)).coefficients()
 
 
 def logistic_elastic_net(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every term's coefficient under three ever weaker elastic-net penalties."""
     candidates = [Candidate("elastic_net", strength) for strength in STRENGTHS]
-    models = experiment_on(Dataset(spark, sf_dir)).logistic_path(candidates)
+    models = experiment_on(Dataset(spark, sf_dir)).linear_path(candidates)
     steps = (
         model.coefficients().select(
             F.lit(step).alias("step"), F.lit(strength).alias("strength"), "*"
@@ -73,7 +76,7 @@ def naive_bayes_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
 def linear_svm(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The held-out reviews as scored by a linear support vector classifier."""
     experiment = experiment_on(Dataset(spark, sf_dir))
-    return experiment.linear_svm().predict_cleaned(experiment.test).drop("probability")
+    return experiment.fit("linear_svm").predict_cleaned(experiment.test).drop("probability")
 
 
 def classification_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,6 +127,31 @@ def train_sentiment_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return train_model(spark, data.reviews, scratch_location(spark), data.lists).read("predictions")
 
 
+def train_from_feature_set(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The held-out reviews as scored by three classifiers trained on one published feature set."""
+    data, features, settings = Dataset(spark, sf_dir), scratch_location(spark), Settings(ngram=2)
+    publish_feature_set(spark, data.reviews, features, data.lists, settings)
+    kinds = {
+        "logistic_l2": "logistic",
+        "naive_bayes_sentiment": "naive_bayes",
+        "linear_svm": "linear_svm",
+    }
+
+    def tested(model: str) -> DataFrame:
+        location = scratch_location(spark)
+        saved = train_on_feature_set(spark, features, settings.name, kinds[model], location)
+        return saved.read("predictions").select(F.lit(model).alias("model"), "*")
+
+    return reduce(DataFrame.union, run_concurrently(spark, tested, kinds))
+
+
+def train_any_label(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The reason for each delivery review, as predicted from those that staff have filed."""
+    data, names = Dataset(spark, sf_dir), ColumnNames(label="motif")
+    reviews, location = data.location("delivery_reviews"), scratch_location(spark)
+    return train_label_model(spark, reviews, location, data.lists, names).read("predictions")
+
+
 def predict_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The new reviews as scored by a saved model, read back from the CSV of predictions."""
     data = Dataset(spark, sf_dir)

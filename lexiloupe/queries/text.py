@@ -7,8 +7,7 @@ from lexiloupe.columns import ID, LABEL, TEXT
 from lexiloupe.functions.text import content_pieces, lowercase, pieces
 from lexiloupe.operators.cleaning import lemmatize, missing_forms, preview_stages
 from lexiloupe.operators.corpus import count_labels, count_reviews, with_ordinal
-from lexiloupe.operators.entities import find_entities
-from lexiloupe.operators.homographs import lemmatize_in_context
+from lexiloupe.operators.entities import NAME_COLUMNS, find_entities, starter_names
 from lexiloupe.operators.layout import widen
 from lexiloupe.operators.sketches import estimate_length_quantiles
 from lexiloupe.operators.statistics import list_tokens, mean_lengths
@@ -68,10 +67,10 @@ def lemmatize_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def contextual_lemmatization(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every text lemmatised, with noun-or-verb spellings decided by the words around them."""
+    """Every general and delivery review, with each word's lemma decided by those around it."""
     data = Dataset(spark, sf_dir)
-    lemmatized = lemmatize_in_context(data.documents(), data.lists.lexicon)
-    return lemmatized.select(ID, TEXT, "n_tokens", "n_found", "n_in_context")
+    lemmatized = data.lists.tagger.lemmatize(data.all_documents(), TEXT, data.lists.lexicon)
+    return lemmatized.select(f"{ID}.*", TEXT, "n_tokens", "n_found", "n_in_context")
 
 
 def tokenize_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -105,7 +104,10 @@ def lexicon_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def named_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product models, carriers, places, occasions, order numbers and amounts in each review."""
-    return find_entities(Dataset(spark, sf_dir).documents())
+    data = Dataset(spark, sf_dir)
+    names = data.table("entity_names").select(*NAME_COLUMNS).union(starter_names(spark))
+    found = find_entities(data.all_documents(), names)
+    return found.select(f"{ID}.*", "kind", "entity", "n_mentions")
 
 
 def export_clean_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,7 +8,14 @@ from lexiloupe.operators import theme_reports
 from lexiloupe.operators.themes import ThemeModel, heaviest_values
 from lexiloupe.operators.vectorizer import fit_corpus
 from lexiloupe.plans.analysis import analyze_new_reviews
-from lexiloupe.plans.themes import StoredThemes, find_clusters, find_themes, select_themes
+from lexiloupe.plans.sweep import publish_feature_set
+from lexiloupe.plans.themes import (
+    StoredThemes,
+    annotate_feature_set,
+    find_clusters,
+    find_themes,
+    select_themes,
+)
 from lexiloupe.queries.sentiment import save_logistic_model
 from lexiloupe.session import run_concurrently
 from lexiloupe.sources.dataset import Dataset
@@ -112,6 +119,13 @@ def cluster_top_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     return heaviest.drop("term_id")
 
 
+def themes_from_feature_set(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The unlabelled new reviews with one of seven themes and six clusters, from stored weights."""
+    data, output = Dataset(spark, sf_dir), scratch_location(spark)
+    features = publish_feature_set(spark, data.new_reviews, output, data.lists, labelled=False)
+    return annotate_feature_set(spark, output, features.record.name, output, 7).read("reviews")
+
+
 def analyze_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each new review's sentiment and main themes, from the two saved models."""
     data, output = Dataset(spark, sf_dir), scratch_location(spark)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import contextvars
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,7 +22,7 @@ CONCURRENT_JOBS = "spark.lexiloupe.concurrentJobs"
 
 _DEFAULT_LIMITS = {
     BROADCAST_BYTES: 128 << 20,
-    MODEL_VALUES: 1 << 22,
+    MODEL_VALUES: 1 << 24,
     WHOLE_FILE_BYTES: 32 << 20,
     CONCURRENT_JOBS: 4,
 }
@@ -37,6 +39,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
         # A sweep repeats the same few hundred generated stages, which should stay compiled.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # By default a stream looks up each arriving file in a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
         **(conf or {}),
     }
     builder = SparkSession.builder.appName("lexiloupe").config(map=options)
@@ -74,3 +78,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def constant(value: list | dict, kind: str) -> Column:
+    """A nested literal of the type `kind`, which reaches the JVM in one call whatever its size."""
+    return F.from_json(F.lit(json.dumps(value)), kind)

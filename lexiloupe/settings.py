@@ -10,6 +10,7 @@ from lexiloupe.errors import InvalidSettings
 
 SWITCHES = ("lowercase", "stopwords", "lemmatization")
 NGRAM_LIMITS = (1, 2, 3)
+LEMMA_KINDS = ("lexicon", "context")
 
 # The stages that a configuration can store on its way to a feature set, in order.
 STEPS = (
@@ -28,7 +29,8 @@ class Settings:
 
     The defaults are the recommended configuration. Terms are runs of `min_ngram` to `ngram`
     words. `min_df` and `max_df` bound, inclusively, how many documents hold a kept term: an int
-    is a number of documents and a float is a share of them. `lang` picks the stop list.
+    is a number of documents and a float is a share of them. `lang` picks the stop list. `lemmas`
+    says whether each form has one lemma from a `lexicon`, or that of its reading in `context`.
     """
 
     lowercase: bool = True
@@ -40,6 +42,7 @@ class Settings:
     lang: str = "french"
     norm: str = "l2"
     min_ngram: int = 1
+    lemmas: str = "lexicon"
 
     @classmethod
     def named(cls, name: str, **options) -> Settings:
@@ -56,6 +59,11 @@ class Settings:
         switches = f"L{self.lowercase:d}_S{self.stopwords:d}_LEM{self.lemmatization:d}"
         return f"config_{switches}_NG{self.ngram}"
 
+    @property
+    def needs_tagger(self) -> bool:
+        """Whether lemmas are chosen by context."""
+        return self.lemmatization and self.lemmas == "context"
+
     def validate(self) -> None:
         """Raise `InvalidSettings` unless a feature set can be built from these options."""
         if self.ngram not in NGRAM_LIMITS:
@@ -64,6 +72,8 @@ class Settings:
             raise InvalidSettings(f"min_ngram must be from 1 to ngram, not {self.min_ngram}")
         if self.norm not in ("l1", "l2"):
             raise InvalidSettings(f"norm must be l1 or l2, not {self.norm!r}")
+        if self.lemmas not in LEMMA_KINDS:
+            raise InvalidSettings(f"lemmas must be one of {LEMMA_KINDS}, not {self.lemmas!r}")
 
     def frequency_bounds(self, n_docs):
         """The least and most documents that hold a kept term, for a number or column `n_docs`."""

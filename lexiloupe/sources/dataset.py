@@ -1,7 +1,9 @@
 """A folder of the standard tables, each stored as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lexiloupe.columns import ID
 from lexiloupe.operators.vectorizer import FittedCorpus, fit_corpus
 from lexiloupe.settings import Settings
 from lexiloupe.sources.inputs import read_documents
@@ -16,7 +18,8 @@ class Dataset:
         self._folder = folder
         self.reviews = self.location("reviews")
         self.new_reviews = self.location("new_reviews")
-        self.lists = WordLists(spark, self.location("stop_words"), self.location("lemma_lexicon"))
+        word_tables = ("stop_words", "lemma_lexicon", "word_readings", "pos_pairs")
+        self.lists = WordLists(spark, *map(self.location, word_tables))
 
     def location(self, name: str) -> str:
         """Where a table lies."""
@@ -30,6 +33,16 @@ class Dataset:
         """The reviews that have text, as their id, `columns` and `text`."""
         return read_documents(self.spark, self.reviews, *columns)
 
+    def all_documents(self) -> DataFrame:
+        """The documents of both tables of reviews, each id a struct of `source` and `review_id`."""
+        general, deliveries = (
+            read_documents(self.spark, self.location(name)).withColumn(
+                ID, F.struct(F.lit(name).alias("source"), ID)
+            )
+            for name in ("reviews", "delivery_reviews")
+        )
+        return general.union(deliveries)
+
     def new_documents(self) -> DataFrame:
         """The current revision of each review in the feed, unless it has no text."""
         return read_documents(self.spark, self.new_reviews)

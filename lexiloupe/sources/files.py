@@ -37,10 +37,9 @@ class Folder:
         found = self._fs.globStatus(self._resolve(pattern)) or []
         return [each.getPath().toString().removeprefix(f"{self.location}/") for each in found]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name of the file that sorts last among those matching a glob pattern."""
-        matches = self._fs.globStatus(self._resolve(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
+        return self._fs.exists(self._resolve(path))
 
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""

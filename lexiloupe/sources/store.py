@@ -45,18 +45,26 @@ _READ_OPTIONS = {
 }
 
 
+def _record_path(name: str, version: int) -> str:
+    return f"{name}/_commits/{version:08d}.json"
+
+
 def _new_path(name: str, table: str) -> str:
     return f"{name}/{table}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass(frozen=True)
 class Part:
-    """One written folder of a table. Its path is relative, so a store can be moved."""
+    """One written folder of a table. Its path is relative, so a store can be moved.
+
+    Tables that share a folder each name, in `columns`, the stored column behind each of theirs.
+    """
 
     path: str
     format: str
     schema: str
     n_bytes: int
+    columns: Mapping[str, str] | None = None
 
 
 @dataclass(frozen=True)
@@ -94,6 +102,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._seen_versions: dict[str, int] = {}
 
     def write(self, name: str, table: str, frame: DataFrame, format: str = "parquet") -> list[Part]:
         """Write a table for the output `name`. It stays invisible until a commit lists it."""
@@ -118,7 +127,8 @@ class Store:
         """Read written parts with the schema they were written with."""
         first = parts[0]
         reader = self.spark.read.format(first.format).options(**_READ_OPTIONS[first.format])
-        return reader.schema(first.schema).load([self.folder.locate(part.path) for part in parts])
+        rows = reader.schema(first.schema).load([self.folder.locate(part.path) for part in parts])
+        return rows.select(*first.columns.values()).toDF(*first.columns) if first.columns else rows
 
     def commit(
         self, name: str, tables: Mapping[str, DataFrame | Sequence[Part]], **facts
@@ -132,15 +142,15 @@ class Store:
             return [asdict(part) for part in parts]
 
         parts = dict(zip(tables, run_concurrently(self.spark, written, tables)))
-        previous = self.latest(name)
         body = {
-            "version": previous.version + 1 if previous else 1,
+            "version": self._newest_version(name) + 1,
             "created_at": datetime.now(UTC).isoformat(),
             "tables": parts,
             "facts": facts,
         }
         text = json.dumps(body, ensure_ascii=False, indent=1)
-        self.folder.create_text(f"{name}/_commits/{body['version']:08d}.json", text)
+        self.folder.create_text(_record_path(name, body["version"]), text)
+        self._seen_versions[name] = body["version"]
         return self._parse(name, text)
 
     def export(
@@ -151,10 +161,21 @@ class Store:
 
     def latest(self, name: str) -> Record | None:
         """The newest record of `name`, whatever has become of its tables."""
-        newest = self.folder.last_match(f"{name}/_commits/*.json")
-        if newest is None:
+        version = self._newest_version(name)
+        if not version:
             return None
-        return self._parse(name, self.folder.read_text(f"{name}/_commits/{newest}"))
+        return self._parse(name, self.folder.read_text(_record_path(name, version)))
+
+    def _newest_version(self, name: str) -> int:
+        """Versions count from 1 without gaps, so a few probes find the last without a listing."""
+        version, stride = self._seen_versions.get(name, 0), 1
+        while stride:
+            if self.folder.exists(_record_path(name, version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        self._seen_versions[name] = version
+        return version
 
     def find(self, name: str) -> Record | None:
         """The output `name` if it is finished and still whole."""
@@ -181,8 +202,13 @@ class Store:
         The library never deletes them. That is safe to do whenever no job is using this location.
         """
         names = (log.removesuffix("/_commits") for log in self.folder.matches("{*,*/*}/_commits"))
-        records = filter(None, map(self.latest, names))
-        used = {part.path for record in records for part in record.parts}
+        # A record one level down may belong to a store of its own, to which its paths are relative.
+        used = {
+            posixpath.join(root, part.path)
+            for record in filter(None, map(self.latest, names))
+            for root in ("", posixpath.dirname(record.name))
+            for part in record.parts
+        }
         used |= {posixpath.dirname(path) for path in used}
         written = self.folder.matches("{*,*/*}/*-????????T??????-????????")
         return sorted(self.folder.locate(path) for path in written if path not in used)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.errors import IllegalArgumentException
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 from lexiloupe.errors import InvalidSettings
 from lexiloupe.operators.cleaning import Cleaner
 from lexiloupe.operators.lookup import Lookup
+from lexiloupe.operators.tagger import Tagger
 from lexiloupe.session import small_frame
 from lexiloupe.settings import Settings
 from lexiloupe.sources.inputs import Input, read_table
 
+logger = logging.getLogger(__name__)
+
 # A stop list becomes a set literal in the query plan, so its size has to be bounded.
 MAX_STOP_WORDS = 20_000
 
@@ -48,15 +52,22 @@ _STARTER_LEXICON = {
 class WordLists:
     """A `(word, lang)` table of stop words and a `(form, lemma)` lexicon, each read when needed.
 
-    Without a table, Spark's own stop lists and a small French lexicon stand in.
+    Without a table, Spark's own stop lists and a small French lexicon stand in. Lemmas by context
+    also need the `readings` and `pos_pairs` that `Tagger` describes.
     """
 
     def __init__(
-        self, spark: SparkSession, stop_words: Input | None = None, lexicon: Input | None = None
+        self,
+        spark: SparkSession,
+        stop_words: Input | None = None,
+        lexicon: Input | None = None,
+        readings: Input | None = None,
+        pos_pairs: Input | None = None,
     ):
         self._spark = spark
         self._stop_source = stop_words
         self._lexicon_source = lexicon
+        self._tagger_sources = readings, pos_pairs
         self._stop_lists: dict[str, tuple[str, ...]] = {}
 
     def stop_list(self, lang: str) -> tuple[str, ...]:
@@ -69,10 +80,10 @@ class WordLists:
         if self._stop_source is None:
             return _built_in_stop_list(lang)
         table = read_table(self._spark, self._stop_source, "word", "lang")
-        listed = table.where(F.col("lang") == lang).select("word").dropna()
+        listed = table.where(F.col("lang") == lang).select("word").dropna().distinct()
         rows = listed.take(MAX_STOP_WORDS + 1)
         if len(rows) > MAX_STOP_WORDS:
-            raise InvalidSettings(f"the {lang} stop list has more than {MAX_STOP_WORDS} rows")
+            raise InvalidSettings(f"the {lang} stop list has more than {MAX_STOP_WORDS} words")
         return {row.word for row in rows}
 
     @cached_property
@@ -87,8 +98,16 @@ class WordLists:
         pairs = [
             (form, lemma) for lemma, forms in _STARTER_LEXICON.items() for form in forms.split()
         ]
+        logger.warning("the starter lexicon has only %d forms; pass a full one", len(pairs))
         return small_frame(self._spark, pairs, "form string, lemma string")
 
+    @cached_property
+    def tagger(self) -> Tagger:
+        """What chooses lemmas by context."""
+        if any(source is None for source in self._tagger_sources):
+            raise InvalidSettings("lemmas by context need tables of readings and of pos pairs")
+        return Tagger.of(*(read_table(self._spark, source) for source in self._tagger_sources))
+
     def cleaner(self, settings: Settings) -> Cleaner:
         """The cleaning stages that `settings` asks for, after validating them."""
         settings.validate()
@@ -96,7 +115,8 @@ class WordLists:
         if stop_words == ():
             raise InvalidSettings(f"there are no stop words for {settings.lang!r}")
         lexicon = self.lexicon if settings.lemmatization else None
-        return Cleaner(settings.lowercase, stop_words, lexicon)
+        tagger = self.tagger if settings.needs_tagger else None
+        return Cleaner(settings.lowercase, stop_words, lexicon, tagger)
 
 
 def _built_in_stop_list(lang: str) -> set[str]:

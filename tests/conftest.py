@@ -25,6 +25,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """The smallest set of the standard tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

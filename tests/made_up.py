@@ -33,6 +33,59 @@ LEXICON = [
     ("sav", "service après-vente"),
 ]
 
+# Each form with its readings, as part of speech, lemma and score.
+READINGS = {
+    **{form: [("PRON", form, 0)] for form in ("je", "tu", "il", "elle")},
+    **{form: [("ADV", form, 0)] for form in ("très", "pas", "bien")},
+    **{form: [("PUNCT", form, 0)] for form in ".,!"},
+    "ma": [("DET", "mon", 0)],
+    "l’": [("DET", "le", 0), ("OBJ", "le", 0)],
+    "la": [("DET", "le", 0), ("OBJ", "le", 0)],
+    "a": [("AUX", "avoir", 0)],
+    "est": [("AUX", "être", 0), ("NOUN", "est", -6)],
+    "jolie": [("ADJ", "joli", 0)],
+    "excellent": [("ADJ", "excellent", 0), ("VERB", "exceller", -4)],
+    "cher": [("ADJ", "cher", 0)],
+    "chère": [("ADJ", "cher", 0)],
+    "été": [("NOUN", "été", 0), ("PART", "être", 0)],
+    "livré": [("PART", "livrer", 0)],
+    "montre": [("VERB", "montrer", 0), ("NOUN", "montre", 0)],
+    "montres": [("NOUN", "montre", 0), ("VERB", "montrer", 0)],
+    "porte": [("NOUN", "porte", 0), ("VERB", "porter", 0)],
+    "produit": [("PART", "produire", 0), ("NOUN", "produit", 0), ("VERB", "produire", 0)],
+    "suivi": [("PART", "suivre", 0), ("NOUN", "suivi", 0)],
+    "échange": [("ODD", "échange", 1), ("VERB", "échanger", 0)],
+}
+POS_PAIRS = [
+    ("DET", "NOUN", 5),
+    ("DET", "NOUN", -9),
+    ("DET", "VERB", -5),
+    ("ADJ", "NOUN", 4),
+    ("ADV", "ADJ", 2),
+    ("ADV", "PART", 3),
+    ("AUX", "PART", 5),
+    ("PRON", "VERB", 5),
+    ("PRON", "OBJ", 4),
+    ("OBJ", "VERB", 4),
+    ("VERB", "ADV", 2),
+    ("X", "NOUN", 1),
+    ("PUNCT", "NOUN", 1),
+]
+ENTITY_NAMES = [
+    ("Vitafret", "carrier", "Vitafret", False),
+    ("Vitafret", "carrier", "Vitafret", False),
+    ("La Navette", "carrier", "La Navette", True),
+    ("Éclair", "carrier", "Éclair", True),
+    ("Brélieu", "place", "Brélieu", False),
+    ("Brèlieu", "place", "Brèlieu", False),
+    ("Le Grand Brélieu", "place", "Le Grand Brélieu", False),
+    ("Brélieu Express", "carrier", "Brélieu Express", False),
+    ("Colis Relais", "carrier", "Colis Relais", False),
+    ("St Vorel", "place", "Saint-Vorel", False),
+    ("Sorny-les-Bains", "place", "Sorny-les-Bains", False),
+    ("Sorny-les-Bains", "carrier", "Sorny-les-Bains", False),
+]
+
 # Deliberately awkward reviews, as title, body and label.
 ODD_REVIEWS = [
     (None, None, "positif"),
@@ -72,6 +125,18 @@ SCHEMAS = {
         {"run_id": "int64", "config": "string", "output_file": "string", "finished_at": _TIME}
     ),
     "stage_files": pa.schema({"run_id": "int64", "file_name": "string", "size_bytes": "int64"}),
+    "delivery_reviews": pa.schema(
+        {"review_id": "int64"} | dict.fromkeys(["titre", "corps", "motif"], "string")
+    ),
+    "entity_names": pa.schema(
+        dict.fromkeys(["name", "kind", "entity"], "string") | {"ambiguous": "bool"}
+    ),
+    "word_readings": pa.schema(
+        {"reading_id": "int64"}
+        | dict.fromkeys(["form", "pos", "lemma"], "string")
+        | {"score": "int32"}
+    ),
+    "pos_pairs": pa.schema({"left_pos": "string", "right_pos": "string", "score": "int32"}),
     "documents": pa.schema({"doc_id": "int64", "text": "string", "lang": "string"}),
 }
 
@@ -109,6 +174,18 @@ def reviews() -> list[tuple]:
     return [*rows, (2**40, 99, DAY, "?", None, "positif")]
 
 
+def delivery_reviews() -> list[tuple]:
+    """Odd reviews, and planted ones with ambiguous words, some filed under their subject."""
+    rng = random.Random(13)
+
+    def planted() -> tuple[str, str, str | None]:
+        title, body, _ = planted_review(rng)
+        jumble = " ".join(rng.choices(sorted(READINGS), k=6))
+        return title, f"{jumble.capitalize()} {body}", rng.choice([title, title, title, None])
+
+    return [(n, *row) for n, row in enumerate(ODD_REVIEWS + [planted() for _ in range(150)])]
+
+
 def feed() -> list[tuple]:
     """New reviews, edits, wipes and redeliveries."""
     rng = random.Random(11)
@@ -192,12 +269,17 @@ def sweep_runs() -> list[tuple]:
 
 def _tables() -> dict[str, list[tuple]]:
     later = DAY + timedelta(1)
+    readings = [(form, *reading) for form, listed in READINGS.items() for reading in listed]
     return {
         "reviews": reviews(),
         "new_reviews": feed(),
         "review_files": deliveries(),
         "stop_words": STOP_WORDS,
         "lemma_lexicon": LEXICON,
+        "delivery_reviews": delivery_reviews(),
+        "entity_names": ENTITY_NAMES,
+        "word_readings": [(n, *reading) for n, reading in enumerate(readings)][::-1],
+        "pos_pairs": POS_PAIRS,
         "vector_settings": [
             (1, True, True, True, 1, None, None, None, None),
             (-2, True, True, True, 1, None, None, None, None),

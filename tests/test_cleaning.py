@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from lexiloupe.errors import InvalidSettings, MissingColumns
 from lexiloupe.functions import text
+from lexiloupe.operators.cleaning import clean_together
 from lexiloupe.operators.corpus import as_documents, fingerprint, with_split
 from lexiloupe.session import BROADCAST_BYTES, small_frame
 from lexiloupe.settings import RECOMMENDED, STANDARD_GRID, Settings
-from lexiloupe.sources.word_lists import WordLists
+from lexiloupe.sources.scratch import materialize
+from lexiloupe.sources.word_lists import MAX_STOP_WORDS, WordLists
 from tests import plain
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import documents
@@ -115,9 +117,25 @@ def test_a_form_listed_twice_does_not_double_tokens(spark):
     assert_rows(cleaner.clean(documents(spark, "a b a")), [(0, "x b x")])
 
 
-def test_built_in_word_lists(spark):
+def test_repeats_do_not_count_towards_the_size_of_a_stop_list(spark):
+    repeated = spark.range(MAX_STOP_WORDS + 1).selectExpr("'le' AS word", "'french' AS lang")
+    assert WordLists(spark, repeated).stop_list("french") == ("le",)
+
+
+def test_cleaning_in_all_ways_at_once_makes_each_distinct_text_once(data):
+    cleaners, docs = {data.lists.cleaner(each) for each in STANDARD_GRID}, data.documents()
+    texts, columns = clean_together(docs, cleaners)
+    assert len(texts.drop("review_id").columns) == 8
+    texts = materialize(texts)
+    for cleaner in cleaners:
+        shared = texts.select(*docs.columns, *columns[cleaner].values()).toDF(*"abcde")
+        assert_rows(shared, rows_of(cleaner.with_stages(docs)))
+
+
+def test_built_in_word_lists(spark, caplog):
     lists, docs = WordLists(spark), documents(spark, "Ils ont reçu les bijoux, the end")
     assert_rows(lists.cleaner(RECOMMENDED).clean(docs), [(0, "recevoir bijou the end")])
+    assert "starter lexicon" in caplog.text
     assert "the" in lists.stop_list("english")
     with pytest.raises(InvalidSettings, match="occitan"):
         lists.cleaner(Settings(lang="occitan"))

@@ -24,6 +24,12 @@ def test_asking_about_one_sentence(studied, capsys):
     assert answer["predicted"] == "négatif" and "fermoir" in answer["theme_name"]
 
 
+def test_asking_needs_no_theme_model(data, output, capsys):
+    assert main(["train", data.reviews, output, "--kind", "naive_bayes"]) == 0
+    assert main(["ask", output, "Fermoir cassé, métal terni !"]) == 0
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["predicted"] == "négatif"
+
+
 @pytest.mark.parametrize(
     ("command", "name"),
     [
@@ -33,6 +39,14 @@ def test_asking_about_one_sentence(studied, capsys):
         ("vectorize {studied} {output} --config config_L0_S1_LEM0_NG2", "config_L0_S1_LEM0_NG2"),
         ("merge {feed} {output} --start-from {reviews}", "corpus"),
         ("train {reviews} {output} --no-tuning", "sentiment_model"),
+        ("train {reviews} {output} --no-tuning --kind linear_svm", "sentiment_model"),
+        ("train-features {studied} config_L1_S1_LEM1_NG1 {output}", "sentiment_model"),
+        ("annotate-features {studied} config_L1_S1_LEM1_NG1 {output}", "themed_reviews"),
+        ("train-labels {deliveries} {output} --label-column motif", "predicted_labels"),
+        ("vectorize {deliveries} {output} --label-column motif", RECOMMENDED.name),
+        ("vectorize {feed} {output} --unlabelled", RECOMMENDED.name),
+        ("themes {feed} {output} --counts 2", "theme_report"),
+        ("entities {reviews} {output} --names {tables}/entity_names.parquet", "entities"),
         ("evaluate {studied} {inbox} {output}", "evaluation"),
         ("predict {studied} {reviews} {output}", "sentiment"),
         ("themes {reviews} {output} --counts 2 3", "theme_report"),
@@ -55,6 +69,7 @@ def test_each_command_commits_its_output(
     feed.mkdir()
     made_up.write_table(feed / "0.parquet", "new_reviews", made_up.feed())
     inputs = {"inbox": inbox, "reviews": data.reviews, "tables": Path(data.reviews).parent}
+    inputs["deliveries"] = data.location("delivery_reviews")
     places = {**inputs, "studied": studied, "feed": feed, "output": output}
     assert main([word.format(**places) for word in command.split()]) == 0
     record = Store(spark, output).get(name)

@@ -2,14 +2,15 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from lexiloupe.operators import clustering
+from lexiloupe.errors import NotSettled
+from lexiloupe.operators import clustering, seeding
 from lexiloupe.operators.vectorizer import fit_corpus
 from lexiloupe.queries.themes import cluster_reviews, cluster_top_terms
 from lexiloupe.session import MODEL_VALUES
+from lexiloupe.sources.scratch import materialize
 from tests import plain
-from tests.comparing import rows_of
+from tests.comparing import assert_rows, rows_of
 from tests.made_up import documents
 
 
@@ -47,19 +48,27 @@ def test_top_terms_are_those_of_the_members_mean(spark, odd_folder):
         assert weight == pytest.approx(sorted(centres[cluster])[-rank])
 
 
-def test_a_vocabulary_beyond_the_model_limit(spark, odd_folder, configure):
+def test_the_model_limit_changes_no_cluster(spark, odd_folder, configure):
+    in_memory = rows_of(cluster_reviews(spark, odd_folder))
     configure(MODEL_VALUES, 6 * 20)
-    assert_stable(cluster_reviews(spark, odd_folder), odd_folder)
+    in_tables = cluster_reviews(spark, odd_folder)
+    assert_stable(in_tables, odd_folder)
+    assert_rows(in_tables, in_memory)
+
+
+def test_unsettled_clusters_are_an_error(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    with pytest.raises(NotSettled):
+        cluster_reviews(spark, odd_folder)
 
 
 @pytest.mark.parametrize(("k", "n_used"), [(3, 3), (5, 3)])
 def test_empty_clusters_are_filled_while_distinct_vectors_remain(
     spark, data, monkeypatch, k, n_used
 ):
-    monkeypatch.setattr(
-        clustering, "_proposal", lambda corpus, _: corpus.rows().withColumn("cluster", F.lit(0))
-    )
+    monkeypatch.setattr(seeding, "_spectral_start", lambda gram, n: np.ones((n, len(gram))))
     corpus = fit_corpus(documents(spark, *["aa", "bb", "cc"] * 2), data.lists)
-    rows = sorted(rows_of(clustering.cluster_documents(corpus, k).members))
+    found = clustering.cluster_documents(materialize(corpus.rows()), corpus.vectorizer, k)
+    rows = sorted(rows_of(found.members))
     assert [row[1] for row in rows[:3]] == [row[1] for row in rows[3:]]
     assert len({row[1] for row in rows}) == n_used

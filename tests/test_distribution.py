@@ -2,14 +2,18 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexiloupe.operators.layout import latest_rows, number_rows, top_ranked
+from lexiloupe.operators import matrix
+from lexiloupe.operators.layout import latest_rows, number_rows, sum_before, top_ranked
 from lexiloupe.operators.lookup import Lookup
+from lexiloupe.operators.term_values import zero_values
 from lexiloupe.queries import run_status, sentiment, statistics, text, themes, vectors
-from lexiloupe.session import BROADCAST_BYTES, run_concurrently, small_frame
-from lexiloupe.sources.scratch import shared_folder
+from lexiloupe.session import BROADCAST_BYTES, MODEL_VALUES, run_concurrently, small_frame
+from lexiloupe.settings import RECOMMENDED
+from lexiloupe.sources.scratch import materialize, shared_folder
 from tests.comparing import assert_rows, rows_of
 
 
@@ -57,23 +61,65 @@ def test_a_table_beyond_the_limit_is_joined_exactly(skewed, configure, capsys, h
     assert_rows(lookup.join(rows, how), rows_of(rows.join(table, "key", how)))
 
 
-def test_hot_keys_never_gather_in_one_task(skewed, configure):
-    rows, table = skewed
+@pytest.mark.parametrize("key_bytes", [6, 300])
+def test_hot_keys_never_gather_in_one_task(skewed, configure, key_bytes):
+    padded = F.lpad(F.col("key").cast("string"), key_bytes, " ")
+    rows, table = (frame.withColumn("key", padded) for frame in skewed)
     configure(BROADCAST_BYTES, 5000)
+    configure("spark.sql.shuffle.partitions", 12)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     joined = Lookup.measure(table, "key").join(rows, "left")
-    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
-    assert_rows(tasks.where("count > 1"), [(7, 3), (-1, 3), (None, 3)])
+    placed = joined.select(F.trim("key").alias("key"), F.spark_partition_id())
+    tasks = dict(rows_of(placed.distinct().groupBy("key").count().where("count > 1")))
+    assert set(tasks) == {"7", "-1", None} and min(tasks.values()) >= 3
 
 
-def test_rows_of_hot_keys_are_not_shuffled_again(skewed, configure, capsys):
+def test_joined_rows_end_up_partitioned_for_what_follows(skewed, configure, capsys):
     rows, table = skewed
     configure(BROADCAST_BYTES, 5000)
     pairs = rows.withColumn("pair", F.floor(F.col("id") / 2))
     sums = Lookup.measure(table, "key").join(pairs, by="pair").groupBy("pair").sum("value")
-    assert "Exchange" not in plan_of(sums, capsys).partition("Union")[0]
+    assert plan_of(sums, capsys).count("Exchange hashpartitioning(pair") == 1
     assert_rows(sums, rows_of(pairs.join(table, "key").groupBy("pair").sum("value")))
 
 
+def test_weights_tokenise_once_beyond_the_broadcast_limit(spark, odd_folder, configure, capsys):
+    expected = rows_of(vectors.tfidf_weights(spark, odd_folder))
+    configure(BROADCAST_BYTES, 100)
+    weights = vectors.tfidf_weights(spark, odd_folder)
+    plan = plan_of(weights, capsys)
+    assert plan.count("SortMergeJoin") == plan.count("regexp_extract_all") == 1
+    assert_rows(weights, expected)
+
+
+def test_a_pass_beyond_the_model_limit_shuffles_no_cells(spark, data, configure, monkeypatch):
+    configure(MODEL_VALUES, 1)
+    corpus, written = data.fit(RECOMMENDED), []
+    monkeypatch.setattr(matrix, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    values = zero_values(spark, corpus.vectorizer.n_terms, 1)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def count_cells(batch, cells, at_cells):
+        return np.array([[len(batch)]]), at_cells + 1
+
+    with matrix.Matrix(materialize(corpus.rows())) as passes:
+        for _ in range(2):
+            totals, sums = passes.sum_by_term(values, count_cells, 1)
+        plan = written[-1]._jdf.queryExecution().executedPlan().toString()
+    above_the_cells = plan.partition("FlatMapCoGroupsInArrow")[2].partition("InMemoryTableScan")
+    assert above_the_cells[1] and "Exchange" not in above_the_cells[0]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert totals == corpus.vectorizer.n_docs
+    frequencies = corpus.vectorizer.vocabulary.select("term_id", F.array("df"))
+    assert_rows(sums.table, rows_of(frequencies))
+
+
+def test_running_totals_span_partitions(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    summed = sum_before(spark.range(300), [F.desc("id")], F.col("id"), "before")
+    assert_rows(summed, [(n, sum(range(n + 1, 300))) for n in range(300)])
+
+
 @pytest.mark.parametrize(
     "query",
     [

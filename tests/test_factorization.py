@@ -5,9 +5,11 @@ import itertools
 import numpy as np
 import pytest
 
-from lexiloupe.errors import InvalidSettings
+from lexiloupe.errors import InvalidSettings, NotSettled
+from lexiloupe.functions import factor_kernels
 from lexiloupe.functions.factor_kernels import nonnegative_least_squares
-from lexiloupe.operators.factorization import TableThemes
+from lexiloupe.operators import factorization
+from lexiloupe.operators.term_values import TableValues
 from lexiloupe.operators.themes import ThemeModel
 from lexiloupe.plans.themes import find_themes
 from lexiloupe.queries import themes
@@ -78,7 +80,7 @@ def test_themes_beyond_the_model_limit_are_the_same(spark, data, tmp_path, confi
     assert_rows(in_tables.factors(), rows_of(in_memory.factors()))
 
     model = ThemeModel.load(spark, str(tmp_path / "b"))
-    assert isinstance(model.factorization.themes, TableThemes)
+    assert isinstance(model.factorization.themes.values, TableValues)
     assert_rows(
         model.loadings(data.documents()),
         rows_of(in_memory.loadings().select("review_id", "loadings")),
@@ -99,7 +101,15 @@ def test_bad_options_are_refused(spark, data, output):
         find_themes(spark, data.reviews, output, data.lists, loss="absolute")
 
 
-def test_nonnegative_least_squares_matches_exhaustive_search():
+def test_unsettled_themes_are_an_error(spark, data, output, monkeypatch):
+    monkeypatch.setattr(factorization, "MAX_ITERATIONS", 1)
+    with pytest.raises(NotSettled):
+        find_themes(spark, data.reviews, output, data.lists)
+
+
+@pytest.mark.parametrize("batch_sweeps", [1, 500])
+def test_nonnegative_least_squares_matches_exhaustive_search(monkeypatch, batch_sweeps):
+    monkeypatch.setattr(factor_kernels, "_BATCH_SWEEPS", batch_sweeps)
     rng = np.random.default_rng(0)
     x, right = rng.normal(size=(200, 12)), rng.random((5, 12)) ** 3
     right[3] = 0

@@ -1,78 +1,184 @@
-"""Homographs and named entities. The sentences, names and order numbers are made up."""
+"""Lemmas by context and named entities. The sentences, names and order numbers are made up."""
 
+import itertools
+import re
+import shutil
+import unicodedata
+from collections import defaultdict
+from dataclasses import replace
+from functools import cache
+
+import pytest
+
+from lexiloupe.errors import InvalidSettings
 from lexiloupe.operators.entities import find_entities
-from lexiloupe.operators.homographs import HOMOGRAPHS, lemmatize_in_context
-from lexiloupe.queries import text
+from lexiloupe.plans.feature_sets import FeatureSet
+from lexiloupe.plans.sweep import publish_feature_set, refresh_feature_set
+from lexiloupe.queries import feature_sets, text
+from lexiloupe.session import BROADCAST_BYTES
+from lexiloupe.settings import Settings
+from lexiloupe.sources.word_lists import WordLists
 from tests import plain
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import documents
 
+SOURCES = ("reviews", "delivery_reviews")
+BY_CONTEXT = Settings(stopwords=False, ngram=2, lemmas="context")
 
-def test_neighbours_decide_between_noun_and_verb(spark, data):
-    cases = [
-        ("Je montre ma montre.", "Je montrer ma montre", 2),
-        ("Elle la porte à la porte", "Elle la porter à la porte", 2),
-        ("L’été, il a été livré", "L’ été il a être livré", 2),
-        ("La bague serre trop", "La bague serrer trop", 1),
-        ("J’ai reçu un reçu", "J’ ai recevoir un reçu", 2),
-        ("les bijoux", "le bijou", 0),
-        ("?!", "", 0),
+
+@cache
+def word_tables(folder: str) -> tuple[dict, dict, dict]:
+    readings = defaultdict(list)
+    for row in sorted(plain.table(folder, "word_readings"), key=lambda row: row["reading_id"]):
+        readings[row["form"]].append((row["pos"], row["lemma"], row["score"]))
+    pairs = sorted(plain.table(folder, "pos_pairs"), key=lambda row: row["score"])
+    lexicon = {row["form"]: row["lemma"] for row in plain.table(folder, "lemma_lexicon")}
+    return dict(readings), {(p["left_pos"], p["right_pos"]): p["score"] for p in pairs}, lexicon
+
+
+def plain_lemmas(sentence: str, folder: str) -> tuple[str, int, int, int]:
+    """Extend every best path by every reading, keeping whole paths to break ties."""
+    readings, pairs, lexicon = word_tables(folder)
+    tokens = re.findall(r"\w+['’]?|\S", sentence)
+    options = [readings.get(each.lower(), [("X", lexicon.get(each, each), 0)]) for each in tokens]
+    paths = [(0, [], None)]
+    for listed in options:
+        paths = [
+            min((cost - score - pairs.get((last, pos), 0), [*path, n], pos) for cost, path, last in paths)
+            for n, (pos, _, score) in enumerate(listed)
+        ]
+    kept = [
+        (token, listed, choice)
+        for token, listed, choice in zip(tokens, options, min(paths)[1])
+        if any(unicodedata.category(character)[0] != "P" for character in token)
     ]
-    result = lemmatize_in_context(
-        documents(spark, *(case[0] for case in cases)), data.lists.lexicon
+    return (
+        " ".join(listed[choice][1] for _, listed, choice in kept),
+        len(kept),
+        sum(token.lower() in readings or token in lexicon for token, _, _ in kept),
+        sum(len({lemma for _, lemma, _ in listed}) > 1 for _, listed, _ in kept),
     )
-    expected = [(index, *case[1:]) for index, case in enumerate(cases)]
-    assert_rows(result.select("review_id", "text", "n_in_context"), expected)
 
 
-def test_without_a_cue_the_corpus_decides(spark, data):
-    for evidence, lemma in (("je porte", "porter"), ("une porte", "porte")):
-        docs = documents(spark, "Oui, ma. Porte !", evidence)
-        result = lemmatize_in_context(docs, data.lists.lexicon).where("review_id = 0").first()
-        assert (result.text, result.n_in_context) == (f"Oui ma {lemma}", 0)
+def test_neighbours_decide_between_noun_and_verb(spark, data):
+    cases = {
+        "Je montre ma montre.": "je montrer mon montre",
+        "Elle la porte à la porte": "elle le porter à le porte",
+        "Très jolie montre pas chère": "très joli montre pas cher",
+        "excellent produit pas cher": "excellent produit pas cher",
+        "L’été, il a bien été livré": "le été il avoir bien être livrer",
+        "tu montres les bijoux": "tu montrer le bijou",
+        "montre": "montrer",
+        "! montre": "montre",
+        "?! __": "",
+        "": "",
+        "la " * 20_000 + "porte": "le " * 20_000 + "porte",
+    }
+    result = data.lists.tagger.lemmatize(documents(spark, *cases), "text", data.lists.lexicon)
+    assert_rows(result.select("review_id", "text"), enumerate(cases.values()))
 
 
-def test_texts_without_homographs_are_lemmatised_as_usual(spark, folder):
-    usual = {key: rest for key, *rest in rows_of(text.lemmatize_text(spark, folder))}
-    in_context = {
-        key: rest for key, *rest, _ in rows_of(text.contextual_lemmatization(spark, folder))
-    }
-    assert in_context.keys() == usual.keys()
-    for doc in plain.documents(folder):
-        if not any(form in doc["text"].lower() for form in HOMOGRAPHS):
-            assert in_context[doc["review_id"]] == usual[doc["review_id"]]
+@pytest.mark.parametrize("broadcast_bytes", [100, 1 << 27])
+def test_all_reviews_get_their_best_readings(spark, folder, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    expected = [
+        (source, doc["review_id"], *plain_lemmas(doc["text"], folder))
+        for source in SOURCES
+        for doc in plain.with_texts(plain.table(folder, source))
+    ]
+    assert_rows(text.contextual_lemmatization(spark, folder), expected)
+
+
+def test_a_feature_set_with_lemmas_by_context(spark, folder):
+    def cleaned(source: str) -> list[dict]:
+        docs = plain.with_texts(plain.table(folder, source))
+        return [doc | {"text": plain_lemmas(doc["text"].lower(), folder)[0]} for doc in docs]
 
+    tfidf = plain.Tfidf.fit(cleaned("reviews"), folder, Settings(False, False, False, 2))
+    terms, expected = list(tfidf.idf), []
+    for source, docs in zip(SOURCES, map(cleaned, SOURCES)):
+        matrix = tfidf.matrix(docs)
+        cells = zip(*matrix.nonzero())
+        expected += [(source, docs[i]["review_id"], terms[j], int(j), matrix[i, j]) for i, j in cells]
+    assert_rows(feature_sets.contextual_feature_set(spark, folder), expected)
 
-def test_entities(spark):
-    docs = documents(
+
+def test_the_word_tables_and_the_kind_of_lemmas_travel_with_the_model(spark, data, output):
+    publish_feature_set(spark, data.reviews, output, data.lists, BY_CONTEXT)
+    moved = FeatureSet.load(spark, shutil.copytree(output, f"{output}-moved"), BY_CONTEXT.name)
+    assert moved.settings.lemmas == "context" and {"readings", "pos_pairs"} < set(moved.record.tables)
+    cleaned = moved.vectorizer().cleaner.clean(documents(spark, "JE MONTRE"))
+    assert_rows(cleaned, [(0, "je montrer")])
+
+    by_lexicon = replace(BY_CONTEXT, lemmas="lexicon")
+    refreshed = refresh_feature_set(spark, data.reviews, output, data.lists, by_lexicon)
+    assert refreshed.status == "rebuilt"
+    with pytest.raises(InvalidSettings, match="readings"):
+        WordLists(spark).cleaner(BY_CONTEXT)
+
+
+def assert_entities(spark, cases: dict[str, list[str]], names=None) -> None:
+    found = defaultdict(list)
+    for key, kind, entity, n in rows_of(find_entities(documents(spark, *cases), names)):
+        found[key] += [f"{kind} {entity}"] * n
+    actual = {sentence: sorted(found[key]) for key, sentence in enumerate(cases)}
+    assert actual == {sentence: sorted(mentions) for sentence, mentions in cases.items()}
+
+
+def test_models_shapes_and_well_known_names(spark):
+    assert_entities(
         spark,
-        "Le modèle Lunéa, livré par La Poste à Lyon pour la Saint-Valentin.",
-        "LUNÉA ou lunéa ? 89,90 € ou 45 euros, commande cmd_1234567, dossier #7654321.",
-        "Joli modèle Le prix, le délai, le reste, le tout: 12 eurostars en 2024",
-        "Un modèle Très beau, très fin, très chic, très sobre, très léger et très cher",
-        "...",
+        {
+            "Le modèle Lunéa, livré par La Poste à Lyon pour la Saint-Valentin.": [
+                "product_model Lunéa", "carrier La Poste", "place Lyon", "occasion Saint-Valentin"
+            ],
+            "LUNÉA ou lunéa ? " + "ma Lunéa, " * 20: ["product_model Lunéa"] * 22,
+            "89,90 € ou 45 euros, commande cmd_1234567, dossier #7654321.": [
+                "amount 89.90", "amount 45", "order_number CMD_1234567", "order_number #7654321"
+            ],
+            "1 299,00 €, 1.299 €, 12 345\xa0678,5 euros, en 2024 150€, 1299.99 €": [
+                "amount 1299.00", "amount 1299", "amount 12345678.5", "amount 150", "amount 1299.99"
+            ],
+            "je la poste demain, les paris sont ouverts. LES PARIS AUSSI": [],
+            "remis à la Poste de Paris par colissimo": [
+                "carrier La Poste", "place Paris", "carrier Colissimo"
+            ],
+            "Joli modèle Le prix, le délai, le reste, le tout: 12 eurostars en 2024": [],
+            "Un modèle Très beau, très fin, très chic. Très sobre. Très léger. Très cher": [],
+            "...": [],
+        },
     )
-    assert_rows(
-        find_entities(docs),
-        [
-            (0, "product_model", "Lunéa", 1),
-            (0, "carrier", "La Poste", 1),
-            (0, "place", "Lyon", 1),
-            (0, "occasion", "Saint-Valentin", 1),
-            (1, "product_model", "Lunéa", 2),
-            (1, "amount", "89.90", 1),
-            (1, "amount", "45", 1),
-            (1, "order_number", "CMD_1234567", 1),
-            (1, "order_number", "#7654321", 1),
+
+
+@pytest.mark.parametrize("broadcast_bytes", [100, 1 << 27])
+def test_a_table_of_names(spark, data, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    cases = {
+        "vitafret livre à ST-VOREL": ["carrier Vitafret", "place Saint-Vorel"],
+        "de Le Grand Brélieu par Brélieu Express": [
+            "place Le Grand Brélieu", "carrier Brélieu Express"
         ],
-    )
+        "à Brèlieu, puis Brélieu. Express !": ["place Brèlieu", "place Brélieu"],
+        "par Sorny les Bains": ["carrier Sorny-les-Bains"],
+        "à Sorny-les-Bains": ["place Sorny-les-Bains"],
+        "La navette passe comme un éclair. Éclair de génie": [],
+        "envoi La Navette puis Eclair": ["carrier La Navette", "carrier Éclair"],
+    }
+    assert_entities(spark, cases, data.table("entity_names"))
 
 
 def test_entities_of_the_sample_occur_in_their_reviews(spark, sample_folder):
+    def skeleton(phrase: str) -> str:
+        return "".join(filter(str.isalnum, unicodedata.normalize("NFD", phrase.lower())))
+
     texts = {
-        doc["review_id"]: doc["text"].lower().replace(",", ".")
-        for doc in plain.documents(sample_folder)
+        (source, doc["review_id"]): skeleton(doc["text"])
+        for source in SOURCES
+        for doc in plain.with_texts(plain.table(sample_folder, source))
     }
+    names = sorted((row["entity"], row["name"]) for row in plain.table(sample_folder, "entity_names"))
+    spellings = {key: {skeleton(n) for _, n in same} for key, same in itertools.groupby(names, lambda p: p[0])}
     rows = rows_of(text.named_entities(spark, sample_folder))
-    assert {"product_model", "order_number", "amount"} <= {kind for _, kind, _, _ in rows}
-    assert all(texts[key].count(entity.lower()) >= n for key, _, entity, n in rows)
+    assert {"product_model", "order_number", "amount", "carrier", "place"} <= {row[2] for row in rows}
+    for *key, _, entity, n in rows:
+        assert sum(map(texts[tuple(key)].count, spellings.get(entity, [skeleton(entity)]))) >= n
