@@ -13,7 +13,7 @@ from lexiloupe.columns import BODY, LABEL, SENTIMENTS, TITLE, other_columns
 from lexiloupe.functions import csv
 from lexiloupe.functions.text import has_text
 from lexiloupe.operators.lookup import Lookup
-from lexiloupe.session import WHOLE_FILE_BYTES, limit, small_frame
+from lexiloupe.session import WHOLE_FILE_BYTES, limit
 from lexiloupe.sources.large_csv import assemble_records
 from lexiloupe.sources.scratch import materialize
 
@@ -59,8 +59,15 @@ def _small_contents(files: DataFrame) -> DataFrame:
 
 
 def _zero_byte_contents(files: DataFrame) -> DataFrame:
-    """The files that Spark lists but never scans."""
-    listed = small_frame(files.sparkSession, zip(files.inputFiles()), "path string")
+    """The files that Spark lists but never scans.
+
+    The JVM deals its own listing out to tasks, so no path passes through Python or the plan.
+    """
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    strings = jvm.org.apache.spark.sql.Encoders.STRING()
+    paths = spark._jsc.sc().parallelize(listing, spark._jsc.defaultParallelism(), strings.clsTag())
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
     skipped = listed.select(*_identify("path")).subtract(files.select(*_identify(_PATH)))
     return skipped.withColumn("content", F.lit(""))
 
@@ -113,6 +120,7 @@ def _parse_large_files(spark: SparkSession, folder: str, wanted: Column) -> Data
     lines = chosen(spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_NAMES)).select(
         "file",
         F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
