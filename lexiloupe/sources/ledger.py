@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from lexiloupe.sources.store import Part, Store
 
 MAX_PARTS = 16
 _MAX_LISTED_FILES = 5000
+_RANGE_BITS = 6
 
 # Combines a table's oldest part with all later changes into its present rows.
 MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
@@ -41,10 +43,15 @@ class SummedBy:
 
 @dataclass(frozen=True)
 class NewestBy:
-    """The rule of an upserted table: for each key, the row with the highest version counts."""
+    """The rule of an upserted table: for each key, the row with the highest version counts.
+
+    A table that `is_searched` for keys is stored in their order, so that each row group of its
+    files covers a narrow range of them.
+    """
 
     keys: list[str]
     version: list[str]
+    is_searched: bool = True
 
     def __call__(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         touched = changes.select(*self.keys)
@@ -85,14 +92,15 @@ class Ledger:
 
     def replace(self, tables: Mapping[str, DataFrame], **facts) -> None:
         """Start over with `tables`."""
-        self.store.commit(self.name, tables, **facts)
+        arranged = {table: self._arranged(table, rows) for table, rows in tables.items()}
+        self.store.commit(self.name, arranged, **facts)
 
     def append(self, changes: Mapping[str, DataFrame], **facts) -> None:
         """Commit changes, each with at most one row per key, to some or all of the tables."""
         record = self.store.latest(self.name)
         tables = dict(record.tables) if record else {}
         for table, frame in changes.items():
-            parts = [*tables.get(table, ()), *self.store.write(self.name, table, frame)]
+            parts = [*tables.get(table, ()), *self._write(table, frame)]
             tables[table] = self._compacted(table, parts) if len(parts) > MAX_PARTS else parts
         self.store.commit(self.name, tables, **{**(record.facts if record else {}), **facts})
 
@@ -104,14 +112,21 @@ class Ledger:
         sizes = [part.n_bytes for part in parts]
         outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
         start = next(outgrown, len(parts) - 2)
-        merged = self._merged(table, parts[start:])
-        return parts[:start] + self.store.write(self.name, table, merged)
+        return parts[:start] + self._write(table, self._merged(table, parts[start:]))
+
+    def _write(self, table: str, rows: DataFrame) -> list[Part]:
+        return self.store.write(self.name, table, self._arranged(table, rows))
+
+    def _arranged(self, table: str, rows: DataFrame) -> DataFrame:
+        rule = self._rules[table]
+        return rows.orderBy(*rule.keys) if isinstance(rule, NewestBy) and rule.is_searched else rows
 
 
 def superseding(changes: DataFrame, history: DataFrame, rule: NewestBy) -> DataFrame:
     """The changes that are new or newer than what is stored, with the stored row as `previous`."""
     keys = Lookup.measure(changes.select(*rule.keys), *rule.keys)
-    stored = latest_rows(keys.join(_files_holding(keys, history)), rule.keys, rule.version)
+    nearby = history.where(touched_ranges(changes, rule.keys[0]))
+    stored = latest_rows(keys.join(_files_holding(keys, nearby)), rule.keys, rule.version)
     paired = changes.join(
         stored.select(*rule.keys, F.struct(*stored.columns).alias("previous")), rule.keys, "left"
     )
@@ -120,6 +135,24 @@ def superseding(changes: DataFrame, history: DataFrame, rule: NewestBy) -> DataF
     return paired.where(previous.isNull() | (F.struct(*rule.version) > stored_version))
 
 
+def touched_ranges(changes: DataFrame, key: str) -> Column:
+    """At most 64 ranges that cover the integer `key` of all changes, as a filter for Parquet.
+
+    Keys are grouped by ever more of their leading bits, and the finest grouping that fits wins.
+    """
+    shifts, most = range(64 - _RANGE_BITS, 0, -_RANGE_BITS), 1 << _RANGE_BITS
+    keys = changes.select(F.col(key).cast("long"), F.explode(F.lit([*shifts])).alias("shift"))
+    groups = keys.groupBy("shift", F.expr(f"shiftright({key}, shift)")).agg(F.min(key), F.max(key))
+    ranges = ["false"]
+    coarsest_first = groups.orderBy(F.desc("shift")).take(len(shifts) * most + 1)
+    for _, level in groupby(coarsest_first, lambda group: group.shift):
+        finer = [f"{key} BETWEEN {low} AND {high}" for *_, low, high in level]
+        if len(finer) > most:
+            break
+        ranges = finer
+    return F.expr(" OR ".join(ranges))
+
+
 def _files_holding(keys: Lookup, history: DataFrame) -> DataFrame:
     """Leave out the files that hold none of `keys`, found by reading the key columns alone.
 

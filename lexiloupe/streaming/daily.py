@@ -11,28 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from lexiloupe.columns import ID, NEGATIVE, POSITIVE, REVISION, TEXT
 from lexiloupe.functions.text import lowercase, words
 from lexiloupe.operators.corpus import as_documents
+from lexiloupe.operators.layout import latest_rows
 from lexiloupe.operators.lookup import Lookup
 from lexiloupe.operators.sentiment import SentimentModel
-from lexiloupe.sources.ledger import Ledger, SummedBy, appended
+from lexiloupe.sources.ledger import Ledger, NewestBy, SummedBy, appended, superseding
 from lexiloupe.sources.scratch import materialize
 from lexiloupe.sources.store import Store
 from lexiloupe.streaming.feed import start_stream
 
-_SALTS = 256
-
-
-def _first_deliveries(docs: DataFrame, horizon: str | None) -> DataFrame:
-    """Each submission once. A salted step comes first, so no task meets all copies of one."""
-    keys = [ID, REVISION]
-    salted = docs.withColumn("salt", F.spark_partition_id() % _SALTS)
-    if horizon is None:
-        return salted.dropDuplicates([*keys, "salt"]).dropDuplicates(keys)
-    return (
-        salted.withColumn("sent_at", F.col("sent_at").cast("timestamp"))
-        .withWatermark("sent_at", horizon)
-        .dropDuplicatesWithinWatermark([*keys, "salt"])
-        .dropDuplicatesWithinWatermark(keys)
-    )
+_SUBMISSIONS = NewestBy([ID, REVISION], [REVISION])
 
 
 class DailyCounts:
@@ -40,6 +27,9 @@ class DailyCounts:
 
     A submission is a distinct review id and revision that has text. It belongs to the day it was
     posted, however late it arrives. Submissions without a time are set aside.
+
+    The keys of counted submissions are a table that is committed with the counts. A batch reads
+    only the ranges of it that its ids touch, and the stream itself keeps no state.
     """
 
     def __init__(
@@ -50,23 +40,15 @@ class DailyCounts:
         count: Callable[[DataFrame], DataFrame],
         share: Column,
     ):
-        self._ledger = Ledger(
-            Store(spark, location), name, days=SummedBy(["day"]), undated=appended
-        )
+        rules = {"days": SummedBy(["day"]), "undated": appended, "seen": _SUBMISSIONS}
+        self._ledger = Ledger(Store(spark, location), name, **rules)
         self._count = count
         self._share = share
 
-    def follow(
-        self, feed: DataFrame, interval: str | None = None, horizon: str | None = None
-    ) -> StreamingQuery:
-        """Start, or restart, counting a stream of reviews.
-
-        To count each redelivery once, the state store remembers every submission's key. Where the
-        feed promises that nothing is sent more than, say, "30 days" out of order, pass that as
-        `horizon` and older keys are forgotten.
-        """
-        unique = _first_deliveries(as_documents(feed), horizon)
-        submissions = unique.select(ID, REVISION, F.to_date("posted_at").alias("day"), TEXT)
+    def follow(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start, or restart, counting a stream of reviews."""
+        day = F.to_date("posted_at").alias("day")
+        submissions = as_documents(feed).select(ID, REVISION, day, TEXT)
         return start_stream(submissions, self._ledger, self._add, interval)
 
     def table(self) -> DataFrame:
@@ -78,10 +60,18 @@ class DailyCounts:
         return self._ledger.read("undated")
 
     def _add(self, batch: DataFrame, **facts) -> None:
-        has_day = F.col("day").isNotNull()
+        new = latest_rows(batch, _SUBMISSIONS.keys, _SUBMISSIONS.version)
+        if (seen := self._ledger.history("seen")) is not None:
+            unseen = superseding(batch.select(ID, REVISION).distinct(), seen, _SUBMISSIONS)
+            new = new.join(unseen, _SUBMISSIONS.keys, "left_semi")
+        new, has_day = materialize(new), F.col("day").isNotNull()
         # Every revision counts on its own, so the pair serves as the document id.
-        docs = batch.where(has_day).select(F.struct(ID, REVISION).alias(ID), "day", TEXT)
-        changes = {"days": self._count(docs), "undated": batch.where(~has_day).drop("day")}
+        docs = new.where(has_day).select(F.struct(ID, REVISION).alias(ID), "day", TEXT)
+        changes = {
+            "days": self._count(docs),
+            "undated": new.where(~has_day).drop("day"),
+            "seen": new.select(ID, REVISION),
+        }
         self._ledger.append(changes, **facts)
 
 

@@ -11,7 +11,14 @@ from lexiloupe.errors import InvalidSettings, NotPublished
 from lexiloupe.plans.loading import CLEAN_CORPUS, export_corpus
 from lexiloupe.session import run_concurrently, small_frame
 from lexiloupe.sources import ledger
-from lexiloupe.sources.scratch import materialize, scratch_scope, shared_folder
+from lexiloupe.sources.files import Folder
+from lexiloupe.sources.scratch import (
+    SUMMARY_ROWS,
+    materialize,
+    materialize_summary,
+    scratch_scope,
+    shared_folder,
+)
 from lexiloupe.sources.store import Store
 from tests.comparing import assert_rows, data_files
 from tests.made_up import documents
@@ -94,6 +101,37 @@ def test_compaction_bounds_the_parts_and_changes_no_row(spark, output, monkeypat
     assert_rows(tables.read("last"), [(1, 5), (2, 7), (3, 1)])
 
 
+def test_a_small_batch_reads_only_the_key_ranges_that_it_touches(spark, output, configure):
+    configure("spark.sql.files.maxRecordsPerFile", 1000)
+    tables = ledger.Ledger(Store(spark, output), "all", rows=ledger.NewestBy(["id"], ["id"]))
+    tables.replace({"rows": spark.range(-20_000, 20_000).repartition(5)})
+    batch = small_frame(spark, [(-19_990,), (7,), (9,), (2**62,)], "id bigint")
+    nearby = tables.history("rows").where(ledger.touched_ranges(batch, "id"))
+    assert sorted(row.id for row in nearby.collect()) == [-19_990, 7, 8, 9]
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 3000
+
+    scattered = spark.range(-20_000, 20_000, 37)
+    assert scattered.where(~ledger.touched_ranges(scattered, "id")).count() == 0
+
+
+def test_the_newest_commit_is_found_without_listing_all(spark, output, monkeypatch):
+    writer, probes, exists = Store(spark, output), [], Folder.exists
+    for number in range(100):
+        writer.commit("log", {}, number=number)
+    monkeypatch.delattr(Folder, "matches")
+    monkeypatch.setattr(Folder, "exists", lambda *call: probes.append(call) or exists(*call))
+    assert writer.latest("log").facts == {"number": 99} and len(probes) == 1
+    assert Store(spark, output).latest("log").version == 100 and len(probes) < 25
+
+
+@pytest.mark.parametrize("n_rows", [3, SUMMARY_ROWS + 5])
+def test_a_summary_is_whole_and_goes_to_files_only_if_large(spark, n_rows):
+    kept = materialize_summary(spark.range(n_rows))
+    assert_rows(kept, zip(range(n_rows)))
+    assert bool(kept.inputFiles()) == (n_rows > SUMMARY_ROWS)
+
+
 def test_a_scope_frees_its_own_scratch_tables_only(spark):
     def exists(frame) -> bool:
         return Path(frame.inputFiles()[0].removeprefix("file://")).exists()
@@ -101,9 +139,8 @@ def test_a_scope_frees_its_own_scratch_tables_only(spark):
     outside = materialize(spark.range(2))
     with scratch_scope(spark):
         inside = run_concurrently(spark, materialize, [spark.range(2)])[0]
-        assert exists(inside) and shared_folder(spark).removeprefix("file:") in inside.inputFiles()[
-            0
-        ]
+        assert exists(inside)
+        assert shared_folder(spark).removeprefix("file:") in inside.inputFiles()[0]
     assert exists(outside) and not exists(inside)
 
 
