@@ -2,14 +2,21 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of standard
 tables, in which it finds `labels` and `benchmark`.
+
+    spark-submit corpus_pipeline.py <tables> <shards>
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lexiloupe.llm import recipe
 from lexiloupe.llm.decontamination import drop_contaminated
 from lexiloupe.llm.mixing import Mixer
+from lexiloupe.llm.sharding import write_shards
 from lexiloupe.llm.simhash import drop_near_duplicates
+from lexiloupe.session import build_session
 from lexiloupe.sources.scratch import scratch_location, scratch_scope
 
 
@@ -35,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats and null texts too, a shard and a slot, and sort the rows by them."""
+    """Give every row, repeats and null texts too, a shard and a slot in it."""
     return recipe.shard_evenly(docs.withColumns(recipe.shard_measures()))
 
 
@@ -62,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.parquet(location)
         docs = spark.read.schema(result.schema).parquet(location)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, write a folder for each shard and show what ranges the shards cover."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("shards", help="where to write; it must not exist yet")
+    args = parser.parse_args(argv)
+    sharded = run(build_session(), args.tables)
+    write_shards(sharded, args.shards, recipe.SHARD_DIMENSIONS).orderBy("shard").show()
+
+
+if __name__ == "__main__":
+    main()
