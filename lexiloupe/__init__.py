@@ -1,5 +1,6 @@
 """TF-IDF features, sentiment and themes for large collections of reviews, on Spark."""
 
+from lexiloupe.columns import ColumnNames
 from lexiloupe.operators.sentiment import Experiment, SentimentModel
 from lexiloupe.operators.themes import ThemeModel
 from lexiloupe.operators.vectorizer import Vectorizer, fit_corpus
@@ -10,6 +11,7 @@ from lexiloupe.sources.inputs import read_documents
 from lexiloupe.sources.word_lists import WordLists
 
 __all__ = [
+    "ColumnNames",
     "Experiment",
     "FeatureSet",
     "SentimentModel",

@@ -51,5 +51,6 @@ class ColumnNames:
         named = {ID: F.col(self.id), TEXT: F.concat_ws(" ", *self.texts)}
         if self.label in table.columns:
             named[LABEL] = F.col(self.label).cast("string")
-        others = other_columns(table, self.id, *self.texts, self.label, ID, TITLE, BODY, TEXT, LABEL)
+        standard = (ID, TITLE, BODY, TEXT, LABEL)
+        others = other_columns(table, self.id, *self.texts, self.label, *standard)
         return table.select(*(column.alias(name) for name, column in named.items()), *others)

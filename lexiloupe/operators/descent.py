@@ -69,7 +69,7 @@ class Objective(NamedTuple):
 
 @dataclass(frozen=True)
 class Examples:
-    """Stored training rows with a `sign`. Each holds one more term, the intercept, with weight 1."""
+    """Stored training rows with a `sign`, each holding the intercept as a term of weight 1."""
 
     rows: DataFrame
     n_terms: int
@@ -110,7 +110,7 @@ class _Search:
 
 
 def minimize(examples: Examples, objectives: Sequence[Objective]) -> list[tuple[DataFrame, float]]:
-    """For each objective, from a start at zero: each `term_id`'s `coefficient`, and the intercept."""
+    """For each objective, from zero: each `term_id`'s `coefficient`, and the intercept."""
     rules, searches = _Rules(objectives, examples.n_terms), [_Search() for _ in objectives]
     state = zero_values(examples.rows.sparkSession, examples.n_terms + 1, _N_SLOTS * len(searches))
     with Matrix(examples.rows) as matrix:

@@ -136,7 +136,8 @@ def _by_name(docs: DataFrame, spellings: DataFrame) -> DataFrame:
 
     def phrases(rows: DataFrame) -> DataFrame:
         begun = Lookup.measure(starts, "key").join(_placed_words(rows, longest - 1))
-        cut = begun.select(ID, "at", "previous", length, F.slice("onward", 1, length).alias("written"))
+        phrase = F.slice("onward", 1, length).alias("written")
+        cut = begun.select(ID, "at", "previous", length, phrase)
         return cut.withColumn("folded", _fold(F.concat_ws(" ", written)))
 
     matches = Lookup.measure(spellings, "folded").join(docs, expand=phrases, by=ID)
@@ -151,7 +152,8 @@ def _by_name(docs: DataFrame, spellings: DataFrame) -> DataFrame:
         "kind",
         "entity",
     )
-    reached = F.max(F.col("at") + length).over(preference.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = preference.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.col("at") + length).over(earlier)
     return (
         matches.where(~F.col("ambiguous") | _is_marked_as_name())
         .withColumn("is_free", F.col("at") >= F.coalesce(reached, F.lit(0)))
@@ -174,7 +176,8 @@ def _is_marked_as_name() -> Column:
 
     agreement = F.zip_with("words", "written", agrees)
     alone = agreement[0] & ~F.col("previous").isin(_SENTENCE_ENDS)
-    return F.when(F.col("length") == 1, alone).otherwise(F.array_min(F.slice(agreement, 2, "length")))
+    after_the_first = F.array_min(F.slice(agreement, 2, "length"))
+    return F.when(F.col("length") == 1, alone).otherwise(after_the_first)
 
 
 def _by_shape(docs: DataFrame) -> DataFrame:

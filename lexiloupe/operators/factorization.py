@@ -41,7 +41,8 @@ class Themes:
         """Scale each theme to sum to 1. One that is all zeros becomes uniform."""
         values = values.stored()
         sums = values.total(lambda _, block: block.sum(axis=1, keepdims=True))
-        return cls(values.map(lambda _, block: (block + (sums == 0)) / np.where(sums, sums, n_terms)))
+        divisors = np.where(sums, sums, n_terms)
+        return cls(values.map(lambda _, block: (block + (sums == 0)) / divisors))
 
 
 def project(rows: DataFrame, themes: Themes, loss: Loss) -> DataFrame:

@@ -83,8 +83,8 @@ class Lookup:
         """The `inner` or `left` join of `expand(source)` with the table, partitioned `by` a column.
 
         A table within the broadcast limit is broadcast, and the source is partitioned while it is
-        compact, so expanded rows are never shuffled. A larger table takes one shuffle join, in which
-        the rows of each hot key are dealt over several tasks.
+        compact, so expanded rows are never shuffled. A larger table takes one shuffle join, in
+        which the rows of each hot key are dealt over several tasks.
         """
 
         def placed(frame: DataFrame) -> DataFrame:

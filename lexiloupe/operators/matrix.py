@@ -37,20 +37,23 @@ def cells_only(rows: DataFrame) -> DataFrame:
 
 
 class Matrix:
-    """Stored rows of a review id, `term_ids` and `weights`. Leaving a `with` block frees its cache."""
+    """Stored rows of a review id, `term_ids` and `weights`.
+
+    Repeated passes cache the rows until the `with` block ends. A lost part is read again.
+    """
 
     def __init__(self, rows: DataFrame):
         self._rows = rows
         self._spark = rows.sparkSession
-        self._cached: DataFrame | None = None
+        self._cached: dict[bool, DataFrame] = {}
         ship_package(self._spark)
 
     def __enter__(self) -> Matrix:
         return self
 
     def __exit__(self, *_) -> None:
-        if self._cached is not None:
-            self._cached.unpersist()
+        for cached in self._cached.values():
+            cached.unpersist()
 
     def sum_by_term(
         self, values: TermValues, kernel: Kernel, width: int
@@ -68,11 +71,11 @@ class Matrix:
             ids = np.concatenate([np.arange(-totals.shape[1], 0), term_ids])
             return pa.record_batch({"term_id": ids, "values": to_lists(np.hstack([totals, sums]))})
 
-        if isinstance(values, MemoryValues):
+        in_memory = isinstance(values, MemoryValues)
+        if in_memory not in self._cached:
+            self._cached[in_memory] = (self._rows if in_memory else self._blocks).persist()
+        if in_memory:
             return self._sum_in_memory(values, partial_sums, width)
-        # A cached block that is lost is dealt again from the stored rows.
-        if self._cached is None:
-            self._cached = self._blocks.persist()
         sums = materialize(_summed(self._by_block(values, partial_sums, VALUES_SCHEMA), width))
         totals = [row for _, row in sorted(sums.where(F.col("term_id") < 0).collect())]
         return np.array(totals).T, TableValues(sums.where(F.col("term_id") >= 0), width)
@@ -99,8 +102,8 @@ class Matrix:
             table = (partial if is_small else _summed(partial, width)).toArrow()
         finally:
             shared.destroy()
-        ids, columns = table["term_id"].to_numpy(), to_matrix(table["values"].combine_chunks(), width)
-        n_totals = -ids.min()
+        ids = table["term_id"].to_numpy()
+        columns, n_totals = to_matrix(table["values"].combine_chunks(), width), -ids.min()
         sums = np.stack([np.bincount(ids + n_totals, row, n_terms + n_totals) for row in columns])
         return sums[:, :n_totals], MemoryValues(self._spark, sums[:, n_totals:])
 
@@ -148,7 +151,8 @@ class Matrix:
             return pa.Table.from_batches(results)
 
         routed = self._placed(self._routes.join(values.table.hint("merge"), "term_id"))
-        return self._blocks.groupBy(_BLOCK).cogroup(routed.groupBy(_BLOCK)).applyInArrow(run, schema)
+        paired = self._blocks.groupBy(_BLOCK).cogroup(routed.groupBy(_BLOCK))
+        return paired.applyInArrow(run, schema)
 
 
 def _summed(partial: DataFrame, width: int) -> DataFrame:

@@ -71,20 +71,23 @@ class LabelModel:
         table = self.vectorizer.vocabulary.select("term", "term_id", "idf")
         terms = Lookup.measure(table.join(self.likelihoods, "term_id"), "term")
         cells = replace(self.vectorizer, terms=terms).counts(cleaned, keep_unknown=True)
-        weighted = cells.withColumn("_weight", normalized(raw_tfidf(), self.vectorizer.settings.norm))
-        each_class = F.posexplode(F.coalesce("likelihoods", F.array_repeat(F.lit(0.0), len(priors))))
-        evidence = F.coalesce(F.sum(F.col("_weight") * F.col("col")), F.lit(0.0))
-        scored = weighted.select(*keys, "_weight", each_class).groupBy(*keys, "pos").agg(
-            (F.get(constant(priors, "array<double>"), "pos") + evidence).alias("_score")
-        )
+        weight = normalized(raw_tfidf(), self.vectorizer.settings.norm)
+        likelihoods = F.coalesce("likelihoods", F.array_repeat(F.lit(0.0), len(priors)))
+        each_class = F.posexplode(likelihoods).alias("_class", "_log")
+        by_class = cells.withColumn("_weight", weight).select(*keys, "_weight", each_class)
+        prior = F.get(constant(priors, "array<double>"), "_class")
+        evidence = F.coalesce(F.sum(F.col("_weight") * F.col("_log")), F.lit(0.0))
+        scored = by_class.groupBy(*keys, "_class").agg((prior + evidence).alias("_score"))
+        preference = F.struct(F.round("_score", 9), -F.col("_class"))
         best = scored.groupBy(*keys).agg(
-            F.max(F.struct(F.round("_score", 9), (-F.col("pos")).alias("rank"), "_score")).alias("_best"),
+            *(F.max_by(name, preference).alias(name) for name in ("_class", "_score")),
             F.collect_list("_score").alias("_scores"),
         )
         # Relative to the best score, no exponent overflows or vanishes, however long the text.
-        odds = F.aggregate("_scores", F.lit(0.0), lambda sum_, s: sum_ + F.exp(s - F.col("_best._score")))
-        predicted = F.get(constant([*self.class_sizes], "array<string>"), -F.col("_best.rank"))
-        return best.select(*keys, predicted.alias("predicted"), (1 / odds).alias("probability"))
+        shares = F.transform("_scores", lambda score: F.exp(score - F.col("_score")))
+        probability = 1 / F.aggregate(shares, F.lit(0.0), lambda so_far, share: so_far + share)
+        predicted = F.get(constant([*self.class_sizes], "array<string>"), "_class")
+        return best.select(*keys, predicted.alias("predicted"), probability.alias("probability"))
 
     def save(self, location: str) -> Record:
         """Commit the model."""

@@ -98,8 +98,10 @@ class SentimentModel:
         )
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str, name: str = SENTIMENT_MODEL) -> SentimentModel:
-        """The model saved at `location`."""
+    def load(
+        cls, spark: SparkSession, location: str, name: str = SENTIMENT_MODEL
+    ) -> SentimentModel:
+        """The model in service at `location`, or the version kept there under `name`."""
         record = Store(spark, location).get(name)
         facts = record.facts
         classifier = Classifier(record.read("coefficients"), facts["intercept"], facts["params"])

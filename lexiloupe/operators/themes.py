@@ -60,8 +60,8 @@ class ThemeModel:
     @classmethod
     def describing(cls, vectorizer: Vectorizer, factorization: Factorization) -> ThemeModel:
         """Wrap a factorisation, looking up its heaviest terms."""
-        heaviest = heaviest_values(factorization.themes.values.table, vectorizer.vocabulary, "theme")
-        rows = sorted(heaviest.collect())
+        term_values = factorization.themes.values.table
+        rows = sorted(heaviest_values(term_values, vectorizer.vocabulary, "theme").collect())
         by_theme = itertools.groupby(rows, key=lambda row: row.theme)
         top_terms = [[TopTerm(*row[2:]) for row in group] for _, group in by_theme]
         return cls(vectorizer, factorization, top_terms)

@@ -28,6 +28,8 @@ from lexiloupe.sources.word_lists import WordLists
 
 VECTORIZER = "vectorizer"
 
+_TAGGER_TABLES = ("readings", "pos_pairs")
+
 
 def normalized(value: Column, norm: str = "l2") -> Column:
     """A cell's value over the `l2`, `l1` or `max` norm of its document. Zero rows stay zero."""
@@ -145,7 +147,7 @@ class Vectorizer:
         if self.cleaner.lexicon is not None:
             tables["lexicon"] = self.cleaner.lexicon.table
         if tagger := self.cleaner.tagger:
-            tables |= {"readings": tagger.readings, "pos_pairs": tagger.pairs}
+            tables |= zip(_TAGGER_TABLES, (tagger.readings, tagger.pairs))
         return tables
 
     def facts(self) -> dict:
@@ -165,7 +167,7 @@ class Vectorizer:
             settings.lowercase,
             tuple(record.facts["stop_words"]) if settings.stopwords else None,
             Lookup.measure(record.read("lexicon"), "form") if settings.lemmatization else None,
-            Tagger.of(*map(record.read, ("readings", "pos_pairs"))) if settings.needs_tagger else None,
+            Tagger.of(*map(record.read, _TAGGER_TABLES)) if settings.needs_tagger else None,
         )
         terms = Lookup.measure(record.read("vocabulary"), "term")
         return cls(settings, cleaner, terms, record.facts["n_docs"])

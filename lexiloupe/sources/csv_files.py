@@ -67,8 +67,8 @@ def _zero_byte_contents(files: DataFrame) -> DataFrame:
     listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
     strings = jvm.org.apache.spark.sql.Encoders.STRING()
     paths = spark._jsc.sc().parallelize(listing, spark._jsc.defaultParallelism(), strings.clsTag())
-    listed = DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
-    skipped = listed.select(*_identify("path")).subtract(files.select(*_identify(_PATH)))
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
+    skipped = listed.select(*_identify("value")).subtract(files.select(*_identify(_PATH)))
     return skipped.withColumn("content", F.lit(""))
 
 

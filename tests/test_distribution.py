@@ -95,7 +95,7 @@ def test_weights_tokenise_once_beyond_the_broadcast_limit(spark, odd_folder, con
 def test_a_pass_beyond_the_model_limit_shuffles_no_cells(spark, data, configure, monkeypatch):
     configure(MODEL_VALUES, 1)
     corpus, written = data.fit(RECOMMENDED), []
-    monkeypatch.setattr(matrix, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    monkeypatch.setattr(matrix, "materialize", lambda df: written.append(df) or materialize(df))
     values = zero_values(spark, corpus.vectorizer.n_terms, 1)
     cached = set(spark.sparkContext._jsc.getPersistentRDDs())
 

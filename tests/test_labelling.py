@@ -41,7 +41,8 @@ def test_other_column_names_change_no_value(spark, data, odd_folder, output):
     renamed = data.table("delivery_reviews").toDF("ticket", "corps", "text", "titre")
     table = renamed.withColumns({"avis": F.lit("?"), "review_id": F.lit(0), "revision": F.lit(1)})
     names = ColumnNames("ticket", ("corps", "text"), "titre")
-    record, expected = train_label_model(spark, table, output, data.lists, names), expected_rows(odd_folder)
+    record = train_label_model(spark, table, output, data.lists, names)
+    expected = expected_rows(odd_folder)
     assert_rows(record.read("predictions"), expected)
     tested = record.read("predictions").where("split = 'test'")
     assert_rows(record.read("metrics"), rows_of(class_metrics(tested)))

@@ -1,6 +1,5 @@
 """Lemmas by context and named entities. The sentences, names and order numbers are made up."""
 
-import itertools
 import re
 import shutil
 import unicodedata
@@ -44,7 +43,10 @@ def plain_lemmas(sentence: str, folder: str) -> tuple[str, int, int, int]:
     paths = [(0, [], None)]
     for listed in options:
         paths = [
-            min((cost - score - pairs.get((last, pos), 0), [*path, n], pos) for cost, path, last in paths)
+            min(
+                (cost - score - pairs.get((last, pos), 0), [*path, n], pos)
+                for cost, path, last in paths
+            )
             for n, (pos, _, score) in enumerate(listed)
         ]
     kept = [
@@ -98,15 +100,16 @@ def test_a_feature_set_with_lemmas_by_context(spark, folder):
     terms, expected = list(tfidf.idf), []
     for source, docs in zip(SOURCES, map(cleaned, SOURCES)):
         matrix = tfidf.matrix(docs)
-        cells = zip(*matrix.nonzero())
-        expected += [(source, docs[i]["review_id"], terms[j], int(j), matrix[i, j]) for i, j in cells]
+        for i, j in zip(*matrix.nonzero()):
+            expected.append((source, docs[i]["review_id"], terms[j], int(j), matrix[i, j]))
     assert_rows(feature_sets.contextual_feature_set(spark, folder), expected)
 
 
 def test_the_word_tables_and_the_kind_of_lemmas_travel_with_the_model(spark, data, output):
     publish_feature_set(spark, data.reviews, output, data.lists, BY_CONTEXT)
     moved = FeatureSet.load(spark, shutil.copytree(output, f"{output}-moved"), BY_CONTEXT.name)
-    assert moved.settings.lemmas == "context" and {"readings", "pos_pairs"} < set(moved.record.tables)
+    assert moved.settings.lemmas == "context"
+    assert {"readings", "pos_pairs"} < set(moved.record.tables)
     cleaned = moved.vectorizer().cleaner.clean(documents(spark, "JE MONTRE"))
     assert_rows(cleaned, [(0, "je montrer")])
 
@@ -176,9 +179,10 @@ def test_entities_of_the_sample_occur_in_their_reviews(spark, sample_folder):
         for source in SOURCES
         for doc in plain.with_texts(plain.table(sample_folder, source))
     }
-    names = sorted((row["entity"], row["name"]) for row in plain.table(sample_folder, "entity_names"))
-    spellings = {key: {skeleton(n) for _, n in same} for key, same in itertools.groupby(names, lambda p: p[0])}
+    spellings = defaultdict(set)
+    for row in plain.table(sample_folder, "entity_names"):
+        spellings[row["entity"]].add(skeleton(row["name"]))
     rows = rows_of(text.named_entities(spark, sample_folder))
-    assert {"product_model", "order_number", "amount", "carrier", "place"} <= {row[2] for row in rows}
+    assert {"product_model", "order_number", "amount", "carrier", "place"} <= {r[2] for r in rows}
     for *key, _, entity, n in rows:
         assert sum(map(texts[tuple(key)].count, spellings.get(entity, [skeleton(entity)]))) >= n
