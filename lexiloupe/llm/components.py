@@ -57,7 +57,8 @@ def connected_components(
         level = materialize(stars.groupBy("serial").agg(F.collect_set("root").alias("roots")))
         chosen = F.array_min("roots")
         levels.append(level.select("serial", chosen.alias("root")))
-        links = level.select(F.explode(F.array_remove("roots", chosen)), chosen).toDF("node", "other")
+        other_roots = F.explode(F.array_remove("roots", chosen))
+        links = level.select(other_roots.alias("node"), chosen.alias("other"))
         n_links = links.count()
     roots = levels.pop()
     for level in reversed(levels):
@@ -86,7 +87,8 @@ def _contract(links: DataFrame, n_links: int, links_per_group: int, seed: int) -
             roots = ends.take(order.filter(is_new).take(labels))
             yield pa.record_batch({"serial": serials[is_new], "root": roots})
 
-    ordered = dealt.sortWithinPartitions(drawn_end).drop("group")
+    # In a total order, a task that is run again gives the very same roots.
+    ordered = dealt.sortWithinPartitions(drawn_end, "node", "other").drop("group")
     return ordered.mapInArrow(contract, f"serial bigint, root {NODE_TYPE}")
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lexiloupe.errors import InvalidSettings
-from lexiloupe.llm.text import constant, let
+from lexiloupe.llm.text import let
+from lexiloupe.session import constant
 
 MAX_DIMENSIONS = 6
 MAX_BITS = 10

@@ -122,8 +122,7 @@ def train_language_model(
     """
     require_columns(documents, "text", label)
     labelled = documents.select(F.col(label).cast("string").alias("label"), "text")
-    labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    examples = _sample_examples(labelled, training)
+    examples = _sample_examples(labelled.where(F.col("label").isNotNull()), training)
     if not examples:
         return LanguageModel((), np.zeros((0, 0)), np.zeros((0, 0)))
     fitting, calibration = [], []
@@ -177,7 +176,8 @@ def _sample_examples(labelled: DataFrame, training: LanguageTraining) -> dict[st
         kind = pa.struct({"hashes": pa.list_(pa.int32()), "counts": pa.list_(pa.float32())})
         return pa.array(map(count_subwords, each_text(texts)), kind)
 
-    sample = balanced_sample(labelled, counts, training.max_examples, training.seed)
+    lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
+    sample = balanced_sample(lettered, counts, training.max_examples, training.seed)
     counted = sample.select("label", "draw", subword_counts("text").alias("subwords"))
     table = counted.toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
     examples = {}

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from lexiloupe.columns import require_columns
 from lexiloupe.errors import InvalidSettings
 from lexiloupe.llm.license_rules import RULES, Rule
-from lexiloupe.llm.text import constant, let, words
+from lexiloupe.llm.text import let, words
+from lexiloupe.session import constant
 
 # No built-in signature reaches further than this many words from its keyword.
 REACH = 14
@@ -60,9 +61,11 @@ def _detections_by_keyword(all_words: Column, rules: Sequence[Rule], reach: int)
     """For each keyword of a text at which some rule matches, in order, the detections there."""
     by_keyword = {}
     for rank, rule in enumerate(rules):
-        anchored = {"before": f"(?<![^ ])(?:{rule.before})\\z", "after": f"\\A(?:{rule.after})(?= )"}
+        anchored = rule._replace(
+            before=rf"(?<![^ ])(?:{rule.before})\z", after=rf"\A(?:{rule.after})(?= )"
+        )
         for keyword in rule.keywords:
-            by_keyword.setdefault(keyword, []).append(rule._asdict() | anchored | {"rank": rank})
+            by_keyword.setdefault(keyword, []).append(anchored._asdict() | {"rank": rank})
     table = constant(by_keyword, _RULES_BY_KEYWORD)
 
     def detect(at: Column) -> Column:

@@ -6,7 +6,6 @@ small remainder is left, and a bounded knapsack meets that remainder as closely
 documents of a length are taken is then a seeded draw.
 """
 
-import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,8 +73,8 @@ class Mixer:
         target stops at `max_repeats` times its source's size, and the excess is shared again until
         none is above. Repeated weights add up; a source without a positive one is left out.
         """
-        planned = self._planned(weights, budget)
-        return planned.select("key.doc_id", "origin.source", "size", "source_size", "target", "copies")
+        figures = ("size", "source_size", "target", "copies")
+        return self._planned(weights, budget).select("key.doc_id", "origin.source", *figures)
 
     def mix(self, weights: DataFrame, budget: Budget = Budget()) -> DataFrame:
         """The documents, unchanged, each as often as `plan` takes it."""
@@ -88,8 +87,8 @@ class Mixer:
         lengths = self._lengths.join(self._targets(weights, budget), "origin")
         lengths = lengths.withColumns({name: F.lit(0).cast("long") for name in ("passes", "extra")})
         # A source of n tokens has at most 1 + √(2n) distinct lengths, which bounds each group.
-        fit = functools.partial(_fit_source, seed=self._seed)
-        quotas = lengths.groupBy("origin").applyInArrow(lambda table: fit(table), lengths.schema)
+        seed, by_source = self._seed, lengths.groupBy("origin")
+        quotas = by_source.applyInArrow(lambda table: _fit_source(table, seed), lengths.schema)
         joined = Lookup.measure(materialize(quotas), "origin", "size").join(self._lined_up)
         is_extra = F.col("place") - F.col("first_place") < F.col("extra")
         return joined.withColumn("copies", F.col("passes") + is_extra.cast("long"))

@@ -59,7 +59,8 @@ def text_statistics(text: str) -> np.ndarray:
         1 - len(set(lines)) / len(lines),
         sum(line.endswith(_SENTENCE_ENDS) for line in lines) / len(lines),
     ]
-    lengths = [len(words) ** -0.5, math.log(n_visible / len(words)), (len(lines) / len(words)) ** 0.5]
+    word_length, line_length = n_visible / len(words), len(words) / len(lines)
+    lengths = [len(words) ** -0.5, math.log(word_length), line_length**-0.5]
     return np.concatenate([lengths, np.arcsin(np.sqrt(shares))])
 
 
@@ -197,7 +198,9 @@ def _sample_statistics(
     return points[has_words], np.array(examples["label"].to_pylist(), bool)[has_words]
 
 
-def _held_out_error(points: np.ndarray, good: np.ndarray, pooling: float, shrinkage: float) -> float:
+def _held_out_error(
+    points: np.ndarray, good: np.ndarray, pooling: float, shrinkage: float
+) -> float:
     """The cross-validated Brier score, which one wrong label cannot dominate."""
     error = 0.0
     for fold in range(_N_FOLDS):

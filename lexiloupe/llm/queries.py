@@ -16,7 +16,6 @@ from lexiloupe.llm.sampling import is_held_out
 from lexiloupe.llm.secret_scan import SHAPE_KINDS, SecretScanner
 from lexiloupe.llm.simhash import group_near_duplicates
 from lexiloupe.llm.url_filter import judge_urls
-from lexiloupe.session import small_frame
 from lexiloupe.sources.scratch import materialize
 
 
@@ -35,8 +34,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rule that decides each page's URL, and whether the page is allowed."""
-    rules = small_frame(spark, recipe.URL_RULES, "host string, path string, verdict string")
-    return judge_urls(read_table(spark, sf_dir, "pages"), rules).drop("url")
+    return judge_urls(read_table(spark, sf_dir, "pages"), recipe.url_rules(spark)).drop("url")
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -32,6 +32,12 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return widen(read_table(spark, folder, "documents"), "doc_id")
 
 
+def url_rules(spark: SparkSession) -> DataFrame:
+    """The standard rules as a table."""
+    rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    return spark.tvf.inline(rules).toDF("host", "path", "verdict")
+
+
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """The classifier learned from the folder's labelled documents that are not held out."""
     labels = read_table(spark, folder, "labels").where(~is_held_out())

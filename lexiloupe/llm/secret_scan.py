@@ -129,7 +129,8 @@ class SecretScanner:
             ]
             spans, covered_to = [], 0
             for kind, start, end in sorted(found, key=lambda span: span[1]):
-                if kind != RANDOM or end > covered_to and self._is_random(text[start:end], encoding):
+                is_new = end > covered_to
+                if kind != RANDOM or (is_new and self._is_random(text[start:end], encoding)):
                     spans.append((kind, start, end))
                     covered_to = max(covered_to, end)
             yield text, spans
@@ -153,7 +154,7 @@ def load_encoding(vocabulary: str | None = None) -> tiktoken.Encoding:
         vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("secret_scan", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("secrets", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
 
 
 def _text() -> Column:

@@ -1,6 +1,5 @@
 """Column expressions that cut texts into words."""
 
-import json
 import string
 from collections.abc import Callable
 
@@ -33,11 +32,6 @@ def token_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(_TOKEN)).cast("long")
 
 
-def constant(value: list | dict, kind: str) -> Column:
-    """A nested literal of the type `kind`, which reaches the JVM in one call whatever its size."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once even where `body` uses it inside a loop."""
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from lexiloupe.columns import require_columns
 from lexiloupe.errors import InvalidSettings
 from lexiloupe.llm.rows import drop_rows
-from lexiloupe.llm.text import ascii_lower, constant, or_empty
+from lexiloupe.llm.text import ascii_lower, or_empty
 from lexiloupe.operators.lookup import Lookup
+from lexiloupe.session import constant
 from lexiloupe.sources.scratch import materialize_summary
 
 ALLOW = "allow"

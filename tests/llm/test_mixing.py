@@ -92,7 +92,7 @@ def test_odd_rows_caps_and_clashing_columns(spark):
     rows += [(3, "unweighted", "a " * 100_000), (4, "hollow", "")]
     rows += [(n, "large", "a b c d") for n in range(10, 20)]
     docs = with_clashes(docs_frame(spark, rows))
-    weights = [(None, 1.0), (None, 1.0), ("tiny", 9.0), ("large", 6.0), ("hollow", 5.0), ("x", None)]
+    weights = [(None, 1), (None, 1), ("tiny", 9), ("large", 6), ("hollow", 5), ("x", None)]
     mixer, weights = Mixer(docs), weights_frame(spark, weights)
     # Of 22 tokens, `tiny` stops at 6. The other 16 go two to six.
     budget = Budget(share=22 / 100_044)

@@ -10,6 +10,7 @@ import pytest
 from lexiloupe.errors import InvalidSettings
 from lexiloupe.llm.queries import document_secrets
 from lexiloupe.llm.secret_scan import SecretScanner, load_encoding
+from tests import plain
 from tests.comparing import assert_rows, rows_of
 from tests.llm.made_up import texts_frame, with_clashes
 
@@ -51,7 +52,7 @@ def test_the_report_matches_plain_patterns_on_jumbled_pieces(spark, sample_folde
     pieces = ["token", "PassWD", "api_key", "toKen", "ſecret", "=", " : ", "'", '"', " ", "😀é"]
     pieces += ["AKIA", "ABCDEF", "0123456789abcdef", "x", "\n", "token=abc"]
     texts = ["".join(source.choices(pieces, k=30)) for _ in range(300)] + [None, ""]
-    texts += [row.text for row in spark.read.parquet(f"{sample_folder}/documents.parquet").collect()]
+    texts += [row["text"] for row in plain.table(sample_folder, "documents")]
     texts_frame(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
 
     def expected(doc_id, text):

@@ -66,7 +66,7 @@ def test_bit_slices_find_the_pairs_that_counting_bits_finds(seed, size, radius):
 @pytest.mark.parametrize(("radius", "tile_rows"), [(3, 8192), (3, 16), (5, 50)])
 def test_crowded_buckets_lose_no_link(spark, radius, tile_rows):
     values = set(crowd(random.Random(4), 900, 7).tolist())
-    nodes = small_frame(spark, zip(values), "value bigint").select(as_node(F.lit(0), F.col("value")))
+    nodes = small_frame(spark, zip(values), "bits bigint").select(as_node(F.lit(0), F.col("bits")))
     found = link_fingerprints(nodes, SimHash(3, radius, tile_rows))
     links = rows_of(found.select("node.serial", "other.serial"))
     assert plain_components(values, links) == plain_groups(dict(zip(values, values)), radius)
