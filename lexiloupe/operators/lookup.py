@@ -7,9 +7,8 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from lexiloupe.columns import other_columns
 from lexiloupe.functions.weights import total
 from lexiloupe.operators.layout import spread
 from lexiloupe.session import BROADCAST_BYTES, limit, task_count
@@ -21,14 +20,16 @@ _PROBE_FRACTION = 0.01
 
 
 def _width(frame: DataFrame, names: Sequence[str]) -> Column:
-    """The bytes that some scalar, string or array columns take up in a row."""
+    """The bytes that some columns, nested ones included, take up in a row."""
     widths = (_value_width(F.col(name), frame.schema[name].dataType) for name in names)
     return sum(widths, F.lit(0).cast("long"))
 
 
 def _value_width(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_value_width(value[each.name], each.dataType) for each in kind), F.lit(8))
     if isinstance(kind, ArrayType):
         widths = F.transform(value, lambda item: _value_width(item, kind.elementType))
         items = F.aggregate(widths, F.lit(0), lambda so_far, width: so_far + width)
@@ -47,20 +48,14 @@ class Lookup:
     keys: list[str] = field(compare=False)
     n_rows: int
     n_bytes: int
-    widest_value: int
     digest: int | None
 
     @classmethod
     def measure(cls, table: DataFrame, *keys: str) -> Lookup:
         """Count the rows and bytes of `table`."""
-        value = _width(table, other_columns(table, *keys)) + _ROW_OVERHEAD
-        n_rows, n_bytes, widest, digest = table.agg(
-            F.count("*"),
-            total(_width(table, keys) + value),
-            F.max(value),
-            F.bit_xor(F.xxhash64(*table.columns)),
-        ).first()
-        return cls(table, list(keys), n_rows, n_bytes, widest or 0, digest)
+        n_bytes = total(_width(table, table.columns) + _ROW_OVERHEAD)
+        figures = table.agg(F.count("*"), n_bytes, F.bit_xor(F.xxhash64(*table.columns))).first()
+        return cls(table, list(keys), *figures)
 
     def with_numbers(self, numbers: DataFrame, on: str) -> Lookup:
         """Add the numeric columns of a table that has at most one row for each value of `on`."""
@@ -69,7 +64,6 @@ class Lookup:
             self,
             table=self.table.join(numbers, on, "left"),
             n_bytes=self.n_bytes + added * self.n_rows,
-            widest_value=self.widest_value + added,
             digest=None,
         )
 
