@@ -61,7 +61,7 @@ def materialize(frame: DataFrame, schema: StructType | None = None) -> DataFrame
 def materialize_summary(frame: DataFrame) -> DataFrame:
     """Like `materialize`, for an aggregate that is usually tiny and then not worth any files."""
     # The rows stay in the JVM, where no type needs converting and no Python worker is started.
-    spark, rows = frame.sparkSession, frame._jdf.takeAsList(SUMMARY_ROWS + 1)
+    spark, rows = frame.sparkSession, frame._jdf.toDF().takeAsList(SUMMARY_ROWS + 1)
     if len(rows) > SUMMARY_ROWS:
         return materialize(frame)
     return DataFrame(spark._jsparkSession.createDataFrame(rows, frame._jdf.schema()), spark)
