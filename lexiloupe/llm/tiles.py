@@ -19,6 +19,8 @@ from lexiloupe.operators.lookup import Lookup
 from lexiloupe.sources.scratch import materialize_summary
 from lexiloupe.sources.shipping import ship_package
 
+_SMALLEST_PASSIVE_TILE = 128
+
 
 @dataclass(frozen=True)
 class Meetings:
@@ -49,9 +51,11 @@ def compare_within_buckets(
     """
     ship_package(rows.sparkSession)
     passive = F.lit(False) if passive is None else passive
+    # Passive tiles as small as the rest of their bucket spread well and at most double the traffic.
+    matching_rows = F.greatest(F.count_if(~passive), F.lit(_SMALLEST_PASSIVE_TILE))
     sizes = rows.groupBy(*bucket).agg(
         F.ceil(F.count_if(~passive) / tile_rows).alias("n_active"),
-        F.ceil(F.count_if(passive) / tile_rows).alias("n_passive"),
+        F.ceil(F.count_if(passive) / F.least(matching_rows, F.lit(tile_rows))).alias("n_passive"),
     )
     tiled = materialize_summary(sizes.where((F.col("n_active") > 1) | (F.col("n_passive") > 0)))
     n_active, n_passive = F.coalesce("n_active", F.lit(1)), F.coalesce("n_passive", F.lit(0))
@@ -71,7 +75,8 @@ def compare_within_buckets(
         )
     )
     meeting = [*bucket, "low_tile", "high_tile"]
-    ordered = spread(seated, *meeting).sortWithinPartitions(*meeting, "in_high_tile")
+    # In a total order, a task that is run again passes on the very same findings.
+    ordered = spread(seated, *meeting).sortWithinPartitions(*meeting, "in_high_tile", "node")
     return ordered.mapInArrow(lambda batches: map(compare, _whole(batches, meeting)), schema)
 
 
