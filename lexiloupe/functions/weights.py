@@ -24,7 +24,7 @@ def raw_tfidf() -> Column:
 def vector_length(value: Column, norm: str, window: WindowSpec | None = None) -> Column:
     """The `l2`, `l1` or `max` norm of the values of a group, or of `window` if given."""
     if norm == "l2":
-        total = F.sum(F.pow(value, 2))
+        total = F.sum(value * value)
     elif norm == "l1":
         total = F.sum(F.abs(value))
     elif norm == "max":

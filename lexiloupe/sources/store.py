@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
@@ -58,6 +58,7 @@ class Part:
     """One written folder of a table. Its path is relative, so a store can be moved.
 
     Tables that share a folder each name, in `columns`, the stored column behind each of theirs.
+    With `present_in`, a table has only the rows in which that stored column is not null.
     """
 
     path: str
@@ -65,6 +66,7 @@ class Part:
     schema: str
     n_bytes: int
     columns: Mapping[str, str] | None = None
+    present_in: str | None = None
 
 
 @dataclass(frozen=True)
@@ -108,18 +110,6 @@ class Store:
         """Write a table for the output `name`. It stays invisible until a commit lists it."""
         path = _new_path(name, table)
         frame.write.format(format).options(**_WRITE_OPTIONS[format]).save(self.folder.locate(path))
-        return self._written(path, frame, format)
-
-    def write_apart(
-        self, name: str, table: str, frame: DataFrame, column: str, values: Iterable[int]
-    ) -> list[list[Part]]:
-        """In one pass, write a separate table for each of the `values` that `column` holds."""
-        path, rows = _new_path(name, table), frame.drop(column)
-        writer = frame.write.options(**_WRITE_OPTIONS["parquet"]).partitionBy(column)
-        writer.parquet(self.folder.locate(path))
-        return [self._written(f"{path}/{column}={value}", rows, "parquet") for value in values]
-
-    def _written(self, path: str, frame: DataFrame, format: str) -> list[Part]:
         schema = ", ".join(f"`{column}` {kind}" for column, kind in frame.dtypes)
         return [Part(path, format, schema, self.folder.size(path))]
 
@@ -128,6 +118,8 @@ class Store:
         first = parts[0]
         reader = self.spark.read.format(first.format).options(**_READ_OPTIONS[first.format])
         rows = reader.schema(first.schema).load([self.folder.locate(part.path) for part in parts])
+        if first.present_in:
+            rows = rows.where(rows[first.present_in].isNotNull())
         return rows.select(*first.columns.values()).toDF(*first.columns) if first.columns else rows
 
     def commit(
@@ -209,7 +201,6 @@ class Store:
             for root in ("", posixpath.dirname(record.name))
             for part in record.parts
         }
-        used |= {posixpath.dirname(path) for path in used}
         written = self.folder.matches("{*,*/*}/*-????????T??????-????????")
         return sorted(self.folder.locate(path) for path in written if path not in used)
 
