@@ -14,6 +14,9 @@ from tests.made_up import deliveries, write_dataset, write_files
 def spark():
     conf = {
         "spark.driver.memory": "4g",
+        # The tables are tiny, and reusing a little memory is faster than claiming more.
+        "spark.driver.extraJavaOptions": "-XX:+UseSerialGC -Xmn192m",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
     }
