@@ -7,6 +7,7 @@ partial sums by term come back.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import cached_property
 
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from lexiloupe.columns import ID, other_columns
 from lexiloupe.functions.sparse import SparseRows, to_lists, to_matrix
+from lexiloupe.functions.weights import total
 from lexiloupe.operators.term_values import VALUES_SCHEMA, MemoryValues, TableValues, TermValues
 from lexiloupe.session import MODEL_VALUES, limit, task_count
 from lexiloupe.sources.scratch import materialize
@@ -26,6 +28,8 @@ from lexiloupe.sources.shipping import ship_package
 
 _BLOCK = "_block"
 _ROWS_AT_ONCE = 10_000
+# A task holds a whole block and the values of its terms. This many cells take 32 MiB.
+_CELLS_PER_BLOCK = 1 << 21
 
 # Works inside a task on a batch of rows, on their cells, and on the term values at each cell.
 Kernel = Callable[[pa.RecordBatch, SparseRows, np.ndarray], object]
@@ -124,9 +128,15 @@ class Matrix:
 
         return self._rows.mapInArrow(run, schema)
 
+    @cached_property
+    def _n_blocks(self) -> int:
+        """Enough to keep blocks small, however few partitions the session asks for."""
+        n_cells = self._rows.agg(total(F.size("term_ids"))).first()[0]
+        return max(task_count(self._spark), math.ceil(n_cells / _CELLS_PER_BLOCK))
+
     @cached_property
     def _blocks(self) -> DataFrame:
-        block = F.pmod(F.xxhash64(ID), task_count(self._spark)).cast("int")
+        block = F.pmod(F.xxhash64(ID), self._n_blocks).cast("int")
         return self._placed(self._rows.withColumn(_BLOCK, block)).sortWithinPartitions(_BLOCK)
 
     @cached_property
@@ -136,7 +146,7 @@ class Matrix:
         return materialize(held.distinct())
 
     def _placed(self, frame: DataFrame) -> DataFrame:
-        return frame.repartitionById(task_count(self._spark), _BLOCK)
+        return frame.repartitionById(self._n_blocks, _BLOCK)
 
     def _by_block(self, values: TableValues, kernel: Kernel, schema: StructType | str) -> DataFrame:
         width = values.width

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lexiloupe.columns import ID
 from lexiloupe.operators import matrix
 from lexiloupe.operators.layout import latest_rows, number_rows, sum_before, top_ranked
 from lexiloupe.operators.lookup import Lookup
@@ -114,6 +115,20 @@ def test_a_pass_beyond_the_model_limit_shuffles_no_cells(spark, data, configure,
     assert_rows(sums.table, rows_of(frequencies))
 
 
+def test_more_cells_make_more_blocks_and_not_larger_ones(spark, configure, monkeypatch):
+    configure(MODEL_VALUES, 1)
+    monkeypatch.setattr(matrix, "_CELLS_PER_BLOCK", 100)
+    cells = {"term_ids": F.lit([0, 1]).cast("array<bigint>"), "weights": F.lit([0.6, 0.8])}
+    rows = spark.range(600).toDF(ID).withColumns(cells)
+
+    def block_size(batch, cells, at_cells):
+        return np.full((1, len(batch)), float(at_cells.size))
+
+    sized = matrix.Matrix(rows).with_results(zero_values(spark, 2, 1), block_size, "cells")
+    n_rows, (most_cells,) = sized.agg(F.count("*"), F.max("cells")).first()
+    assert n_rows == 600 and most_cells < 150
+
+
 def test_running_totals_span_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     summed = sum_before(spark.range(300), [F.desc("id")], F.col("id"), "before")
