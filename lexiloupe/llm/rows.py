@@ -12,6 +12,14 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
 
 
+def with_stored_key_type(frame: DataFrame) -> DataFrame:
+    """Make every field of the struct `key` nullable, as it is in a stored table.
+
+    Otherwise a join with stored keys casts it, and shuffles rows again that already lie by key.
+    """
+    return frame.withColumn("key", F.col("key").cast(frame.schema["key"].dataType.simpleString()))
+
+
 def drop_rows(frame: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows of `frame` whose `key` is not in the column `key` of `unwanted`.
 
@@ -40,4 +48,4 @@ def repeat_rows(frame: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
 
 def _packed(frame: DataFrame, key: Column) -> DataFrame:
     """Each row as one struct, in which no name can clash with a working column."""
-    return frame.select(key.alias("key"), F.struct("*").alias("row"))
+    return with_stored_key_type(frame.select(key.alias("key"), F.struct("*").alias("row")))
