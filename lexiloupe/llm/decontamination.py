@@ -6,7 +6,8 @@ them (Chaudhuri, Ganti and Kaushik, 2006). Only that prefix, of the tokens rares
 joined. Length and position rule out more candidates, and the rest are compared word for word, so
 no hash decides a result.
 
-The corpus is tokenised once, and only documents with a candidate a second time.
+The corpus is tokenised once, and only documents with a candidate a second time. The join sees each
+distinct window once, however many items share it; their ids are looked up after it.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lexiloupe.columns import require_columns
 from lexiloupe.errors import InvalidSettings
-from lexiloupe.llm.rows import document_key, drop_rows
+from lexiloupe.llm.rows import document_key, drop_rows, with_stored_key_type
 from lexiloupe.llm.sieve import Sieve
 from lexiloupe.llm.text import let, words
 from lexiloupe.operators.lookup import Lookup
@@ -82,30 +83,34 @@ class _PrefixJoin:
         require_columns(documents, "doc_id", "text")
         require_columns(benchmark, "item_id", "text")
         self._overlap = overlap
-        self._texts = documents.select(document_key(), "text")
+        self._texts = with_stored_key_type(documents.select(document_key(), "text"))
         # Of the column `window`: the words per shingle, its tokens, and how many must be found.
         self._width = F.least(F.size("window"), F.lit(overlap.shingle_words))
         self._n_tokens = F.size("window") - self._width + 1
         self._needed = F.ceil(F.round(self._n_tokens * overlap.containment, 9))
-        self._tokens = materialize(self._window_tokens(benchmark))
+        self._item_windows = self._cut_into_windows(benchmark)
+        self._tokens = materialize(self._window_tokens())
         self._postings = materialize(self._corpus_postings())
 
-    def _window_tokens(self, benchmark: DataFrame) -> DataFrame:
-        """One row per distinct window and shingle in it."""
+    def _cut_into_windows(self, benchmark: DataFrame) -> DataFrame:
+        """Each `item_id`, as a string, with each `window` of its text."""
         size = self._overlap.window_words
 
         def cut(item: Column) -> Column:
             starts = F.sequence(F.lit(1), F.greatest(F.size(item) - size + 1, F.lit(1)))
             return F.transform(starts, lambda start: F.slice(item, start, size))
 
-        windows = (
-            benchmark.select("item_id", F.explode(let(words("text"), cut)).alias("window"))
-            .where(F.size("window") > 0)
-            .groupBy("window")
-            .agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
+        window = F.explode(let(words("text"), cut)).alias("window")
+        return benchmark.select(F.col("item_id").cast("string"), window).where(F.size("window") > 0)
+
+    def _window_tokens(self) -> DataFrame:
+        """One row per distinct window and shingle in it."""
+        return (
+            self._item_windows.select("window")
+            .distinct()
             .withColumn("offset", F.explode(F.sequence(F.lit(0), self._n_tokens - 1)))
+            .withColumn("shingle", self._shingle("window", "offset", self._width))
         )
-        return windows.withColumn("shingle", self._shingle("window", "offset", self._width))
 
     def _shingle(self, sequence: str, start: str, width: Column) -> Column:
         steps = range(self._overlap.shingle_words)
@@ -140,27 +145,28 @@ class _PrefixJoin:
             .withColumn("rank", F.row_number().over(by_rarity))
             .where(F.col("rank") <= self._n_tokens - self._needed + 1)
             .where(F.col("count").isNotNull())
-            .select("shingle", "offset", "window", "item_ids")
+            .select("shingle", "offset", "window")
         )
         start = F.col("position") - F.col("offset")
         return (
             Lookup.measure(materialize_summary(prefixes), "shingle")
             .join(postings)
             .where(start.between(0, F.col("n_words") - F.size("window")))
-            .select("key", start.alias("start"), "window", "item_ids")
+            .select("key", start.alias("start"), "window")
             .distinct()
         )
 
     def occurrences(self) -> DataFrame:
         """The candidates that the documents' own words confirm."""
         candidates = materialize(self._candidates())
-        suspects = Sieve(candidates, "key").keep(self._texts)
+        # Repeated rows collapse within each task, and texts are shuffled before they are cut up.
+        suspects = Sieve(candidates, "key").keep(self._texts).dropDuplicates(["key"])
         stretch = F.slice("words", F.col("start") + 1, F.size("window"))
         return (
             suspects.select("key", words("text").alias("words"))
             .join(candidates.hint("merge"), "key")
             .where(self._contains_window(stretch))
-            .select("key", "start", F.size("window").alias("length"), "item_ids")
+            .select("key", "start", "window")
         )
 
     def _contains_window(self, stretch: Column) -> Column:
@@ -179,18 +185,16 @@ class _PrefixJoin:
 
     def hits(self) -> DataFrame:
         """For each contaminated document, the sorted positions `hit` and its `item_ids`."""
-        covered = F.sequence("start", F.col("start") + F.col("length") - 1)
+        covered = F.sequence("start", F.col("start") + F.size("window") - 1)
+        hit = F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered))))
         return (
-            self.occurrences()
+            Lookup.measure(self._item_windows.distinct(), "window")
+            .join(self.occurrences())
             .groupBy("key")
-            .agg(_union(covered).alias("hit"), _union(F.col("item_ids")).alias("item_ids"))
+            .agg(hit.alias("hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         )
 
 
-def _union(arrays: Column) -> Column:
-    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
-
-
 def _runs(positions: Column) -> Column:
     """Sorted, distinct positions as maximal runs."""
 

@@ -87,6 +87,20 @@ def test_a_passage_at_the_end_of_a_very_long_text(spark):
     assert_rows(found, [(1, 600_012, 12, [{"start": 600_000, "end": 600_012}], ["2"])])
 
 
+def test_a_prompt_that_all_items_share(spark):
+    items = items_frame(spark, [(n, f"{TWELVE} answer {n}") for n in range(3000)])
+    docs = texts_frame(spark, [(1, TWELVE), (2, "e f g h i j k l answer 7"), (3, "answer 7")])
+    found = find_contamination(docs, items).select("doc_id", "n_hit", "item_ids")
+    assert_rows(found, [(1, 12, sorted(map(str, range(3000)))), (2, 10, ["7"]), (3, 0, [])])
+
+
+def test_suspect_texts_are_shuffled_once_and_before_they_are_cut(spark, capsys):
+    find_contamination(texts_frame(spark, DOCS), items_frame(spark, ITEMS)).explain()
+    under_hits = capsys.readouterr().out.partition("partial_collect_set")[2]
+    above_the_texts, collapsed, _ = under_hits.partition("partial_first(text")
+    assert collapsed and above_the_texts.count("Exchange") == 1
+
+
 def test_empty_tables(spark):
     assert find_contamination(texts_frame(spark, []), items_frame(spark, ITEMS)).count() == 0
     docs = texts_frame(spark, DOCS)
