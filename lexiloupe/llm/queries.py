@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiloupe.llm import recipe
+from lexiloupe.llm.collocations import mine_collocations
 from lexiloupe.llm.decontamination import find_contamination
 from lexiloupe.llm.embedding_dedup import group_similar_vectors
 from lexiloupe.llm.language import train_language_model
@@ -120,5 +121,16 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases, with the counts that their scores come from.
+
+    `a` counts the phrase, `l` and `r` the two parts of its weakest cut, and `n` all words.
+    """
+    ranked = mine_collocations(read_corpus(spark, sf_dir))
+    counts = {"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"}
+    top = ranked.where(F.col("rank") <= recipe.TOP_PHRASES).withColumnsRenamed(counts)
+    return top.select("lang", "rank", "phrase", *counts.values(), "score")
+
+
 def _count(items: Column) -> Column:
     return F.size(items).cast("long")

@@ -2,7 +2,7 @@
 
 import string
 
-from lexiloupe.llm.recipe import URL_RULES
+from lexiloupe.llm.recipe import TOP_PHRASES, URL_RULES
 
 
 def _lower(text: str) -> str:
@@ -63,3 +63,35 @@ SELECT doc_id, n_words, count(start) AS n_base, min(start) AS first_word, max(st
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM (SELECT doc_id, len(w) AS n_words FROM docs) LEFT JOIN places USING (doc_id)
 GROUP BY doc_id, n_words"""
+
+TOP_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(
+               unnest(regexp_split_to_array({_lower(_TEXT)}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+')
+               AS w
+    FROM documents),
+occurrences AS (
+    SELECT lang, k,
+           unnest([array_to_string(w[i:i + k - 1], ' ') FOR i IN range(1, len(w) - k + 2)])
+               AS phrase
+    FROM pieces, range(1, 6) lengths(k)),
+f AS (SELECT lang, k, phrase, count(*) AS a FROM occurrences GROUP BY ALL HAVING a >= 100),
+totals AS (SELECT lang, sum(len(w))::BIGINT AS n FROM pieces GROUP BY lang),
+cuts AS (
+    SELECT lang, phrase, a, string_split(phrase, ' ') AS w, unnest(range(1, k)) AS cut
+    FROM f
+    WHERE NOT EXISTS (
+        FROM f longer
+        WHERE longer.lang = f.lang AND longer.k > f.k AND longer.a >= f.a
+          AND contains(' ' || longer.phrase || ' ', ' ' || f.phrase || ' '))),
+scored AS (
+    SELECT c.lang, c.phrase, c.a, head.a AS l, tail.a AS r, n,
+           (1000::HUGEINT * c.a * n // (head.a::HUGEINT * tail.a))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN f head ON head.lang = c.lang AND head.phrase = array_to_string(w[:cut], ' ')
+    JOIN f tail ON tail.lang = c.lang AND tail.phrase = array_to_string(w[cut + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, cut) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= {TOP_PHRASES}"""

@@ -10,6 +10,7 @@ from lexiloupe.llm.sharding import assign_shards
 from lexiloupe.llm.text import or_empty
 from lexiloupe.operators.layout import number_rows, widen
 
+TOP_PHRASES = 2000
 N_SHARDS = 16
 SHARD_DIMENSIONS = ("lang", "source", "size")
 
