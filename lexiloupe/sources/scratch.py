@@ -52,16 +52,35 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(frame: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Compute `frame` once into a scratch table and read that back, as `schema` if given."""
-    spark = frame.sparkSession
-    location = scratch_location(spark)
+    return _stored_at(scratch_location(frame.sparkSession), frame, schema)
+
+
+class ScratchTable:
+    """Like `materialize`, for the `rows` of one pass of a loop, which a later pass frees."""
+
+    def __init__(self, frame: DataFrame):
+        spark, scope = frame.sparkSession, _scope.get()
+        self._folder = TemporaryFolder(spark, scope.location if scope else shared_folder(spark))
+        self.rows = _stored_at(self._folder.locate("rows"), frame)
+
+    def free(self) -> None:
+        """Remove the table now instead of when its scope ends."""
+        self._folder.remove()
+
+
+def _stored_at(location: str, frame: DataFrame, schema: StructType | None = None) -> DataFrame:
     frame.write.parquet(location)
-    return spark.read.schema(schema or frame.schema).parquet(location)
+    return frame.sparkSession.read.schema(schema or frame.schema).parquet(location)
 
 
 def materialize_summary(frame: DataFrame) -> DataFrame:
     """Like `materialize`, for an aggregate that is usually tiny and then not worth any files."""
     # The rows stay in the JVM, where no type needs converting and no Python worker is started.
-    spark, rows = frame.sparkSession, frame._jdf.toDF().takeAsList(SUMMARY_ROWS + 1)
-    if len(rows) > SUMMARY_ROWS:
-        return materialize(frame)
-    return DataFrame(spark._jsparkSession.createDataFrame(rows, frame._jdf.schema()), spark)
+    # Its RDD keeps the shuffles behind it, so a summary that proves large is not aggregated again.
+    spark, computed = frame.sparkSession, frame._jdf.toDF().toJavaRDD()
+    rows = computed.take(SUMMARY_ROWS + 1)
+
+    def as_frame(source) -> DataFrame:
+        return DataFrame(spark._jsparkSession.createDataFrame(source, frame._jdf.schema()), spark)
+
+    return as_frame(rows) if len(rows) <= SUMMARY_ROWS else materialize(as_frame(computed))
