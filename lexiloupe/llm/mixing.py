@@ -1,9 +1,9 @@
 """Mixing sources to target weights by fitting each source's token budget as a subset sum.
 
 A source is first taken whole as often as its target allows. For the rest of the budget only the
-number of its documents of each exact length matters. Every length gives its fair share until a
-small remainder is left, and a bounded knapsack meets that remainder as closely as can be. Which
-documents of a length are taken is then a seeded draw.
+number of its documents of each exact length matters. A bounded knapsack, started from each length's
+fair share, meets that rest as closely as whole documents can. Which documents of a length are taken
+is then a seeded draw.
 """
 
 from dataclasses import dataclass
@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 
 from lexiloupe.columns import require_columns
 from lexiloupe.errors import InvalidSettings
-from lexiloupe.llm.rows import document_key, repeat_rows
+from lexiloupe.llm.knapsack import fit_budget
+from lexiloupe.llm.rows import document_key, other_fields, repeat_rows
 from lexiloupe.llm.text import token_count
 from lexiloupe.operators.layout import number_rows
 from lexiloupe.operators.lookup import Lookup
 from lexiloupe.sources.scratch import materialize, materialize_summary
 from lexiloupe.sources.shipping import ship_package
 
-# How many tokens of each source's budget are left to the knapsack.
-_KNAPSACK_TOKENS = 1 << 15
-
 
 @dataclass(frozen=True)
 class Budget:
@@ -43,17 +41,20 @@ class Mixer:
 
     `size` counts a document's tokens, by default those between white space. A null source is a
     source like any other, and repeated rows are documents each. Documents without tokens are never
-    taken. Results depend on `seed` and the rows, not on their order or partitioning.
+    taken. Results depend on `seed` and the rows, not on their order or partitioning. An empty
+    table gives empty plans and mixes.
     """
 
     def __init__(self, documents: DataFrame, size: Column | None = None, seed: int = 0):
         require_columns(documents, "doc_id", "source", "text")
         size = token_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
         self._documents, self._seed = documents, seed
-        sized = materialize(documents.select(_origin(), document_key(), size.alias("size")))
+        # Only rows that are equal in every column may stand for one another.
+        self._rest = F.xxhash64(other_fields(documents)).alias("rest")
+        sized = documents.select(_origin(), document_key(), self._rest, size.alias("size"))
         # A range sort lines up each source and length in seeded order, and splits hot ones.
-        order = ["origin", "size", F.xxhash64(F.lit(seed), "key"), "key"]
-        self._lined_up = number_rows(sized, order, "place")
+        order = ["origin", "size", F.xxhash64(F.lit(seed), "key"), "key", "rest"]
+        self._lined_up = number_rows(materialize(sized), order, "place")
         self._lengths = materialize(
             self._lined_up.groupBy("origin", "size").agg(
                 F.count("*").alias("count"), F.min("place").alias("first_place")
@@ -77,10 +78,10 @@ class Mixer:
         return self._planned(weights, budget).select("key.doc_id", "origin.source", *figures)
 
     def mix(self, weights: DataFrame, budget: Budget = Budget()) -> DataFrame:
-        """The documents, unchanged, each as often as `plan` takes it."""
+        """The documents, each as often as `plan` takes it. Columns of any name stay unchanged."""
         taken = self._planned(weights, budget).where(F.col("copies") > 0)
-        wanted = taken.select(F.struct("origin", "key").alias("key"), "copies")
-        return repeat_rows(self._documents, F.struct(_origin(), document_key()), wanted)
+        wanted = taken.select(F.struct("origin", "key", "rest").alias("key"), "copies")
+        return repeat_rows(self._documents, F.struct(_origin(), document_key(), self._rest), wanted)
 
     def _planned(self, weights: DataFrame, budget: Budget) -> DataFrame:
         ship_package(self._documents.sparkSession)
@@ -133,58 +134,3 @@ def _fit_source(lengths: pa.Table, seed: int) -> pa.Table:
     extra[has_tokens] = fit_budget(sizes[has_tokens], counts[has_tokens], rest, random)
     filled = {"passes": has_tokens * passes, "extra": extra}
     return pa.table({name: filled.get(name, lengths[name]) for name in lengths.column_names})
-
-
-def fit_budget(
-    sizes: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator
-) -> np.ndarray:
-    """How many of `counts` documents of each size, longest first, to take for `budget` tokens."""
-    taken = np.zeros_like(counts)
-    shorter_tokens, spare_tokens = int(sizes @ counts), 0
-    for index, (size, count) in enumerate(zip(sizes.tolist(), counts.tolist())):
-        if budget <= _KNAPSACK_TOKENS:
-            break
-        fair = int(count * (budget - _KNAPSACK_TOKENS) / shorter_tokens + random.random())
-        shorter_tokens -= size * count
-        # Take enough that shorter documents and the knapsack can cover the rest, but no more than
-        # fit. Where both cannot hold, the nearer miss decides.
-        uncovered = budget - shorter_tokens - min(spare_tokens, _KNAPSACK_TOKENS)
-        fewest, most = -(-uncovered // size), budget // size
-        if fewest > most and fewest * size - budget < uncovered - most * size:
-            most = fewest
-        number = taken[index] = min(max(fair, fewest), most, count)
-        budget -= size * number
-        if size <= _KNAPSACK_TOKENS:
-            spare_tokens += size * (count - number)
-    return taken + _knapsack(sizes, counts - taken, max(budget, 0), random)
-
-
-def _knapsack(
-    sizes: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator
-) -> np.ndarray:
-    """The numbers of documents whose sizes sum nearest to `budget`; below it if there is a tie.
-
-    The documents of a size form bundles of 1, 2, 4, ..., which can make up any number of them. The
-    table holds, for each sum, the bundle with which it first became reachable.
-    """
-    bundles = []
-    for index, available in enumerate(np.minimum(counts, 2 * budget // sizes).tolist()):
-        for power in range(available.bit_length()):
-            bundles.append((index, min(1 << power, available - (1 << power) + 1)))
-    reachable = np.zeros(2 * budget + 1, bool)
-    reachable[0] = True
-    last_bundle = np.zeros(len(reachable), np.int32)
-    for bundle in random.permutation(len(bundles)):
-        if reachable[budget]:
-            break
-        index, number = bundles[bundle]
-        tokens = sizes[index] * number
-        new_sums = tokens + np.flatnonzero(reachable[:-tokens] & ~reachable[tokens:])
-        reachable[new_sums], last_bundle[new_sums] = True, bundle
-    sums = np.flatnonzero(reachable)
-    total, taken = sums[np.abs(sums - budget).argmin()], np.zeros_like(counts)
-    while total:
-        index, number = bundles[last_bundle[total]]
-        taken[index] += number
-        total -= sizes[index] * number
-    return taken

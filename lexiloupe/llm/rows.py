@@ -12,6 +12,12 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
 
 
+def other_fields(frame: DataFrame, prefix: str = "") -> Column:
+    """All columns of `frame` but the text, as JSON. With a `prefix`, they are a struct's fields."""
+    names = (f"{prefix}`{name.replace('`', '``')}`" for name in frame.columns if name != "text")
+    return F.to_json(F.struct(*names))
+
+
 def with_stored_key_type(frame: DataFrame) -> DataFrame:
     """Make every field of the struct `key` nullable, as it is in a stored table.
 
@@ -38,8 +44,7 @@ def repeat_rows(frame: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     Of several rows with one key, the one whose other columns sort first as JSON stands for all.
     Spark picks it within each task first, so a much-repeated row is not shuffled in bulk.
     """
-    others = [f"row.`{name.replace('`', '``')}`" for name in frame.columns if name != "text"]
-    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json(F.struct(*others))))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(other_fields(frame, "row.")))
     distinct = _packed(frame, key).withColumn("rank", rank).where(F.col("rank") == 1)
     chosen = distinct.join(wanted.select("key", "copies").hint("merge"), "key")
     each_copy = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))

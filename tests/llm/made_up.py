@@ -21,7 +21,8 @@ SYLLABLES = {
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
     "key row rank words position shingle node size copies count score label weight draw origin "
-    "suspect _slot _bits _salt shard slot curve_index detections secrets host rule digest first"
+    "suspect _slot _bits _salt shard slot curve_index detections secrets host rule digest first "
+    "law text_crc32 grown_shard rest hash phrase length chat stretch id group tree index proof"
 ).split() + ["odd.name"]
 
 

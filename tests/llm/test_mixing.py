@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lexiloupe.llm.mixing import Budget, Mixer, fit_budget
+from lexiloupe.llm.knapsack import fit_budget
+from lexiloupe.llm.mixing import Budget, Mixer
 from lexiloupe.llm.queries import source_mix
 from lexiloupe.session import BROADCAST_BYTES, small_frame
 from tests.comparing import assert_rows, rows_of
@@ -42,15 +43,36 @@ def fitted(histogram: dict, budget: int):
     return sizes, counts, taken
 
 
+@pytest.mark.parametrize(
+    ("longest", "most_sizes", "most_copies"), [(90, 90, 6), (50_000, 12, 6), (50_000, 3, 150)]
+)
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 90), st.integers(1, 6), min_size=1), st.floats(0, 1))
-def test_the_knapsack_reaches_the_nearest_sum(histogram, share):
-    sums = {0}
-    for size, count in histogram.items():
-        sums = {total + size * n for total in sums for n in range(count + 1)}
-    budget = int(share * max(sums))
+@given(data=st.data())
+def test_the_knapsack_reaches_the_nearest_sum(data, longest, most_sizes, most_copies):
+    sizes_and_copies = st.integers(1, longest), st.integers(1, most_copies)
+    histogram = data.draw(st.dictionaries(*sizes_and_copies, min_size=1, max_size=most_sizes))
+    sums = 1
+    for size in Counter(histogram).elements():
+        sums |= sums << size
+    budget = int(data.draw(st.floats(0, 1)) * (sums.bit_length() - 1))
+    below, higher = (sums % (2 << budget)).bit_length() - 1, sums >> budget
+    above = budget + (higher & -higher).bit_length() - 1
+    sizes, _, taken = fitted(histogram, budget)
+    assert sizes @ taken == (below if budget - below <= above - budget else above)
+
+
+@pytest.mark.parametrize(
+    ("histogram", "budget"),
+    [({20_000: 4, 17_000: 5}, 85_000), ({5001: 10**6, 5000: 10**6}, 7_000_002_345)],
+)
+def test_long_documents_are_exchanged_until_the_budget_is_met(histogram, budget):
     sizes, _, taken = fitted(histogram, budget)
-    assert abs(sizes @ taken - budget) == min(abs(total - budget) for total in sums)
+    assert sizes @ taken == budget
+
+
+def test_many_sizes_that_cannot_meet_the_budget():
+    sizes, _, taken = fitted({1: 1} | dict.fromkeys(range(30, 9000, 3), 40), 300_000_002)
+    assert sizes @ taken == 300_000_001
 
 
 def test_a_huge_budget_is_met_exactly_and_favours_no_length():
@@ -115,3 +137,9 @@ def test_the_draw_follows_the_seed_alone(spark, configure):
     configure(BROADCAST_BYTES, 1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     assert_rows(Mixer(docs.repartition(7)).plan(weights), first)
+
+
+def test_rows_that_differ_only_in_an_extra_column_keep_their_own(spark):
+    rows = [(1, "a", "same text", note) for note in ("x", "y", None)]
+    docs = small_frame(spark, rows, "doc_id bigint, source string, text string, note string")
+    assert_rows(Mixer(docs).mix(weights_frame(spark, [("a", 1.0)])), rows)
