@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lexiloupe.columns import require_columns
 from lexiloupe.errors import InvalidSettings
 from lexiloupe.llm.characters import Kind, code_points, each_text, kinds_of
-from lexiloupe.llm.sampling import balanced_sample, count_classes
+from lexiloupe.llm.sampling import Sample, text_draw
 from lexiloupe.sources.shipping import ship_package
 
 UNDETERMINED = "und"
@@ -38,9 +38,9 @@ _DAMPINGS = (0, 10, 30, 100, 300)
 class LanguageTraining:
     """How a model is fitted.
 
-    At most `max_examples` whole texts are used, shared equally among the languages. The model has
-    2^`hash_bits` embeddings of `dimensions` numbers. Its rejection threshold is the lowest, from
-    one half up, at which the accepted calibration texts are right at the rate `precision`.
+    At most `max_examples` distinct whole texts are used, an equal part for each language. The model
+    has 2^`hash_bits` embeddings of `dimensions` numbers. Its rejection threshold is the lowest,
+    from one half up, at which the accepted calibration texts are right at the rate `precision`.
     """
 
     max_examples: int = 2000
@@ -77,7 +77,8 @@ class LanguageModel:
         """Add `lang_pred`, its calibrated probability `score`, and whether that is `rejected`.
 
         A text that is null or has no letter is `und`, with the score 0, and rejected; so is every
-        text if the model knows no language. Ties go to the language that sorts first.
+        text if the model knows no language. Ties go to the language that sorts first. Rows and
+        other columns stay, of an empty table too, but columns with those three names are replaced.
         """
         require_columns(documents, "text")
         ship_package(documents.sparkSession)
@@ -159,9 +160,6 @@ def _subwords(text: str, hash_bits: int) -> Iterator[np.ndarray]:
 
 def _sample_examples(labelled: DataFrame, training: LanguageTraining) -> dict[str, list[_Example]]:
     """The sample by language. However long its text, an example has one count per hash at most."""
-    counts = count_classes(labelled, training.max_examples)
-    if not counts:
-        return {}
     ship_package(labelled.sparkSession)
     n_hashes = 1 << training.hash_bits
 
@@ -177,8 +175,9 @@ def _sample_examples(labelled: DataFrame, training: LanguageTraining) -> dict[st
         return pa.array(map(count_subwords, each_text(texts)), kind)
 
     lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
-    sample = balanced_sample(lettered, counts, training.max_examples, training.seed)
-    counted = sample.select("label", "draw", subword_counts("text").alias("subwords"))
+    sample = Sample.of(lettered.select("label", text_draw(training.seed)), training.max_examples)
+    chosen = sample.texts(labelled, training.seed)
+    counted = chosen.select("label", "draw", subword_counts("text").alias("subwords"))
     table = counted.toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
     examples = {}
     for language, subwords in zip(table["label"].to_pylist(), table["subwords"]):

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiloupe.columns import require_columns
+from lexiloupe.functions.text import has_text
 from lexiloupe.llm.characters import Kind, code_points, each_text, kinds_of
-from lexiloupe.llm.sampling import balanced_sample, count_classes
+from lexiloupe.llm.sampling import Sample, text_draw
 from lexiloupe.sources.shipping import ship_package
 
 MAX_EXAMPLES = 10_000
@@ -110,13 +111,16 @@ class Discriminant:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """`prior` is the share of good labels. Without a discriminant it is every text's score."""
+    """`prior` is the share of good texts. Without a discriminant it is every text's score."""
 
     prior: float
     discriminant: Discriminant | None = None
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add `score`, the probability of good quality. Null and wordless texts score 0."""
+        """Add or replace `score`, the probability of good quality, in every row that there is.
+
+        Null and wordless texts score 0. Other columns stay as they are, whatever their names.
+        """
         return documents.withColumn("score", self._score_column(documents))
 
     def drop_rejected(self, documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -151,51 +155,40 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from `labels`, which has a `doc_id` and in `label` 1 for good and 0 for bad.
 
-    The prior counts all labels. The densities are fitted on at most `max_examples` documents, about
-    half of each class; only their ids are broadcast and only their statistics collected. Other
-    label values, null ids and wordless texts are left out, and a document labelled both ways
-    serves both classes. Unless both have an example, every text with words scores the prior, which
-    is 1 if there are no labels at all.
+    Copies of a text count once, in the prior and in the fit. The densities are fitted on at most
+    `max_examples` texts, half of each class; only their hashes are broadcast and only their
+    statistics collected. Other label values, null ids and wordless texts are left out, and a text
+    labelled both ways serves both classes. Unless both have an example, every text with words
+    scores the share of good labels, which is 1 if there are none at all.
     """
     require_columns(documents, "doc_id", "text")
     require_columns(labels, "doc_id", label)
     usable = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
     usable = usable.select("doc_id", (F.col(label) == 1).alias("label"))
-    counts = count_classes(usable, max_examples)
-    prior = counts.get(True, 0) / sum(counts.values()) if counts else 1.0
-    if len(counts) < 2:
-        return QualityModel(prior)
-    sample = balanced_sample(usable, counts, max_examples, seed)
-    points, good = _sample_statistics(documents, sample, max_examples)
-    if good.all() or not good.any():
-        return QualityModel(prior)
+    worded = documents.where(has_text("text")).select("doc_id", text_draw(seed))
+    sample = Sample.of(worded.join(usable.distinct().hint("merge"), "doc_id"), max_examples)
+    if len(sample.n_distinct) < 2:
+        share = F.coalesce(F.avg(F.col("label").cast("int")), F.lit(1.0))
+        return QualityModel(usable.agg(share).first()[0])
+    prior = sample.n_distinct[True] / sum(sample.n_distinct.values())
+    points, good = _sample_statistics(sample.texts(documents, seed))
     choices = itertools.product(_POOLINGS, _SHRINKAGES)
     best = min(choices, key=lambda choice: _held_out_error(points, good, *choice))
     return QualityModel(prior, Discriminant(points, good, *best))
 
 
-def _sample_statistics(
-    documents: DataFrame, sample: DataFrame, max_examples: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct statistics of the sampled documents, so that copies count once, and labels."""
-    ship_package(documents.sparkSession)
+def _sample_statistics(chosen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The statistics and labels of the chosen texts, in a repeatable order."""
+    ship_package(chosen.sparkSession)
 
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
         return pa.array(list(_batch_statistics(texts)), pa.list_(pa.float64()))
 
-    examples = (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
-        .groupBy("label", statistics(F.col("text").cast("string")).alias("point"))
-        .agg(F.min("draw").alias("draw"))
-        .orderBy("draw", "point")
-        .limit(max_examples)
-        .toArrow()
-    )
-    points = np.array(examples["point"].to_pylist(), float).reshape(-1, _N_STATISTICS)
-    has_words = ~np.isnan(points[:, 0])
-    return points[has_words], np.array(examples["label"].to_pylist(), bool)[has_words]
+    point = statistics(F.col("text").cast("string")).alias("point")
+    measured = chosen.select("draw", "label", point).toArrow()
+    examples = measured.sort_by([("draw", "ascending"), ("label", "ascending")])
+    return np.array(examples["point"].to_pylist()), np.array(examples["label"].to_pylist())
 
 
 def _held_out_error(

@@ -1,9 +1,18 @@
-"""Bounded, repeatable samples of labelled rows, on which the classifiers are fitted."""
+"""Bounded, repeatable samples of labelled texts, on which the classifiers are fitted.
+
+Each class gives the distinct texts with the smallest hashes. However many copies of a text there
+are, it takes one place at most, and no class falls short while it has texts left.
+"""
+
+import itertools
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiloupe.errors import InvalidSettings
+from lexiloupe.session import constant, small_frame
+from lexiloupe.sources.scratch import materialize
 
 
 def is_held_out() -> Column:
@@ -11,22 +20,36 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def count_classes(rows: DataFrame, max_classes: int) -> dict:
-    """The rows of each value of the column `label`, in the order of the values."""
-    counts = rows.groupBy("label").count().limit(max_classes + 1).collect()
-    if len(counts) > max_classes:
-        raise InvalidSettings(f"a sample of {max_classes} rows cannot hold every label")
-    return dict(sorted(counts))
-
-
-def balanced_sample(rows: DataFrame, counts: dict, max_rows: int, seed: int) -> DataFrame:
-    """At most `max_rows` distinct rows, about equally many for each `label` in `counts`.
-
-    A rare label gives all its rows. The added column `draw` is a hash of the row, so the sample
-    does not depend on partitioning; sort by it for a repeatable order.
-    """
-    quota = max_rows // len(counts)
-    rates = F.create_map(*(F.lit(x) for label, n in counts.items() for x in (label, quota / n)))
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 11) / 2.0**53
-    drawn = rows.withColumn("draw", uniform / rates[F.col("label")]).where(F.col("draw") < 1)
-    return drawn.distinct().orderBy("draw").limit(max_rows)
+def text_draw(seed: int) -> Column:
+    """The column `draw`: a hash that stands for a `text` while the sample is chosen."""
+    return F.xxhash64(F.lit(seed), "text").alias("draw")
+
+
+@dataclass(frozen=True)
+class Sample:
+    """The `label` and `draw` of each `chosen` text, and how many distinct texts each label has."""
+
+    chosen: DataFrame
+    n_distinct: dict
+
+    @classmethod
+    def of(cls, usable: DataFrame, max_rows: int) -> "Sample":
+        """Choose among `usable` rows (label, draw) an equal part of `max_rows` for each label."""
+        distinct = materialize(usable.select("label", "draw").distinct())
+        counts = dict(sorted(distinct.groupBy("label").count().take(max_rows + 1)))
+        if len(counts) > max_rows:
+            raise InvalidSettings(f"a sample of {max_rows} rows cannot hold every label")
+        quota, kind = max_rows // max(len(counts), 1), dict(distinct.dtypes)["label"]
+        entries = [{"label": label, "n": n} for label, n in counts.items()]
+        sizes = F.map_from_entries(constant(entries, f"array<struct<label: {kind}, n: bigint>>"))
+        # About twice the quota passes. That fewer than the quota do has a chance below 10^-20.
+        expected_rank = (F.col("draw") / 2.0**64 + 0.5) * sizes[F.col("label")]
+        lowest = sorted(distinct.where(expected_rank <= 2 * quota + 64).collect())
+        by_label = itertools.groupby(lowest, lambda row: row.label)
+        chosen = [row for _, rows in by_label for row in itertools.islice(rows, quota)]
+        return cls(small_frame(usable.sparkSession, chosen, f"label {kind}, draw bigint"), counts)
+
+    def texts(self, documents: DataFrame, seed: int) -> DataFrame:
+        """Each chosen row once, with its `text`. Only the bounded choice is broadcast."""
+        drawn = documents.select(text_draw(seed), "text")
+        return drawn.join(F.broadcast(self.chosen), "draw").distinct()

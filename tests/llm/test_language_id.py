@@ -1,6 +1,7 @@
 """The language model is right on texts that it never saw, and knows when it is not sure."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from lexiloupe.llm import language
 from lexiloupe.llm.language import LanguageTraining, train_language_model
 from lexiloupe.llm.queries import document_languages
-from lexiloupe.llm.sampling import balanced_sample, count_classes
+from lexiloupe.llm.sampling import Sample, text_draw
 from lexiloupe.session import small_frame
 from tests.comparing import assert_rows, rows_of
 from tests.llm.made_up import SYLLABLES, prose, texts_frame, with_clashes
@@ -70,11 +71,39 @@ def test_training_ignores_partitioning(spark):
     assert np.array_equal(one.embeddings, other.embeddings)
 
 
-def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
-    rows = spark.range(20_000).withColumn("label", F.least("id", F.lit(3)))
-    sample = balanced_sample(rows, count_classes(rows, 400), 400, seed=0)
-    sizes = dict(rows_of(sample.groupBy("label").count()))
-    assert [sizes[label] for label in range(3)] == [1, 1, 1] and 70 < sizes[3] <= 397
+def test_the_sample_has_the_lowest_distinct_draws_of_each_label(spark):
+    text = F.when(F.col("id") < 2000, F.col("id").cast("string")).otherwise("copy")
+    rows = spark.range(20_000).select(F.least("id", F.lit(3)).alias("label"), text.alias("text"))
+    drawn = rows.select("label", text_draw(0))
+    sample = Sample.of(drawn, 400)
+    assert sample.n_distinct == {0: 1, 1: 1, 2: 1, 3: 1998}
+    chosen = sample.texts(rows, 0).select("label", "draw")
+    assert_rows(chosen, sorted(set(rows_of(drawn)))[:103])
+
+
+@pytest.mark.parametrize("flood", [None, "Lo que elos."])
+def test_a_flood_of_copies_or_nulls_changes_no_prediction(spark, model, flood):
+    copies = spark.range(300_000).select(F.lit(flood).cast("string"), F.lit("lo"))
+    flooded = train_language_model(small_frame(spark, examples(0, 100), SCHEMA).union(copies))
+    for text, _ in examples(1, 100):
+        assert flooded.predict(text)[0] == model.predict(text)[0]
+
+
+def test_scores_match_a_word_by_word_softmax(spark, model):
+    def hashed(subword: str) -> int:
+        rolled = sum(ord(letter) * 16777619**n for n, letter in enumerate(reversed(subword)))
+        return rolled * 2654435769 % 2**32 >> 16
+
+    def expected(text: str) -> tuple:
+        words = (f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+        runs = [w[at : at + n] for w in words for n in range(1, 5) for at in range(len(w) - n + 1)]
+        vectors = model.embeddings[:, [hashed(run) for run in runs if run != " "]]
+        mean = vectors.sum(axis=1) / (vectors.shape[1] + model.damping)
+        powers = np.exp(model.weights @ mean / model.temperature)
+        return model.languages[powers.argmax()], pytest.approx(powers.max() / powers.sum(), 1e-4)
+
+    for row in model.identify(small_frame(spark, examples(5, 20), SCHEMA)).collect():
+        assert (row.lang_pred, row.score) == expected(row.text)
 
 
 def test_held_out_accuracy_of_the_report(spark, sample_folder):
