@@ -1,64 +1,104 @@
-"""Cells on the unit sphere by spherical k-means (Dhillon and Modha, 2001)."""
+"""Cells on the unit sphere by spherical k-means (Dhillon and Modha, 2001), on two levels.
+
+The first level has at most 1,024 centres. Where more cells are wanted, a second k-means finds the
+directions in which vectors lie from their centres, and each centre moved along each of them is a
+cell. A bounded sample thus serves millions of cells, and placing a vector costs a product with
+each centre and each direction rather than with each cell.
+"""
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
+MAX_CENTRES = 1024
+MAX_PROBES = 64
+
 _PRODUCTS_AT_ONCE = 1 << 22
 _ITERATIONS = 10
+_FEWEST_ROWS_PER_CENTRE = 4
+_TRIAL_PAIRS = 2000
 # Keeps rounding errors from admitting a vector to a core.
 _CORE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True, eq=False)
 class Cells:
-    """Unit `centres`, and for each the cosine from which a vector is in its core.
+    """Unit `centres`, the `offsets` that move them, and the cosine from which each has its core.
 
-    A core reaches half as far as a link, so by the triangle inequality all its vectors are linked.
-    Only a centre so far from the others that no link joins two cores has one.
+    The first offset is zero. A core reaches half as far as a link, so by the triangle inequality
+    all its vectors are linked. Only a centre so far from the others that no link joins two cores
+    has one.
     """
 
     centres: np.ndarray
+    offsets: np.ndarray
     core_cosines: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_cells: int, min_cosine: float) -> "Cells":
-        """Up to `n_cells` cells for unit vectors in random order.
+        """About `n_cells` cells for unit vectors in random order.
 
         Centres that would link with each other are merged, lest they cut a group of copies apart.
         """
-        centres = _kept_apart(sample[:n_cells], min_cosine)
-        for _ in range(_ITERATIONS):
-            nearest = np.concatenate([block.argmax(axis=1) for block in _products(sample, centres)])
-            sums = np.zeros_like(centres)
-            np.add.at(sums, nearest, sample)
-            moved = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
-            centres = _kept_apart(moved, min_cosine)
-        centres = unit_rows(centres.astype(np.float64))
+        most = max(1, len(sample) // _FEWEST_ROWS_PER_CENTRE)
+        n_centres = min(n_cells, MAX_CENTRES, most)
+        centres = _k_means(sample, n_centres, min_cosine)
+        offsets = _offsets(sample, centres, min(round(n_cells / n_centres), most), min_cosine)
         reach = math.acos(min_cosine)
         twice_as_far = math.cos(2 * reach) - _CORE_MARGIN
         n_near = [(block >= twice_as_far).sum(axis=1) for block in _products(centres, centres)]
         core_cosine = math.cos(reach / 2) + _CORE_MARGIN
-        return cls(centres, np.where(np.concatenate(n_near) == 1, core_cosine, np.inf))
+        return cls(centres, offsets, np.where(np.concatenate(n_near) == 1, core_cosine, np.inf))
+
+    def __len__(self) -> int:
+        return len(self.centres) * len(self.offsets)
 
     def assign(self, vectors: np.ndarray, probes: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest `probes` cells of each unit vector, and whether it is in a core.
+        """The `probes` nearest cells of each unit vector, in order, and whether it is in a core.
 
         A vector in a core has that cell alone, repeated. Vectors of another length than the
         centres are cut or padded, which only decides their cells.
         """
-        width, probes = self.centres.shape[1], min(probes, len(self.centres))
+        width, n_offsets = self.centres.shape[1], len(self.offsets)
+        padded = np.pad(vectors[:, :width], [(0, 0), (0, max(0, width - vectors.shape[1]))])
+        step = max(1, _PRODUCTS_AT_ONCE // max(len(self.centres), probes * n_offsets))
         cells, in_core = [], []
-        for block in _products(vectors[:, :width], self.centres[:, : vectors.shape[1]]):
-            home = block.argmax(axis=1)
-            core = (block.max(axis=1) >= self.core_cosines[home]) & (vectors.shape[1] == width)
-            nearest = np.argpartition(block, -probes, axis=1)[:, -probes:]
-            cells.append(np.where(core[:, None], home[:, None], nearest))
+        for block in np.split(padded, range(step, len(padded), step)):
+            cosines = block @ self.centres.T
+            near = _largest(cosines, probes)
+            products = np.take_along_axis(cosines, near, axis=1)[:, :, None]
+            moved = (products + (block @ self.offsets.T)[:, None]) / self._lengths[near]
+            rank, offset = np.divmod(_largest(moved.reshape(len(block), -1), probes), n_offsets)
+            nearest = np.take_along_axis(near, rank, axis=1) * n_offsets + offset
+            core = (products[:, 0, 0] >= self.core_cosines[near[:, 0]]) & (len(vectors.T) == width)
+            cells.append(np.where(core[:, None], near[:, :1] * n_offsets, nearest))
             in_core.append(core)
         return np.concatenate(cells), np.concatenate(in_core)
 
+    def recall_by_probes(self, vectors: np.ndarray, min_cosine: float) -> np.ndarray:
+        """For 1, 2, ... probes, the share of the longest possible links that share a cell.
+
+        The links are made by turning each of the unit `vectors` towards another.
+        """
+        random = np.random.default_rng(0)
+        ends = np.resize(vectors, (_TRIAL_PAIRS, vectors.shape[1]))
+        aside = random.permutation(ends) + 0.1 * unit_rows(random.normal(size=ends.shape))
+        aside = unit_rows(aside - ends * (aside * ends).sum(axis=1, keepdims=True))
+        turned = min_cosine * ends + math.sqrt(1 - min_cosine**2) * aside
+        (own, _), (other, _) = (self.assign(side, MAX_PROBES) for side in (ends, turned))
+        ranks = np.arange(own.shape[1], dtype=np.int16)
+        is_shared = own[:, :, None] == other[:, None]
+        meets_at = np.where(is_shared, np.maximum.outer(ranks, ranks), MAX_PROBES)
+        return (meets_at.min(axis=(1, 2))[:, None] <= ranks).mean(axis=0)
+
+    @cached_property
+    def _lengths(self) -> np.ndarray:
+        """The length of each centre moved by each offset."""
+        return np.sqrt(1 + 2 * self.centres @ self.offsets.T + (self.offsets**2).sum(axis=1))
+
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1, without overflow or underflow. Zero rows stay zero."""
@@ -67,11 +107,47 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
 
 
+def _k_means(sample: np.ndarray, count: int, min_cosine: float) -> np.ndarray:
+    centres = _kept_apart(sample[:count], min_cosine)
+    for _ in range(_ITERATIONS):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, _nearest(sample, centres), sample)
+        moved = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
+        centres = _kept_apart(moved, min_cosine)
+    return unit_rows(centres.astype(np.float64))
+
+
+def _offsets(sample: np.ndarray, centres: np.ndarray, count: int, min_cosine: float) -> np.ndarray:
+    """Zero, and steps along the main directions as long as vectors typically lie along them."""
+    zero = np.zeros_like(centres[:1])
+    if count == 1:
+        return zero
+    homes = centres[_nearest(sample, centres)]
+    along = (sample * homes).sum(axis=1, keepdims=True)
+    aside = sample - along * homes
+    directions = _k_means(unit_rows(aside)[::-1], count - 1, min_cosine)
+    across = (aside * directions[_nearest(aside, directions)]).sum(axis=1).mean()
+    # Shorter than a centre, no offset can cancel one.
+    return np.vstack([zero, directions * across / max(along.mean(), 1.1 * across, 1e-9)])
+
+
 def _products(vectors: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
     step = max(1, _PRODUCTS_AT_ONCE // len(centres))
     return (vectors[start : start + step] @ centres.T for start in range(0, len(vectors), step))
 
 
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([block.argmax(axis=1) for block in _products(vectors, centres)])
+
+
+def _largest(scores: np.ndarray, count: int) -> np.ndarray:
+    """The places of up to `count` of each row's largest scores, largest first."""
+    count = min(count, scores.shape[1])
+    places = np.argpartition(scores, -count, axis=1)[:, -count:]
+    order = np.argsort(-np.take_along_axis(scores, places, axis=1), axis=1)
+    return np.take_along_axis(places, order, axis=1)
+
+
 def _kept_apart(centres: np.ndarray, min_cosine: float) -> np.ndarray:
     """The centres that link with no earlier one."""
     crowded, n_done = [], 0

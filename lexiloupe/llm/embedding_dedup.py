@@ -1,7 +1,7 @@
 """Near-duplicate embeddings, found within the cells of a spherical k-means (Abbas et al., 2023).
 
-Equal vectors collapse into one first. Each distinct vector joins its few nearest cells, so that a
-boundary seldom parts two neighbours, and a pair counts in the first cell that it shares. Within a
+Equal vectors collapse into one first. Each distinct vector joins as many of its nearest cells as a
+trial shows the wanted recall to need, and a pair counts in the first cell that it shares. Within a
 cell, blocks of vectors are multiplied in double precision. A task passes on a count of links per
 vector and a spanning forest, never the pairs. A tight crowd around a centre, such as a huge group
 of near copies, is linked by the triangle inequality and costs no products at all.
@@ -9,6 +9,7 @@ of near copies, is linked by the triangle inequality and costs no products at al
 
 import functools
 import itertools
+import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lexiloupe.columns import require_columns
 from lexiloupe.errors import InvalidSettings
-from lexiloupe.llm.cells import Cells, unit_rows
+from lexiloupe.llm.cells import MAX_CENTRES, Cells, unit_rows
 from lexiloupe.llm.components import LINKS_SCHEMA, as_node, connected_components, merge_labels
 from lexiloupe.llm.tiles import Meetings, compare_within_buckets
 from lexiloupe.operators.lookup import Lookup
@@ -29,23 +30,28 @@ from lexiloupe.session import small_frame
 from lexiloupe.sources.scratch import materialize, materialize_summary
 from lexiloupe.sources.shipping import ship_package
 
-_SAMPLE_ROWS_PER_CELL = 32
-_FEWEST_ROWS_PER_CELL = 4
+logger = logging.getLogger(__name__)
+
+_SAMPLE_ROWS_PER_CENTRE = 32
+_TRIAL_ROWS = 1000
 _BLOCK_ROWS = 128
 _FINDINGS = f"{LINKS_SCHEMA}, n_links bigint"
 
 
 @dataclass(frozen=True)
 class CosineSearch:
-    """Vectors link from `min_cosine` up, if they share one of their `probes` nearest cells.
+    """Vectors link from `min_cosine` up, if they share one of their nearest cells.
+
+    Each joins at least `probes` cells, and as many more as it takes to find the share `recall` of
+    trial links at the very threshold. There are about `n_cells` cells, by default the square root
+    of the number of distinct vectors. The exact way is `n_cells=1`, which compares all in tiles.
 
-    There are `n_cells` cells, by default the square root of the number of distinct vectors, which
-    balances assigning against comparing. They are fitted on a sample of at most `sample_values`
-    numbers, and there is at most one cell for four of its vectors. `tile_rows` bounds how many
-    vectors of a cell a task holds, and never changes a result.
+    Cells are fitted on a sample of at most `sample_values` numbers, and tried on 1,000 vectors
+    more. `tile_rows` bounds how many vectors of a cell a task holds, and never changes a result.
     """
 
     min_cosine: float = 0.93
+    recall: float = 0.97
     probes: int = 3
     n_cells: int | None = None
     sample_values: int = 1 << 24
@@ -54,8 +60,10 @@ class CosineSearch:
 
     def __post_init__(self):
         sizes = (self.probes, self.n_cells, self.sample_values, self.tile_rows)
-        if not 0 < self.min_cosine <= 1 or any(size < 1 for size in sizes if size is not None):
-            raise InvalidSettings(f"the cosine must be in (0, 1] and sizes positive: {self}")
+        if any(size < 1 for size in sizes if size is not None):
+            raise InvalidSettings(f"sizes must be positive: {self}")
+        if not (0 < self.min_cosine <= 1 and 0 < self.recall <= 1):
+            raise InvalidSettings(f"the cosine and the recall must be in (0, 1]: {self}")
 
 
 def group_similar_vectors(
@@ -65,12 +73,13 @@ def group_similar_vectors(
 
     `n_links` counts the other rows linked directly. The component id is the smallest vec_id that
     links reach, and `kept` marks the rows with that id. No link is below the cosine; a few above
-    it may be missed, and more probes miss fewer.
+    it may be missed, as `CosineSearch` says.
 
     Only rows with equal values of the column `within` are compared, and only vectors of one
     length. A row links with nothing if that value is null, or if its vector is null, empty, zero,
     or holds a null or a non-finite number. Repeated rows link with each other. A null id names a
-    component only if it has no other.
+    component only if it has no other. No other column is read or returned, and an empty table
+    gives no rows.
     """
     require_columns(embeddings, "vec_id", "embedding", *filter(None, [within]))
     scope = F.col(within) if within else F.lit(True)
@@ -119,7 +128,7 @@ def _search(vectors: DataFrame, search: CosineSearch) -> DataFrame:
     if not (commonest := lengths.orderBy(F.desc("count"), "length").first()):
         return small_frame(vectors.sparkSession, [], _FINDINGS)
     length, n_vectors = commonest
-    assigned = materialize(_assign(vectors, _fit_cells(vectors, length, n_vectors, search), search))
+    assigned = materialize(_assign(vectors, *_fit_cells(vectors, length, n_vectors, search)))
     members = assigned.withColumns(
         {"length": F.size("embedding"), "cell": F.explode(F.array_distinct("cells"))}
     )
@@ -130,16 +139,34 @@ def _search(vectors: DataFrame, search: CosineSearch) -> DataFrame:
     return compared.unionByName(_link_cores(members.where("in_core")))
 
 
-def _fit_cells(vectors: DataFrame, length: int, n_vectors: int, search: CosineSearch) -> Cells:
+def _fit_cells(
+    vectors: DataFrame, length: int, n_vectors: int, search: CosineSearch
+) -> tuple[Cells, int]:
     """Fit on a sample, in the order of a hash, of the vectors that have the commonest length."""
-    wanted_cells = search.n_cells or math.isqrt(n_vectors)
-    n_rows = max(1, min(wanted_cells * _SAMPLE_ROWS_PER_CELL, search.sample_values // length))
+    n_cells = search.n_cells or math.isqrt(n_vectors)
+    n_centres = max(min(n_cells, MAX_CENTRES), n_cells // MAX_CENTRES)
+    n_fitted = max(1, min(n_centres * _SAMPLE_ROWS_PER_CENTRE, search.sample_values // length))
+    n_rows = n_fitted + _TRIAL_ROWS
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(search.seed), "digest"), 11) / 2.0**53
     # Drawing a few more than are needed spares the limit most rows, and leaves it enough.
     drawn = vectors.where((F.size("embedding") == length) & (draw * n_vectors < 1.1 * n_rows + 64))
-    sample = drawn.orderBy(draw).limit(n_rows).select("embedding").toArrow()["embedding"]
-    n_cells = max(1, min(wanted_cells, len(sample) // _FEWEST_ROWS_PER_CELL))
-    return Cells.fit(_unit_vectors(sample).astype(np.float32), n_cells, search.min_cosine)
+    table = drawn.orderBy(draw).limit(n_rows).select("embedding").toArrow()
+    sample = _unit_vectors(table["embedding"]).astype(np.float32)
+    return cells_and_probes(sample[:n_fitted], sample[-_TRIAL_ROWS:], n_cells, search)
+
+
+def cells_and_probes(
+    sample: np.ndarray, trial: np.ndarray, n_cells: int, search: CosineSearch
+) -> tuple[Cells, int]:
+    """Cells, and the probes that reach the recall on `trial`. If none do, cells become fewer."""
+    while True:
+        cells = Cells.fit(sample, n_cells, search.min_cosine)
+        recalls = cells.recall_by_probes(trial, search.min_cosine)
+        if recalls[-1] >= search.recall:
+            probes = max(search.probes, 1 + int(np.argmax(recalls >= search.recall)))
+            logger.info("each vector joins %d of %d cells", probes, len(cells))
+            return cells, probes
+        n_cells //= 2
 
 
 def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -148,7 +175,7 @@ def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_rows(values.reshape(len(embeddings), -1))
 
 
-def _assign(vectors: DataFrame, cells: Cells, search: CosineSearch) -> DataFrame:
+def _assign(vectors: DataFrame, cells: Cells, probes: int) -> DataFrame:
     """Add each vector's `cells`, and whether it is `in_core`."""
     ship_package(vectors.sparkSession)
     shared = vectors.sparkSession.sparkContext.broadcast(cells)
@@ -158,7 +185,7 @@ def _assign(vectors: DataFrame, cells: Cells, search: CosineSearch) -> DataFrame
             lengths = pc.list_value_length(batch["embedding"])
             for length in lengths.unique():
                 rows = batch.filter(pc.equal(lengths, length))
-                found, core = shared.value.assign(_unit_vectors(rows["embedding"]), search.probes)
+                found, core = shared.value.assign(_unit_vectors(rows["embedding"]), probes)
                 lists = pa.FixedSizeListArray.from_arrays(found.ravel(), found.shape[1])
                 rows = rows.append_column("cells", lists.cast(pa.list_(pa.int32())))
                 yield rows.append_column("in_core", pa.array(core))
@@ -202,6 +229,8 @@ def _links(meetings: Meetings, min_cosine: float) -> Iterator[tuple[np.ndarray,
             lowest = first_partner[block[0]]
             i, j = np.nonzero(vectors[block - start] @ vectors[lowest - start :].T >= min_cosine)
             left, right = block[i], lowest + j
-            met_before = (earlier_cells[left, :, None] == cells[right, None, :]).any(axis=(1, 2))
+            theirs = cells[right]
+            met = [(theirs == cell[:, None]).any(axis=1) for cell in earlier_cells[left].T]
+            met_before = np.any(met, axis=0)
             if (new := (right >= first_partner[left]) & ~met_before).any():
                 yield left[new], right[new]

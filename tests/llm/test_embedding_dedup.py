@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from lexiloupe.llm.cells import Cells, unit_rows
-from lexiloupe.llm.embedding_dedup import CosineSearch, group_similar_vectors
+from lexiloupe.llm.embedding_dedup import CosineSearch, cells_and_probes, group_similar_vectors
 from lexiloupe.llm.queries import embedding_groups
 from lexiloupe.session import small_frame
 from tests.comparing import assert_rows, rows_of
@@ -61,6 +61,30 @@ def test_recall_of_links_at_the_very_threshold(spark):
     assert true.sum() > 1000 and found.sum() >= 0.97 * true.sum()
 
 
+def test_ten_thousand_cells_keep_the_recall_at_the_threshold():
+    source = np.random.default_rng(3)
+    sample, trial, ends, aside = (
+        unit_rows(source.normal(size=(n, 64))) for n in (20_000, 1000, 5000, 5000)
+    )
+    cells, probes = cells_and_probes(sample.astype(np.float32), trial, 10_000, CosineSearch())
+    aside = unit_rows(aside - ends * (aside * ends).sum(axis=1, keepdims=True))
+    cosines = source.uniform(0.931, 0.94, (len(ends), 1))
+    partners = cosines * ends + np.sqrt(1 - cosines**2) * aside
+    (own, _), (other, _) = (cells.assign(side, probes) for side in (ends, partners))
+    assert len(cells) >= 10_000 and probes > CosineSearch().probes
+    assert np.mean([bool(set(a) & set(b)) for a, b in zip(own, other)]) >= 0.95
+
+
+@pytest.mark.parametrize(("n_cells", "recall"), [(1, 1.0), (10_000, 0.95)])
+def test_the_exact_way_and_very_many_cells(spark, n_cells, recall):
+    source = np.random.default_rng(4)
+    vectors = around(source, source.normal(size=(1000, 64)), 2, 0.26)
+    labels = np.zeros(len(vectors), int)
+    rows = sorted(rows_of(search(spark, vectors, labels, n_cells=n_cells)))
+    found, true = (np.array(each)[:, 1] for each in (rows, brute_force(vectors, labels)))
+    assert (found <= true).all() and found.sum() >= recall * true.sum() > 500
+
+
 def test_a_tight_crowd_falls_into_one_core():
     source = np.random.default_rng(2)
     crowd = unit_rows(around(source, source.normal(size=(1, 64)), 500, 0.05))
@@ -87,8 +111,14 @@ def test_empty_and_single_row_tables(spark):
     assert_rows(group_similar_vectors(vectors_frame(spark, [(1, [2.0], None)])), [(1, 0, 1, True)])
 
 
-def test_the_report_matches_brute_force(spark, sample_folder):
+def test_the_report_matches_brute_force(spark, sample_folder, tmp_path):
     rows = sorted(rows_of(spark.read.parquet(f"{sample_folder}/embeddings.parquet")))
-    ids, vectors, labels = map(np.array, zip(*rows))
-    expected = [(ids[n], k, ids[first], kept) for n, k, first, kept in brute_force(vectors, labels)]
-    assert sorted(rows_of(embedding_groups(spark, sample_folder))) == expected
+    _, vectors, labels = map(np.array, zip(*rows))
+    # The sample has no link, so every fifth vector gets two made-up near copies.
+    copies = around(np.random.default_rng(5), vectors[::5], 2, 0.1 * vectors.std())
+    vectors, labels = np.vstack([vectors, copies]), np.append(labels, labels[::5].repeat(2))
+    table = vectors_frame(spark, zip(range(len(labels)), vectors.tolist(), labels.tolist()))
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = brute_force(vectors, labels)
+    assert sum(row[1] for row in expected) == 3 * len(copies)
+    assert sorted(rows_of(embedding_groups(spark, str(tmp_path)))) == expected
