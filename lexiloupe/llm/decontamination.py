@@ -7,7 +7,8 @@ joined. Length and position rule out more candidates, and the rest are compared
 no hash decides a result.
 
 The corpus is tokenised once, and only documents with a candidate a second time. The join sees each
-distinct window once, however many items share it; their ids are looked up after it.
+distinct window once, however many items share it. Windows with the same items, such as those of a
+shared prompt, form one class, and a document looks up the ids of each of its classes once.
 """
 
 from dataclasses import dataclass
@@ -51,7 +52,8 @@ def find_contamination(
     as word positions from 0, end exclusive) and `item_ids` (distinct, sorted as strings).
 
     Null and wordless texts, on either side, match nothing. An item without an id still marks
-    words, but is not listed. Repeated documents each get a row; repeated items count once.
+    words, but is not listed. Repeated documents each get a row; repeated items count once. No other
+    column is read or returned. An empty corpus gives no rows, and an empty benchmark no hits.
     """
     join = _PrefixJoin(documents, benchmark, overlap)
     hit = F.coalesce("hit", F.array().cast("array<int>"))
@@ -185,14 +187,24 @@ class _PrefixJoin:
 
     def hits(self) -> DataFrame:
         """For each contaminated document, the sorted positions `hit` and its `item_ids`."""
+        merged = (_union(F.col(name)).alias(name) for name in ("hit", "item_ids"))
+        return self.hits_by_class().groupBy("key").agg(*merged)
+
+    def hits_by_class(self) -> DataFrame:
+        """For each document and class of windows in it, the positions `hit` and the `item_ids`."""
+        item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+        listed = self._item_windows.groupBy("window").agg(item_ids)
+        classed = materialize(listed.withColumn("class", F.sha2(F.to_json("item_ids"), 256)))
+        of_window = Lookup.measure(classed.drop("item_ids"), "window")
+        of_class = Lookup.measure(materialize(classed.drop("window").distinct()), "class")
         covered = F.sequence("start", F.col("start") + F.size("window") - 1)
-        hit = F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered))))
-        return (
-            Lookup.measure(self._item_windows.distinct(), "window")
-            .join(self.occurrences())
-            .groupBy("key")
-            .agg(hit.alias("hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        )
+        by_class = of_window.join(self.occurrences()).groupBy("key", "class")
+        return of_class.join(by_class.agg(_union(covered).alias("hit")))
+
+
+def _union(lists: Column) -> Column:
+    """Aggregates lists into one of their distinct elements, sorted."""
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists))))
 
 
 def _runs(positions: Column) -> Column:

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from lexiloupe.errors import InvalidSettings
+from lexiloupe.llm import decontamination
 from lexiloupe.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from lexiloupe.session import BROADCAST_BYTES, small_frame
 from tests.comparing import assert_rows
@@ -94,6 +95,16 @@ def test_a_prompt_that_all_items_share(spark):
     assert_rows(found, [(1, 12, sorted(map(str, range(3000)))), (2, 10, ["7"]), (3, 0, [])])
 
 
+@pytest.mark.parametrize("n_words", [12, 60])
+def test_a_document_joins_the_items_of_a_shared_prompt_once_however_long(spark, n_words):
+    prompt = " ".join(f"w{n}" for n in range(n_words))
+    items = [(n, f"{prompt} q{n}") for n in range(20)]
+    docs = [(n, f"page {n} {prompt} {'q3' if n < 5 else 'end'}") for n in range(15)]
+    frames = texts_frame(spark, docs), items_frame(spark, items)
+    assert decontamination._PrefixJoin(*frames, Overlap()).hits_by_class().count() == 15 + 5
+    assert_rows(find_contamination(*frames), brute_force(docs, items, Overlap()))
+
+
 def test_suspect_texts_are_shuffled_once_and_before_they_are_cut(spark, capsys):
     find_contamination(texts_frame(spark, DOCS), items_frame(spark, ITEMS)).explain()
     under_hits = capsys.readouterr().out.partition("partial_collect_set")[2]
