@@ -1,13 +1,12 @@
 """Finding credentials by their shape and by how badly they tokenise.
 
 A byte-pair vocabulary covers language and code with three or more characters per token, but a
-random string with barely more than one. Long runs of key-like characters with a low ratio are
-therefore secrets, unless they are a known kind of digest or identifier. Three fixed patterns add
-what is recognisable by shape alone.
+random string with barely more than one. In each run of key-like characters, the known digests,
+identifiers and words are masked, and a long stretch that remains is a secret if its ratio is low.
+A harmless part thus never excuses the key beside it. Three fixed patterns add what is recognisable
+by shape alone.
 """
 
-import base64
-import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,15 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiloupe.columns import require_columns
-from lexiloupe.errors import InvalidSettings
 from lexiloupe.llm.characters import each_text
+from lexiloupe.llm.vocabulary import count_tokens, load_encoding
 from lexiloupe.sources.shipping import ship_package
 
 RANDOM = "random"
-DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# How byte-level vocabularies of this family cut text before merging bytes.
-_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
@@ -53,33 +49,44 @@ SHAPE_KINDS = tuple(shape.kind for shape in _SHAPES)
 
 _KNOWN_STRINGS = re.compile(
     r"""
-      (?i: (0x)? ([0-9a-f]{32} | [0-9a-f]{40} | [0-9a-f]{56} | [0-9a-f]{64}
-                | [0-9a-f]{96} | [0-9a-f]{128}) )           # MD5, SHA-1 and SHA-2 digests
-    | (?i: (md5|sha1|sha224|sha256|sha384|sha512) [-_] .* ) # digests that name their function
-    | .*? (?i: [0-9a-f]{8} (-[0-9a-f]{4}){3} -[0-9a-f]{12} ) .*  # UUIDs
-    | [0-7] [0-9A-HJKMNP-TV-Z]{25}                          # ULIDs
-    | [0-9TZ+/_-]+                                          # numbers, dates and times
-    | [A-Z]?[a-z]+ | [A-Z]+                                 # single words, however strange
+    (?<![A-Za-z0-9]) (?:
+        (?i: (0x)? ([0-9a-f]{32} | [0-9a-f]{40} | [0-9a-f]{56} | [0-9a-f]{64}
+                  | [0-9a-f]{96} | [0-9a-f]{128}) )               # MD5, SHA-1 and SHA-2 digests
+      | (?i: md5 [-_] [\w+/-]{22} | sha1 [-_] [\w+/-]{27} | sha256 [-_] [\w+/-]{43}
+           | sha384 [-_] [\w+/-]{64} | sha512 [-_] [\w+/-]{86} )  # the same, named, in base 64
+      | (?i: [0-9a-f]{8} (-[0-9a-f]{4}){3} -[0-9a-f]{12} )        # UUIDs
+      | [0-7] [0-9A-HJKMNP-TV-Z]{25}                              # ULIDs
+    ) (?![A-Za-z0-9])
     """,
     re.VERBOSE,
 )
-# What names and paths are made of: words in one case or capitalised, numbers and separators.
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]{3,}|(?<![^/_-])(?:[A-Z]+|[a-z]+|[0-9]+)(?![^/_-])|[/_-]")
+# Letters that are a word if they tokenise like one. Short ones count only between separators.
+_WORD_SHAPES = re.compile(r"[A-Za-z][a-z]{5,}|[A-Z]{6,}|(?<![^/_-])[A-Za-z]{4,5}(?![^/_-])")
+_WORD_RATIO = 3
+_MASK = " "
+_STRETCHES = re.compile(r"[^ /_-](?:[^ ]*[^ /_-])?")
+# What other names, paths and dates are made of: short words in one case, numbers and separators.
+_NAME_PARTS = re.compile(
+    r"(?:[A-Z]|(?<![a-z]))[a-z]{3,15}(?![a-z])"
+    r"|(?<![^/_-])(?:[A-Z]{1,15}|[a-z]{1,2}|[0-9TZ+]+)(?![^/_-])|[/_-]"
+)
 _NAME_SHARE = 0.85
+_FEWEST_DISTINCT = 8
 
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """Runs of at least `min_length` key-like characters are `random` below `max_ratio`.
+    """Stretches of at least `min_length` key-like characters are `random` below `max_ratio`.
 
-    The ratio is characters per token under the tiktoken rank file `vocabulary`, which defaults to
-    a file in the folder that the environment variable TOKENIZER_DIR names. Only the process that
-    plans the job reads it.
+    Letters of one case merge more often, and are random below `max_letter_ratio`. A ratio is
+    characters per token under the tiktoken rank file `vocabulary`, which defaults to a file in the
+    folder that the environment variable TOKENIZER_DIR names. Only the planning process reads it.
     """
 
     vocabulary: str | None = None
     min_length: int = 20
     max_ratio: float = 1.9
+    max_letter_ratio: float = 2.05
 
     def find(self, documents: DataFrame) -> DataFrame:
         """Add `secrets`: (kind, start, end) in code points from 0, end exclusive.
@@ -87,7 +94,8 @@ class SecretScanner:
         They are ordered by start and then kind: `assign`, the value given to a password, secret,
         token or API key; `access`, an access key id; `hex`, 32 or more hex digits; and `random`.
         Spans of one kind never overlap, and a random run is not listed if another span covers it.
-        Null and empty texts have none.
+        Null and empty texts have none. A column `secrets` is replaced; rows and all other columns
+        stay, of an empty table too.
         """
         encoding = self._share_encoding(documents)
 
@@ -121,40 +129,44 @@ class SecretScanner:
         gates = [pc.match_substring_regex(encoded, shape.pattern).to_pylist() for shape in shapes]
         for text, *may_match in zip(each_text(texts), *gates):
             found = [
-                (shape.kind, *match.span(1))
+                (shape.kind, match.start(1) + start, match.start(1) + end)
                 for shape, worth_trying in zip(shapes, may_match)
                 if worth_trying
                 for match in re.finditer(shape.pattern, text, re.ASCII)
                 if len(match[1]) >= shape.min_length
+                for start, end in self._secret_parts(shape.kind, match[1], encoding)
             ]
             spans, covered_to = [], 0
             for kind, start, end in sorted(found, key=lambda span: span[1]):
-                is_new = end > covered_to
-                if kind != RANDOM or (is_new and self._is_random(text[start:end], encoding)):
+                if kind != RANDOM or end > covered_to:
                     spans.append((kind, start, end))
                     covered_to = max(covered_to, end)
             yield text, spans
 
-    def _is_random(self, run: str, encoding: tiktoken.Encoding) -> bool:
-        if _KNOWN_STRINGS.fullmatch(run):
+    def _secret_parts(self, kind: str, run: str, encoding: tiktoken.Encoding) -> list[tuple]:
+        """The whole of a known shape, or the random stretches between the known parts of a run."""
+        if kind != RANDOM:
+            return [(0, len(run))]
+
+        def masked(part: re.Match) -> str:
+            return _MASK * len(part[0])
+
+        def masked_if_word(part: re.Match) -> str:
+            is_word = len(part[0]) >= _WORD_RATIO * count_tokens(part[0], encoding)
+            return masked(part) if is_word else part[0]
+
+        rest = _WORD_SHAPES.sub(masked_if_word, _KNOWN_STRINGS.sub(masked, run))
+        stretches = _STRETCHES.finditer(rest)
+        return [stretch.span() for stretch in stretches if self._is_random(stretch[0], encoding)]
+
+    def _is_random(self, stretch: str, encoding: tiktoken.Encoding) -> bool:
+        if len(stretch) < self.min_length or len(set(stretch)) < _FEWEST_DISTINCT:
             return False
-        if sum(map(len, _NAME_PARTS.findall(run))) >= _NAME_SHARE * len(run):
+        if sum(map(len, _NAME_PARTS.findall(stretch))) >= _NAME_SHARE * len(stretch):
             return False
-        # Merging is quadratic in the length of a piece, so a long run is tokenised in stretches.
-        stretches = (run[start : start + 256] for start in range(0, len(run), 256))
-        n_tokens = sum(len(encoding.encode_ordinary(stretch)) for stretch in stretches)
-        return len(run) < self.max_ratio * n_tokens
-
-
-def load_encoding(vocabulary: str | None = None) -> tiktoken.Encoding:
-    """Read a rank file: one base64 token and its rank per line."""
-    if vocabulary is None:
-        if "TOKENIZER_DIR" not in os.environ:
-            raise InvalidSettings("name a tiktoken rank file, or its folder in TOKENIZER_DIR")
-        vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    with open(vocabulary, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("secrets", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+        is_one_case = stretch.isalpha() and (stretch.islower() or stretch.isupper())
+        limit = self.max_letter_ratio if is_one_case else self.max_ratio
+        return len(stretch) < limit * count_tokens(stretch, encoding)
 
 
 def _text() -> Column:

@@ -9,7 +9,8 @@ import pytest
 
 from lexiloupe.errors import InvalidSettings
 from lexiloupe.llm.queries import document_secrets
-from lexiloupe.llm.secret_scan import SecretScanner, load_encoding
+from lexiloupe.llm.secret_scan import SecretScanner
+from lexiloupe.llm.vocabulary import load_encoding
 from tests import plain
 from tests.comparing import assert_rows, rows_of
 from tests.llm.made_up import texts_frame, with_clashes
@@ -17,6 +18,7 @@ from tests.llm.made_up import texts_frame, with_clashes
 # Made up for these tests.
 RANDOM_KEY = "q7Zk2VxP9mWb4RtY8nLc3JhD"
 ACCESS_KEY = "AKIA" + "MADEUP0123456789"
+MIXED = string.ascii_letters + string.digits
 
 HARMLESS = [
     "AbstractSingletonProxyFactoryBean",
@@ -76,6 +78,25 @@ def test_random_strings_are_found_and_names_and_digests_are_not(spark):
     assert sum(caught) >= 195
 
 
+@pytest.mark.parametrize(
+    ("before", "alphabet", "length"),
+    [
+        ("", MIXED, 24),
+        ("https://hooks.example.com/services/incoming/notifications/", MIXED, 24),
+        ("production_service_account_", MIXED, 24),
+        ("123e4567-e89b-12d3-a456-426614174000/", MIXED, 32),
+        ("sha256-47DEQpj8HBSa+/TImW+5JCeuQeRkm5NMpJWZG3hSuFU/", MIXED, 32),
+        ("", string.ascii_lowercase, 32),
+        ("", string.ascii_uppercase, 32),
+    ],
+)
+def test_a_harmless_part_never_excuses_the_key_beside_it(spark, before, alphabet, length):
+    source = random.Random(10)
+    texts = [f"{before}{''.join(source.choices(alphabet, k=length))} end" for _ in range(200)]
+    redacted = SecretScanner().redact(texts_frame(spark, enumerate(texts)), mask="*")
+    assert sum(text == f"{before}* end" for _, text in rows_of(redacted)) >= 190
+
+
 def test_a_secret_is_listed_once_even_at_the_end_of_a_very_long_text(spark):
     (spans,) = spans_of(spark, [f"{'word ' * 400_000}{'z' * 200_000} token: {RANDOM_KEY}"])
     assert spans == [("assign", 2_200_008, 2_200_032)]
