@@ -25,6 +25,8 @@ _SHORTHANDS = {
     "FOUNDATION": "as published by the free software foundation (?:either )?",
 }
 _AROUND_KEYWORDS = re.compile(r"(.*)<([^<>()?! ]+)>(.*)")
+_ATOM = re.compile(r"\\.|\[(?:\\.|[^]\\])+]|[. ]")
+_INNERMOST_GROUP = re.compile(r"\(([^()]*)\)(?:([*+]|\{\d+,})|\{(?:\d*,)?(\d+)})?")
 
 
 class Rule(NamedTuple):
@@ -37,6 +39,27 @@ class Rule(NamedTuple):
     keywords: tuple[str, ...]
     after: str
 
+    @property
+    def reach(self) -> int:
+        """The most words that the rule can see on one side of its keyword."""
+        return max(_most_spaces(self.before), _most_spaces(self.after))
+
+
+def _most_spaces(pattern: str) -> int:
+    """Replace groups, from the inside out, by as many spaces as they can match."""
+
+    def widest(group: re.Match) -> str:
+        choices, is_endless, most_repeats = group.groups()
+        n_spaces = max(choice.count(" ") for choice in choices.split("|"))
+        if n_spaces and is_endless:
+            raise InvalidSettings(f"a rule must bound how often words repeat: {pattern}")
+        return " " * n_spaces * int(most_repeats or 1) + "x"
+
+    rest = _ATOM.sub(lambda atom: "( )" if re.fullmatch(atom[0], " ") else "x", pattern)
+    while _INNERMOST_GROUP.search(rest):
+        rest = _INNERMOST_GROUP.sub(widest, rest)
+    return rest.count(" ")
+
 
 def read_rules(table: str) -> tuple[Rule, ...]:
     """The rules of a table in this module's notation. Blank lines and `#` lines are skipped."""
@@ -49,7 +72,7 @@ def _read_rule(line: str) -> Rule:
     spelt_out = re.sub("|".join(_SHORTHANDS), lambda name: _SHORTHANDS[name[0]], signature)
     parts = _AROUND_KEYWORDS.fullmatch(spelt_out)
     if not parts or kind not in PRIORITIES:
-        raise InvalidSettings(f"a rule needs a label, one of {[*PRIORITIES]} and <keywords>: {line}")
+        raise InvalidSettings(f"a rule is a label, one of {[*PRIORITIES]} and <keywords>: {line}")
     before, keywords, after = parts.groups()
     return Rule(label, PRIORITIES[kind], signature, before, tuple(keywords.split("|")), after)
 

@@ -16,30 +16,28 @@ from lexiloupe.llm.license_rules import RULES, Rule
 from lexiloupe.llm.text import let, words
 from lexiloupe.session import constant
 
-# No built-in signature reaches further than this many words from its keyword.
-REACH = 14
-
 _RULES_BY_KEYWORD = (
     "map<string, array<struct<rank: int, label: string, priority: double, signature: string,"
     " before: string, after: string>>>"
 )
 
 
-def scan_licenses(
-    documents: DataFrame, rules: Sequence[Rule] = RULES, reach: int = REACH
-) -> DataFrame:
+def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add `n_words`, `detections` and `licenses`, the sorted labels of those not suppressed.
 
     A detection has the `label`, `priority` and `signature` of its rule, `start` and `end` as word
     positions from 0, end exclusive, and `suppressed`. It is suppressed if it overlaps one of higher
     priority, lies inside a longer one of equal priority, or has the very words and priority of one
-    by an earlier rule. Rules see `reach` words on each side of their keyword.
+    by an earlier rule. A rule may be of any length, but one that repeats words without end is
+    refused.
 
-    Null and empty texts have no words and no detections.
+    Null and empty texts have no words and no detections. Columns with those three names are
+    replaced; rows and all other columns stay, of an empty table too.
     """
     require_columns(documents, "text")
     if not rules:
         raise InvalidSettings("a license scan needs at least one rule")
+    reach = max(rule.reach for rule in rules)
 
     def scan(all_words: Column) -> Column:
         found = _detections_by_keyword(all_words, rules, reach)

@@ -4,6 +4,8 @@ import random
 import re
 
 import pytest
+from hypothesis import Phase, find, settings
+from hypothesis import strategies as st
 
 from lexiloupe.errors import InvalidSettings
 from lexiloupe.llm.license_rules import RULES, read_rules
@@ -96,6 +98,25 @@ def test_every_rule_is_a_pattern_over_plain_words():
         read_rules("own name no keyword here")
 
 
+def test_every_rule_fires_on_a_text_of_its_own(spark):
+    def example(rule) -> str:
+        pattern = f"(?:{rule.before}){rule.keywords[0]}(?:{rule.after})".replace("[^ ]", "x")
+        texts = st.from_regex(pattern, fullmatch=True)
+        return find(texts, bool, settings=settings(database=None, phases=[Phase.generate]))
+
+    for row in scan_licenses(texts_frame(spark, enumerate(map(example, RULES)))).collect():
+        assert RULES[row.doc_id].signature in {each.signature for each in row.detections}, row.text
+
+
+def test_a_long_rule_works_and_an_endless_one_is_refused(spark):
+    rules = read_rules(f"house text {'word ' * 20}<house>(?: [^ ]+){{0,30}} end")
+    docs = texts_frame(spark, [(1, f"{'word ' * 20}house {'x ' * 30}end")])
+    assert rules[0].reach == 31 and scan_licenses(docs, rules).first().licenses == ["house"]
+    for endless in ("<house>(?: word)+", "<house> .*end", "<house>(?: a|b){2,}"):
+        with pytest.raises(InvalidSettings, match="bound"):
+            scan_licenses(docs, read_rules(f"house text {endless}"))
+
+
 def test_own_rules_odd_rows_and_clashing_columns(spark):
     rules = read_rules("house name the <house> LICENSE")
     rows = [(None, None), (1, "…"), (2, "The house licence"), (2, "The house licence")]
