@@ -35,7 +35,8 @@ def summarize_windows(windows: DataFrame) -> DataFrame:
     windows = windows.select(*_READ)
     id_type = windows.schema["conv_id"].dataType.simpleString()
     summaries = f"conv_id {id_type}, summary struct<{_SUMMARY}>"
-    mixed = map_records(windows, _digest_whole, f"{summaries}, part {windows.schema.simpleString()}")
+    with_parts = f"{summaries}, part {windows.schema.simpleString()}"
+    mixed = map_records(windows, _digest_whole, with_parts)
     ordered = spread(mixed, "conv_id").sortWithinPartitions("conv_id", "part.first_turn")
     return map_records(ordered, _digest_rest, summaries).select("conv_id", "summary.*")
 
@@ -59,7 +60,7 @@ def _digest_rest(records: Iterator[dict]) -> Iterator[dict]:
             yield {"conv_id": conv_id, "summary": _summary(record["part"] for record in run)}
 
 
-def _summary(windows: Iterable[dict]) -> tuple:
+def _summary(windows: Iterable[dict]) -> dict:
     turns, targets = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = n_windows = 0
     for window in windows:
@@ -73,4 +74,11 @@ def _summary(windows: Iterable[dict]) -> tuple:
             loss_chars += len(target)
         formatted_chars += len(formatted)
         n_windows += 1
-    return n_turns, turns.hexdigest(), loss_chars, targets.hexdigest(), formatted_chars, n_windows
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": targets.hexdigest(),
+        "formatted_chars": formatted_chars,
+        "n_windows": n_windows,
+    }
