@@ -65,3 +65,12 @@ def shard_evenly(measured: DataFrame) -> DataFrame:
     """
     sharded = assign_shards(measured, SHARD_DIMENSIONS, N_SHARDS, ("text_crc32", "doc_id"))
     return sharded.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+
+
+def shard_documents(documents: DataFrame) -> DataFrame:
+    """The shards of `shard_evenly` for whole rows, whose own columns its measures never replace."""
+    prefix = "_" * max(map(len, documents.columns))
+    measures = {prefix + name: measure for name, measure in shard_measures().items()}
+    dimensions = [prefix + name if prefix + name in measures else name for name in SHARD_DIMENSIONS]
+    measured, tie_break = documents.withColumns(measures), (f"{prefix}text_crc32", "doc_id")
+    return assign_shards(measured, dimensions, N_SHARDS, tie_break).drop(*measures)

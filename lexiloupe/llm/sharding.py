@@ -34,7 +34,8 @@ def assign_shards(
 
     `dimensions` are columns of any ordered scalar type, each cut into 2^`bits` levels with null
     lowest. Rows of one cell follow `tie_break`. Repeated rows get a slot each, and with fewer rows
-    than shards some shards stay empty.
+    than shards some shards stay empty; for an empty table, all do. Columns with the three added
+    names are replaced, and all others stay.
     """
     require_columns(rows, *dimensions, *tie_break, *filter(None, [weight]))
     check_grid(len(dimensions), bits)

@@ -52,7 +52,8 @@ def group_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -
 
     The component id is the smallest doc_id that links reach, and `kept` marks that document. Texts
     without words have the fingerprint 0 and link like any other. A null id names a component only
-    if it has no other. Repeated rows each get the same answer.
+    if it has no other. Repeated rows each get the same answer. No other column is read or
+    returned, and an empty table gives no rows.
     """
     fingerprints, _, roots = _find_groups(documents, settings)
     root = F.coalesce("root", as_node(F.col("key.doc_id"), F.col("serial")))

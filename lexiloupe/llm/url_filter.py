@@ -36,7 +36,8 @@ def judge_urls(
     Returns `page_id`, `url`, `host`, `path`, `rule` (null if none fits) and `verdict` (the rule's,
     else `default`). A URL that is null or lacks `://` has an empty host and path and fits no rule.
     Repeated pages each get a row. Rules without a host are ignored, a null rule path fits every
-    path, and a verdict other than allow or block is refused.
+    path, and a verdict other than allow or block is refused. No other column is read or returned,
+    and an empty table gives no rows.
     """
     require_columns(pages, "page_id", "url")
     if default not in (ALLOW, BLOCK):
