@@ -1,7 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of standard
-tables, in which it finds `labels` and `benchmark`.
+tables, in which it finds `labels` and `benchmark`. An empty table passes every stage as an empty
+one. Extra columns keep their values whatever their names, except the three that sharding sets.
 
     spark-submit corpus_pipeline.py <tables> <shards>
 """
@@ -42,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats and null texts too, a shard and a slot in it."""
-    return recipe.shard_evenly(docs.withColumns(recipe.shard_measures()))
+    """Add or replace `curve_index`, `shard` and `slot` in every row, repeats and nulls too."""
+    return recipe.shard_documents(docs)
 
 
 STAGES = [
@@ -78,7 +79,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("shards", help="where to write; it must not exist yet")
     args = parser.parse_args(argv)
     sharded = run(build_session(), args.tables)
-    write_shards(sharded, args.shards, recipe.SHARD_DIMENSIONS).orderBy("shard").show()
+    write_shards(sharded, args.shards, ("lang", "source", "n_chars")).orderBy("shard").show()
 
 
 if __name__ == "__main__":
