@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from lexiloupe.columns import CLEANED, ID, LABEL, NEGATIVE, POSITIVE, SENTIMENTS, other_columns
 from lexiloupe.errors import InvalidSettings, MissingLabel
+from lexiloupe.functions.descent_kernels import HINGE_LOSS, LOG_LOSS, Objective
 from lexiloupe.functions.weights import ratio, raw_tfidf, total, vector_length
-from lexiloupe.operators.descent import HINGE_LOSS, LOG_LOSS, Examples, Objective, minimize
+from lexiloupe.operators.descent import Examples, minimize
 from lexiloupe.operators.lookup import Lookup
 from lexiloupe.operators.vectorizer import FittedCorpus, Vectorizer
 from lexiloupe.sources.scratch import materialize
@@ -66,8 +67,11 @@ def require_kind(kind: str) -> None:
 
 def fit_linear(examples: Examples, candidates: Sequence[Candidate]) -> list[Classifier]:
     """One classifier for each candidate, all from the same passes. Intercepts are not penalised."""
-    fitted = minimize(examples, [candidate.objective() for candidate in candidates])
-    return [Classifier(*fit, candidate._asdict()) for fit, candidate in zip(fitted, candidates)]
+    solutions = minimize(examples, [candidate.objective() for candidate in candidates])
+    return [
+        Classifier(solution.coefficients, solution.intercept, candidate._asdict())
+        for solution, candidate in zip(solutions, candidates)
+    ]
 
 
 def fit_nested_naive_bayes(training: FittedCorpus) -> dict[int, Classifier]:

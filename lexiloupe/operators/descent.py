@@ -3,28 +3,30 @@
 The method is orthant-wise L-BFGS (Andrew and Gao, 2007), scaled by the diagonal of the Hessian so
 that rare terms settle as fast as common ones. In its vector-free form (Chen, Wang and Zhou, 2014)
 a step needs only a few products of the recent steps and gradients, so no vector has to be in one
-place. Several objectives share every pass over the documents.
+place. Several objectives, and several lengths of each one's step, share a pass over the documents.
+An objective that has settled leaves the passes and the history.
 """
 
 from __future__ import annotations
 
-import functools
+import itertools
 import logging
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiloupe.columns import ID, LABEL, POSITIVE
 from lexiloupe.errors import NotSettled
-from lexiloupe.functions.sparse import SparseRows
+from lexiloupe.functions.descent_kernels import PLACE_SLOTS, TRACE_SLOTS, Kernels, Objective, mix
 from lexiloupe.operators.matrix import Matrix
 from lexiloupe.operators.term_values import TermValues, zero_values
 from lexiloupe.operators.vectorizer import FittedCorpus
+from lexiloupe.session import MODEL_VALUES, limit
 from lexiloupe.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -32,39 +34,9 @@ logger = logging.getLogger(__name__)
 MAX_PASSES = 1000
 # A fit has settled once three steps together lower its objective by less than this share.
 TOLERANCE = 1e-5
+REMEMBERED_STEPS = 8
 
 _STEPS_TO_SETTLE = 3
-_REMEMBERED_STEPS = 8
-_LEAST_CURVATURE = 1e-3
-
-# For each term and objective the state holds the coefficient on trial, the accepted coefficient
-# with its gradient and curvature, and then the recent steps and their changes of gradient.
-_TRIAL, _POINT, _GRADIENT, _CURVATURE, _HISTORY = range(5)
-_N_SLOTS = _HISTORY + 2 * _REMEMBERED_STEPS
-
-
-class MarginLoss(NamedTuple):
-    """The loss ln(1 + exp(sharpness · (corner − m))) / sharpness of a signed margin m.
-
-    Steps are scaled by the curvature that it would have with the sharpness `guide`.
-    """
-
-    sharpness: float
-    corner: float
-    guide: float
-
-
-LOG_LOSS = MarginLoss(sharpness=1.0, corner=0.0, guide=1.0)
-# Within 0.007 of the hinge at its corner, and equal to 6 decimals from 0.1 away.
-HINGE_LOSS = MarginLoss(sharpness=100.0, corner=1.0, guide=4.0)
-
-
-class Objective(NamedTuple):
-    """Mean loss + l1·Σ|w| + l2·Σw²/2."""
-
-    loss: MarginLoss
-    l1: float
-    l2: float
 
 
 @dataclass(frozen=True)
@@ -91,155 +63,130 @@ class Examples:
         return cls.from_rows(corpus.rows(), corpus.vectorizer.require_terms().n_terms)
 
 
+@dataclass(frozen=True)
+class Solution:
+    """Each `term_id`'s `coefficient`, the intercept, and the passes that it took to find them."""
+
+    coefficients: DataFrame
+    intercept: float
+    n_passes: int
+
+
 @dataclass
 class _Search:
-    """One objective's accepted values, and the length of its next step, which is 0 once settled."""
+    """One objective's accepted values, and the scale of its next step, which is 0 once settled."""
 
+    objective: Objective
     values: list[float] = field(default_factory=lambda: [np.inf] * _STEPS_TO_SETTLE)
-    step: float = 1.0
-
-    def judge(self, value: float, expected_change: float) -> bool:
-        """Accept a trial that gains a fair part of what was expected, or else shorten the step."""
-        negligible = TOLERANCE * value
-        if self.step and value < self.values[-1] + 1e-4 * min(expected_change, 0):
-            self.step = float(self.values[-_STEPS_TO_SETTLE] - value > negligible)
-            self.values.append(value)
-            return True
-        self.step *= 0.3 if abs(expected_change) > 1e-6 * negligible else 0.0
-        return False
-
-
-def minimize(examples: Examples, objectives: Sequence[Objective]) -> list[tuple[DataFrame, float]]:
-    """For each objective, from zero: each `term_id`'s `coefficient`, and the intercept."""
-    rules, searches = _Rules(objectives, examples.n_terms), [_Search() for _ in objectives]
-    state = zero_values(examples.rows.sparkSession, examples.n_terms + 1, _N_SLOTS * len(searches))
-    with Matrix(examples.rows) as matrix:
-        for n_passes in range(1, MAX_PASSES + 1):
-            state = _advance(matrix, state, rules, searches)
-            if not any(search.step for search in searches):
-                logger.info("%d classifiers settled after %d passes", len(searches), n_passes)
-                return _solutions(state, rules, examples.n_terms)
-    raise NotSettled(f"a classifier's objective still fell after {MAX_PASSES} passes")
+    scale: float = 1.0
+    solution: Solution | None = None
+
+    def choose(self, values: np.ndarray, expected_changes: np.ndarray) -> int | None:
+        """The lowest trial that gains a fair part of what was expected. Else the step shrinks."""
+        is_fair = values < self.values[-1] + 1e-4 * np.minimum(expected_changes, 0)
+        best = int(np.where(is_fair, values, np.inf).argmin())
+        if is_fair[best]:
+            gain = self.values[-_STEPS_TO_SETTLE] - values[best]
+            self.scale = float(gain > TOLERANCE * values[best])
+            self.values.append(values[best])
+            return best
+        lengths = self.objective.loss.step_lengths
+        is_hopeless = np.abs(expected_changes).max() <= 1e-6 * TOLERANCE * self.values[-1]
+        self.scale *= 0.0 if is_hopeless else 0.3 * min(lengths) / max(lengths)
+        return None
+
+
+class _Trail:
+    """The places that the unsettled searches reached in the last passes, newest first.
+
+    A place is stored once and never rewritten, and is freed as soon as it is too old to matter.
+    """
+
+    def __init__(self, start: TermValues):
+        self._places = [start]
+
+    @property
+    def newest(self) -> TermValues:
+        """The current points, gradients and curvatures."""
+        return self._places[0]
 
+    def history(self) -> TermValues:
+        """The newest place, followed by the points and gradients of the earlier ones."""
+        return reduce(lambda newer, older: newer.beside(older), self._places)
 
-def _advance(
-    matrix: Matrix, state: TermValues, rules: _Rules, searches: list[_Search]
-) -> TermValues:
-    """Assess the coefficients on trial in one pass, and put the next ones on trial."""
-    trial = state.map(functools.partial(rules.slot, index=_TRIAL))
-    totals, sums = matrix.sum_by_term(trial, rules.assess, 2 * len(searches))
-    losses, n_docs = np.split(totals[:, 0], 2)
-    penalties, expected = state.total(rules.penalty_and_slope)
-    verdicts = map(_Search.judge, searches, losses / n_docs + penalties, expected)
-    move = functools.partial(rules.move, accepted=np.fromiter(verdicts, bool), n_docs=n_docs[0])
-    state = state.beside(sums).map(move).stored()
-    mixes = [search.step * _mix(gram) for search, gram in zip(searches, state.total(rules.gram))]
-    return state.map(functools.partial(rules.propose, mixes=np.array(mixes)))
+    def append(self, place: TermValues) -> None:
+        """Store a place and make it the newest."""
+        trace = self.newest.pick(range(place.width // PLACE_SLOTS * TRACE_SLOTS))
+        self._places[:1] = place.pinned(), trace
+        if len(self._places) > REMEMBERED_STEPS + 1:
+            self._places.pop().close()
 
+    def keep(self, is_wanted: np.ndarray) -> None:
+        """Stop reading the values of all searches but the wanted ones."""
+        self._places = [
+            place.pick(np.flatnonzero(np.resize(is_wanted, place.width))) for place in self._places
+        ]
 
-def _solutions(state: TermValues, rules: _Rules, n_terms: int) -> list[tuple[DataFrame, float]]:
-    points = state.map(functools.partial(rules.slot, index=_POINT)).stored()
-    intercepts = points.total(lambda term_ids, block: block[:, term_ids == n_terms].sum(axis=1))
-    terms = points.table.where(F.col("term_id") < n_terms)
-    return [
-        (terms.select("term_id", F.get("values", index).alias("coefficient")), float(intercept))
-        for index, intercept in enumerate(intercepts)
-    ]
+    def close(self) -> None:
+        """Free every place."""
+        for place in self._places:
+            place.close()
 
 
-def _mix(gram: np.ndarray) -> np.ndarray:
-    """The two-loop recursion, on the products of the steps, their gradient changes and the slope.
+def minimize(examples: Examples, objectives: Sequence[Objective]) -> list[Solution]:
+    """Solve each objective, starting from zero. None affects the steps of another.
 
-    Returns how much of each of those vectors the quasi-Newton step holds.
+    Reading the cached documents again costs less than routing term values to them. So if the model
+    limit holds the history of only some objectives, they take turns.
     """
-    pairs = [(step, step + _REMEMBERED_STEPS) for step in range(_REMEMBERED_STEPS)]
-    pairs = [(s, y) for s, y in pairs if gram[s, y] > 1e-3 * np.sqrt(gram[s, s] * gram[y, y])]
-    mix, shares = -np.eye(len(gram))[-1], {}
-    for s, y in pairs:
-        shares[s] = gram[s] @ mix / gram[s, y]
-        mix[y] -= shares[s]
-    mix *= next((gram[s, y] / gram[y, y] for s, y in pairs), 0.25)
-    for s, y in reversed(pairs):
-        mix[s] += shares[s] - gram[y] @ mix / gram[s, y]
-    return mix
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
-
-
-class _Rules:
-    """The NumPy steps on some documents or some terms, with one row for each objective."""
-
-    def __init__(self, objectives: Sequence[Objective], intercept_id: int):
-        columns = np.array([(*each.loss, each.l1, each.l2) for each in objectives]).T[:, :, None]
-        self._sharpness, self._corner, self._guide, self._l1, self._l2 = columns
-        self._intercept_id = intercept_id
-
-    def assess(
-        self, batch: pa.RecordBatch, cells: SparseRows, coefficients: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The losses and the number of documents, and each cell's gradient and curvature."""
-        signs = batch["sign"].to_numpy()
-        shortfall = self._corner - signs * cells.sum_by_document(coefficients * cells.weights)
-        losses = np.logaddexp(0, self._sharpness * shortfall) / self._sharpness
-        totals = np.vstack([losses, np.ones_like(losses)]).sum(axis=1, keepdims=True)
-        doubt = _sigmoid(self._guide * shortfall)
-        slopes = cells.per_cell(-signs * _sigmoid(self._sharpness * shortfall))
-        bends = cells.per_cell(self._guide * doubt * (1 - doubt) + _LEAST_CURVATURE)
-        return totals, np.vstack([slopes * cells.weights, bends * cells.weights**2])
-
-    def slot(self, _, state: np.ndarray, index: int) -> np.ndarray:
-        """One part of the state."""
-        return self._slots(state)[index]
-
-    def penalty_and_slope(self, term_ids: np.ndarray, state: np.ndarray) -> np.ndarray:
-        """The trial's penalty, and the change of the objective that the slope predicts for it."""
-        slots, (l1, l2) = self._slots(state), self._penalties(term_ids)
-        trial = slots[_TRIAL]
-        change = self._slope(term_ids, slots) * (trial - slots[_POINT])
-        return np.stack([l1 * np.abs(trial) + l2 * trial**2 / 2, change]).sum(axis=2)
-
-    def move(
-        self, term_ids: np.ndarray, state_and_sums: np.ndarray, accepted: np.ndarray, n_docs: float
-    ) -> np.ndarray:
-        """Make each accepted trial the new point, and remember the step to it first in line."""
-        slots, sums = np.split(self._slots(state_and_sums), [_N_SLOTS])
-        trial, (_, l2) = slots[_TRIAL], self._penalties(term_ids)
-        gradient, curvature = sums[0] / n_docs + l2 * trial, sums[1] / n_docs + l2
-        steps, changes = np.split(slots[_HISTORY:], 2)
-        history = [trial - slots[_POINT], *steps[:-1], gradient - slots[_GRADIENT], *changes[:-1]]
-        moved = np.stack([trial, trial, gradient, curvature, *history])
-        return np.concatenate(np.where(accepted[:, None], moved, slots))
-
-    def gram(self, term_ids: np.ndarray, state: np.ndarray) -> np.ndarray:
-        """For each objective, the products of the vectors that its next step is mixed from."""
-        basis, _ = self._basis(term_ids, self._slots(state))
-        return basis @ basis.transpose(0, 2, 1)
-
-    def propose(self, term_ids: np.ndarray, state: np.ndarray, mixes: np.ndarray) -> np.ndarray:
-        """Put the mixed step on trial. Under an L1 penalty no coefficient crosses zero."""
-        slots, (l1, _) = self._slots(state), self._penalties(term_ids)
-        point, (basis, scale) = slots[_POINT], self._basis(term_ids, slots)
-        trial = point + np.einsum("kb,kbt->kt", mixes, basis) / scale
-        side = np.where(point != 0, point, -self._slope(term_ids, slots))
-        return np.concatenate([np.where((l1 > 0) & (trial * side <= 0), 0, trial), *slots[1:]])
-
-    def _slots(self, state: np.ndarray) -> np.ndarray:
-        return state.reshape(len(state) // len(self._l1), len(self._l1), state.shape[1])
-
-    def _penalties(self, term_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        is_penalised = term_ids != self._intercept_id
-        return self._l1 * is_penalised, self._l2 * is_penalised
-
-    def _slope(self, term_ids: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """The gradient with the L1 penalty, which at zero counts against moving either way."""
-        point, gradient, (l1, _) = slots[_POINT], slots[_GRADIENT], self._penalties(term_ids)
-        return gradient + np.where(point != 0, l1 * np.sign(point), -np.clip(gradient, -l1, l1))
-
-    def _basis(self, term_ids: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The history and the slope of the terms that may move, scaled to unit curvature."""
-        slope, scale = self._slope(term_ids, slots), np.sqrt(slots[_CURVATURE]) + 1e-30
-        steps, changes = np.split(slots[_HISTORY:], 2)
-        basis = np.concatenate([steps * scale, changes / scale, [slope / scale]])
-        return (basis * ((slots[_POINT] != 0) | (slope != 0))).transpose(1, 0, 2), scale
+    history_size = (examples.n_terms + 1) * (PLACE_SLOTS + TRACE_SLOTS * REMEMBERED_STEPS)
+    at_once = limit(examples.rows.sparkSession, MODEL_VALUES) // history_size or len(objectives)
+    searches = [_Search(objective) for objective in objectives]
+    with Matrix(examples.rows) as matrix:
+        for start in range(0, len(searches), at_once):
+            _settle(matrix, examples, searches[start : start + at_once])
+    return [search.solution for search in searches]
+
+
+def _settle(matrix: Matrix, examples: Examples, searches: list[_Search]) -> None:
+    """Give every search its solution."""
+    spark, n_terms = examples.rows.sparkSession, examples.n_terms
+    with closing(_Trail(zero_values(spark, n_terms + 1, PLACE_SLOTS * len(searches)))) as trail:
+        for n_passes in range(1, MAX_PASSES + 1):
+            kernels = Kernels([search.objective for search in searches], n_terms)
+            _advance(matrix, trail, kernels, searches)
+            goes_on = np.array([search.scale > 0 for search in searches])
+            for index in np.flatnonzero(~goes_on):
+                searches[index].solution = _solution(trail.newest.pick([index]), n_terms, n_passes)
+                logger.info("a classifier settled after %d passes", n_passes)
+            if not goes_on.any():
+                return
+            if not goes_on.all():
+                trail.keep(goes_on)
+                searches = list(itertools.compress(searches, goes_on))
+    raise NotSettled(f"a classifier's objective still fell after {MAX_PASSES} passes")
+
+
+def _advance(matrix: Matrix, trail: _Trail, kernels: Kernels, searches: list[_Search]) -> None:
+    """Put the next steps on trial in one pass, and append the places that they lead to."""
+    history = trail.history()
+    grams = history.total(kernels.gram)
+    mixes = np.array([search.scale * mix(gram) for search, gram in zip(searches, grams)])
+    with closing(history.map(partial(kernels.propose, mixes=mixes)).stored()) as trials:
+        totals, sums = matrix.sum_by_term(trials, kernels.assess, trials.width + len(searches))
+        with closing(sums):
+            losses, n_docs = totals[: trials.width, 0], totals[-1, 0]
+            paired = trail.newest.beside(trials)
+            penalties, expected = paired.total(kernels.penalty_and_slope)
+            outcomes = map(kernels.by_objective, (losses / n_docs + penalties, expected))
+            chosen = list(map(_Search.choose, searches, *outcomes))
+            move = partial(kernels.move, chosen=chosen, n_docs=n_docs)
+            trail.append(paired.beside(sums).map(move))
+
+
+def _solution(point: TermValues, n_terms: int, n_passes: int) -> Solution:
+    stored = point.stored()
+    intercept = stored.total(lambda term_ids, block: block[:, term_ids == n_terms].sum(axis=1))
+    terms = stored.table.where(F.col("term_id") < n_terms)
+    coefficients = terms.select("term_id", F.get("values", 0).alias("coefficient"))
+    return Solution(coefficients, intercept.item(), n_passes)

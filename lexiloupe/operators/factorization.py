@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,8 +39,7 @@ class Themes:
 
     @classmethod
     def normalized(cls, values: TermValues, n_terms: int) -> Themes:
-        """Scale each theme to sum to 1. One that is all zeros becomes uniform."""
-        values = values.stored()
+        """Scale each stored theme to sum to 1. One that is all zeros becomes uniform."""
         sums = values.total(lambda _, block: block.sum(axis=1, keepdims=True))
         divisors = np.where(sums, sums, n_terms)
         return cls(values.map(lambda _, block: (block + (sums == 0)) / divisors))
@@ -86,20 +86,22 @@ class Factorizer:
         if loss_name not in LOSSES:
             raise InvalidSettings(f"loss must be one of {list(LOSSES)}, not {loss_name!r}")
         loss, previous = LOSSES[loss_name], np.inf
-        values = self._seeder.start(n_themes, loss.start_smoothing)
+        values = self._seeder.start(n_themes, loss.start_smoothing).stored()
         for iteration in range(1, MAX_ITERATIONS + 1):
             themes = Themes.normalized(values, self._n_terms)
-            value, values = _improve(matrix, themes, loss)
+            value, improved = _improve(matrix, themes, loss)
             if previous - value <= loss.tolerance * value + 1e-9:
+                improved.close()
                 report = "%d themes: %s loss %.6f after %d iterations"
                 logger.info(report, n_themes, loss_name, value, iteration)
                 return Factorization(themes, loss, value, iteration)
-            previous = value
+            values.close()
+            previous, values = value, improved
         raise NotSettled(f"the {loss_name} loss still fell after {MAX_ITERATIONS} iterations")
 
 
 def _improve(matrix: Matrix, themes: Themes, loss: Loss) -> tuple[float, TermValues]:
-    """One pass: the loss of `themes`, and better term values up to each theme's scale."""
+    """One pass: the loss of `themes`, and stored better term values up to each theme's scale."""
     gram = themes.gram
 
     def assess(_, cells: SparseRows, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +110,7 @@ def _improve(matrix: Matrix, themes: Themes, loss: Loss) -> tuple[float, TermVal
         return np.column_stack([np.full(len(gram), value), loadings @ loadings.T]), evidence
 
     totals, evidence = matrix.sum_by_term(themes.values, assess, len(gram))
-    paired = themes.values.beside(evidence)
-    improved = paired.map(lambda _, both: loss.improve(*np.split(both, 2), totals[:, 1:]))
-    return max(0.0, float(totals[0, 0])), improved
+    with closing(evidence):
+        paired = themes.values.beside(evidence)
+        improved = paired.map(lambda _, both: loss.improve(*np.split(both, 2), totals[:, 1:]))
+        return max(0.0, float(totals[0, 0])), improved.stored()

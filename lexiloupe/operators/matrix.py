@@ -7,8 +7,10 @@ partial sums by term come back.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import cached_property
 
 import numpy as np
@@ -21,7 +23,13 @@ from pyspark.sql.types import StructType
 from lexiloupe.columns import ID, other_columns
 from lexiloupe.functions.sparse import SparseRows, to_lists, to_matrix
 from lexiloupe.functions.weights import total
-from lexiloupe.operators.term_values import VALUES_SCHEMA, MemoryValues, TableValues, TermValues
+from lexiloupe.operators.term_values import (
+    VALUES_SCHEMA,
+    MemoryValues,
+    TableValues,
+    TermValues,
+    in_term_order,
+)
 from lexiloupe.session import MODEL_VALUES, limit, task_count
 from lexiloupe.sources.scratch import materialize
 from lexiloupe.sources.shipping import ship_package
@@ -49,14 +57,14 @@ class Matrix:
     def __init__(self, rows: DataFrame):
         self._rows = rows
         self._spark = rows.sparkSession
-        self._cached: dict[bool, DataFrame] = {}
+        self._cached: dict[bool, list[DataFrame]] = {}
         ship_package(self._spark)
 
     def __enter__(self) -> Matrix:
         return self
 
     def __exit__(self, *_) -> None:
-        for cached in self._cached.values():
+        for cached in itertools.chain(*self._cached.values()):
             cached.unpersist()
 
     def sum_by_term(
@@ -65,7 +73,7 @@ class Matrix:
         """Add up the two arrays of `width` rows that `kernel` returns for each batch.
 
         The first, of a few columns, is summed as it is. The second has a column per cell and is
-        summed by term.
+        summed by term, into stored values that the caller closes.
         """
 
         def partial_sums(batch: pa.RecordBatch, cells: SparseRows, at_cells: np.ndarray):
@@ -77,12 +85,15 @@ class Matrix:
 
         in_memory = isinstance(values, MemoryValues)
         if in_memory not in self._cached:
-            self._cached[in_memory] = (self._rows if in_memory else self._blocks).persist()
+            self._cached[in_memory] = [(self._rows if in_memory else self._blocks).persist()]
+            if not in_memory:
+                self._cached[in_memory].append(self._routes.persist())
         if in_memory:
             return self._sum_in_memory(values, partial_sums, width)
-        sums = materialize(_summed(self._by_block(values, partial_sums, VALUES_SCHEMA), width))
-        totals = [row for _, row in sorted(sums.where(F.col("term_id") < 0).collect())]
-        return np.array(totals).T, TableValues(sums.where(F.col("term_id") >= 0), width)
+        partial = self._by_block(values, partial_sums, VALUES_SCHEMA)
+        sums, is_total = TableValues(_summed(partial, width), width).stored(), F.col("term_id") < 0
+        totals = [row for _, row in sorted(sums.table.where(is_total).collect())]
+        return np.array(totals).T, replace(sums, table=sums.table.where(~is_total))
 
     def with_results(self, values: TermValues, kernel: Kernel, name: str) -> DataFrame:
         """Replace each row's cells by its column of what `kernel` returns, as the list `name`."""
@@ -143,7 +154,7 @@ class Matrix:
     def _routes(self) -> DataFrame:
         """Which terms each block holds. Even the hottest term has only one row per block."""
         held = self._blocks.select(_BLOCK, F.explode("term_ids").alias("term_id"))
-        return materialize(held.distinct())
+        return in_term_order(materialize(held.distinct()))
 
     def _placed(self, frame: DataFrame) -> DataFrame:
         return frame.repartitionById(self._n_blocks, _BLOCK)

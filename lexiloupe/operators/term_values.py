@@ -6,8 +6,8 @@ once, as a NumPy function of some terms' ids and values, and so runs alike at ev
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiloupe.functions.sparse import to_lists, to_matrix
+from lexiloupe.operators.layout import spread
 from lexiloupe.session import MODEL_VALUES, limit, task_count
-from lexiloupe.sources.scratch import materialize
+from lexiloupe.sources.scratch import ScratchTable
 from lexiloupe.sources.shipping import ship_package
 
 VALUES_SCHEMA = "term_id bigint, values array<double>"
@@ -56,10 +57,21 @@ class MemoryValues:
         """Each term's values followed by those in `other`, zeros if it has none there."""
         return MemoryValues(self.spark, np.vstack([self.array, other.array]))
 
+    def pick(self, positions: Sequence[int]) -> MemoryValues:
+        """Some of each term's values. Closing them is the same as closing all."""
+        return MemoryValues(self.spark, self.array[positions])
+
     def stored(self) -> MemoryValues:
-        """The same values, computed once for repeated use."""
+        """The same values, computed once for repeated use until they are closed."""
+        return self
+
+    def pinned(self) -> MemoryValues:
+        """Like `stored`, and laid out so that `beside` never has to move them again."""
         return self
 
+    def close(self) -> None:
+        """Free stored values, which a loop does once nothing that it needs rests on them."""
+
     def _term_ids(self) -> np.ndarray:
         return np.arange(self.array.shape[1])
 
@@ -70,6 +82,7 @@ class TableValues:
 
     table: DataFrame
     width: int
+    on_close: Sequence[Callable[[], object]] = ()
 
     def map(self, function: TermFunction) -> TableValues:
         width = self.width
@@ -96,13 +109,28 @@ class TableValues:
         return result
 
     def beside(self, other: TableValues) -> TableValues:
-        paired = self.table.join(other.table.toDF("term_id", "more"), "term_id", "left")
+        others = other.table.toDF("term_id", "more").hint("merge")
+        paired = self.table.join(others, "term_id", "left")
         more = F.coalesce("more", F.array_repeat(F.lit(0.0), other.width))
         joined = paired.select("term_id", F.concat("values", more).alias("values"))
         return TableValues(joined, self.width + other.width)
 
+    def pick(self, positions: Sequence[int]) -> TableValues:
+        picked = F.array(*(F.get("values", int(position)) for position in positions))
+        return replace(self, table=self.table.withColumn("values", picked), width=len(positions))
+
     def stored(self) -> TableValues:
-        return TableValues(materialize(self.table), self.width)
+        scratch = ScratchTable(self.table)
+        return TableValues(scratch.rows, self.width, [scratch.free])
+
+    def pinned(self) -> TableValues:
+        stored = self.stored()
+        cached = in_term_order(stored.table).persist()
+        return TableValues(cached, self.width, [cached.unpersist, stored.close])
+
+    def close(self) -> None:
+        for release in self.on_close:
+            release()
 
     def _probe(self, function: TermFunction) -> np.ndarray:
         """What `function` makes of no terms, which shows the shape of its results."""
@@ -113,6 +141,11 @@ class TableValues:
 TermValues = MemoryValues | TableValues
 
 
+def in_term_order(table: DataFrame) -> DataFrame:
+    """The layout of a join on `term_id`. Tables that are cached in it join without a shuffle."""
+    return spread(table, "term_id").sortWithinPartitions("term_id")
+
+
 def _fits_in_memory(spark: SparkSession, n_terms: int, width: int) -> bool:
     return n_terms * width <= limit(spark, MODEL_VALUES)
 
