@@ -1,15 +1,14 @@
 """Placing, numbering and ranking rows without sending a whole table through one task."""
 
 import itertools
-import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiloupe.columns import other_columns
-from lexiloupe.session import task_count
+from lexiloupe.session import constant, task_count
 from lexiloupe.sources.files import Folder
 from lexiloupe.sources.scratch import materialize
 
@@ -41,6 +40,11 @@ def widen(frame: DataFrame, *keys: str) -> DataFrame:
     return spread(frame, *keys) if n_splits < cores else frame
 
 
+def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that Spark cannot inline into a lambda, to be computed for every element."""
+    return frame.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column `name`, counting from 0 without gaps along `order`, which must be unique.
 
@@ -49,7 +53,8 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> D
     """
     slotted = _store_sorted(frame, order, name)
     position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
-    return slotted.withColumn(name, _earlier_partitions(slotted, name, F.lit(1)) + position)
+    (starts,) = _partition_starts(slotted, name, [F.lit(1)])
+    return slotted.withColumn(name, _own_start(starts, name) + position)
 
 
 def sum_before(
@@ -59,9 +64,21 @@ def sum_before(
 
     As in `number_rows`, one total per partition is collected, and no window spans partitions.
     """
-    slotted = _store_sorted(frame, order, name)
-    within = F.sum(weight).over(Window.partitionBy(_partition(name)).orderBy(name)) - weight
-    return slotted.withColumn(name, _earlier_partitions(slotted, name, weight) + within)
+    return sums_before(frame, order, {name: weight})[0]
+
+
+def sums_before(
+    frame: DataFrame, order: Sequence[Column | str], weights: Mapping[str, Column]
+) -> tuple[DataFrame, list[int]]:
+    """Like `sum_before` for several named weights from one sort. Also returns their totals."""
+    slot = next(iter(weights))
+    slotted, so_far = _store_sorted(frame, order, slot), Window.partitionBy(_partition(slot))
+    all_starts = _partition_starts(slotted, slot, [*weights.values()])
+    sums = {
+        name: _own_start(starts, slot) + (F.sum(weight).over(so_far.orderBy(slot)) - weight)
+        for (name, weight), starts in zip(weights.items(), all_starts)
+    }
+    return slotted.withColumns(sums), [starts[-1] for starts in all_starts]
 
 
 def _store_sorted(frame: DataFrame, order: Sequence[Column | str], slot: str) -> DataFrame:
@@ -72,12 +89,16 @@ def _partition(slot: str) -> Column:
     return F.shiftright(slot, _POSITION_BITS).cast("int")
 
 
-def _earlier_partitions(slotted: DataFrame, slot: str, weight: Column) -> Column:
-    """The total weight of the partitions before a row's own."""
-    totals = dict(slotted.groupBy(_partition(slot)).agg(F.sum(weight)).collect())
-    before = (totals.get(index, 0) for index in range(max(totals, default=0)))
-    starts = json.dumps(list(itertools.accumulate(before, initial=0)))
-    return F.get(F.from_json(F.lit(starts), "array<bigint>"), _partition(slot))
+def _partition_starts(slotted: DataFrame, slot: str, weights: Sequence[Column]) -> list[list[int]]:
+    """For each weight, its total before every partition and then its total overall."""
+    summed = slotted.groupBy(_partition(slot)).agg(*map(F.sum, weights)).collect()
+    totals, nothing = {row[0]: row[1:] for row in summed}, [0] * len(weights)
+    in_order = (totals.get(index, nothing) for index in range(max(totals, default=0) + 1))
+    return [list(itertools.accumulate(column, initial=0)) for column in zip(*in_order)]
+
+
+def _own_start(starts: list[int], slot: str) -> Column:
+    return F.get(constant(starts, "array<bigint>"), _partition(slot))
 
 
 def top_ranked(

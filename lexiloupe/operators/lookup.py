@@ -67,6 +67,10 @@ class Lookup:
             digest=None,
         )
 
+    def narrowed(self, part: DataFrame, n_rows: int) -> Lookup:
+        """A lookup of `n_rows` rows and some columns of the table, whose size bounds theirs."""
+        return replace(self, table=part, n_rows=n_rows, digest=None)
+
     def join(
         self,
         source: DataFrame,

@@ -46,18 +46,19 @@ class Settings:
 
     @classmethod
     def named(cls, name: str, **options) -> Settings:
-        """The settings behind a name such as `config_L1_S1_LEM0_NG2`."""
-        match = re.fullmatch(r"config_L([01])_S([01])_LEM([01])_NG([0-9])", name)
+        """The settings behind a name such as `config_L1_S1_LEM0_NG2`, or one ending in `NG3-6`."""
+        match = re.fullmatch(r"config_L([01])_S([01])_LEM([01])_NG(?:([0-9]+)-)?([0-9]+)", name)
         if match is None:
             raise InvalidSettings(f"{name!r} is not a name like config_L1_S1_LEM0_NG2")
-        *switches, ngram = map(int, match.groups())
-        return cls(*map(bool, switches), ngram, **options)
+        *switches, shortest, ngram = map(int, match.groups(default="1"))
+        return cls(*map(bool, switches), ngram, **{"min_ngram": shortest, **options})
 
     @property
     def name(self) -> str:
-        """The configuration name, which spells the three cleaning switches and the term length."""
+        """The configuration name, which spells the cleaning switches and the term lengths."""
         switches = f"L{self.lowercase:d}_S{self.stopwords:d}_LEM{self.lemmatization:d}"
-        return f"config_{switches}_NG{self.ngram}"
+        lengths = self.ngram if self.min_ngram == 1 else f"{self.min_ngram}-{self.ngram}"
+        return f"config_{switches}_NG{lengths}"
 
     @property
     def needs_tagger(self) -> bool:
@@ -66,10 +67,9 @@ class Settings:
 
     def validate(self) -> None:
         """Raise `InvalidSettings` unless a feature set can be built from these options."""
-        if self.ngram not in NGRAM_LIMITS:
-            raise InvalidSettings(f"ngram must be 1, 2 or 3, not {self.ngram}")
         if not 1 <= self.min_ngram <= self.ngram:
-            raise InvalidSettings(f"min_ngram must be from 1 to ngram, not {self.min_ngram}")
+            lengths = f"{self.min_ngram} and {self.ngram}"
+            raise InvalidSettings(f"term lengths need 1 <= min_ngram <= ngram, not {lengths}")
         if self.norm not in ("l1", "l2"):
             raise InvalidSettings(f"norm must be l1 or l2, not {self.norm!r}")
         if self.lemmas not in LEMMA_KINDS:
