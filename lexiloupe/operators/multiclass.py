@@ -1,39 +1,48 @@
-"""Multinomial naive Bayes for a label column with any classes, as a model that reads raw rows."""
+"""Multinomial naive Bayes for a label column with any classes, as a model that reads raw rows.
+
+Under add-one smoothing a log likelihood is ln(1 + mass) − ln(the class's total). The first part,
+a term's *gain* for a class, is zero unless the term occurs in that class, and the second is one
+*offset* per class. So only pairs that occur are stored and joined, never terms times classes.
+"""
 
 from __future__ import annotations
 
 import math
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexiloupe.columns import CLEANED, LABEL, ColumnNames, other_columns
+from lexiloupe.columns import CLEANED, ID, LABEL, ColumnNames, other_columns
 from lexiloupe.errors import InvalidSettings, MissingLabel
-from lexiloupe.functions.weights import raw_tfidf
+from lexiloupe.functions.weights import ratio, raw_tfidf, vector_length
+from lexiloupe.operators.layout import computed_once
 from lexiloupe.operators.lookup import Lookup
-from lexiloupe.operators.vectorizer import FittedCorpus, Vectorizer, normalized
-from lexiloupe.session import constant
+from lexiloupe.operators.vectorizer import FittedCorpus, Vectorizer
+from lexiloupe.session import constant, small_frame
 from lexiloupe.sources.scratch import materialize
 from lexiloupe.sources.store import Record, Store
 
 LABEL_MODEL = "label_model"
-# Every term has a likelihood for each class. A column with more values is an id or free text.
+# Every document is scored for each class. A column with more values is an id or free text.
 MAX_CLASSES = 10_000
 
+_INDEXES = f"class_index int, {LABEL} string"
+
 
 @dataclass(frozen=True)
 class LabelModel:
     """Column names, cleaning, vocabulary and classifier as one unit.
 
-    `class_sizes` counts the training documents of each class, in code-point order. `likelihoods`
-    has for each `term_id` the list of its log likelihoods in that order.
+    `class_sizes` counts the training documents of each class, in code-point order, which is also
+    that of `offsets`. `gains` has a `gain` wherever a `term_id` occurs in a `class_index`.
     """
 
     names: ColumnNames
     vectorizer: Vectorizer
     class_sizes: dict[str, int]
-    likelihoods: DataFrame
+    offsets: list[float]
+    gains: DataFrame
 
     @classmethod
     def fit(cls, training: FittedCorpus, names: ColumnNames) -> LabelModel:
@@ -44,17 +53,14 @@ class LabelModel:
         if len(sizes) > MAX_CLASSES:
             raise InvalidSettings(f"{names.label} has more than {MAX_CLASSES} different values")
 
-        by_class = training.weights().groupBy("term_id", LABEL)
-        masses = materialize(by_class.agg(F.sum("weight").alias("mass")))
-        totals = dict(masses.groupBy(LABEL).sum("mass").collect())
-        smoothed = {name: training.vectorizer.n_terms + totals.get(name, 0.0) for name in sizes}
-        likelihoods = F.map_zip_with(
-            constant(smoothed, "map<string, double>"),
-            F.map_from_entries(F.collect_list(F.struct(LABEL, "mass"))),
-            lambda _, total, mass: F.log((1 + F.coalesce(mass, F.lit(0.0))) / total),
-        )
-        table = masses.groupBy("term_id").agg(F.map_values(likelihoods).alias("likelihoods"))
-        return cls(names, training.vectorizer, sizes, table)
+        indexes = small_frame(training.cleaned.sparkSession, enumerate(sizes), _INDEXES)
+        by_class = training.weights().groupBy("term_id", LABEL).agg(F.sum("weight").alias("mass"))
+        masses = materialize(by_class.join(F.broadcast(indexes), LABEL).drop(LABEL))
+        totals = dict(masses.groupBy("class_index").sum("mass").collect())
+        n_terms = max(training.vectorizer.n_terms, 1)
+        offsets = [-math.log(n_terms + totals.get(index, 0.0)) for index in range(len(sizes))]
+        gains = masses.select("term_id", "class_index", F.log1p("mass").alias("gain"))
+        return cls(names, training.vectorizer, sizes, offsets, gains)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Replace `text` by the `predicted` class and its `probability`."""
@@ -66,36 +72,54 @@ class LabelModel:
         Scores are compared at 9 decimals, ties going to the first class. The priors alone decide
         for a document without known terms.
         """
-        keys, n_docs = other_columns(cleaned, CLEANED), sum(self.class_sizes.values())
-        priors = [math.log(size / n_docs) for size in self.class_sizes.values()]
+        keys, index, gain = other_columns(cleaned, CLEANED), F.col("class_index"), F.col("_gain")
+        gained = _entry(index, self._base_score(index) + gain, -F.expm1(-gain))
+        by_document = self._gains_by_class(cleaned).groupBy(*keys, "_mass")
+        listed = by_document.agg(F.collect_list(F.when(index.isNotNull(), gained)).alias("_scores"))
+        classes = F.sequence(F.lit(0), F.lit(len(self.offsets) - 1))
+        bases = F.transform(classes, lambda each: _entry(each, self._base_score(each), F.lit(1.0)))
+        best = _with_best(listed.withColumn("_scores", F.concat("_scores", bases)), "_scores")
+        # Relative to the best score, no exponent overflows or vanishes, however long the text.
+        total = F.aggregate(
+            "_scores",
+            F.lit(0.0),
+            lambda so_far, each: so_far + each.share * F.exp(each.score - F.col("_best.score")),
+        )
+        predicted = F.get(constant([*self.class_sizes], "array<string>"), F.col("_best.index"))
+        return best.select(*keys, predicted.alias("predicted"), (1 / total).alias("probability"))
+
+    def _gains_by_class(self, cleaned: DataFrame) -> DataFrame:
+        """A document's total weight `_mass`, and its `_gain` for each class that has its terms."""
+        entries = F.collect_list(F.struct("class_index", "gain")).alias("gains")
         table = self.vectorizer.vocabulary.select("term", "term_id", "idf")
-        terms = Lookup.measure(table.join(self.likelihoods, "term_id"), "term")
-        cells = replace(self.vectorizer, terms=terms).counts(cleaned, keep_unknown=True)
-        weight = normalized(raw_tfidf(), self.vectorizer.settings.norm)
-        likelihoods = F.coalesce("likelihoods", F.array_repeat(F.lit(0.0), len(priors)))
-        each_class = F.posexplode(likelihoods).alias("_class", "_log")
-        by_class = cells.withColumn("_weight", weight).select(*keys, "_weight", each_class)
-        prior = F.get(constant(priors, "array<double>"), "_class")
-        evidence = F.coalesce(F.sum(F.col("_weight") * F.col("_log")), F.lit(0.0))
-        scored = by_class.groupBy(*keys, "_class").agg((prior + evidence).alias("_score"))
-        preference = F.struct(F.round("_score", 9), -F.col("_class"))
-        best = scored.groupBy(*keys).agg(
-            *(F.max_by(name, preference).alias(name) for name in ("_class", "_score")),
-            F.collect_list("_score").alias("_scores"),
+        listed = materialize(table.join(self.gains.groupBy("term_id").agg(entries), "term_id"))
+        vectorizer = replace(self.vectorizer, terms=Lookup.measure(listed, "term"))
+        raw, document = F.col("_raw"), Window.partitionBy(ID)
+        length = vector_length(raw, vectorizer.settings.norm, document)
+        cells = vectorizer.counts(cleaned, keep_unknown=True).withColumn("_raw", raw_tfidf())
+        weighed = cells.withColumns(
+            {"_weight": ratio(raw, length), "_mass": ratio(F.sum(raw).over(document), length)}
         )
-        # Relative to the best score, no exponent overflows or vanishes, however long the text.
-        shares = F.transform("_scores", lambda score: F.exp(score - F.col("_score")))
-        probability = 1 / F.aggregate(shares, F.lit(0.0), lambda so_far, share: so_far + share)
-        predicted = F.get(constant([*self.class_sizes], "array<string>"), "_class")
-        return best.select(*keys, predicted.alias("predicted"), probability.alias("probability"))
+        keys = [*other_columns(cleaned, CLEANED), "_mass"]
+        pairs = weighed.select(*keys, "_weight", F.inline_outer("gains"))
+        gain = F.sum(F.col("_weight") * F.col("gain")).alias("_gain")
+        return pairs.groupBy(*keys, "class_index").agg(gain)
+
+    def _base_score(self, index: Column) -> Column:
+        """A document's score for a class that has none of its terms."""
+        n_docs = sum(self.class_sizes.values())
+        priors = [math.log(size / n_docs) for size in self.class_sizes.values()]
+        prior, offset = (constant(each, "array<double>") for each in (priors, self.offsets))
+        return F.get(prior, index) + F.col("_mass") * F.get(offset, index)
 
     def save(self, location: str) -> Record:
         """Commit the model."""
-        return Store(self.likelihoods.sparkSession, location).commit(
+        return Store(self.gains.sparkSession, location).commit(
             LABEL_MODEL,
-            {"likelihoods": self.likelihoods, **self.vectorizer.tables()},
+            {"gains": self.gains, **self.vectorizer.tables()},
             columns=asdict(self.names),
             classes=self.class_sizes,
+            offsets=self.offsets,
             **self.vectorizer.facts(),
         )
 
@@ -104,4 +128,20 @@ class LabelModel:
         """The model saved at `location`."""
         record = Store(spark, location).get(LABEL_MODEL)
         names, vectorizer = ColumnNames(**record.facts["columns"]), Vectorizer.from_record(record)
-        return cls(names, vectorizer, record.facts["classes"], record.read("likelihoods"))
+        sizes, offsets = record.facts["classes"], record.facts["offsets"]
+        return cls(names, vectorizer, sizes, offsets, record.read("gains"))
+
+
+def _entry(index: Column, score: Column, share: Column) -> Column:
+    """A score of a class, and the share of its exponential that no lower entry counts already."""
+    return F.struct(score.alias("score"), index.alias("index"), share.alias("share"))
+
+
+def _with_best(scored: DataFrame, entries: str) -> DataFrame:
+    """Add the `_best` entry at 9 decimals. Rounding is slow, so only close ones are rounded."""
+    topped = computed_once(scored, "_top", F.array_max(F.col(entries)["score"]))
+    close = F.filter(entries, lambda each: each.score >= F.col("_top") - 2e-9)
+    ranked = F.transform(
+        close, lambda each: F.struct(F.round(each.score, 9), -each["index"], each.alias("entry"))
+    )
+    return computed_once(topped, "_best", F.array_max(ranked)["entry"])

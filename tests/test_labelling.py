@@ -1,6 +1,7 @@
 """A classifier for any label column follows the formulas, whatever the columns are called."""
 
 import hashlib
+import random
 
 import numpy as np
 import pytest
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from lexiloupe.columns import ColumnNames
 from lexiloupe.errors import MissingColumns, MissingLabel
 from lexiloupe.operators.metrics import class_metrics
+from lexiloupe.operators.multiclass import LabelModel
 from lexiloupe.plans.labelling import predict_labels, train_label_model
 from lexiloupe.queries.sentiment import train_any_label
-from lexiloupe.session import small_frame
+from lexiloupe.session import BROADCAST_BYTES, small_frame
 from tests import plain
 from tests.comparing import assert_rows, rows_of, snapshot
+from tests.made_up import write_dataset
 
 
 def expected_rows(folder: str) -> list[tuple]:
@@ -37,6 +40,32 @@ def test_predictions_match_dense_naive_bayes(spark, folder):
     assert_rows(train_any_label(spark, folder), expected_rows(folder))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [100, 1 << 27])
+def test_a_thousand_classes_store_only_the_pairs_that_occur(
+    spark, data, tmp_path, output, configure, broadcast_bytes
+):
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    rng = random.Random(2)
+    rows = [
+        (n, f"sujet{n % 1000}", f"mot{rng.randrange(900)} mot{rng.randrange(30)}", f"c{n % 1000}")
+        for n in range(8000)
+    ]
+    folder = write_dataset(tmp_path, delivery_reviews=[*rows, (-1, "inconnu", None, None)])
+    reviews, names = f"{folder}/delivery_reviews.parquet", ColumnNames(label="motif")
+    record = train_label_model(spark, reviews, output, data.lists, names)
+    assert_rows(record.read("predictions"), expected_rows(folder))
+    model = LabelModel.load(spark, output)
+    assert len(model.class_sizes) == 1000
+    assert model.gains.count() < 0.01 * 1000 * model.vectorizer.n_terms
+
+
+def test_priors_decide_where_training_keeps_no_term(spark, tmp_path):
+    rows = [(n, f"seul{n}", None, "ab"[n % 3 > 0]) for n in range(30)]
+    predictions = train_any_label(spark, write_dataset(tmp_path, delivery_reviews=rows))
+    share = predictions.where("split = 'train'").agg(F.avg((F.col("label") == "b").cast("int")))
+    assert_rows(predictions.select("predicted", "probability"), [("b", share.first()[0])] * 30)
+
+
 def test_other_column_names_change_no_value(spark, data, odd_folder, output):
     renamed = data.table("delivery_reviews").toDF("ticket", "corps", "text", "titre")
     table = renamed.withColumns({"avis": F.lit("?"), "review_id": F.lit(0), "revision": F.lit(1)})
