@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiloupe.errors import MissingColumns
+from lexiloupe.errors import InvalidSettings, MissingColumns
 
 ID = "review_id"
 TITLE = "titre"
@@ -39,11 +39,20 @@ def other_columns(frame: DataFrame, *names: str) -> list[str]:
 
 @dataclass(frozen=True)
 class ColumnNames:
-    """What a table calls its id, the columns that make up its text, in order, and its label."""
+    """What a table calls its id, the columns that make up its text, in order, and any label."""
 
     id: str = ID
     texts: Sequence[str] = (TITLE, BODY)
-    label: str = LABEL
+    label: str | None = LABEL
+
+    def __post_init__(self):
+        if isinstance(self.texts, str) or not self.texts:
+            raise InvalidSettings(f"texts must list at least one column, not {self.texts!r}")
+
+    @property
+    def contents(self) -> list[str]:
+        """The text columns and the label column, which is what a CSV header has to name."""
+        return [name for name in (*self.texts, self.label) if name is not None]
 
     def standardize(self, table: DataFrame) -> DataFrame:
         """The table under the library's names, as any job takes it. It need not have the label."""

@@ -65,9 +65,8 @@ def labelled_split(docs: DataFrame) -> DataFrame:
 
 def count_reviews(reviews: DataFrame) -> DataFrame:
     """One row: how many reviews were read, dropped for having no text, and kept."""
-    counts = reviews.agg(
-        F.count("*").alias("n_read"), F.count_if(has_text(TITLE, BODY)).alias("n_kept")
-    )
+    is_kept = has_text(*_text_columns(reviews))
+    counts = reviews.agg(F.count("*").alias("n_read"), F.count_if(is_kept).alias("n_kept"))
     return counts.select("n_read", (counts.n_read - counts.n_kept).alias("n_dropped"), "n_kept")
 
 

@@ -4,20 +4,21 @@ A parsed file that is accepted has `status` ok and one row per record, with `rec
 title, body, label and a map of `other_fields`. Any other file, and one with only a header, has one
 row with a null `record_no`. Its status is the first that applies of `empty`, `missing_column`,
 `open_quote` and `extra_fields`.
+
+A header needs the text and label columns of the `ColumnNames` given. Any others than title and body
+come out as one `text`, and without a label column the label is null.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiloupe.columns import BODY, LABEL, SENTIMENTS, TITLE, other_columns
+from lexiloupe.columns import BODY, LABEL, SENTIMENTS, TEXT, TITLE, ColumnNames, other_columns
 from lexiloupe.functions import csv
 from lexiloupe.functions.text import has_text
-from lexiloupe.operators.lookup import Lookup
 from lexiloupe.session import WHOLE_FILE_BYTES, limit
-from lexiloupe.sources.large_csv import assemble_records
+from lexiloupe.sources.large_csv import CutFiles, gather_lines
 from lexiloupe.sources.scratch import materialize
 
-REQUIRED_COLUMNS = [TITLE, BODY, LABEL]
 FILE_COLUMNS = ["file_id", "file"]
 RECORD_ORDER = [*FILE_COLUMNS, "record_no"]
 CSV_NAMES = "*.[cC][sS][vV]"
@@ -43,14 +44,14 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return _open_folder(spark, folder).drop("content")
 
 
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+def scan_folder(spark: SparkSession, folder: str, names: ColumnNames = ColumnNames()) -> DataFrame:
     """Parse every CSV file of a folder, whatever its size. `file_id` and `file` identify it."""
     files, largest = _open_folder(spark, folder), limit(spark, WHOLE_FILE_BYTES)
-    parsed = parse_files(_small_contents(files).unionByName(_zero_byte_contents(files)))
+    parsed = parse_files(_small_contents(files).unionByName(_zero_byte_contents(files)), names)
     if not files.where(F.col("length") > largest).count():
         return parsed
     is_large = F.col("_metadata.file_size") > largest
-    return parsed.unionByName(_parse_large_files(spark, folder, is_large))
+    return parsed.unionByName(_parse_large_files(spark, folder, is_large, names))
 
 
 def _small_contents(files: DataFrame) -> DataFrame:
@@ -77,24 +78,25 @@ def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
     return parse_files(_zero_byte_contents(_open_folder(spark, folder)))
 
 
-def parse_arrivals(files: DataFrame) -> DataFrame:
+def parse_arrivals(files: DataFrame, names: ColumnNames) -> DataFrame:
     """Parse a stream of binary files, deferring the large ones to `finish_arrivals`."""
     large = files.where(F.col("length") > limit(files.sparkSession, WHOLE_FILE_BYTES))
     deferred = large.select(*_identify(_PATH), F.lit(DEFERRED).alias("status"))
-    return parse_files(_small_contents(files)).unionByName(deferred, allowMissingColumns=True)
+    parsed = parse_files(_small_contents(files), names)
+    return parsed.unionByName(deferred, allowMissingColumns=True)
 
 
-def finish_arrivals(batch: DataFrame, folder: str) -> DataFrame:
+def finish_arrivals(batch: DataFrame, folder: str, names: ColumnNames) -> DataFrame:
     """Parse the deferred files of one batch. The batch's size limit keeps them few."""
     is_deferred = F.col("status") == DEFERRED
     deferred = [row.file for row in batch.where(is_deferred).select("file").collect()]
     if not deferred:
         return batch
-    large = _parse_large_files(batch.sparkSession, folder, F.col("file").isin(deferred))
+    large = _parse_large_files(batch.sparkSession, folder, F.col("file").isin(deferred), names)
     return batch.where(~is_deferred).unionByName(large)
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, names: ColumnNames = ColumnNames()) -> DataFrame:
     """Parse each file's `content` within its row, keeping the file's other columns."""
     kept = other_columns(files, "content")
     records = F.col("records")
@@ -104,72 +106,72 @@ def parse_files(files: DataFrame) -> DataFrame:
         csv.is_closed(F.try_element_at(records, F.lit(-1))).alias("is_closed"),
         F.transform(F.slice(records, 2, F.array_size(records)), csv.raw_fields).alias("rows"),
     )
-    judged = cut.withColumn("status", _status(F.array_max(F.transform("rows", F.size))))
+    judged = cut.withColumn("status", _status(F.array_max(F.transform("rows", F.size)), names))
     accepted = F.when(F.col("status") == ACCEPTED, F.col("rows"))
     rows = judged.select(*kept, "status", "header", F.posexplode_outer(accepted))
     numbered = rows.withColumn("record_no", F.col("pos").cast("long") + 1).drop("pos")
-    return _name_fields(numbered.withColumnRenamed("col", "fields"))
+    return _name_fields(numbered.withColumnRenamed("col", "fields"), names)
 
 
-def _parse_large_files(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
-    """Parse the `wanted` files of a folder line by line, each on as many tasks as it has blocks."""
+def _parse_large_files(
+    spark: SparkSession, folder: str, wanted: Column, names: ColumnNames
+) -> DataFrame:
+    """Parse the `wanted` files of a folder, each on as many tasks as it has blocks."""
 
     def chosen(scan: DataFrame) -> DataFrame:
         return scan.select("*", "_metadata", *_identify(_PATH)).where(wanted)
 
-    lines = chosen(spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_NAMES)).select(
-        "file",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    )
-    cut = assemble_records(lines).withColumn("fields", csv.raw_fields(F.col("record")))
-    records = materialize(cut.drop("record"))
+    pieces = gather_lines(chosen(spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_NAMES)))
+    cut = CutFiles(pieces.select("*", *_identify("path")).drop("path", "file_id"))
     files = chosen(_open_folder(spark, folder)).select(*FILE_COLUMNS)
-    verdicts = materialize(_judge_files(files, records))
+    verdicts = materialize(_judge_files(files, cut.edges, names))
 
     has_rows = (F.col("status") == ACCEPTED) & (F.col("n_records") > 0)
-    accepted = Lookup.measure(verdicts.where(has_rows).drop("n_records"), "file")
-    rows = _name_fields(accepted.join(records.where(F.col("record_no") > 0).drop("is_closed")))
+    rows = _name_fields(cut.rows(verdicts.where(has_rows).drop("n_records")), names)
     rowless = verdicts.where(~has_rows).select(*FILE_COLUMNS, "status")
     return rowless.unionByName(rows, allowMissingColumns=True)
 
 
-def _judge_files(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Add each file's `status`, `header` and `n_records`, from its records."""
-    shapes = records.groupBy("file", "is_closed").agg(
-        F.max(F.size("fields")).alias("widest"),
+def _judge_files(files: DataFrame, edges: DataFrame, names: ColumnNames) -> DataFrame:
+    """Add each file's `status`, `header` and `n_records`, from the edges of its pieces."""
+    shapes = edges.groupBy("file", "is_closed").agg(
+        F.max(F.greatest(F.size("fields"), "most_fields")).alias("widest"),
         F.max("record_no").alias("n_records"),
         F.transform(F.min_by("fields", "record_no"), csv.unquote).alias("header"),
     )
-    status = _status(F.col("widest")).alias("status")
+    status = _status(F.col("widest"), names).alias("status")
     return files.join(shapes, "file", "left").select(*files.columns, status, "header", "n_records")
 
 
-def _status(widest: Column) -> Column:
+def _status(widest: Column, names: ColumnNames) -> Column:
     """The verdict on a file, from its `header`, `is_closed` and the most fields in a record."""
     header = F.col("header")
     return (
         F.when(header.isNull(), "empty")
-        .when(F.size(F.array_except(F.lit(REQUIRED_COLUMNS), header)) > 0, "missing_column")
+        .when(F.size(F.array_except(F.lit(names.contents), header)) > 0, "missing_column")
         .when(~F.col("is_closed"), "open_quote")
         .when(widest > F.size(header), "extra_fields")
         .otherwise(ACCEPTED)
     )
 
 
-def _name_fields(rows: DataFrame) -> DataFrame:
+def _name_fields(rows: DataFrame, names: ColumnNames) -> DataFrame:
     """Replace `header` and raw `fields` by named columns. The first of equal names wins."""
 
     def value(name: Column) -> Column:
         return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
-    other_names = F.array_except("header", F.lit(REQUIRED_COLUMNS))
+    texts = [value(F.lit(name)) for name in names.texts]
+    if tuple(names.texts) == (TITLE, BODY):
+        named = dict(zip(names.texts, texts))
+    else:
+        named = {TEXT: F.array_join(F.array(*texts), " ", "")}
+    other_names = F.array_except("header", F.lit(names.contents))
     others = F.map_from_arrays(other_names, F.transform(other_names, value))
     return rows.withColumn("fields", csv.field_values(F.col("fields"))).select(
         *other_columns(rows, "header", "fields"),
-        *(value(F.lit(name)).alias(name) for name in REQUIRED_COLUMNS),
+        *(text.alias(name) for name, text in named.items()),
+        value(F.lit(names.label).cast("string")).alias(LABEL),
         F.when(F.col("record_no").isNotNull(), others).alias("other_fields"),
     )
 

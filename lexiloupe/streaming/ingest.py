@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lexiloupe.columns import ColumnNames
 from lexiloupe.operators.corpus import as_documents
 from lexiloupe.sources import csv_files
 from lexiloupe.sources.inputs import INBOX_CORPUS
@@ -18,9 +19,12 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 class CsvInbox:
     """A watched folder of review CSV files. Files must appear whole, as they do when moved in."""
 
-    def __init__(self, spark: SparkSession, folder: str, location: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, location: str, names: ColumnNames = ColumnNames()
+    ):
         self._spark = spark
         self._folder = folder
+        self._names = names
         self._ledger = Ledger(
             Store(spark, location), INBOX_CORPUS, documents=appended, rejected=appended
         )
@@ -29,7 +33,8 @@ class CsvInbox:
         """Start, or restart, taking in the files that have not been read yet."""
         reader = watch_files(self._spark, _FILE_SCHEMA, batch_bytes).format("binaryFile")
         files = reader.load(self._folder, pathGlobFilter=csv_files.CSV_NAMES)
-        return start_stream(csv_files.parse_arrivals(files), self._ledger, self._append, interval)
+        parsed = csv_files.parse_arrivals(files, self._names)
+        return start_stream(parsed, self._ledger, self._append, interval)
 
     def documents(self) -> DataFrame:
         """The records with text of all accepted files so far."""
@@ -41,7 +46,7 @@ class CsvInbox:
         return self._ledger.read("rejected").unionByName(csv_files.rejected_files(hollow))
 
     def _append(self, batch: DataFrame, **facts) -> None:
-        parsed = csv_files.finish_arrivals(batch, self._folder)
+        parsed = csv_files.finish_arrivals(batch, self._folder, self._names)
         changes = {
             "documents": as_documents(csv_files.accepted_records(parsed)),
             "rejected": csv_files.rejected_files(parsed),

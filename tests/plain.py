@@ -15,6 +15,8 @@ import pyarrow.parquet as pq
 from lexiloupe.functions.csv import NULL_MARKERS
 from lexiloupe.settings import RECOMMENDED, Settings
 
+REVIEW_COLUMNS = ("titre", "corps", "avis")
+
 
 @cache
 def table(folder: str, name: str) -> list[dict]:
@@ -182,7 +184,7 @@ def best_left_kl(x, right) -> np.ndarray:
     return left
 
 
-def parse_csv(content: str | None) -> tuple[str, list[dict]]:
+def parse_csv(content: str | None, needed=REVIEW_COLUMNS) -> tuple[str, list[dict]]:
     """A file's status and records, read one character at a time."""
     rest = (content or "").removeprefix("\ufeff")
     rows, row, state, is_blank = [], [""], "start", True
@@ -208,9 +210,7 @@ def parse_csv(content: str | None) -> tuple[str, list[dict]]:
     if not rows:
         return "empty", []
     header, *body = rows
-    if not {"titre", "corps", "avis"} <= set(
-        header[:-1] if state == "quoted" and not body else header
-    ):
+    if not set(needed) <= set(header[:-1] if state == "quoted" and not body else header):
         return "missing_column", []
     if state == "quoted":
         return "open_quote", []
@@ -223,9 +223,9 @@ def parse_csv(content: str | None) -> tuple[str, list[dict]]:
     ]
 
 
-def csv_records(folder: str) -> list[dict]:
+def csv_records(folder: str, needed=REVIEW_COLUMNS) -> list[dict]:
     return [
         {**record, "file_id": file["file_id"], "record_no": number}
         for file in sorted(table(folder, "review_files"), key=lambda file: file["file_id"])
-        for number, record in enumerate(parse_csv(file["content"])[1], 1)
+        for number, record in enumerate(parse_csv(file["content"], needed)[1], 1)
     ]
