@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # The 29 white-space code points: no-break spaces are among them, zero-width spaces are not.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-_SPACE = r"\x09-\x0D\x1C-\x1F\x85\p{Z}"
+SPACE = r"\x09-\x0D\x1C-\x1F\x85\p{Z}"
 
 # Java's \w misses accented letters, and its Unicode mode also takes in combining marks.
 WORD = r"[\p{L}\p{N}_]+"
@@ -26,7 +26,7 @@ def merged_text(*texts: Column | str) -> Column:
 
 def has_text(*texts: Column | str) -> Column:
     """Whether any of `texts` holds something other than white space. Never null."""
-    return F.concat_ws("", *texts).rlike(f"[^{_SPACE}]")
+    return F.concat_ws("", *texts).rlike(f"[^{SPACE}]")
 
 
 def lowercase(text: Column | str) -> Column:
@@ -36,12 +36,12 @@ def lowercase(text: Column | str) -> Column:
 
 def pieces(text: Column | str) -> Column:
     """The runs of characters between white space."""
-    return _matches(text, f"[^{_SPACE}]+")
+    return _matches(text, f"[^{SPACE}]+")
 
 
 def content_pieces(text: Column | str, stop_words: Sequence[str]) -> Column:
     """The pieces that are longer than one code point and not exactly a stop word."""
-    return F.filter(_matches(text, f"[^{_SPACE}]{{2,}}"), lambda piece: ~piece.isin(*stop_words))
+    return F.filter(_matches(text, f"[^{SPACE}]{{2,}}"), lambda piece: ~piece.isin(*stop_words))
 
 
 def words(text: Column | str) -> Column:
@@ -56,12 +56,12 @@ def forms(text: Column | str) -> Column:
 
 def lemma_tokens(text: Column | str) -> Column:
     """The forms and single symbols, such as `€`, in order and without punctuation."""
-    return _matches(text, rf"{_FORM}|[^\p{{P}}{_SPACE}]")
+    return _matches(text, rf"{_FORM}|[^\p{{P}}{SPACE}]")
 
 
 def tokens_with_punctuation(text: Column | str) -> Column:
     """The lemma tokens and the punctuation between them."""
-    return _matches(text, f"{WORD}['’]?|[^{_SPACE}]")
+    return _matches(text, f"{WORD}['’]?|[^{SPACE}]")
 
 
 def is_punctuation(token: Column | str) -> Column:

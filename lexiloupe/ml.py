@@ -83,7 +83,7 @@ class ReviewVectorizer(Estimator, _VectorizerParams, DefaultParamsReadable, Defa
         value = self.getOrDefault
         settings = Settings(**{name: value(name) for name in vars(RECOMMENDED)})
         lists = WordLists(dataset.sparkSession, *map(value, _WORD_TABLES))
-        cleaner = lists.cleaner(settings)
+        cleaner = lists.learning_from(dataset).cleaner(settings)
         fitted = Vectorizer.fit(cleaner.clean(dataset.select(ID, TEXT)), cleaner, settings)
         return self._copyValues(ReviewVectorizerModel(fitted.require_terms()))
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiloupe.columns import CLEANED, ID, LOWERCASED, NO_STOPWORDS, TEXT
+from lexiloupe.functions.french import guess_lemma
 from lexiloupe.functions.text import content_pieces, forms, lemma_tokens, lowercase
 from lexiloupe.operators.corpus import signature
 from lexiloupe.operators.layout import spread
@@ -19,18 +20,19 @@ from lexiloupe.operators.terms import TERMS, term_totals
 from lexiloupe.operators.tokens import in_order, regroup, token_rows
 
 
-def lemmatize(docs: DataFrame, column: str, lexicon: Lookup) -> DataFrame:
+def lemmatize(docs: DataFrame, column: str, lexicon: Lookup, guess: bool = False) -> DataFrame:
     """Rewrite `column` as its tokens' lemmas, in order and without punctuation.
 
-    A token that the lexicon lacks stays as it is. Also adds `n_tokens`, and `n_found` for the
+    A token that the lexicon lacks stays as it is. With `guess`, tokens are looked up in lower case
+    and a missing one is judged by its French ending. Also adds `n_tokens`, and `n_found` for the
     tokens that the lexicon has.
     """
-    tokens = lexicon.join(
-        docs, "left", lambda rows: token_rows(rows, column, lemma_tokens(column)), by=ID
-    )
+    cut, form = lemma_tokens(lowercase(column) if guess else column), F.col("form")
+    tokens = lexicon.join(docs, "left", lambda rows: token_rows(rows, column, cut), by=ID)
+    lemma = F.coalesce("lemma", guess_lemma(form) if guess else form)
     return regroup(
         tokens,
-        **{column: F.concat_ws(" ", in_order(F.coalesce("lemma", "form")))},
+        **{column: F.concat_ws(" ", in_order(lemma))},
         n_tokens=F.count("form").cast("int"),
         n_found=F.count("lemma").cast("int"),
     )
@@ -40,19 +42,21 @@ def lemmatize(docs: DataFrame, column: str, lexicon: Lookup) -> DataFrame:
 class Cleaner:
     """The stages of one configuration. A stage that is off, or None, leaves the text unchanged.
 
-    With a `tagger` beside the lexicon, lemmas are chosen by context.
+    With a `tagger` beside the lexicon, lemmas are chosen by context. Otherwise `guesses` says
+    whether forms that the lexicon lacks are judged by their endings.
     """
 
     lowercase: bool
     stop_words: tuple[str, ...] | None
     lexicon: Lookup | None
     tagger: Tagger | None = None
+    guesses: bool = False
 
     @property
     def signature(self) -> str:
         """A digest of the switches and of the content of the word lists."""
         tables = (each.digest for each in (self.lexicon, self.tagger) if each)
-        return signature(self.lowercase, self.stop_words, *tables)
+        return signature(self.lowercase, self.stop_words, self.guesses, *tables)
 
     def lowercased(self, text: Column) -> Column:
         """A text after the first stage."""
@@ -68,8 +72,9 @@ class Cleaner:
         """The documents with the third stage applied to `column` in place."""
         if self.lexicon is None:
             return docs
-        rewrite = self.tagger.lemmatize if self.tagger else lemmatize
-        return rewrite(docs, column, self.lexicon).select(*docs.columns)
+        if self.tagger:
+            return self.tagger.lemmatize(docs, column, self.lexicon).select(*docs.columns)
+        return lemmatize(docs, column, self.lexicon, self.guesses).select(*docs.columns)
 
     def add_lowercased(self, docs: DataFrame) -> DataFrame:
         """The first stage, as a new column."""

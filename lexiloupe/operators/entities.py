@@ -1,15 +1,18 @@
-"""The product models, carriers, places, occasions, order numbers and amounts that reviews name."""
+"""The carriers, places, product models, order numbers and amounts that reviews name."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiloupe.columns import ID, TEXT, require_columns
-from lexiloupe.functions.text import lowercase
+from lexiloupe.functions.text import SPACE, WORD, lowercase, words
+from lexiloupe.operators.layout import spread
 from lexiloupe.operators.lookup import Lookup
 from lexiloupe.session import small_frame
 from lexiloupe.sources.scratch import materialize
 
 NAME_COLUMNS = ("name", "kind", "entity", "ambiguous")
+MODEL_WORD = "modèle"
+MODEL_PERCENT = 10
 
 # Well-known names by kind, for a shop that has no table of its own.
 _STARTER_NAMES = {
@@ -25,25 +28,18 @@ _STARTER_NAMES = {
 }
 _ALSO_ORDINARY = ("Colis Privé", "La Poste", "Bordeaux", "Chine", "Paris", "Suisse")
 
-# Words that tell the kind of the name after them, without their accents.
-_CUES = {
-    "carrier": "avec chez envoi livreur merci par relais transporteur via".split(),
-    "place": "a de depuis entre pres vers".split(),
-}
-_MODEL_WORDS = ("model", "modele", "modelo")
-
-_ACCENTED, _PLAIN = "àâäáçéèêëîïíñôöóùûüúÿ", "aaaaceeeeiiinooouuuuy"
-# A token is a word with any combining accents, or a mark that ends a clause.
-_TOKEN = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*|[.!?…:;,\n]"
-_SENTENCE_ENDS = list(".!?…:;\n")
+# Words, gaps and single other characters make up the whole text, and no mention splits one.
+_GAP = rf"[{SPACE}\-]+"
+_TOKEN = f"{WORD}|{_GAP}|(?s:.)"
 
-_ORDER_NUMBER = r"(?i)(?<![\p{L}\p{N}])(?:#|[a-z]{1,3}[-_]?)[0-9]{6,}"
-# Thousands may be set off by a space, dot or comma; one or two more digits are cents.
-_AMOUNT = (
-    r"(?i)(?<![0-9])(?:[1-9][0-9]{0,2}(?:[\p{Z}.,][0-9]{3}){1,4}|[0-9]++)(?:[.,][0-9]{1,2})?"
-    r"(?=\p{Z}?(?:€|euros?(?!\p{L})))"
-)
-_THOUSANDS_MARK = r"[\p{Z}.,](?=[0-9]{3})"
+_WORD_ENDS = f"(?!{WORD})"
+_MOST_GROUPS = 20
+_GROUPED = f"[0-9]{{1,3}}(?:[{SPACE}.][0-9]{{3}}){{1,{_MOST_GROUPS}}}"
+_NUMBER = f"(?:{_GROUPED}|[0-9]+)(?:[.,][0-9]{{1,2}})?"
+_ORDER = f"(?:CMD_?|#|W-)[0-9]{{6,}}{_WORD_ENDS}"
+_AMOUNT = f"€{_NUMBER}{_WORD_ENDS}|{_NUMBER}[{SPACE}]*(?:€|euros?{_WORD_ENDS})"
+_SHAPE_START = r"(?i)\A(?:[0-9€#]|CMD|W\z)"
+_SHAPE_TOKENS = 2 * _MOST_GROUPS + 5
 
 
 def starter_names(spark: SparkSession) -> DataFrame:
@@ -60,133 +56,119 @@ def find_entities(docs: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Each `entity` that a review mentions, with its `kind` and `n_mentions`.
 
     `names` lists spellings as `name`, with their `kind`, the standard name `entity`, and whether
-    they are `ambiguous` with ordinary words. Product models are learned from the corpus, and order
-    numbers and amounts in euros are found by their shape.
+    they are `ambiguous` with ordinary words. Only an ambiguous name needs its exact case. Any run
+    of white space and hyphens stands for any other, while accents count. The kind `model` is
+    learned from the corpus. An `order` is six or more digits after CMD, CMD_, # or W-, and an
+    `amount` is a number of euros, written like 1299.00.
 
-    A name matches whatever its case, accents and hyphens, but an ambiguous one needs its capitals.
-    Where names overlap, the first and then the longest counts. Of entities that share a spelling,
-    the one whose kind the preceding word announces wins, then the one spelt most exactly.
+    Mentions never split a word or overlap: the leftmost wins, then the longest. It counts once for
+    each kind and entity that it fits.
     """
     names = starter_names(docs.sparkSession) if names is None else names
     require_columns(names, *NAME_COLUMNS)
-    listed = _spellings(names.select(*NAME_COLUMNS))
-    learned = _spellings(learn_model_names(docs)).join(listed, "folded", "left_anti")
-    mentions = _by_name(docs, materialize(listed.unionByName(learned))).union(_by_shape(docs))
+    spellings = materialize(_spellings(names.select(*NAME_COLUMNS).union(learn_model_names(docs))))
+    mentions = _without_overlaps(_by_name(docs, spellings).unionByName(_by_shape(docs)))
     return mentions.groupBy(ID, "kind", "entity").agg(F.count("*").alias("n_mentions"))
 
 
 def learn_model_names(docs: DataFrame) -> DataFrame:
     """The product models of a corpus, as a table of names.
 
-    A model follows the word for "model" with a capital at least once. Within sentences it is
-    written so more often than in lower case, which an ordinary word that opens a body is not.
+    A word is one if, in a tenth of its uses or more, it follows "modèle" with only an initial
+    capital. An ordinary word that happens to open the next sentence stays far below that.
     """
-    word, cue = F.col("word"), F.col("previous")
-    inside = _placed_words(docs).where(~cue.isin(_SENTENCE_ENDS))
-    # Shorter capitalised words are articles and pronouns.
-    is_capitalised = word.rlike(r"\A\p{Lu}[\p{Ll}\p{M}]{3,}\z")
-    spellings = inside.groupBy("key", "word").agg(
-        F.count("*").alias("n_uses"), F.bool_or(_fold(cue).isin(*_MODEL_WORDS)).alias("announced")
+    cut, word = docs.select(words(TEXT).alias("words")), F.col("word")
+    placed = cut.select("words", F.posexplode_outer("words").alias("at", "word"))
+    follows_cue = lowercase(F.get("words", F.col("at") - 1)) == MODEL_WORD
+    announced = F.when(word.rlike(r"\A\p{Lu}\P{Lu}*\z") & follows_cue, word)
+    spelled = placed.groupBy(word, announced.alias("name")).count()
+    usage = spelled.groupBy(lowercase(word)).agg(
+        F.min("name").alias("name"),
+        F.sum("count").alias("n_uses"),
+        F.sum(F.when(F.col("name").isNotNull(), F.col("count"))).alias("n_announced"),
     )
-    usage = spellings.groupBy("key").agg(
-        F.max_by(word, F.when(is_capitalised, F.struct("n_uses", word))).alias("name"),
-        F.bool_or(is_capitalised & F.col("announced")).alias("announced"),
-        F.sum(F.when(is_capitalised, F.col("n_uses"))).alias("n_capitalised"),
-        F.sum(F.when(word == lowercase(word), F.col("n_uses")).otherwise(0)).alias("n_lower"),
-    )
-    models = usage.where(F.col("announced") & (F.col("n_capitalised") >= F.col("n_lower")))
-    return models.select("name", F.lit("product_model"), "name", F.lit(False)).toDF(*NAME_COLUMNS)
+    models = usage.where(100 * F.col("n_announced") >= MODEL_PERCENT * F.col("n_uses"))
+    return models.select("name", F.lit("model"), "name", F.lit(False)).toDF(*NAME_COLUMNS)
 
 
-def _tokens(text: str) -> Column:
+def _tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def _fold(text: Column) -> Column:
-    """In lower case and without accents."""
-    return F.translate(F.regexp_replace(lowercase(text), r"\p{M}", ""), _ACCENTED, _PLAIN)
+def _evenly_spaced(text: Column | str) -> Column:
+    return F.trim(F.regexp_replace(text, _GAP, " "))
 
 
-def _placed_words(docs: DataFrame, n_following: int = 0) -> DataFrame:
-    """Each token as `word` and folded as `key`, with its place `at` and the tokens around it."""
+def _placed_tokens(docs: DataFrame, reach: int) -> DataFrame:
+    """Each `token` but a single space, with its place `at` and `reach` tokens from it `onward`."""
     cut = docs.select(ID, _tokens(TEXT).alias("tokens"))
-    at = F.col("at")
-    return cut.select("*", F.posexplode_outer("tokens").alias("at", "word")).select(
-        ID,
-        at,
-        "word",
-        _fold(F.col("word")).alias("key"),
-        F.coalesce(F.get("tokens", at - 1), F.lit(".")).alias("previous"),
-        F.slice("tokens", at + 1, n_following + 1).alias("onward"),
-    )
+    placed = cut.select("*", F.posexplode_outer("tokens").alias("at", "token"))
+    onward = F.slice("tokens", F.col("at") + 1, reach).alias("onward")
+    return placed.where(F.col("token") != " ").select(ID, "at", "token", onward)
 
 
 def _spellings(names: DataFrame) -> DataFrame:
-    """Add each name's `words`, the same `folded` as one string, and its first word as `key`."""
-    cut = names.withColumn("words", _tokens("name")).where(F.size("words") > 0)
-    folded = _fold(F.concat_ws(" ", "words"))
-    return cut.withColumns({"folded": folded, "key": F.substring_index(folded, " ", 1)}).distinct()
+    """The evenly spaced names, `folded` to lower case, with their first token and `length`."""
+    spaced = names.withColumn("name", _evenly_spaced("name")).where(F.col("name") != "")
+    tokens = _tokens("name")
+    keys = {"folded": lowercase("name"), "first": lowercase(tokens[0]), "length": F.size(tokens)}
+    return spaced.distinct().withColumns(keys)
 
 
 def _by_name(docs: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Tokens meet names on their first word, then on the whole phrase of each length found."""
-    length, written = F.col("length"), F.col("written")
-    starts = spellings.select("key", F.size("words").alias("length")).distinct()
-    longest = starts.agg(F.max(length)).first()[0] or 1
+    """Tokens meet names on their first token, then on the whole phrase of each length found."""
+    starts = spellings.select("first", "length").distinct()
+    longest = starts.agg(F.max("length")).first()[0] or 1
+    by_start = Lookup.measure(starts, "first")
 
     def phrases(rows: DataFrame) -> DataFrame:
-        begun = Lookup.measure(starts, "key").join(_placed_words(rows, longest - 1))
-        phrase = F.slice("onward", 1, length).alias("written")
-        cut = begun.select(ID, "at", "previous", length, phrase)
-        return cut.withColumn("folded", _fold(F.concat_ws(" ", written)))
-
-    matches = Lookup.measure(spellings, "folded").join(docs, expand=phrases, by=ID)
-    cue = _fold(F.col("previous"))
-    announced = F.coalesce(*(F.when(cue.isin(words), kind) for kind, words in _CUES.items()))
-    as_written = lowercase(F.concat_ws(" ", written))
-    preference = Window.partitionBy(ID).orderBy(
-        "at",
-        length.desc(),
-        announced.eqNullSafe(F.col("kind")).desc(),
-        (as_written == lowercase(F.concat_ws(" ", _tokens("entity")))).desc(),
-        "kind",
-        "entity",
-    )
-    earlier = preference.rowsBetween(Window.unboundedPreceding, -1)
-    reached = F.max(F.col("at") + length).over(earlier)
-    return (
-        matches.where(~F.col("ambiguous") | _is_marked_as_name())
-        .withColumn("is_free", F.col("at") >= F.coalesce(reached, F.lit(0)))
-        .where("is_free")
-        .select(ID, "kind", "entity")
-    )
+        begun = by_start.join(_placed_tokens(rows, longest).withColumn("first", lowercase("token")))
+        written = _evenly_spaced(F.concat_ws("", F.slice("onward", 1, "length")))
+        cut = begun.select(ID, "at", "length", written.alias("written"))
+        return cut.withColumn("folded", lowercase("written"))
 
+    matches = Lookup.measure(spellings, "folded", "length").join(docs, expand=phrases)
+    fits = ~F.col("ambiguous") | (F.col("written") == F.col("name"))
+    return matches.where(fits).select(ID, "at", "length", "kind", "entity")
 
-def _is_marked_as_name() -> Column:
-    """Whether a phrase has the capitals of its name, other than one that opens a sentence.
 
-    Of several words the first may be an article in lower case. Shouting marks nothing.
-    """
+def _by_shape(docs: DataFrame) -> DataFrame:
+    begun = _placed_tokens(docs, _SHAPE_TOKENS).where(F.col("token").rlike(_SHAPE_START))
+    written = F.regexp_extract(F.concat_ws("", "onward"), rf"(?i)\A(?:{_ORDER}|{_AMOUNT})", 0)
+    found = begun.withColumn("written", written).where(F.col("written") != "")
+    is_order = F.col("written").rlike(rf"(?i)\A{_ORDER}")
+    number = F.regexp_extract("written", r"(?s)[0-9](?:.*[0-9])?", 0)
+    return found.select(
+        ID,
+        "at",
+        F.size(_tokens("written")).alias("length"),
+        F.when(is_order, "order").otherwise("amount").alias("kind"),
+        F.when(is_order, number).otherwise(_with_cents(number)).alias("entity"),
+    )
 
-    def is_capitalised(word: Column) -> Column:
-        return word.rlike(r"\A\p{Lu}\P{Lu}*\z")
 
-    def agrees(listed: Column, written: Column) -> Column:
-        return (listed == written) | (is_capitalised(listed) & is_capitalised(written))
+def _with_cents(number: Column) -> Column:
+    decimals = r"[.,]([0-9]{1,2})\z"
+    digits = F.regexp_replace(number, f"{decimals}|[^0-9]", "")
+    cents = F.rpad(F.regexp_extract(number, decimals, 1), 2, "0")
+    return F.concat_ws(".", F.regexp_replace(digits, r"\A0+(?=[0-9])", ""), cents)
 
-    agreement = F.zip_with("words", "written", agrees)
-    alone = agreement[0] & ~F.col("previous").isin(_SENTENCE_ENDS)
-    after_the_first = F.array_min(F.slice(agreement, 2, "length"))
-    return F.when(F.col("length") == 1, alone).otherwise(after_the_first)
 
+def _without_overlaps(candidates: DataFrame) -> DataFrame:
+    """Choose from left to right, within each short chain of candidates that overlap."""
+    at, end = F.col("at"), F.col("at") + F.col("length")
+    order = Window.partitionBy(ID).orderBy(at)
+    reached = F.max(end).over(order.rangeBetween(Window.unboundedPreceding, -1))
+    marked = spread(candidates, ID).withColumn("opens", at >= F.coalesce(reached, F.lit(0)))
+    chained = marked.withColumn("chain", F.max(F.when(F.col("opens"), at)).over(order))
+    span = F.struct(at, (-end).alias("longer_first"), end.alias("end")).alias("span")
+    listed = F.sort_array(F.collect_set(F.struct(span, "kind", "entity"))).alias("listed")
 
-def _by_shape(docs: DataFrame) -> DataFrame:
-    def found(kind: str, pattern: str) -> Column:
-        matches = F.regexp_extract_all(TEXT, F.lit(pattern), 0)
-        return F.struct(F.lit(kind).alias("kind"), matches.alias("matches"))
-
-    kinds = F.array(found("order_number", _ORDER_NUMBER), found("amount", _AMOUNT))
-    matches = docs.select(ID, F.inline(kinds)).select(ID, "kind", F.explode("matches").alias("raw"))
-    amount = F.translate(F.regexp_replace("raw", _THOUSANDS_MARK, ""), ",", ".")
-    entity = F.when(F.col("kind") == "amount", amount).otherwise(F.upper("raw"))
-    return matches.select(ID, "kind", entity.alias("entity"))
+    def take_if_free(taken: Column, each: Column) -> Column:
+        last = F.element_at(taken, -1).span
+        is_free = (each.span == last) | (each.span.at >= last.end)
+        return F.when(is_free, F.concat(taken, F.array(each))).otherwise(taken)
+
+    first, rest = F.slice("listed", 1, 1), F.slice("listed", 2, F.size("listed"))
+    chains = chained.groupBy(ID, "chain").agg(listed)
+    return chains.select(ID, F.inline_outer(F.aggregate(rest, first, take_if_free)))

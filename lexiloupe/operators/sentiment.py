@@ -119,7 +119,8 @@ class Experiment:
     @classmethod
     def of(cls, docs: DataFrame, lists: WordLists, settings: Settings = RECOMMENDED) -> Experiment:
         """Split and clean raw documents, leaving out those not labelled positive or negative."""
-        return cls.cleaning_with(docs, lists.cleaner(settings), settings)
+        training = labelled_split(docs).where(F.col("split") == "train")
+        return cls.cleaning_with(docs, lists.learning_from(training).cleaner(settings), settings)
 
     @classmethod
     def cleaning_with(cls, docs: DataFrame, cleaner: Cleaner, settings: Settings) -> Experiment:
@@ -235,6 +236,7 @@ def rank_configurations(docs: DataFrame, lists: WordLists) -> list[Configuration
     """
     variants = [settings for settings in STANDARD_GRID if settings.ngram == max(NGRAM_LIMITS)]
     split = labelled_split(docs.select(ID, LABEL, TEXT))
+    lists = lists.learning_from(split.where(F.col("split") == "train"))
     texts, columns = clean_together(split, map(lists.cleaner, variants))
     texts = materialize(texts)
 

@@ -157,6 +157,7 @@ class Vectorizer:
             "n_docs": self.n_docs,
             "n_features": self.n_terms,
             "stop_words": self.cleaner.stop_words,
+            "guesses_lemmas": self.cleaner.guesses,
         }
 
     @classmethod
@@ -168,6 +169,7 @@ class Vectorizer:
             tuple(record.facts["stop_words"]) if settings.stopwords else None,
             Lookup.measure(record.read("lexicon"), "form") if settings.lemmatization else None,
             Tagger.of(*map(record.read, _TAGGER_TABLES)) if settings.needs_tagger else None,
+            record.facts.get("guesses_lemmas", False),
         )
         terms = Lookup.measure(record.read("vocabulary"), "term")
         return cls(settings, cleaner, terms, record.facts["n_docs"])
@@ -221,7 +223,7 @@ def fit_corpus(
     docs: DataFrame, lists: WordLists, settings: Settings = RECOMMENDED, allow_empty: bool = False
 ) -> FittedCorpus:
     """Clean documents and fit their vocabulary, which must have a term unless `allow_empty`."""
-    cleaner = lists.cleaner(settings)
+    cleaner = lists.learning_from(docs).cleaner(settings)
     cleaned = clean_once(docs, cleaner)
     vectorizer = Vectorizer.fit(cleaned, cleaner, settings)
     return FittedCorpus(vectorizer if allow_empty else vectorizer.require_terms(), cleaned)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexiloupe.columns import CLEANED, ID, LABEL
+from lexiloupe.columns import CLEANED, ID, LABEL, ColumnNames
 from lexiloupe.errors import InvalidSettings
 from lexiloupe.operators.classifiers import Candidate
 from lexiloupe.operators.corpus import fingerprint, signature, with_split
@@ -44,6 +44,7 @@ class Study:
     candidates: Sequence[Candidate] = (Candidate(),)
     n_themes: int = 6
     loss: str = "frobenius"
+    names: ColumnNames = ColumnNames()
 
     @property
     def _store(self) -> Store:
@@ -55,7 +56,7 @@ class Study:
             raise InvalidSettings(f"the phases are {PHASES}, not {last_phase!r}")
         phases = PHASES[: PHASES.index(last_phase) + 1]
         delivery = fingerprint(list_files(self.spark, self.csv_folder))
-        self._unless_current(LOADED_CORPUS, delivery, self._load)
+        self._unless_current(LOADED_CORPUS, signature(delivery, vars(self.names)), self._load)
         refreshed = refresh_feature_set(
             self.spark, self.output, self.output, self.lists, self.settings
         )
@@ -85,11 +86,12 @@ class Study:
         return FeatureSet(self._store.get(self.settings.name))
 
     def _load(self, **facts) -> None:
-        load_csv_folder(self.spark, self.csv_folder, self.output, **facts)
+        load_csv_folder(self.spark, self.csv_folder, self.output, self.names, **facts)
 
     def _train_sentiment(self, **facts) -> None:
-        split = with_split(self._features().documents()).select(ID, LABEL, "split", "fold", CLEANED)
-        experiment = Experiment(split, self.lists.cleaner(self.settings), self.settings)
+        features = self._features()
+        split = with_split(features.documents()).select(ID, LABEL, "split", "fold", CLEANED)
+        experiment = Experiment(split, features.vectorizer().cleaner, self.settings)
         publish_model(self._store, experiment, self.candidates, **facts)
 
     def _find_themes(self, **facts) -> None:

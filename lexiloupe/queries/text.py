@@ -7,11 +7,11 @@ from lexiloupe.columns import ID, LABEL, TEXT
 from lexiloupe.functions.text import content_pieces, lowercase, pieces
 from lexiloupe.operators.cleaning import lemmatize, missing_forms, preview_stages
 from lexiloupe.operators.corpus import count_labels, count_reviews, with_ordinal
-from lexiloupe.operators.entities import NAME_COLUMNS, find_entities, starter_names
+from lexiloupe.operators.entities import find_entities
 from lexiloupe.operators.layout import widen
 from lexiloupe.operators.sketches import estimate_length_quantiles
 from lexiloupe.operators.statistics import list_tokens, mean_lengths
-from lexiloupe.plans.loading import export_corpus
+from lexiloupe.plans.loading import export_corpus, export_lexicon
 from lexiloupe.plans.upserts import StoredCorpus
 from lexiloupe.settings import RECOMMENDED
 from lexiloupe.sources.csv_files import audit_files, parse_files
@@ -102,11 +102,18 @@ def lexicon_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return missing_forms(data.documents(), data.lists.cleaner(RECOMMENDED))
 
 
+def lemmas_without_lexicon(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lemma learned for each form in the reviews, beside the listed one for comparison."""
+    data = Dataset(spark, sf_dir)
+    learned = export_lexicon(spark, data.reviews, scratch_location(spark)).read("lexicon")
+    listed = data.table("lemma_lexicon").select("form", F.col("lemma").alias("listed_lemma"))
+    return learned.where(F.col("n_occurrences") > 0).join(listed, "form", "left")
+
+
 def named_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The product models, carriers, places, occasions, order numbers and amounts in each review."""
+    """The carriers, places, product models, order numbers and amounts in each review."""
     data = Dataset(spark, sf_dir)
-    names = data.table("entity_names").select(*NAME_COLUMNS).union(starter_names(spark))
-    found = find_entities(data.all_documents(), names)
+    found = find_entities(data.all_documents(), data.table("entity_names"))
     return found.select(f"{ID}.*", "kind", "entity", "n_mentions")
 
 

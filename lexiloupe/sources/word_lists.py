@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import cached_property
 
 from pyspark.errors import IllegalArgumentException
@@ -13,47 +12,25 @@ from pyspark.sql import functions as F
 from lexiloupe.errors import InvalidSettings
 from lexiloupe.operators.cleaning import Cleaner
 from lexiloupe.operators.lookup import Lookup
+from lexiloupe.operators.morphology import built_in_lexicon, learn_lexicon
 from lexiloupe.operators.tagger import Tagger
-from lexiloupe.session import small_frame
 from lexiloupe.settings import Settings
 from lexiloupe.sources.inputs import Input, read_table
-
-logger = logging.getLogger(__name__)
+from lexiloupe.sources.scratch import materialize
+from lexiloupe.sources.store import Store
 
 # A stop list becomes a set literal in the query plan, so its size has to be bounded.
 MAX_STOP_WORDS = 20_000
-
-# A starter French lexicon, as lemma and forms: elisions, determiners and words common in reviews.
-_STARTER_LEXICON = {
-    "acheter": "achète acheté achetée achetés achetées",
-    "avoir": "ai as a avons avez ont avais avait eu",
-    "beau": "bel belle belles beaux",
-    "bijou": "bijoux",
-    "bon": "bonne bonnes bons",
-    "ce": "c' c’ cet cette ces",
-    "commander": "commandé commandée commandés commandées",
-    "content": "contente contentes contents",
-    "de": "d' d’ du",
-    "décevoir": "déçu déçue déçus déçues",
-    "être": "suis es est sommes êtes sont étais était étaient été",
-    "je": "j' j’",
-    "joli": "jolie jolies jolis",
-    "le": "l' l’ la les",
-    "livrer": "livré livrée livrés livrées",
-    "mon": "ma mes",
-    "ne": "n' n’",
-    "parfait": "parfaite parfaites parfaits",
-    "que": "qu' qu’",
-    "recevoir": "reçu reçue reçus reçues",
-    "un": "une des",
-}
+# The name under which a learned lexicon is committed.
+LEARNED_LEXICON = "learned_lexicon"
 
 
 class WordLists:
     """A `(word, lang)` table of stop words and a `(form, lemma)` lexicon, each read when needed.
 
-    Without a table, Spark's own stop lists and a small French lexicon stand in. Lemmas by context
-    also need the `readings` and `pos_pairs` that `Tagger` describes.
+    Without stop words, Spark's own lists stand in. Without a lexicon, French lemmas are learned
+    from the `corpus` if there is one, and guessed from the endings of all other forms. Lemmas by
+    context also need the `readings` and `pos_pairs` that `Tagger` describes.
     """
 
     def __init__(
@@ -63,13 +40,21 @@ class WordLists:
         lexicon: Input | None = None,
         readings: Input | None = None,
         pos_pairs: Input | None = None,
+        corpus: DataFrame | None = None,
     ):
         self._spark = spark
         self._stop_source = stop_words
         self._lexicon_source = lexicon
         self._tagger_sources = readings, pos_pairs
+        self._corpus = corpus
         self._stop_lists: dict[str, tuple[str, ...]] = {}
 
+    def learning_from(self, docs: DataFrame) -> WordLists:
+        """These lists for a job on `docs`, which supply the lemmas if nothing else does."""
+        if self._lexicon_source is not None or self._corpus is not None:
+            return self
+        return WordLists(self._spark, self._stop_source, None, *self._tagger_sources, docs)
+
     def stop_list(self, lang: str) -> tuple[str, ...]:
         """The distinct stop words of a language, sorted. Empty if the language is unknown."""
         if lang not in self._stop_lists:
@@ -93,13 +78,14 @@ class WordLists:
         return Lookup.measure(lemmas, "form")
 
     def _lexicon_table(self) -> DataFrame:
-        if self._lexicon_source is not None:
-            return read_table(self._spark, self._lexicon_source, "form", "lemma")
-        pairs = [
-            (form, lemma) for lemma, forms in _STARTER_LEXICON.items() for form in forms.split()
-        ]
-        logger.warning("the starter lexicon has only %d forms; pass a full one", len(pairs))
-        return small_frame(self._spark, pairs, "form string, lemma string")
+        source = self._lexicon_source
+        if isinstance(source, str) and Store(self._spark, source).latest(LEARNED_LEXICON):
+            return Store(self._spark, source).get(LEARNED_LEXICON).read("lexicon")
+        if source is not None:
+            return read_table(self._spark, source, "form", "lemma")
+        if self._corpus is not None:
+            return materialize(learn_lexicon(self._corpus))
+        return built_in_lexicon(self._spark)
 
     @cached_property
     def tagger(self) -> Tagger:
@@ -116,7 +102,8 @@ class WordLists:
             raise InvalidSettings(f"there are no stop words for {settings.lang!r}")
         lexicon = self.lexicon if settings.lemmatization else None
         tagger = self.tagger if settings.needs_tagger else None
-        return Cleaner(settings.lowercase, stop_words, lexicon, tagger)
+        guesses = settings.lemmatization and self._lexicon_source is None
+        return Cleaner(settings.lowercase, stop_words, lexicon, tagger, guesses)
 
 
 def _built_in_stop_list(lang: str) -> set[str]:

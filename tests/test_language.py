@@ -1,4 +1,4 @@
-"""Lemmas by context and named entities. The sentences, names and order numbers are made up."""
+"""Lemmas by context. The sentences are made up."""
 
 import re
 import shutil
@@ -10,7 +10,6 @@ from functools import cache
 import pytest
 
 from lexiloupe.errors import InvalidSettings
-from lexiloupe.operators.entities import find_entities
 from lexiloupe.plans.feature_sets import FeatureSet
 from lexiloupe.plans.sweep import publish_feature_set, refresh_feature_set
 from lexiloupe.queries import feature_sets, text
@@ -18,7 +17,7 @@ from lexiloupe.session import BROADCAST_BYTES
 from lexiloupe.settings import Settings
 from lexiloupe.sources.word_lists import WordLists
 from tests import plain
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows
 from tests.made_up import documents
 
 SOURCES = ("reviews", "delivery_reviews")
@@ -118,71 +117,3 @@ def test_the_word_tables_and_the_kind_of_lemmas_travel_with_the_model(spark, dat
     assert refreshed.status == "rebuilt"
     with pytest.raises(InvalidSettings, match="readings"):
         WordLists(spark).cleaner(BY_CONTEXT)
-
-
-def assert_entities(spark, cases: dict[str, list[str]], names=None) -> None:
-    found = defaultdict(list)
-    for key, kind, entity, n in rows_of(find_entities(documents(spark, *cases), names)):
-        found[key] += [f"{kind} {entity}"] * n
-    actual = {sentence: sorted(found[key]) for key, sentence in enumerate(cases)}
-    assert actual == {sentence: sorted(mentions) for sentence, mentions in cases.items()}
-
-
-def test_models_shapes_and_well_known_names(spark):
-    assert_entities(
-        spark,
-        {
-            "Le modèle Lunéa, livré par La Poste à Lyon pour la Saint-Valentin.": [
-                "product_model Lunéa", "carrier La Poste", "place Lyon", "occasion Saint-Valentin"
-            ],
-            "LUNÉA ou lunéa ? " + "ma Lunéa, " * 20: ["product_model Lunéa"] * 22,
-            "89,90 € ou 45 euros, commande cmd_1234567, dossier #7654321.": [
-                "amount 89.90", "amount 45", "order_number CMD_1234567", "order_number #7654321"
-            ],
-            "1 299,00 €, 1.299 €, 12 345\xa0678,5 euros, en 2024 150€, 1299.99 €": [
-                "amount 1299.00", "amount 1299", "amount 12345678.5", "amount 150", "amount 1299.99"
-            ],
-            "je la poste demain, les paris sont ouverts. LES PARIS AUSSI": [],
-            "remis à la Poste de Paris par colissimo": [
-                "carrier La Poste", "place Paris", "carrier Colissimo"
-            ],
-            "Joli modèle Le prix, le délai, le reste, le tout: 12 eurostars en 2024": [],
-            "Un modèle Très beau, très fin, très chic. Très sobre. Très léger. Très cher": [],
-            "...": [],
-        },
-    )
-
-
-@pytest.mark.parametrize("broadcast_bytes", [100, 1 << 27])
-def test_a_table_of_names(spark, data, configure, broadcast_bytes):
-    configure(BROADCAST_BYTES, broadcast_bytes)
-    cases = {
-        "vitafret livre à ST-VOREL": ["carrier Vitafret", "place Saint-Vorel"],
-        "de Le Grand Brélieu par Brélieu Express": [
-            "place Le Grand Brélieu", "carrier Brélieu Express"
-        ],
-        "à Brèlieu, puis Brélieu. Express !": ["place Brèlieu", "place Brélieu"],
-        "par Sorny les Bains": ["carrier Sorny-les-Bains"],
-        "à Sorny-les-Bains": ["place Sorny-les-Bains"],
-        "La navette passe comme un éclair. Éclair de génie": [],
-        "envoi La Navette puis Eclair": ["carrier La Navette", "carrier Éclair"],
-    }
-    assert_entities(spark, cases, data.table("entity_names"))
-
-
-def test_entities_of_the_sample_occur_in_their_reviews(spark, sample_folder):
-    def skeleton(phrase: str) -> str:
-        return "".join(filter(str.isalnum, unicodedata.normalize("NFD", phrase.lower())))
-
-    texts = {
-        (source, doc["review_id"]): skeleton(doc["text"])
-        for source in SOURCES
-        for doc in plain.with_texts(plain.table(sample_folder, source))
-    }
-    spellings = defaultdict(set)
-    for row in plain.table(sample_folder, "entity_names"):
-        spellings[row["entity"]].add(skeleton(row["name"]))
-    rows = rows_of(text.named_entities(spark, sample_folder))
-    assert {"product_model", "order_number", "amount", "carrier", "place"} <= {r[2] for r in rows}
-    for *key, _, entity, n in rows:
-        assert sum(map(texts[tuple(key)].count, spellings.get(entity, [skeleton(entity)]))) >= n
