@@ -11,7 +11,8 @@ from lexiloupe.functions.text import has_text, merged_text
 from lexiloupe.functions.weights import total
 from lexiloupe.operators.layout import latest_rows, number_rows
 
-FOLDS = (1, 2, 3)
+QUARTERS = (0, 1, 2, 3)
+FOLDS = QUARTERS[1:]
 
 
 def _text_columns(reviews: DataFrame) -> tuple[str, ...]:
@@ -43,6 +44,11 @@ def with_ordinal(docs: DataFrame) -> DataFrame:
     return number_rows(docs, [ID], "ordinal")
 
 
+def text_quarter() -> Column:
+    """A number from 0 to 3 that depends on the uncleaned text alone."""
+    return F.floor(F.conv(F.substring(F.md5(TEXT), 1, 1), 16, 10).cast("int") / 4).cast("int")
+
+
 def with_split(docs: DataFrame, is_labelled: Column | None = None) -> DataFrame:
     """Add `split` (test, train or unlabelled) and, for training documents, `fold`.
 
@@ -51,8 +57,7 @@ def with_split(docs: DataFrame, is_labelled: Column | None = None) -> DataFrame:
     documents count as labelled if they are exactly positive or negative.
     """
     is_labelled = F.col(LABEL).isin(*SENTIMENTS) if is_labelled is None else is_labelled
-    quarter = F.floor(F.conv(F.substring(F.md5(TEXT), 1, 1), 16, 10).cast("int") / 4).cast("int")
-    dealt = docs.withColumn("fold", F.when(is_labelled, quarter))
+    dealt = docs.withColumn("fold", F.when(is_labelled, text_quarter()))
     fold = F.col("fold")
     split = F.when(fold == 0, "test").when(fold > 0, "train").otherwise("unlabelled")
     return dealt.withColumns({"split": split, "fold": F.when(fold > 0, fold)})

@@ -15,7 +15,7 @@ from lexiloupe.operators.sentiment import (
     negative_shares,
     rank_configurations,
 )
-from lexiloupe.plans.labelling import train_label_model
+from lexiloupe.plans.labelling import audit_labels, train_label_model
 from lexiloupe.plans.sentiment import predict_reviews, train_model, train_on_feature_set
 from lexiloupe.plans.sweep import publish_feature_set
 from lexiloupe.session import run_concurrently, small_frame
@@ -152,6 +152,12 @@ def train_any_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     return train_label_model(spark, reviews, location, data.lists, names).read("predictions")
 
 
+def label_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each hand label is misspelt, contradicted by a copy, or doubted by a classifier."""
+    data = Dataset(spark, sf_dir)
+    return audit_labels(spark, data.reviews, scratch_location(spark), data.lists).read("verdicts")
+
+
 def predict_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The new reviews as scored by a saved model, read back from the CSV of predictions."""
     data = Dataset(spark, sf_dir)
