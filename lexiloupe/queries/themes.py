@@ -13,6 +13,7 @@ from lexiloupe.plans.themes import (
     StoredThemes,
     annotate_feature_set,
     find_clusters,
+    find_emerging_themes,
     find_themes,
     select_themes,
 )
@@ -105,6 +106,20 @@ def theme_project_unseen(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loadings.select(ID, F.posexplode("loadings").alias("theme", "loading"))
 
 
+def emerging_themes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The six saved themes and the new reviews' seven, of which the last has no forerunner."""
+    data, output = Dataset(spark, sf_dir), scratch_location(spark)
+    saved = _six_themes(data)
+    location = saved.record.store.folder.location
+    found = find_emerging_themes(spark, location, data.new_reviews, output, n_themes=7)
+    first, second = (
+        themes.term_values().withColumn("version", F.lit(version))
+        for version, themes in ((1, saved), (2, found))
+    )
+    paired = first.union(second).join(F.broadcast(found.record.read("pairs")), "theme")
+    return paired.select("version", "theme", "term", "value", "n_docs", "similarity")
+
+
 def cluster_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each review's place in one of six content clusters."""
     data = Dataset(spark, sf_dir)
