@@ -15,16 +15,19 @@ from lexiloupe.errors import InvalidSettings, LexiloupeError
 from lexiloupe.functions.factor_kernels import LOSSES
 from lexiloupe.operators.classifiers import DEFAULT_CANDIDATES, KINDS, Candidate
 from lexiloupe.operators.entities import find_entities
+from lexiloupe.operators.label_audit import SUSPECT_BELOW
 from lexiloupe.operators.sentiment import CANDIDATES, SentimentModel
+from lexiloupe.operators.similarity import Search
 from lexiloupe.operators.themes import THEME_MODEL
 from lexiloupe.plans import analysis, labelling, loading, promotion, sentiment, sweep, themes
 from lexiloupe.plans.feature_sets import FeatureSet
+from lexiloupe.plans.similarity import find_similar_reviews
 from lexiloupe.plans.stages import stored_stages
 from lexiloupe.plans.study import PHASES, Study
 from lexiloupe.plans.upserts import CountedCorpus, StoredCorpus
 from lexiloupe.queries.catalog import all_queries
 from lexiloupe.session import build_session, small_frame
-from lexiloupe.settings import LEMMA_KINDS, RECOMMENDED, STANDARD_GRID, Settings
+from lexiloupe.settings import LEMMA_KINDS, NGRAM_LIMITS, RECOMMENDED, STANDARD_GRID, Settings
 from lexiloupe.sources.inputs import Input, read_documents, read_table
 from lexiloupe.sources.store import Record, Store
 from lexiloupe.sources.word_lists import WordLists
@@ -46,12 +49,13 @@ def _lists(spark: SparkSession, args: Arguments) -> WordLists:
 
 
 def _names(args: Arguments) -> ColumnNames:
-    return ColumnNames(args.id_column, tuple(args.text_columns), args.label_column)
+    label = None if args.unlabelled else args.label_column
+    return ColumnNames(args.id_column, tuple(args.text_columns), label)
 
 
 def _reviews(spark: SparkSession, args: Arguments) -> Input:
     names = _names(args)
-    is_standard = names == ColumnNames()
+    is_standard = names in (ColumnNames(), ColumnNames(label=None))
     return args.reviews if is_standard else names.standardize(read_table(spark, args.reviews))
 
 
@@ -70,7 +74,12 @@ def _print_locations(record: Record) -> None:
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of review CSV files as a corpus."""
-    _print_locations(loading.load_csv_folder(spark, args.csv_folder, args.output))
+    _print_locations(loading.load_csv_folder(spark, args.csv_folder, args.output, _names(args)))
+
+
+def _learn_lemmas(spark: SparkSession, args: Arguments) -> None:
+    """Learn a French lexicon from reviews, to inspect or to pass as --lexicon."""
+    _print_locations(loading.export_lexicon(spark, _reviews(spark, args), args.output))
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -84,7 +93,7 @@ def _vectorize(spark: SparkSession, args: Arguments) -> None:
     reviews = args.reviews if args.from_csv else _reviews(spark, args)
     job = spark, reviews, args.output, _lists(spark, args), _settings(args)
     if args.from_csv:
-        published = loading.vectorize_csv_folder(*job)
+        published = loading.vectorize_csv_folder(*job, _names(args))
     elif args.keep_stages:
         published = sweep.publish_in_stages(*job)
     else:
@@ -92,14 +101,26 @@ def _vectorize(spark: SparkSession, args: Arguments) -> None:
     _print_locations(published.record)
 
 
+def _weigh_csv(spark: SparkSession, args: Arguments) -> None:
+    """Vectorise new CSV files with a feature set's model and column names."""
+    features = FeatureSet.load(spark, args.features, args.config)
+    _print_locations(loading.weigh_csv_folder(spark, features, args.csv_folder, args.output))
+
+
+def _similar(spark: SparkSession, args: Arguments) -> None:
+    """Find the documents of a feature set that are most similar to each review."""
+    job = spark, args.features, args.config, _reviews(spark, args), args.output
+    _print_locations(find_similar_reviews(*job, Search(args.count, args.recall)))
+
+
 def _sweep(spark: SparkSession, args: Arguments) -> None:
     """Publish the 24 standard feature sets, or those of a settings table; resumes if run again."""
     if args.settings_table:
         requests = sweep.read_requests(spark, args.settings_table)
     else:
         requests = {each.name: _settings(args, each) for each in STANDARD_GRID}
-    reviews, lists = _reviews(spark, args), _lists(spark, args)
-    report = sweep.run_sweep(spark, reviews, args.output, lists, requests, args.keep_stages)
+    job = spark, _reviews(spark, args), args.output, _lists(spark, args)
+    report = sweep.run_sweep(*job, requests, args.keep_stages, args.max_ngram)
     statuses = {name: outcome.status for name, outcome in report.outcomes.items()}
     print(json.dumps({**report.progress(), "feature_sets": statuses}, indent=1))
     report.raise_for_failures()
@@ -137,7 +158,7 @@ def _train_features(spark: SparkSession, args: Arguments) -> None:
 def _retrain(spark: SparkSession, args: Arguments) -> None:
     """Retrain with newly delivered CSV files, and serve the new version if it tests better."""
     job = spark, args.model, _reviews(spark, args), args.csv_folder, _lists(spark, args)
-    promotion.retrain_model(*job, _settings(args)).read("versions").show()
+    promotion.retrain_model(*job, _settings(args), _names(args)).read("versions").show()
 
 
 def _train_labels(spark: SparkSession, args: Arguments) -> None:
@@ -151,9 +172,16 @@ def _predict_labels(spark: SparkSession, args: Arguments) -> None:
     _print_locations(labelling.predict_labels(spark, args.model, args.reviews, args.output))
 
 
+def _audit_labels(spark: SparkSession, args: Arguments) -> None:
+    """List the sentiment labels that are misspelt, contradicted by a copy, or improbable."""
+    job = spark, _reviews(spark, args), args.output, _lists(spark, args)
+    _print_locations(labelling.audit_labels(*job, args.threshold, _settings(args)))
+
+
 def _evaluate(spark: SparkSession, args: Arguments) -> None:
     """Test a saved sentiment model on a folder of labelled CSV files."""
-    _print_locations(sentiment.evaluate_model(spark, args.model, args.csv_folder, args.output))
+    job = spark, args.model, args.csv_folder, args.output, _names(args)
+    _print_locations(sentiment.evaluate_model(*job))
 
 
 def _predict(spark: SparkSession, args: Arguments) -> None:
@@ -170,6 +198,12 @@ def _themes(spark: SparkSession, args: Arguments) -> None:
     _print_locations(found.record)
 
 
+def _new_themes(spark: SparkSession, args: Arguments) -> None:
+    """Find the themes of new reviews, keep the numbers of the saved ones and show what is new."""
+    job = spark, args.model, _reviews(spark, args), args.output, args.count
+    _print_locations(themes.find_emerging_themes(*job).record)
+
+
 def _cluster(spark: SparkSession, args: Arguments) -> None:
     """Group reviews by content."""
     job = spark, _reviews(spark, args), args.output, _lists(spark, args)
@@ -209,12 +243,14 @@ def _ask(spark: SparkSession, args: Arguments) -> None:
 def _study(spark: SparkSession, args: Arguments) -> None:
     """Go from CSV files to features, both models and annotated reviews; resumes if run again."""
     inputs = spark, args.csv_folder, args.output, _lists(spark, args)
-    Study(*inputs, _settings(args), _candidates(args), args.count, args.loss).run(args.last_phase)
+    options = _settings(args), _candidates(args), args.count, args.loss, _names(args)
+    Study(*inputs, *options).run(args.last_phase)
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Append the CSV files that arrive in a folder to a corpus."""
-    CsvInbox(spark, args.csv_folder, args.output).follow(args.every).awaitTermination()
+    inbox = CsvInbox(spark, args.csv_folder, args.output, _names(args))
+    inbox.follow(args.every).awaitTermination()
 
 
 def _follow(spark: SparkSession, args: Arguments) -> None:
@@ -264,9 +300,19 @@ def _table_from_saved(
             return daily.vocabulary_drift(spark, args.output, read_documents(spark, args.using))
 
 
-def _feature_options() -> argparse.ArgumentParser:
+def _column_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("--config", default=RECOMMENDED.name, help="default: %(default)s")
+    options.add_argument("--id-column", default=ID)
+    options.add_argument("--text-columns", nargs="+", default=[TITLE, BODY])
+    options.add_argument("--label-column", default=LABEL)
+    options.add_argument("--unlabelled", action="store_true", help="there is no label column")
+    return options
+
+
+def _feature_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False, parents=[_column_options()])
+    about_config = "default: %(default)s; NG3-6 asks for terms of 3 to 6 words"
+    options.add_argument("--config", default=RECOMMENDED.name, help=about_config)
     options.add_argument("--stop-words", help="Parquet table of word and lang")
     options.add_argument("--lexicon", help="Parquet table of form and lemma")
     options.add_argument("--lemmas", choices=LEMMA_KINDS, default=RECOMMENDED.lemmas)
@@ -276,9 +322,6 @@ def _feature_options() -> argparse.ArgumentParser:
     options.add_argument("--min-df", type=_count_or_share, default=RECOMMENDED.min_df)
     options.add_argument("--max-df", type=_count_or_share, default=RECOMMENDED.max_df)
     options.add_argument("--norm", choices=["l2", "l1"], default=RECOMMENDED.norm)
-    options.add_argument("--id-column", default=ID)
-    options.add_argument("--text-columns", nargs="+", default=[TITLE, BODY])
-    options.add_argument("--label-column", default=LABEL)
     return options
 
 
@@ -288,8 +331,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def add(run: Callable, *positionals: str, cleans: bool = False) -> argparse.ArgumentParser:
-        parents = [_feature_options()] if cleans else []
+    def add(
+        run: Callable, *positionals: str, cleans: bool = False, names_columns: bool = False
+    ) -> argparse.ArgumentParser:
+        parents = [_feature_options()] if cleans else [_column_options()] if names_columns else []
         name, about = run.__name__.lstrip("_").replace("_", "-"), run.__doc__
         job = jobs.add_parser(name, parents=parents, help=about, description=about)
         for positional in positionals:
@@ -297,9 +342,12 @@ def build_parser() -> argparse.ArgumentParser:
         job.set_defaults(run=run)
         return job
 
-    add(_load, "csv_folder", "output")
+    add(_load, "csv_folder", "output", names_columns=True)
+    add(_learn_lemmas, "reviews", "output", names_columns=True)
     add(_export, "reviews", "output", cleans=True)
     vectorize = add(_vectorize, "reviews", "output", cleans=True).add_mutually_exclusive_group()
+    add(_weigh_csv, "features", "config", "csv_folder", "output")
+    similar = add(_similar, "features", "config", "reviews", "output", names_columns=True)
     sweeping = add(_sweep, "reviews", "output", cleans=True)
     add(_status, "location")
     merge = add(_merge, "feed", "corpus")
@@ -308,22 +356,28 @@ def build_parser() -> argparse.ArgumentParser:
     add(_retrain, "model", "reviews", "csv_folder", cleans=True)
     add(_train_labels, "reviews", "model", cleans=True)
     add(_predict_labels, "model", "reviews", "output")
-    add(_evaluate, "model", "csv_folder", "output")
+    audit = add(_audit_labels, "reviews", "output", cleans=True)
+    add(_evaluate, "model", "csv_folder", "output", names_columns=True)
     add(_predict, "model", "reviews", "output")
     theming = add(_themes, "reviews", "model", cleans=True)
+    renewing = add(_new_themes, "model", "reviews", "output", names_columns=True)
     cluster = add(_cluster, "reviews", "output", cleans=True)
     annotate = add(_annotate_features, "features", "config", "output")
     entities = add(_entities, "reviews", "output")
     add(_analyze, "model", "reviews", "output")
     add(_ask, "model", "sentence")
     study = add(_study, "csv_folder", "output", cleans=True)
-    watch = add(_watch, "csv_folder", "output")
+    watch = add(_watch, "csv_folder", "output", names_columns=True)
     follow = add(_follow, "feed", "output", cleans=True)
     query = add(_query, "folder")
     add(_unused, "location")
 
     vectorize.add_argument("--from-csv", action="store_true", help="reviews is a CSV folder")
-    vectorize.add_argument("--unlabelled", action="store_true", help="reviews need no label column")
+    similar.add_argument("--count", type=int, default=Search.k, help="matches for each review")
+    similar.add_argument("--recall", type=float, default=Search.recall, help="1 is exact")
+    audit.add_argument("--threshold", type=float, default=SUSPECT_BELOW)
+    renewing.add_argument("--count", type=int, default=7, help="at least as many as were saved")
+    sweeping.add_argument("--max-ngram", type=int, default=max(NGRAM_LIMITS))
     sweeping.add_argument("--settings-table", help="Parquet table of settings to build instead")
     merge.add_argument("--start-from", help="first replace the corpus by these reviews")
     theming.add_argument("--counts", type=int, nargs="+", default=[6])

@@ -37,6 +37,15 @@ def test_asking_needs_no_theme_model(data, output, capsys):
         ("export {reviews} {output}", "clean_corpus"),
         ("vectorize {inbox} {output} --from-csv --min-df 0.05", RECOMMENDED.name),
         ("vectorize {studied} {output} --config config_L0_S1_LEM0_NG2", "config_L0_S1_LEM0_NG2"),
+        ("load {inbox} {output} --text-columns corps --label-column produit", "loaded_corpus"),
+        (
+            "vectorize {inbox} {output} --from-csv --unlabelled --config config_L1_S0_LEM0_NG2-5",
+            "config_L1_S0_LEM0_NG2-5",
+        ),
+        ("weigh-csv {studied} config_L1_S1_LEM1_NG1 {inbox} {output}", "new_weights"),
+        ("similar {studied} config_L1_S1_LEM1_NG1 {feed} {output} --count 2", "similar_reviews"),
+        ("learn-lemmas {reviews} {output}", "learned_lexicon"),
+        ("new-themes {studied} {feed} {output} --count 4", "theme_model"),
         ("merge {feed} {output} --start-from {reviews}", "corpus"),
         ("train {reviews} {output} --no-tuning", "sentiment_model"),
         ("train {reviews} {output} --no-tuning --kind linear_svm", "sentiment_model"),
@@ -85,6 +94,7 @@ def test_status_shows_what_is_published(studied, capsys):
 
 def test_the_exit_status_shows_failures(data, output, capsys):
     assert main(["predict", output, data.reviews, output]) == 1
+    assert main(["audit-labels", data.reviews, output, "--threshold", "0.9"]) == 1
     settings = data.location("vector_settings")
     assert main(["sweep", data.reviews, output, "--settings-table", settings]) == 1
     summary = json.loads(capsys.readouterr().out)
