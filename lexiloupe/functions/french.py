@@ -68,12 +68,14 @@ _PARADIGMS = [
     }),
     (VERB, "cer", {_SURE: "çais çait çaient", _POSSIBLE: "çons"}),
     (VERB, "ger", {_SURE: "geais geait geaient", _POSSIBLE: "geons"}),
+    (VERB, "eler", {_DOUBTFUL: "elle elles ellent"}),
+    (VERB, "eter", {_DOUBTFUL: "ette ettes ettent"}),
     (VERB, "yer", {_POSSIBLE: "ie ies ient"}),
     *(
         (VERB, f"{stem}er", {_POSSIBLE: _on(stressed, "e es"), _USUAL: f"{stressed}ent"})
         for stem, stressed in [
-            ("el", "ell"), ("et", "ett"), ("en", "èn"), ("es", "ès"), ("ev", "èv"), ("éd", "èd"),
-            ("ég", "èg"), ("égl", "ègl"), ("ér", "èr"), ("ét", "èt"),
+            ("en", "èn"), ("es", "ès"), ("ev", "èv"), ("éd", "èd"), ("ég", "èg"), ("égl", "ègl"),
+            ("ér", "èr"), ("ét", "èt"),
         ]
     ),
     (VERB, "ir", {
