@@ -5,10 +5,11 @@ Every occurrence of a shorter phrase begins exactly one window, so one ROLLUP ov
 columns gives the counts of all lengths, and the number of words as well.
 
 Most windows are unique, and would each add several rows to the rollup. A phrase is at most as
-frequent as any two neighbours in it, so a window is also padded from the first neighbours whose
-hash is too rare (Park, Chen and Yu, 1995). That changes no count that reaches the minimum.
+frequent as any word or two neighbours in it, so a window is also padded from where the hash of
+those is too rare (Park, Chen and Yu, 1995). That changes no count that reaches the minimum.
 """
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from lexiloupe.columns import require_columns
 from lexiloupe.errors import InvalidSettings
 from lexiloupe.llm.sieve import Sieve
-from lexiloupe.llm.text import ascii_lower, or_empty
+from lexiloupe.llm.tallies import frequent_hashes
 from lexiloupe.operators.layout import number_rows
 from lexiloupe.operators.lookup import Lookup
 from lexiloupe.sources.scratch import materialize
@@ -26,8 +27,9 @@ UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1000
 
 # No phrase reaches across these marks or a line break.
-_PIECE = r"[^.,;:!?\x0A-\x0D]+"
-_WORD = r"[^\x20\x09]+"
+_BREAKS = ".,;:!?\n\v\f\r"
+# Lower-cases A to Z, and leaves one kind of space and one kind of break.
+_PLAINLY = f"{string.ascii_uppercase}\t{_BREAKS}", f"{string.ascii_lowercase} {';' * len(_BREAKS)}"
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ def count_phrases(documents: DataFrame, phrases: Phrases = Phrases()) -> DataFra
     """
     require_columns(documents, "lang", "text")
     places = [f"word_{place}" for place in range(phrases.max_words)]
-    windows = _padded_at_rare_pairs(_lead_windows(documents, places), places, phrases.min_count)
+    windows = _padded_where_rare(_lead_windows(documents, places), places, phrases.min_count)
     longest = windows.groupBy("lang", *places).count()
     length = sum(1 - F.grouping(place).cast("int") for place in places)
     prefixes = longest.rollup("lang", *places).agg(
@@ -90,31 +92,29 @@ def _lead_windows(documents: DataFrame, places: list[str]) -> DataFrame:
     """One row per word, with it and the next words of its piece. No sort or shuffle is needed."""
     pieces = documents.select(
         F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
-        F.explode_outer(_matches(ascii_lower(or_empty("text")), _PIECE)).alias("piece"),
+        F.explode_outer(F.split(F.translate("text", *_PLAINLY), ";")).alias("piece"),
     )
-    worded = pieces.select("lang", _matches(F.col("piece"), _WORD).alias("words"))
+    worded = pieces.select("lang", F.array_remove(F.split("piece", " "), "").alias("words"))
     placed = worded.select("lang", "words", F.posexplode_outer("words").alias("at", places[0]))
     leads = (F.get("words", F.col("at") + n).alias(places[n]) for n in range(1, len(places)))
     return placed.where(F.col("at").isNotNull()).select("lang", places[0], *leads)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
-
-
-def _padded_at_rare_pairs(windows: DataFrame, places: list[str], min_count: int) -> DataFrame:
+def _padded_where_rare(windows: DataFrame, places: list[str], min_count: int) -> DataFrame:
     """End each window where no frequent phrase can go on. A hash collision only ends it later."""
 
-    def pair(first: str, second: str) -> Column:
-        return F.when(F.col(second).isNotNull(), F.hash("lang", first, second)).alias("pair")
-
-    tallies = windows.groupBy(pair(*places[:2])).count()
-    frequent = tallies.where(F.col("pair").isNotNull() & (F.col("count") >= min_count))
-    sieve = Sieve(materialize(frequent.select("pair")), "pair")
-    for first, second in zip(places, places[1:]):
-        reached = windows.withColumn(second, F.when(F.col(first).isNotNull(), F.col(second)))
-        marked = sieve.mark(reached.withColumn("pair", pair(first, second)), "goes_on")
-        windows = marked.withColumn(second, F.when(F.col("goes_on"), F.col(second)))
+    def hashed(names: list[str]) -> Column:
+        is_whole = F.col(names[0]).isNotNull() & F.col(names[-1]).isNotNull()
+        return F.when(is_whole, F.hash("lang", *names))
+
+    # The first word alone, and then each word with the one before it.
+    links = [places[max(0, end - 2) : end] for end in range(1, len(places) + 1)]
+    hashes = windows.select(*map(hashed, links[:2])).toDF("word", "pair")
+    sieve = Sieve(materialize(frequent_hashes(hashes, min_count)), "hash")
+    for place, link in zip(places, links):
+        marked = sieve.mark(windows.withColumn("hash", hashed(link)), "passes")
+        goes_on = F.col("passes") & F.col("hash").isNotNull()
+        windows = marked.withColumn(place, F.when(goes_on, F.col(place)))
     return windows.select("lang", *places)
 
 
