@@ -5,10 +5,12 @@ Every occurrence of a shorter phrase begins exactly one window, so one ROLLUP ov
 columns gives the counts of all lengths, and the number of words as well.
 
 Most windows are unique, and would each add several rows to the rollup. A phrase is at most as
-frequent as any word or two neighbours in it, so a window is also padded from where the hash of
-those is too rare (Park, Chen and Yu, 1995). That changes no count that reaches the minimum.
+frequent as any few neighbours in it, so a window is also padded from where the hash of those is too
+rare (Park, Chen and Yu, 1995). That changes no count that reaches the minimum.
 """
 
+import functools
+import operator
 import string
 from dataclasses import dataclass
 
@@ -26,6 +28,8 @@ from lexiloupe.sources.scratch import materialize
 UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1000
 
+# In a large corpus most pairs of words are frequent, and most triples still are not.
+_HASHED_WORDS = 3
 # No phrase reaches across these marks or a line break.
 _BREAKS = ".,;:!?\n\v\f\r"
 # Lower-cases A to Z, and leaves one kind of space and one kind of break.
@@ -104,12 +108,11 @@ def _padded_where_rare(windows: DataFrame, places: list[str], min_count: int) ->
     """End each window where no frequent phrase can go on. A hash collision only ends it later."""
 
     def hashed(names: list[str]) -> Column:
-        is_whole = F.col(names[0]).isNotNull() & F.col(names[-1]).isNotNull()
+        is_whole = functools.reduce(operator.and_, map(F.isnotnull, names))
         return F.when(is_whole, F.hash("lang", *names))
 
-    # The first word alone, and then each word with the one before it.
-    links = [places[max(0, end - 2) : end] for end in range(1, len(places) + 1)]
-    hashes = windows.select(*map(hashed, links[:2])).toDF("word", "pair")
+    links = [places[:end][-_HASHED_WORDS:] for end in range(1, len(places) + 1)]
+    hashes = windows.select(*(hashed(link).alias(link[-1]) for link in links[:_HASHED_WORDS]))
     sieve = Sieve(materialize(frequent_hashes(hashes, min_count)), "hash")
     for place, link in zip(places, links):
         marked = sieve.mark(windows.withColumn("hash", hashed(link)), "passes")
