@@ -1,8 +1,9 @@
 """The curve is a Hilbert curve, shards are balanced runs of it, and they let readers skip files."""
 
+import bisect
 import itertools
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -69,6 +70,40 @@ def test_written_shards_are_even_and_prune_on_every_dimension(spark, skewed, out
         assert np.mean(opened) < 0.35
 
 
+def plain_levels(values: list, bits: int) -> list[int]:
+    """The share of all rows below the middle of each row's value, null being lowest."""
+    keys = [(value is not None, value or 0) for value in values]
+    ranked = sorted(keys)
+    middles = (bisect.bisect_left(ranked, key) + bisect.bisect_right(ranked, key) for key in keys)
+    return [key[0] * (middle << bits) // (2 * len(keys)) for key, middle in zip(keys, middles)]
+
+
+def plain_curve(bits: int) -> list[tuple[int, int]]:
+    """The cells of a square in order: four smaller curves, the first and the last mirrored."""
+    if not bits:
+        return [(0, 0)]
+    half, quarter = 1 << bits - 1, plain_curve(bits - 1)
+    return [
+        *((y, x) for x, y in quarter),
+        *((x, y + half) for x, y in quarter),
+        *((x + half, y + half) for x, y in quarter),
+        *((2 * half - 1 - y, half - 1 - x) for x, y in quarter),
+    ]
+
+
+def test_levels_curve_shards_and_slots_match_brute_force(skewed):
+    table = skewed.select("doc_id", F.nullif("size", F.lit(2)).alias("size"), "source")
+    ids, *dimensions = zip(*rows_of(table))
+    cells = zip(*(plain_levels(values, bits=4) for values in dimensions))
+    ordered, filled, expected = sorted(zip(map(plain_curve(4).index, cells), ids)), Counter(), []
+    for position, (index, doc_id) in enumerate(ordered):
+        shard = position * 7 // len(ids)
+        expected.append((doc_id, index, shard, filled[shard]))
+        filled[shard] += 1
+    sharded = assign_shards(table, ["size", "source"], 7, bits=4)
+    assert_rows(sharded.select("doc_id", "curve_index", "shard", "slot"), expected)
+
+
 def test_weights_are_balanced_within_the_heaviest_row(skewed):
     shards = by_shard(assign_shards(skewed, ["source", "size"], 7, weight="size"))
     sizes = [[row.size for row in rows] for rows in shards.values()]
