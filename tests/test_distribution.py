@@ -10,7 +10,7 @@ from lexiloupe.columns import ID
 from lexiloupe.operators import matrix
 from lexiloupe.operators.layout import latest_rows, number_rows, sum_before, top_ranked
 from lexiloupe.operators.lookup import Lookup
-from lexiloupe.operators.term_values import zero_values
+from lexiloupe.operators.term_values import TableValues, zero_values
 from lexiloupe.queries import run_status, sentiment, statistics, text, themes, vectors
 from lexiloupe.session import BROADCAST_BYTES, MODEL_VALUES, run_concurrently, small_frame
 from lexiloupe.settings import RECOMMENDED
@@ -95,8 +95,8 @@ def test_weights_tokenise_once_beyond_the_broadcast_limit(spark, odd_folder, con
 
 def test_a_pass_beyond_the_model_limit_shuffles_no_cells(spark, data, configure, monkeypatch):
     configure(MODEL_VALUES, 1)
-    corpus, written = data.fit(RECOMMENDED), []
-    monkeypatch.setattr(matrix, "materialize", lambda df: written.append(df) or materialize(df))
+    corpus, written, stored = data.fit(RECOMMENDED), [], TableValues.stored
+    monkeypatch.setattr(TableValues, "stored", lambda v: written.append(v.table) or stored(v))
     values = zero_values(spark, corpus.vectorizer.n_terms, 1)
     cached = set(spark.sparkContext._jsc.getPersistentRDDs())
 
