@@ -66,7 +66,8 @@ def test_a_planted_subject_emerges_also_beyond_the_model_limit(spark, data, tmp_
     saved = find_themes(spark, about(*SUBJECTS.values()), old, data.lists, 3)
     before, arrivals = snapshot(old), about(engraving, engraving, *reversed(SUBJECTS.values()))
     configure(MODEL_VALUES, 10)
-    pairs = sorted(find_emerging_themes(spark, old, arrivals, new, 4).record.read("pairs").collect())
+    found = find_emerging_themes(spark, old, arrivals, new, 4)
+    pairs = sorted(found.record.read("pairs").collect())
     assert snapshot(old) == before
     for pair, name in zip(pairs, saved.names):
         assert (pair.is_new, pair.earlier_theme) == (False, pair.theme) and pair.similarity > 0.9

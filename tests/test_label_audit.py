@@ -32,7 +32,8 @@ def assert_audit(rows: list[tuple], folder: str, threshold: float) -> None:
         assert probability == pytest.approx(exact[fold][key], abs=0.01)
         assert conflict == ({"positif", "négatif"} <= labels[text])
         chance = {"positif": probability, "négatif": 1 - probability}.get(label)
-        assert verdict == ("invalid" if chance is None else "suspect" if chance < threshold else "ok")
+        expected = "invalid" if chance is None else "suspect" if chance < threshold else "ok"
+        assert verdict == expected
     assert all(len(probabilities) == 1 for probabilities in given.values())
 
 
