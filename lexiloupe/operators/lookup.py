@@ -77,12 +77,14 @@ class Lookup:
         how: str = "inner",
         expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         by: str | None = None,
+        deal_by: Sequence[str] = (),
     ) -> DataFrame:
         """The `inner` or `left` join of `expand(source)` with the table, partitioned `by` a column.
 
         A table within the broadcast limit is broadcast, and the source is partitioned while it is
         compact, so expanded rows are never shuffled. A larger table takes one shuffle join, in
-        which the rows of each hot key are dealt over several tasks.
+        which the rows of each hot key are dealt over several tasks. For rows too wide to hash
+        whole, `deal_by` names the columns that tell them apart.
         """
 
         def placed(frame: DataFrame) -> DataFrame:
@@ -99,7 +101,8 @@ class Lookup:
             marked = frame.join(hot, self._key_hash() == F.col("_hash"), "left")
             return marked.withColumn("_salt", salt).drop(*hot.columns)
 
-        dealt = salted(rows, F.pmod(F.xxhash64(*([by] if by else rows.columns)), n_salts))
+        deal_by = deal_by or ([by] if by else rows.columns)
+        dealt = salted(rows, F.pmod(F.xxhash64(*deal_by), n_salts))
         entries = salted(self.table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return placed(dealt.join(entries.hint("merge"), [*self.keys, "_salt"], how).drop("_salt"))
 
