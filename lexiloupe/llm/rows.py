@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiloupe.llm.sieve import Sieve
+from lexiloupe.llm.sieve import SIEVE_CAPACITY, Sieve
 from lexiloupe.sources.scratch import materialize
 
 
@@ -38,19 +38,39 @@ def drop_rows(frame: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     return marked.where(~F.col("suspect")).unionByName(cleared).select("row.*")
 
 
-def repeat_rows(frame: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """For each `key` of `wanted`, one row of `frame`, as often as its column `copies` says.
+def keep_rows(frame: DataFrame, key: Column, wanted: DataFrame, surplus: DataFrame) -> DataFrame:
+    """One row of `frame` for each `key` of `wanted`. `surplus` has the `key` of every other row.
 
-    Of several rows with one key, the one whose other columns sort first as JSON stands for all.
-    Spark picks it within each task first, so a much-repeated row is not shuffled in bulk.
+    Only rows that a sieve cannot clear of being surplus are shuffled, for which `frame` is read
+    twice. If so many are surplus that they would crowd the sieve, it is read and shuffled once.
     """
-    rank = F.row_number().over(Window.partitionBy("key").orderBy(other_fields(frame, "row.")))
-    distinct = _packed(frame, key).withColumn("rank", rank).where(F.col("rank") == 1)
-    chosen = distinct.join(wanted.select("key", "copies").hint("merge"), "key")
+    rows, wanted = _packed(frame, key), wanted.select("key")
+    surplus = materialize(surplus.select("key"))
+    if surplus.count() > SIEVE_CAPACITY:
+        return _one_of_each(rows, wanted).select("row.*")
+    sieve = Sieve(surplus, "key")
+    marked = sieve.mark(rows, "suspect")
+    chosen = _one_of_each(marked.where("suspect"), sieve.keep(wanted))
+    return marked.where(~F.col("suspect")).unionByName(chosen).select("row.*")
+
+
+def repeat_rows(frame: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """For each `key` of `wanted`, one row of `frame`, as often as its column `copies` says."""
+    chosen = _one_of_each(_packed(frame, key), wanted.select("key", "copies"))
     each_copy = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
     return chosen.select("row", each_copy).select("row.*")
 
 
+def _one_of_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join each `key` of `wanted` with that of its rows whose other columns sort first as JSON.
+
+    Spark picks it within each task first, so a much-repeated row is not shuffled in bulk.
+    """
+    by_fields = Window.partitionBy("key").orderBy(other_fields(rows.select("row.*"), "row."))
+    firsts = rows.withColumn("rank", F.row_number().over(by_fields)).where(F.col("rank") == 1)
+    return firsts.drop("rank").join(wanted.hint("merge"), "key")
+
+
 def _packed(frame: DataFrame, key: Column) -> DataFrame:
     """Each row as one struct, in which no name can clash with a working column."""
     return with_stored_key_type(frame.select(key.alias("key"), F.struct("*").alias("row")))

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SLOT_BITS = 20
+# Holding this many values, a sieve still stops about five strangers in six.
+SIEVE_CAPACITY = 16 << _SLOT_BITS
 
 
 class Sieve:

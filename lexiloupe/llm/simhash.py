@@ -21,7 +21,7 @@ from lexiloupe.errors import InvalidSettings
 from lexiloupe.llm.bit_slices import close_pairs
 from lexiloupe.llm.characters import each_encoded
 from lexiloupe.llm.components import LINKS_SCHEMA, as_node, connected_components, merge_labels
-from lexiloupe.llm.rows import document_key, repeat_rows
+from lexiloupe.llm.rows import document_key, keep_rows
 from lexiloupe.llm.tiles import Meetings, compare_within_buckets
 from lexiloupe.sources.scratch import materialize
 from lexiloupe.sources.shipping import ship_package
@@ -66,11 +66,15 @@ def group_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -
 
 
 def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """Exactly one unchanged row of each group: the smallest id, once even if its row repeats."""
-    _, distinct, roots = _find_groups(documents, settings)
+    """Exactly one unchanged row of each group: the smallest id, once even if its row repeats.
+
+    Of rows with that id and one text, the one whose other columns sort first as JSON stays.
+    """
+    fingerprints, distinct, roots = _find_groups(documents, settings)
     followers = roots.where(F.col("serial") != F.col("root.serial")).hint("merge")
-    keepers = distinct.join(followers, "serial", "left_anti").withColumn("copies", F.lit(1))
-    return repeat_rows(documents, document_key(), keepers)
+    keepers = materialize(distinct.join(followers, "serial", "left_anti").select("key"))
+    surplus = fingerprints.select("key").exceptAll(keepers)
+    return keep_rows(documents, document_key(), keepers, surplus)
 
 
 def _find_groups(documents: DataFrame, settings: SimHash) -> tuple[DataFrame, ...]:
