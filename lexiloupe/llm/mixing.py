@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lexiloupe.columns import require_columns
 from lexiloupe.errors import InvalidSettings
 from lexiloupe.llm.knapsack import fit_budget
-from lexiloupe.llm.rows import document_key, other_fields, repeat_rows
+from lexiloupe.llm.rows import document_key, other_fields, repeat_rows, unpack_copies
 from lexiloupe.llm.text import token_count
 from lexiloupe.operators.layout import number_rows
 from lexiloupe.operators.lookup import Lookup
@@ -37,12 +37,12 @@ class Budget:
 
 
 class Mixer:
-    """Measures `documents` (doc_id, source, text) once, for any number of mixes.
+    """Lines up `documents` (doc_id, source, text) once, for any number of mixes.
 
-    `size` counts a document's tokens, by default those between white space. A null source is a
-    source like any other, and repeated rows are documents each. Documents without tokens are never
-    taken. Results depend on `seed` and the rows, not on their order or partitioning. An empty
-    table gives empty plans and mixes.
+    `size` counts a document's tokens, by default those between white space, and must depend on
+    its row alone. A null source is a source like any other, and repeated rows are documents each.
+    Documents without tokens are never taken. Results depend on `seed` and the rows, not on their
+    order or partitioning. An empty table gives empty plans and mixes.
     """
 
     def __init__(self, documents: DataFrame, size: Column | None = None, seed: int = 0):
@@ -51,10 +51,13 @@ class Mixer:
         self._documents, self._seed = documents, seed
         # Only rows that are equal in every column may stand for one another.
         self._rest = F.xxhash64(other_fields(documents)).alias("rest")
-        sized = documents.select(_origin(), document_key(), self._rest, size.alias("size"))
+        self._sized = documents.select(
+            _origin(), document_key(), self._rest, size.alias("size"), F.struct("*").alias("row")
+        )
+        self._draw = [F.xxhash64(F.lit(seed), "key").alias("lot"), "key", "rest"]
         # A range sort lines up each source and length in seeded order, and splits hot ones.
-        order = ["origin", "size", F.xxhash64(F.lit(seed), "key"), "key", "rest"]
-        self._lined_up = number_rows(materialize(sized), order, "place")
+        order = ["origin", "size", *self._draw]
+        self._lined_up = number_rows(materialize(self._sized.drop("row")), order, "place")
         self._lengths = materialize(
             self._lined_up.groupBy("origin", "size").agg(
                 F.count("*").alias("count"), F.min("place").alias("first_place")
@@ -78,10 +81,31 @@ class Mixer:
         return self._planned(weights, budget).select("key.doc_id", "origin.source", *figures)
 
     def mix(self, weights: DataFrame, budget: Budget = Budget()) -> DataFrame:
-        """The documents, each as often as `plan` takes it. Columns of any name stay unchanged."""
-        taken = self._planned(weights, budget).where(F.col("copies") > 0)
-        wanted = taken.select(F.struct("origin", "key", "rest").alias("key"), "copies")
-        return repeat_rows(self._documents, F.struct(_origin(), document_key(), self._rest), wanted)
+        """The documents, each as often as `plan` takes it. Columns of any name stay unchanged.
+
+        Each source and length has a cut in the seeded order, before which rows get one more copy.
+        Texts are sized again and look up their cut, so they are shuffled only if the cuts outgrow
+        a broadcast.
+        """
+        draw, least = F.struct(*self._draw), F.col("least")
+        planned = self._planned(weights, budget)
+        is_cut = F.col("place") - F.col("first_place") == F.col("extra") % F.col("count")
+        at_cuts = planned.where(is_cut).select(
+            "origin", "size", draw.alias("cut"), F.col("copies").alias("least")
+        )
+        cuts = Lookup.measure(materialize(at_cuts), "origin", "size")
+        # An inner join would make Spark size every text once more, to filter out null sizes.
+        placed = cuts.join(self._sized, "left", deal_by=["key", "rest"])
+        mixed = unpack_copies(placed, least + (draw < F.col("cut")).cast("long"))
+
+        # Where a cut parts repeats of one row, no draw tells which of them lie before it.
+        parted = cuts.join(planned).where((draw == F.col("cut")) & (F.col("copies") > least))
+        by_row = parted.groupBy(F.struct("origin", "key", "rest").alias("key"))
+        owed = materialize(by_row.agg(F.count("*").alias("copies")))
+        if owed.isEmpty():
+            return mixed
+        whole_key = F.struct(_origin(), document_key(), self._rest)
+        return mixed.union(repeat_rows(self._documents, whole_key, owed))
 
     def _planned(self, weights: DataFrame, budget: Budget) -> DataFrame:
         ship_package(self._documents.sparkSession)

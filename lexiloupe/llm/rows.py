@@ -55,10 +55,18 @@ def keep_rows(frame: DataFrame, key: Column, wanted: DataFrame, surplus: DataFra
 
 
 def repeat_rows(frame: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """For each `key` of `wanted`, one row of `frame`, as often as its column `copies` says."""
-    chosen = _one_of_each(_packed(frame, key), wanted.select("key", "copies"))
-    each_copy = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return chosen.select("row", each_copy).select("row.*")
+    """For each `key` of `wanted`, one row of `frame`, as often as its column `copies` says.
+
+    Only rows that a sieve of the wanted keys lets through are shuffled.
+    """
+    suspects = Sieve(wanted, "key").keep(_packed(frame, key))
+    return unpack_copies(_one_of_each(suspects, wanted.select("key", "copies")), F.col("copies"))
+
+
+def unpack_copies(rows: DataFrame, copies: Column) -> DataFrame:
+    """The fields of each struct `row`, `copies` times."""
+    each_copy = F.explode(F.array_repeat(F.lit(True), copies.cast("int")))
+    return rows.select("row", each_copy).select("row.*")
 
 
 def _one_of_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Decisions reach the whole rows alike by every plan, and few texts travel for them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexiloupe.llm import rows, sieve
+from lexiloupe.llm.mixing import Budget, Mixer
 from lexiloupe.llm.rows import document_key, keep_rows
-from lexiloupe.session import small_frame
-from tests.comparing import assert_rows
+from lexiloupe.session import BROADCAST_BYTES, small_frame
+from lexiloupe.sources.scratch import materialize
+from tests.comparing import assert_rows, rows_of
 
 SCHEMA = "doc_id bigint, text string, suspect string"
 KEPT = [(None, None, "a"), (1, "twice", "a"), *((n, f"text {n}", None) for n in range(2, 200))]
@@ -33,3 +36,38 @@ def test_only_rows_that_may_be_surplus_are_shuffled(
     docs, key = surplus.union(kept).repartition(3), document_key()
     assert_rows(keep_rows(docs, key, kept.select(key), surplus.select(key)), KEPT)
     assert sum(shuffled) in n_shuffled
+
+
+def mixed_as_planned(spark, records):
+    """Mix two sources, of which one is thinned out and one repeated, and check every row."""
+    docs = small_frame(spark, records, "doc_id bigint, source string, text string")
+    docs = materialize(docs.withColumn("cut", F.create_map(F.lit("id"), "doc_id")).repartition(3))
+    weights = small_frame(spark, [("web", 1), (None, 4)], "source string, weight int")
+    mixer, budget = Mixer(docs, seed=3), Budget(share=1.1)
+    planned = rows_of(mixer.plan(weights, budget).select("doc_id", "source", "copies"))
+    mixed = mixer.mix(weights, budget)
+    assert mixed.columns == docs.columns
+    assert_rows(
+        mixed.select("doc_id", "source", F.col("cut")["id"]),
+        [(n, source, n) for n, source, copies in planned for _ in range(copies)],
+    )
+    return mixed, planned
+
+
+def test_a_mix_of_distinct_rows_reads_texts_once_more_and_shuffles_none(spark):
+    records = [(n, "web" if n % 2 else None, "word " * (n % 37)) for n in range(300)]
+    mixed, planned = mixed_as_planned(spark, records)
+    assert {copies for *_, copies in planned} == {0, 1, 2}
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and plan.count("FileScan") == 2
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 1])
+def test_a_cut_through_repeats_of_one_row_takes_as_many_as_planned(
+    spark, configure, broadcast_bytes
+):
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    records = [(7, "web", "a b c")] * 40 + [(None, None, "a b c")] * 40
+    records += [(n, source, "d e f") for n in range(10, 14) for source in ("web", None)]
+    _, planned = mixed_as_planned(spark, [*records, (20, "web", None)])
+    assert {(7, "web", 0), (7, "web", 1), (None, None, 1), (None, None, 2)} <= set(planned)
