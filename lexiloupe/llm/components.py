@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiloupe.operators.lookup import Lookup
 from lexiloupe.sources.scratch import materialize
 from lexiloupe.sources.shipping import ship_package
 
@@ -45,7 +46,8 @@ def connected_components(
 
     Each pass deals the links into groups by one end, drawn anew, and contracts the components
     within each group to their roots. A node that got several roots links those for the next pass.
-    Chains shrink geometrically, and each pass is stored in the shared folder.
+    Chains shrink geometrically, and each pass is stored in the shared folder. Final roots come back
+    through lookups, which deal the nodes of a hot component over several tasks.
 
     `links` is computed once. `expected_links` only decides the number of groups in the first pass.
     """
@@ -62,10 +64,9 @@ def connected_components(
         n_links = links.count()
     roots = levels.pop()
     for level in reversed(levels):
-        # Both sides are shuffled for this join, so adaptive execution can split a hot component.
-        onward = roots.toDF("via", "final").hint("merge")
-        followed = level.join(onward, F.col("root.serial") == F.col("via"), "left")
-        roots = followed.select("serial", F.coalesce("final", "root").alias("root"))
+        onward = Lookup.measure(roots.toDF("via", "final"), "via")
+        followed = onward.join(level.withColumn("via", F.col("root.serial")), "left")
+        roots = materialize(followed.select("serial", F.coalesce("final", "root").alias("root")))
     return roots
 
 

@@ -94,14 +94,16 @@ def group_similar_vectors(
     findings = materialize(_search(vectors, search))
     serial, n_links = F.col("node.serial").alias("serial"), F.coalesce("n_links", F.lit(0))
     degrees = findings.groupBy(serial).agg(F.sum("n_links").alias("n_links"))
-    answers = (
+    answers = materialize(
         vectors.select("digest", "node", serial, "copies")
         .join(connected_components(findings, findings.count()).hint("merge"), "serial", "left")
         .join(degrees.hint("merge"), "serial", "left")
         .withColumn("n_links", n_links + F.col("copies") - 1)
+        .select("digest", "n_links", F.coalesce("root.first", "node.first").alias("first"))
     )
-    component = F.coalesce("root.first", "node.first", "vec_id")
-    return rows.join(answers.hint("merge"), "digest", "left").select(
+    component = F.coalesce("first", "vec_id")
+    # Copies share a digest and unusable rows the null one, so either can be a hot key.
+    return Lookup.measure(answers, "digest").join(rows.select("vec_id", "digest"), "left").select(
         "vec_id",
         n_links.alias("n_links"),
         component.alias("component_id"),

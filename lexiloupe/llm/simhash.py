@@ -23,6 +23,7 @@ from lexiloupe.llm.characters import each_encoded
 from lexiloupe.llm.components import LINKS_SCHEMA, as_node, connected_components, merge_labels
 from lexiloupe.llm.rows import document_key, keep_rows
 from lexiloupe.llm.tiles import Meetings, compare_within_buckets
+from lexiloupe.operators.lookup import Lookup
 from lexiloupe.sources.scratch import materialize
 from lexiloupe.sources.shipping import ship_package
 
@@ -57,7 +58,7 @@ def group_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -
     """
     fingerprints, _, roots = _find_groups(documents, settings)
     root = F.coalesce("root", as_node(F.col("key.doc_id"), F.col("serial")))
-    return fingerprints.join(roots.hint("merge"), "serial", "left").select(
+    return Lookup.measure(roots, "serial").join(fingerprints, "left").select(
         "key.doc_id",
         F.col("serial").alias("fingerprint"),
         root["first"].alias("component_id"),

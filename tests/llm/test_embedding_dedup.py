@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lexiloupe.llm.cells import Cells, unit_rows
 from lexiloupe.llm.embedding_dedup import CosineSearch, cells_and_probes, group_similar_vectors
@@ -106,6 +107,17 @@ def test_odd_vectors_link_with_nothing(spark):
     assert_rows(group_similar_vectors(frame, "label"), expected)
 
 
+@pytest.mark.usefixtures("salted_joins")
+def test_hot_copies_and_unusable_rows_are_dealt_over_several_tasks(spark):
+    rows = [(n, [1.0, 2.0] if n % 2 else None, 0) for n in range(6000)]
+    groups = group_similar_vectors(vectors_frame(spark, rows), "label")
+    found = rows_of(groups.select("vec_id", "n_links", "component_id", F.spark_partition_id()))
+    expected = [(n, 2999, 1) if n % 2 else (n, 0, n) for n, *_ in rows]
+    assert sorted(row[:3] for row in found) == expected
+    for parity in (0, 1):
+        assert len({task for n, *_, task in found if n % 2 == parity}) > 1
+
+
 def test_empty_and_single_row_tables(spark):
     assert group_similar_vectors(vectors_frame(spark, [])).count() == 0
     assert_rows(group_similar_vectors(vectors_frame(spark, [(1, [2.0], None)])), [(1, 0, 1, True)])

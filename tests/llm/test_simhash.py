@@ -104,5 +104,14 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_rows(kept.select("doc_id", "text"), [rows[n][:2] for n in (0, 2, 5, 6, 8)])
 
 
+@pytest.mark.usefixtures("salted_joins")
+def test_a_hot_group_of_copies_is_dealt_over_several_tasks(spark):
+    rows = [(n, "one text again and again" if n % 2 else f"text {n}") for n in range(6000)]
+    groups = group_near_duplicates(texts_frame(spark, rows))
+    found = rows_of(groups.select("doc_id", "component_id", F.spark_partition_id()))
+    assert sorted(row[:2] for row in found) == [(n, 1 if n % 2 else n) for n, _ in rows]
+    assert len({task for _, first, task in found if first == 1}) > 1
+
+
 def test_an_empty_table(spark):
     assert group_near_duplicates(texts_frame(spark, [])).count() == 0
