@@ -1,4 +1,4 @@
-"""Counting tokens under a public byte-pair vocabulary."""
+"""Counting and listing tokens under a public byte-pair vocabulary."""
 
 import base64
 import os
@@ -31,3 +31,8 @@ def load_encoding(vocabulary: str | None = None) -> tiktoken.Encoding:
 def count_tokens(text: str, encoding: tiktoken.Encoding) -> int:
     """The tokens of a whole text, in time linear in its length."""
     return sum(len(encoding.encode_ordinary(stretch[0])) for stretch in _STRETCH.finditer(text))
+
+
+def encode_text(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    """The ids of the tokens that `count_tokens` counts."""
+    return [each for part in _STRETCH.findall(text) for each in encoding.encode_ordinary(part)]
