@@ -121,6 +121,25 @@ class Manifest:
         found = self.layout.leaves(rows)
         return found.join(listed, "digest", "left_anti").select(*found.columns)
 
+    def differences(self, rows: DataFrame) -> DataFrame:
+        """Each `id` whose rows are not its leaves: `n_gone`, `n_added` and the kind of `change`.
+
+        That is `missing` or `new`, or `changed` if rows have both gone and been added. Every copy
+        of a repeated row counts, and so does a move to another group. Null ids count as one id.
+        No proof is needed, and equal rows combine within tasks, however many there are.
+        """
+        found = self.layout.leaves(rows)
+        listed = self._leaves.select(*found.columns, F.lit(-1).alias("net"))
+        signed = listed.unionByName(found.withColumn("net", F.lit(1)))
+        net, zero = F.col("net"), F.lit(0)
+        unmatched = signed.groupBy(*found.columns).agg(F.sum(net).alias("net")).where(net != 0)
+        by_id = unmatched.groupBy("id").agg(
+            F.sum(F.greatest(-net, zero)).alias("n_gone"),
+            F.sum(F.greatest(net, zero)).alias("n_added"),
+        )
+        change = F.when(F.col("n_gone") == 0, "new").when(F.col("n_added") == 0, "missing")
+        return by_id.withColumn("change", change.otherwise("changed"))
+
     def save(self, location: str) -> Record:
         """Commit the leaves, the subroots and the root."""
         leaves = self._leaves.select("group", "id", "digest")

@@ -104,6 +104,22 @@ def test_a_saved_manifest_shows_changed_missing_and_new_rows(spark, output):
         Manifest.load(spark, output)
 
 
+def test_differences_count_every_copy_of_a_row(spark):
+    def row(doc_id, text="Text"):
+        return doc_id, "web", None, 4, text
+
+    rows = [row(1), row(2), row(2), row(3), row(4), row(None), row(None, None)]
+    manifest = Manifest.build(docs_frame(spark, rows))
+    assert manifest.differences(with_clashes(docs_frame(spark, rows[::-1]))).count() == 0
+    # Deliberately corrupted: a row tripled, a copy lost, two texts changed and an id replaced.
+    later = [*[row(1)] * 3, row(2), row(3, "text"), row(5), row(None), row(None, "")]
+    expected = [(1, 0, 2, "new"), (2, 1, 0, "missing"), (3, 1, 1, "changed")]
+    expected += [(4, 1, 0, "missing"), (5, 0, 1, "new"), (None, 1, 1, "changed")]
+    assert_rows(manifest.differences(docs_frame(spark, later)), expected)
+    emptied = manifest.differences(docs_frame(spark, []))
+    assert_rows(emptied.groupBy("change").sum("n_gone"), [("missing", len(rows))])
+
+
 def test_proofs_are_never_shuffled(spark, capsys):
     Manifest.build(docs_frame(spark, [(n, "a", "en", 0, "") for n in range(9)])).proofs().explain()
     assert "Exchange" not in capsys.readouterr().out.partition("FlatMapCoGroupsInArrow")[0]
