@@ -95,14 +95,22 @@ class Kernels:
         basis, _ = self._basis(term_ids, self._slots(history))
         return basis @ basis.transpose(0, 2, 1)
 
-    def propose(self, term_ids: np.ndarray, history: np.ndarray, mixes: np.ndarray) -> np.ndarray:
-        """The trials along the mixed steps. Under an L1 penalty no coefficient crosses zero."""
-        slots, (l1, _), owners = self._slots(history), self._penalties(term_ids), self._owners
-        point, (basis, scale) = slots[0], self._basis(term_ids, slots)
+    def propose(
+        self, term_ids: np.ndarray, history: np.ndarray, mixes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each trial's penalty and the change that the slope predicts for it, and the trials.
+
+        They lie along the mixed steps. Under an L1 penalty no coefficient crosses zero.
+        """
+        slots, owners = self._slots(history), self._owners
+        l1, l2 = (weight[owners] for weight in self._penalties(term_ids))
+        point, slope = slots[0][owners], self._slope(term_ids, slots)[owners]
+        basis, scale = self._basis(term_ids, slots)
         step = np.einsum("kb,kbt->kt", mixes, basis) / scale
-        trials = point[owners] + self._length * step[owners]
-        side = np.where(point != 0, point, -self._slope(term_ids, slots))
-        return np.where((l1[owners] > 0) & (trials * side[owners] <= 0), 0, trials)
+        trials = point + self._length * step[owners]
+        trials[(l1 > 0) & (trials * np.where(point != 0, point, -slope) <= 0)] = 0
+        penalty, change = l1 * np.abs(trials) + l2 * trials**2 / 2, slope * (trials - point)
+        return np.column_stack([penalty.sum(axis=1), change.sum(axis=1)]), trials
 
     def assess(
         self, batch: pa.RecordBatch, cells: SparseRows, trials: np.ndarray
@@ -123,13 +131,6 @@ class Kernels:
         per_cell[len(slopes) :] *= cells.weights
         return np.vstack([losses, np.ones_like(bends)]).sum(axis=1, keepdims=True), per_cell
 
-    def penalty_and_slope(self, term_ids: np.ndarray, place_and_trials: np.ndarray) -> np.ndarray:
-        """Each trial's penalty, and the change of the objective that the slope predicts for it."""
-        (place, trials), owners = self._after_place(place_and_trials), self._owners
-        l1, l2 = (weight[owners] for weight in self._penalties(term_ids))
-        change = self._slope(term_ids, place)[owners] * (trials - place[0][owners])
-        return np.stack([l1 * np.abs(trials) + l2 * trials**2 / 2, change]).sum(axis=2)
-
     def move(
         self, term_ids: np.ndarray, values: np.ndarray, chosen: Sequence[int | None], n_docs: float
     ) -> np.ndarray:

@@ -172,16 +172,16 @@ def _advance(matrix: Matrix, trail: _Trail, kernels: Kernels, searches: list[_Se
     history = trail.history()
     grams = history.total(kernels.gram)
     mixes = np.array([search.scale * mix(gram) for search, gram in zip(searches, grams)])
-    with closing(history.map(partial(kernels.propose, mixes=mixes)).stored()) as trials:
+    outlook, trials = history.map_with_totals(partial(kernels.propose, mixes=mixes))
+    penalties, expected = outlook.T
+    with closing(trials):
         totals, sums = matrix.sum_by_term(trials, kernels.assess, trials.width + len(searches))
         with closing(sums):
             losses, n_docs = totals[: trials.width, 0], totals[-1, 0]
-            paired = trail.newest.beside(trials)
-            penalties, expected = paired.total(kernels.penalty_and_slope)
             outcomes = map(kernels.by_objective, (losses / n_docs + penalties, expected))
             chosen = list(map(_Search.choose, searches, *outcomes))
             move = partial(kernels.move, chosen=chosen, n_docs=n_docs)
-            trail.append(paired.beside(sums).map(move))
+            trail.append(trail.newest.beside(trials).beside(sums).map(move))
 
 
 def _solution(point: TermValues, n_terms: int, n_passes: int) -> Solution:

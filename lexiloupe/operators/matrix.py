@@ -29,6 +29,7 @@ from lexiloupe.operators.term_values import (
     TableValues,
     TermValues,
     in_term_order,
+    summed_by_term,
 )
 from lexiloupe.session import MODEL_VALUES, limit, task_count
 from lexiloupe.sources.scratch import materialize
@@ -91,7 +92,8 @@ class Matrix:
         if in_memory:
             return self._sum_in_memory(values, partial_sums, width)
         partial = self._by_block(values, partial_sums, VALUES_SCHEMA)
-        sums, is_total = TableValues(_summed(partial, width), width).stored(), F.col("term_id") < 0
+        sums = TableValues(summed_by_term(partial, width), width).stored()
+        is_total = F.col("term_id") < 0
         totals = [row for _, row in sorted(sums.table.where(is_total).collect())]
         return np.array(totals).T, replace(sums, table=sums.table.where(~is_total))
 
@@ -114,7 +116,7 @@ class Matrix:
         try:
             partial = self._by_broadcast(shared, partial_sums, VALUES_SCHEMA)
             is_small = self._most_batches * n_terms * width <= limit(self._spark, MODEL_VALUES)
-            table = (partial if is_small else _summed(partial, width)).toArrow()
+            table = (partial if is_small else summed_by_term(partial, width)).toArrow()
         finally:
             shared.destroy()
         ids = table["term_id"].to_numpy()
@@ -174,8 +176,3 @@ class Matrix:
         routed = self._placed(self._routes.join(values.table.hint("merge"), "term_id"))
         paired = self._blocks.groupBy(_BLOCK).cogroup(routed.groupBy(_BLOCK))
         return paired.applyInArrow(run, schema)
-
-
-def _summed(partial: DataFrame, width: int) -> DataFrame:
-    sums = F.array(*(F.sum(F.get("values", index)) for index in range(width)))
-    return partial.groupBy("term_id").agg(sums.alias("values"))

@@ -25,6 +25,8 @@ VALUES_SCHEMA = "term_id bigint, values array<double>"
 
 # Takes the ids of any number of terms, none included, and an array with a column for each.
 TermFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# The same, but before that array it returns a few more columns, summed over the terms.
+TotallingFunction = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,11 @@ class MemoryValues:
         """The sum over all terms of a small array, which `function` sums over those it is given."""
         return function(self._term_ids(), self.array)
 
+    def map_with_totals(self, function: TotallingFunction) -> tuple[np.ndarray, MemoryValues]:
+        """Totals over all terms, and new stored values that the caller closes, from one read."""
+        totals, values = function(self._term_ids(), self.array)
+        return totals, MemoryValues(self.spark, values)
+
     def beside(self, other: MemoryValues) -> MemoryValues:
         """Each term's values followed by those in `other`, zeros if it has none there."""
         return MemoryValues(self.spark, np.vstack([self.array, other.array]))
@@ -108,6 +115,26 @@ class TableValues:
         result.flat[summed["slot"].to_numpy()] = summed["value"].to_numpy()
         return result
 
+    def map_with_totals(self, function: TotallingFunction) -> tuple[np.ndarray, TableValues]:
+        width, (zeros, _) = self.width, self._probe(function)
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(zeros.shape)
+            for batch in batches:
+                term_ids = batch["term_id"]
+                totals, values = function(term_ids.to_numpy(), to_matrix(batch["values"], width))
+                sums += totals
+                yield pa.record_batch({"term_id": term_ids, "values": to_lists(values)})
+            # Each task's totals ride along under negative ids.
+            ids = np.arange(-sums.shape[1], 0)
+            yield pa.record_batch({"term_id": ids, "values": to_lists(sums)})
+
+        mapped = TableValues(self.table.mapInArrow(apply, VALUES_SCHEMA), len(zeros)).stored()
+        is_total = F.col("term_id") < 0
+        summed = summed_by_term(mapped.table.where(is_total), mapped.width)
+        totals = [row for _, row in sorted(summed.collect())]
+        return np.array(totals).T, replace(mapped, table=mapped.table.where(~is_total))
+
     def beside(self, other: TableValues) -> TableValues:
         others = other.table.toDF("term_id", "more").hint("merge")
         paired = self.table.join(others, "term_id", "left")
@@ -132,7 +159,7 @@ class TableValues:
         for release in self.on_close:
             release()
 
-    def _probe(self, function: TermFunction) -> np.ndarray:
+    def _probe(self, function: TermFunction | TotallingFunction):
         """What `function` makes of no terms, which shows the shape of its results."""
         ship_package(self.table.sparkSession)
         return function(np.zeros(0, np.int64), np.zeros((self.width, 0)))
@@ -146,6 +173,12 @@ def in_term_order(table: DataFrame) -> DataFrame:
     return spread(table, "term_id").sortWithinPartitions("term_id")
 
 
+def summed_by_term(partial: DataFrame, width: int) -> DataFrame:
+    """Add up the `values` of all rows with the same `term_id`."""
+    sums = F.array(*(F.sum(F.get("values", index)) for index in range(width)))
+    return partial.groupBy("term_id").agg(sums.alias("values"))
+
+
 def _fits_in_memory(spark: SparkSession, n_terms: int, width: int) -> bool:
     return n_terms * width <= limit(spark, MODEL_VALUES)
 
