@@ -81,12 +81,14 @@ class SecretScanner:
     Letters of one case merge more often, and are random below `max_letter_ratio`. A ratio is
     characters per token under the tiktoken rank file `vocabulary`, which defaults to a file in the
     folder that the environment variable TOKENIZER_DIR names. Only the planning process reads it.
+    An `assign` span is the value alone, or with `whole_assignments` begins at the name before it.
     """
 
     vocabulary: str | None = None
     min_length: int = 20
     max_ratio: float = 1.9
     max_letter_ratio: float = 2.05
+    whole_assignments: bool = False
 
     def find(self, documents: DataFrame) -> DataFrame:
         """Add `secrets`: (kind, start, end) in code points from 0, end exclusive.
@@ -127,14 +129,15 @@ class SecretScanner:
         shapes = [*_SHAPES, _Shape(RANDOM, rf"([A-Za-z0-9+/_-]{{{self.min_length},}}={{0,2}})")]
         encoded = texts.cast(pa.large_binary())
         gates = [pc.match_substring_regex(encoded, shape.pattern).to_pylist() for shape in shapes]
+        group = 0 if self.whole_assignments else 1
         for text, *may_match in zip(each_text(texts), *gates):
             found = [
-                (shape.kind, match.start(1) + start, match.start(1) + end)
+                (shape.kind, match.start(group) + start, match.start(group) + end)
                 for shape, worth_trying in zip(shapes, may_match)
                 if worth_trying
                 for match in re.finditer(shape.pattern, text, re.ASCII)
                 if len(match[1]) >= shape.min_length
-                for start, end in self._secret_parts(shape.kind, match[1], encoding)
+                for start, end in self._secret_parts(shape.kind, match[group], encoding)
             ]
             spans, covered_to = [], 0
             for kind, start, end in sorted(found, key=lambda span: span[1]):

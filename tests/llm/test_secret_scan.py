@@ -37,7 +37,7 @@ HARMLESS = [
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
-        *(("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8),
+        *(("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8),
         *(("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16),
         *(("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32),
     ]
@@ -68,6 +68,15 @@ def test_the_report_matches_plain_patterns_on_jumbled_pieces(spark, sample_folde
         assert (*row, base) == expected(row[0], texts[row[0]])
 
 
+def test_the_report_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    texts_frame(spark, [(1, f"é Token = '{'0f' * 16}'")]).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    spans = "assign:2:43,hex:11:43"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert_rows(document_secrets(spark, str(tmp_path)), [(1, 1, 0, 1, digest, spans)])
+
+
 def test_random_strings_are_found_and_names_and_digests_are_not(spark):
     source = random.Random(9)
     alphabet = string.ascii_letters + string.digits
