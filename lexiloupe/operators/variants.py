@@ -21,8 +21,8 @@ def hashed_weights(cleaned: DataFrame, settings: Settings, n_buckets: int = 1 <<
         return with_terms(docs, settings).withColumn(TERMS, buckets)
 
     idf = smooth_idf(F.col("df"), cleaned.count()).alias("idf")
-    idfs = materialize(document_frequencies(with_buckets(cleaned)).select("term", idf))
-    cells = Lookup.measure(idfs, "term").join(
+    idfs = materialize(document_frequencies(with_buckets(cleaned)).select("term", "df", idf))
+    cells = Lookup.measure(idfs, "term", uses="df").join(
         cleaned, expand=lambda docs: count_terms(with_buckets(docs)), by=ID
     )
     weight = normalized(raw_tfidf(), settings.norm).alias("weight")
@@ -45,9 +45,10 @@ def weights_by_group(cleaned: DataFrame, group: str, settings: Settings) -> Data
         group,
         "term",
         (F.col("position") - F.col("start")).alias("term_id"),
+        "df",
         smooth_idf(F.col("df"), F.col("n_docs")).alias("idf"),
     )
-    cells = Lookup.measure(vocabulary, group, "term").join(
+    cells = Lookup.measure(vocabulary, group, "term", uses="df").join(
         cleaned, expand=lambda docs: count_terms(with_terms(docs, settings)), by=ID
     )
     weight = normalized(raw_tfidf(), settings.norm).alias("weight")
