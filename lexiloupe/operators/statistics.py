@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexiloupe.columns import ID, LABEL, NEGATIVE, POSITIVE, TEXT
 from lexiloupe.functions.text import content_pieces, lowercase, pieces, words
 from lexiloupe.functions.weights import ratio, raw_tfidf, total, vector_length
-from lexiloupe.operators.layout import top_ranked
+from lexiloupe.operators.layout import spread, top_ranked
 from lexiloupe.operators.lookup import Lookup
 from lexiloupe.operators.terms import is_kept, term_totals, with_terms
 from lexiloupe.operators.vectorizer import FittedCorpus, normalized
@@ -137,7 +137,9 @@ def heaviest_terms_by(corpus: FittedCorpus, group: str, k: int = 5) -> DataFrame
     """For each non-null value of `group`, the `k` terms with the largest mean weight in it."""
     members = corpus.cleaned.where(F.col(group).isNotNull())
     sizes = materialize(members.groupBy(group).agg(F.count("*").alias("n_docs")))
-    weights = corpus.vectorizer.weights(members)
+    # Most pairs of a group and a term are rare, so there are nearly as many sums as cells.
+    n_cells = corpus.vectorizer.terms.expected_matches(members)
+    weights = spread(corpus.vectorizer.weights(members), group, "term", n_cells=n_cells)
     sums = weights.groupBy(group, "term").agg(F.sum("weight").alias("weight"))
     sized = Lookup.measure(sizes, group).join(sums)
     means = sized.withColumn("mean_tfidf", F.col("weight") / F.col("n_docs"))
