@@ -93,7 +93,7 @@ def audit_norms(corpus: FittedCorpus, norms: Sequence[str] = ("l2", "l1")) -> Da
 
 def describe_terms(corpus: FittedCorpus) -> DataFrame:
     """Each kept term's `df`, `total` occurrences and `mean_tfidf` over all documents."""
-    return corpus.weights().groupBy("term").agg(
+    return corpus.vectorizer.scaled_cells(corpus.cleaned, "term").groupBy("term").agg(
         F.count("*").alias("df"),
         F.sum("tf").alias("total"),
         (F.sum("weight") / corpus.vectorizer.n_docs).alias("mean_tfidf"),
