@@ -18,7 +18,7 @@ from lexiloupe.plans.themes import (
     select_themes,
 )
 from lexiloupe.queries.sentiment import save_logistic_model
-from lexiloupe.session import run_concurrently
+from lexiloupe.session import run_over
 from lexiloupe.sources.dataset import Dataset
 from lexiloupe.sources.scratch import materialize, scratch_location, scratch_scope
 
@@ -37,9 +37,9 @@ def save_theme_model(data: Dataset) -> str:
 
 
 def save_both_models(data: Dataset) -> list[str]:
-    """Fit the sentiment and the theme model side by side, and say where each was saved."""
+    """Fit both models, in turn if the corpus is large, and say where each was saved."""
     savers = (save_logistic_model, save_theme_model)
-    return run_concurrently(data.spark, lambda save: save(data), savers)
+    return run_over(data.documents(), lambda save: save(data), savers)
 
 
 def nmf_frobenius(spark: SparkSession, sf_dir: str) -> DataFrame:
