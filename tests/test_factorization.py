@@ -10,10 +10,10 @@ from lexiloupe.functions import factor_kernels
 from lexiloupe.functions.factor_kernels import nonnegative_least_squares
 from lexiloupe.operators import factorization
 from lexiloupe.operators.term_values import TableValues
-from lexiloupe.operators.themes import ThemeModel
+from lexiloupe.operators.themes import ThemeModel, coherences
 from lexiloupe.plans.themes import find_themes
 from lexiloupe.queries import themes
-from lexiloupe.session import MODEL_VALUES
+from lexiloupe.session import MODEL_VALUES, small_frame
 from tests import plain
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import SUBJECTS, documents
@@ -133,3 +133,23 @@ def test_selection_ranks_models_by_exact_coherence(spark, folder):
         siblings = [other.coherence for other in rows if other[:2] == row[:2]]
         assert row.model_coherence == pytest.approx(np.mean(siblings))
         assert row.best == (row[:2] == best[:2])
+
+
+def test_coherence_collects_one_count_per_pair_of_terms(spark, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 300)
+    held = np.random.default_rng(0).random((2000, 15)) < 0.5
+    held[0] = False
+    rows = small_frame(spark, ([np.flatnonzero(row)] for row in held), "term_ids array<bigint>")
+    term_lists, sizes, collect = [list(range(12, 2, -1)), [1, 12, 5], [4]], [], type(rows).collect
+
+    def recording(frame):
+        sizes.append(len(collected := collect(frame)))
+        return collected
+
+    def plain_coherence(ids: list[int]) -> float:
+        pairs = itertools.combinations(held.T[ids], 2)
+        return np.mean([np.log(((a & b).sum() + 1) / a.sum()) for a, b in pairs] or [0])
+
+    monkeypatch.setattr(type(rows), "collect", recording)
+    assert coherences(rows, term_lists) == pytest.approx(list(map(plain_coherence, term_lists)))
+    assert sizes == [10**2 + 3**2 + 1]
