@@ -9,7 +9,7 @@ import pytest
 
 from lexiloupe.errors import InvalidSettings, NotPublished
 from lexiloupe.plans.loading import CLEAN_CORPUS, export_corpus
-from lexiloupe.session import run_concurrently, small_frame
+from lexiloupe.session import BROADCAST_BYTES, run_concurrently, small_frame
 from lexiloupe.sources import ledger
 from lexiloupe.sources.files import Folder
 from lexiloupe.sources.scratch import (
@@ -115,6 +115,34 @@ def test_a_small_batch_reads_only_the_key_ranges_that_it_touches(spark, output,
     assert scattered.where(~ledger.touched_ranges(scattered, "id")).count() == 0
 
 
+def test_reading_merged_rows_shuffles_no_untouched_text(spark, output, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    schema = "id long, v long, text string"
+    base = [(key, 1, "old") for key in (None, 7, *range(100))]
+    changes = [(3, 2, "edited"), (4, 0, "late"), *((key, 1, "new") for key in range(100, 200))]
+    expected = [row for row in base + changes if row[:2] not in ((3, 1), (4, 0))]
+    tables = ledger.Ledger(Store(spark, output), "all", rows=ledger.NewestBy(["id"], ["v"]))
+    for rows in (base, changes):
+        tables.append({"rows": small_frame(spark, rows, schema)})
+
+    def shuffled_texts(node) -> int:
+        moves = node.nodeName() == "Exchange" and "text" in node.schema().catalogString()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if moves else 0
+        children = node.children()
+        return own + sum(shuffled_texts(children.apply(n)) for n in range(children.size()))
+
+    # Room for the edited keys, but not for the new ones.
+    configure(BROADCAST_BYTES, 1000)
+    merged = tables.read("rows")
+    assert len(merged.collect()) == len(expected)
+    assert shuffled_texts(merged._jdf.queryExecution().executedPlan()) == len(changes) + 2
+    assert_rows(merged, expected)
+
+    configure(BROADCAST_BYTES, 10)
+    assert_rows(tables.read("rows"), expected)
+
+
 def test_the_newest_commit_is_found_without_listing_all(spark, output, monkeypatch):
     writer, probes, exists = Store(spark, output), [], Folder.exists
     for number in range(100):
